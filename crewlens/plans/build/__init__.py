@@ -1,0 +1,4 @@
+"""From the flat staff extract to the ten warehouse tables.
+
+Every step is a function on DataFrames, and also a query of its own on the stored tables.
+"""

@@ -1,0 +1,142 @@
+"""Filling in a review history for the months before the run date."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewlens.defaults import REVIEW_HISTORY_MONTHS, RUN_DATE, SEED
+from crewlens.functions.draws import Dice
+from crewlens.functions.periods import month_number, month_start
+from crewlens.operators.ordering import number_rows
+from crewlens.plans.build.reviewers import Roster
+from crewlens.plans.writing import ensure_copy, next_id
+from crewlens.schema import PERFORMANCE_REVIEWS, SCORE_RANGE
+from crewlens.session import concurrently
+from crewlens.sources.scratch import materialize
+from crewlens.sources.store import Store
+from crewlens.sources.warehouse import Source, Warehouse
+
+MONTHS_PER_EMPLOYEE = (2, 4)
+DAYS_IN_EVERY_MONTH = 28
+BACKFILL_COMMENT = "Auto-generated review"
+
+
+class ReviewWindow:
+    """The run date's month and the ``months_back`` months before it, numbered from 0."""
+
+    def __init__(self, run_date: date, months_back: int):
+        if months_back < 0:
+            raise ValueError("months_back must not be negative")
+        self._size = months_back + 1
+        self._start = F.lit(month_start(run_date, -months_back))
+        self._end = F.lit(month_start(run_date, 1))
+
+    def first_day(self, month: Column) -> Column:
+        return F.add_months(self._start, month)
+
+    def with_review_counts(self, staff: DataFrame, reviews: DataFrame) -> DataFrame:
+        """Add ``review_counts``, an array with one count per month, so that one row per employee is shuffled."""
+        dated = reviews.where((F.col("review_date") >= self._start) & (F.col("review_date") < self._end))
+        counts = (
+            dated.select("employee_id", (month_number("review_date") - month_number(self._start)).alias("month"))
+            .groupBy("employee_id")
+            .agg(F.array(*[F.count_if(F.col("month") == month) for month in range(self._size)]).alias("review_counts"))
+        )
+        zeros = F.array_repeat(F.lit(0).cast("bigint"), self._size)
+        return staff.join(counts, "employee_id", "left").withColumn("review_counts", F.coalesce("review_counts", zeros))
+
+    def sampled_months(self, seed: int) -> Column:
+        """Two to four distinct months for an ``employee_id``, ascending: the first few in a random order."""
+        lots = F.transform(
+            F.sequence(F.lit(0), F.lit(self._size - 1)),
+            lambda month: F.struct(Dice(seed, "employee_id", month).bits("month order"), month.alias("month")),
+        )
+        how_many = Dice(seed, "employee_id").between("month count", *MONTHS_PER_EMPLOYEE)
+        return F.sort_array(F.slice(F.sort_array(lots), 1, how_many)["month"])
+
+
+def employee_month_grid(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, months_back: int = REVIEW_HISTORY_MONTHS
+) -> DataFrame:
+    """Every employee and every month of the review window with its number of reviews, to show the gaps."""
+    hr = Warehouse.open(spark, source)
+    window = ReviewWindow(run_date, months_back)
+    counted = window.with_review_counts(hr.employees.select("employee_id"), hr.performance_reviews)
+    return counted.select("employee_id", F.posexplode("review_counts").alias("month", "reviews")).select(
+        "employee_id", window.first_day(F.col("month")).alias("month_start"), "reviews"
+    )
+
+
+def sample_months(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = RUN_DATE,
+    months_back: int = REVIEW_HISTORY_MONTHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The two to four months in which a backfill wants each employee to have a review, one row each."""
+    window = ReviewWindow(run_date, months_back)
+    months = F.explode(F.transform(window.sampled_months(seed), window.first_day))
+    return Warehouse.open(spark, source).employees.select("employee_id", months.alias("month_start"))
+
+
+def backfill_reviews(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_date: date = RUN_DATE,
+    months_back: int = REVIEW_HISTORY_MONTHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Append a generated review to ``performance_reviews`` for each sampled month in which an employee has none.
+
+    Returns one row per employee: how many months were reviewed before, the sampled months, the reviewer, and the
+    reviews added. The months depend only on the employee, date and seed, so a second run adds nothing.
+    """
+    store = Store(spark, output)
+    hr = Warehouse.open(spark, source).overlaid(store)
+    window = ReviewWindow(run_date, months_back)
+    plan, _ = concurrently(
+        spark,
+        lambda: plan_backfill(Roster(hr.employees), hr.performance_reviews, window, seed),
+        lambda: ensure_copy(store, hr, PERFORMANCE_REVIEWS),
+    )
+    append_backfill(store, plan)
+    store.commit()
+    return plan
+
+
+def plan_backfill(roster: Roster, reviews: DataFrame, window: ReviewWindow, seed: int) -> DataFrame:
+    """Decide the reviews to add. All of it happens within an employee's row; no grid of months is built."""
+
+    def review_in(month: Column) -> Column:
+        first_day = window.first_day(month)
+        dice = Dice(seed, "employee_id", first_day)
+        return F.struct(
+            F.date_add(first_day, dice.between("review day", 0, DAYS_IN_EVERY_MONTH - 1)).alias("review_date"),
+            F.substring(first_day.cast("string"), 1, len("yyyy-mm")).alias("review_period"),
+            dice.between("review score", *SCORE_RANGE).alias("score"),
+        )
+
+    staff = window.with_review_counts(roster.pick(seed, allow_self=False), reviews)
+    unreviewed = F.filter("sampled", lambda month: F.get("review_counts", month) == 0)
+    return materialize(
+        staff.withColumn("sampled", window.sampled_months(seed)).select(
+            "employee_id",
+            F.size(F.array_remove("review_counts", 0)).alias("reviewed_months"),
+            F.transform("sampled", window.first_day).alias("sampled_months"),
+            "reviewer_id",
+            F.transform(unreviewed, review_in).alias("added"),
+        )
+    )
+
+
+def append_backfill(store: Store, plan: DataFrame) -> None:
+    """Append the planned reviews to the store's review table, continuing its ids."""
+    table = PERFORMANCE_REVIEWS
+    reviews = plan.select("employee_id", "reviewer_id", F.inline("added"), F.lit(BACKFILL_COMMENT).alias("comments"))
+    start = next_id(store.read(table.name), table.key)
+    store.append(table.name, table.conform(number_rows(reviews, ["employee_id", "review_date"], table.key, start)))

@@ -1,0 +1,93 @@
+"""Creating employee rows from the extract, and tidying their names and job ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewlens.functions.names import (
+    CODED_POOLS,
+    NamePools,
+    has_placeholder_name,
+    placeholder_identity,
+    pseudonymous_identity,
+    standard_email,
+)
+from crewlens.operators.joins import lookup_join
+from crewlens.plans.build.extract import screen_extract
+from crewlens.schema import EMPLOYEES
+from crewlens.sources.store import Store
+from crewlens.sources.warehouse import Source, Warehouse
+
+
+def load_employees(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write the extract's acceptable rows as ``employees``, keyed by the stored lookups, and quarantine the rest."""
+    hr = Warehouse.open(spark, source)
+    store = Store(spark, output)
+    accepted = screen_extract(hr.hr_extract, store)
+    employees = store.replace(EMPLOYEES.name, employees_from(accepted, hr.departments, hr.job_roles))
+    store.commit()
+    return employees
+
+
+def derive_email(spark: SparkSession, source: Source) -> DataFrame:
+    """The standard email address that follows from each employee's names and id, whatever address is stored."""
+    email = standard_email(F.col("first_name"), F.col("last_name"), F.col("employee_id"))
+    return Warehouse.open(spark, source).employees.select("employee_id", email.alias("email"))
+
+
+def pseudonymize_names(
+    spark: SparkSession, source: Source, output: str | None = None, pools: NamePools = CODED_POOLS
+) -> DataFrame:
+    """Write ``employees`` with stable pseudonyms and matching emails in place of placeholder names.
+
+    Returns everyone's names and email, and whether this run ``renamed`` them.
+    """
+    store = Store(spark, output)
+    hr = Warehouse.open(spark, source).overlaid(store)
+    written = store.replace(EMPLOYEES.name, with_pseudonyms(hr.employees, pools), extra=["renamed"])
+    store.commit()
+    return written.select("employee_id", "first_name", "last_name", "email", "renamed")
+
+
+def repair_job_ids(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write ``employees`` with missing job ids filled in from the extract's job titles.
+
+    Returns everyone's job id, and whether this run ``repaired`` it.
+    """
+    store = Store(spark, output)
+    hr = Warehouse.open(spark, source).overlaid(store)
+    repaired = with_repaired_job_ids(hr.employees, hr.hr_extract, hr.job_roles)
+    written = store.replace(EMPLOYEES.name, repaired, extra=["repaired"])
+    store.commit()
+    return written.select("employee_id", "job_id", "repaired")
+
+
+def employees_from(accepted: DataFrame, departments: DataFrame, job_roles: DataFrame) -> DataFrame:
+    """Employee rows with placeholder names. A department or job that its lookup lacks leaves a null id."""
+    rows = accepted.withColumnsRenamed(
+        {"employee_number": "employee_id", "department": "department_name", "job_role": "job_title"}
+    )
+    rows = lookup_join(rows, departments, "department_name", "left", row_id="employee_id")
+    rows = lookup_join(rows, job_roles, "job_title", "left", row_id="employee_id")
+    return rows.withColumns(placeholder_identity(F.col("employee_id"))).select(*EMPLOYEES.columns)
+
+
+def with_pseudonyms(employees: DataFrame, pools: NamePools) -> DataFrame:
+    """Replace both names and the email wherever either name is a placeholder, and add ``renamed``."""
+    identity = pseudonymous_identity(F.col("employee_id"), F.col("gender"), pools)
+    return employees.withColumn("renamed", has_placeholder_name()).withColumns(
+        {name: F.when(F.col("renamed"), value).otherwise(F.col(name)) for name, value in identity.items()}
+    )
+
+
+def with_repaired_job_ids(employees: DataFrame, extract: DataFrame, job_roles: DataFrame) -> DataFrame:
+    """Fill each null job id with the lowest one that the employee's extract rows name, and add ``repaired``."""
+    titles = extract.select(F.col("employee_number").alias("employee_id"), F.col("job_role").alias("job_title"))
+    found = (
+        lookup_join(titles, job_roles, "job_title", row_id="employee_id")
+        .groupBy("employee_id")
+        .agg(F.min("job_id").alias("found_id"))
+    )
+    changes = {"job_id": F.coalesce("job_id", "found_id"), "repaired": F.isnull("job_id") & F.isnotnull("found_id")}
+    return employees.join(found, "employee_id", "left").withColumns(changes).drop("found_id")

@@ -1,0 +1,72 @@
+"""Loading the staff extract and deciding which of its rows the warehouse can take."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.schema import HR_EXTRACT
+from crewlens.sources.csv_files import RAW_RECORD, SOURCE_FILE, read_csv_leniently
+from crewlens.sources.store import Store
+from crewlens.sources.warehouse import Source, Warehouse
+
+MALFORMED_RECORDS = "extract_malformed"
+ACCEPTED_ROWS = "extract_accepted"
+QUARANTINED_ROWS = "extract_quarantine"
+
+
+def ingest_extract_csv(spark: SparkSession, files: str, output: str | None = None, multiline: bool = True) -> DataFrame:
+    """Load CSV files as the typed staging table ``hr_extract``, replacing any earlier load, and return it.
+
+    A file with another header fails the load and nothing is committed. A record that does not fit the column
+    types goes to ``extract_malformed`` with its raw text. Nothing else is checked or cleaned here.
+    """
+    store = Store(spark, output)
+    store.route(
+        read_csv_leniently(spark, files, HR_EXTRACT.struct, multiline),
+        F.when(F.isnull(RAW_RECORD), HR_EXTRACT.name).otherwise(MALFORMED_RECORDS),
+        {HR_EXTRACT.name: HR_EXTRACT.columns, MALFORMED_RECORDS: [SOURCE_FILE, RAW_RECORD]},
+    )
+    store.commit()
+    return store.read(HR_EXTRACT.name)
+
+
+def validate_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The verdict on each distinct extract row, and how often the row came.
+
+    Writes the rows that pass as ``extract_accepted`` and the others as ``extract_quarantine``.
+    """
+    store = Store(spark, output)
+    accepted = screen_extract(Warehouse.open(spark, source).hr_extract, store)
+    store.commit()
+    everything = accepted.withColumn("verdict", F.lit("accepted")).unionByName(store.read(QUARANTINED_ROWS))
+    return everything.select("employee_number", "copies", "verdict")
+
+
+def screen_extract(extract: DataFrame, store: Store) -> DataFrame:
+    """Write the accepted and the rejected rows to the store, and return the accepted ones: one per number."""
+    judged = judge_extract(extract)
+    store.route(
+        judged,
+        F.when(F.col("verdict") == "accepted", ACCEPTED_ROWS).otherwise(QUARANTINED_ROWS),
+        {ACCEPTED_ROWS: [*extract.columns, "copies"], QUARANTINED_ROWS: judged.columns},
+    )
+    return store.read(ACCEPTED_ROWS)
+
+
+def judge_extract(extract: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies`` and a ``verdict``: the first rule it breaks, or 'accepted'."""
+    number = "employee_number"
+    distinct = extract.groupBy(*extract.columns).agg(F.count("*").alias("copies"))
+    # A number is in conflict if it has more rows than one row has copies, which needs no second pass over all columns.
+    shared = extract.groupBy(number).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    too_long = F.greatest(*[F.length(column) > limit for column, limit in HR_EXTRACT.length_limits.items()])
+    verdict = (
+        F.when(F.isnull(number), "missing_number")
+        .when(F.col("_rows") > F.col("copies"), "conflicting_number")
+        .when(too_long, "too_long")
+        .otherwise("accepted")
+    )
+    counted = lookup_join(distinct, shared, number, "left", row_id=extract.columns, hot=find_hot_keys(extract, number))
+    return counted.select(*distinct.columns, verdict.alias("verdict"))

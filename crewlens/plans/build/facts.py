@@ -1,0 +1,147 @@
+"""Responses, reviews and enrollments from the extract.
+
+The extract has one figure per person and no history, so dates, reviewers, programs and statuses are drawn at
+random. The same input, run date and seed always give the same rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewlens.defaults import RUN_DATE, SEED
+from crewlens.functions.draws import Dice
+from crewlens.functions.periods import quarter_of
+from crewlens.operators.expand import repeat_rows
+from crewlens.operators.joins import lookup_join
+from crewlens.operators.ordering import nulls_last, number_rows
+from crewlens.plans.build.lookups import ENGAGEMENT_SURVEY
+from crewlens.plans.build.reviewers import Roster
+from crewlens.plans.writing import replace_with_new_ids
+from crewlens.schema import COMPLETION_STATUSES, EMPLOYEE_BENEFITS
+from crewlens.sources.store import Store
+from crewlens.sources.warehouse import Source, Warehouse
+
+# How many days, ending with the run date, each kind of date is drawn from.
+RESPONSE_DAYS = 180
+TRAINING_DAYS = 365
+BENEFIT_DAYS = 1460
+
+BENEFITS_PER_EMPLOYEE = (1, 3)
+ACTIVE_BENEFIT_PERCENT = 85
+
+
+def load_survey_responses(spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED) -> DataFrame:
+    """Each extract row of a known employee as a response to this quarter's engagement survey, if there is one."""
+    hr = Warehouse.open(spark, source)
+    return responses_from(hr.hr_extract, hr.employees, hr.surveys, run_date, seed)
+
+
+def load_initial_reviews(spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED) -> DataFrame:
+    """Each extract row of a known employee as a review on the run date, by a senior colleague where there is one."""
+    hr = Warehouse.open(spark, source)
+    return initial_reviews_from(hr.hr_extract, Roster(hr.employees), run_date, seed)
+
+
+def expand_training(spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED) -> DataFrame:
+    """Each known employee's training count in the extract as that many enrollments over the past year."""
+    hr = Warehouse.open(spark, source)
+    return training_from(hr.hr_extract, hr.employees, hr.training_programs, run_date, seed)
+
+
+def expand_benefits(
+    spark: SparkSession, source: Source, output: str | None = None, run_date: date = RUN_DATE, seed: int = SEED
+) -> DataFrame:
+    """Write one to three benefit enrollments per employee as ``employee_benefits``, and return them per employee."""
+    hr = Warehouse.open(spark, source)
+    store = Store(spark, output)
+    enrollments = benefits_for(hr.employees, hr.benefits, run_date, seed)
+    written = replace_with_new_ids(store, EMPLOYEE_BENEFITS, enrollments, ["employee_id", "enrollment_no"])
+    store.commit()
+    entries = F.collect_list(F.struct("benefit_id", "enrollment_date", "status"))  # at most three
+    return written.groupBy("employee_id").agg(F.sort_array(entries).alias("enrollments"))
+
+
+def assign_ids(spark: SparkSession, source: Source, start: int = 1) -> DataFrame:
+    """A new id without gaps for every review, in order of date, employee and stored id."""
+    reviews = Warehouse.open(spark, source).performance_reviews
+    order = ["review_date", *nulls_last("employee_id"), "review_id"]
+    return number_rows(reviews, order, "new_id", start).select("review_id", "new_id")
+
+
+def responses_from(extract: DataFrame, employees: DataFrame, surveys: DataFrame, run_date: date, seed: int) -> DataFrame:
+    current = surveys.where(
+        (F.col("survey_type") == ENGAGEMENT_SURVEY)
+        & (F.col("survey_quarter") == quarter_of(run_date))
+        & (F.col("survey_year") == run_date.year)
+    )
+    survey_id = F.lit(current.agg(F.min("survey_id")).first()[0]).cast("bigint")
+    scores = {"environment_satisfaction": "engagement_score", "job_satisfaction": "satisfaction_score"}
+    answers = _tally(extract, scores, employees.select("employee_id")).where(survey_id.isNotNull())
+    dice = Dice(seed, "employee_id", *scores.values(), "copy")
+    return repeat_rows(answers, F.col("copies"), "copy").select(
+        "employee_id",
+        survey_id.alias("survey_id"),
+        *scores.values(),
+        dice.recent_day("response date", run_date, RESPONSE_DAYS).alias("response_date"),
+    )
+
+
+def initial_reviews_from(extract: DataFrame, roster: Roster, run_date: date, seed: int) -> DataFrame:
+    ratings = _tally(extract, {"performance_rating": "score"}, roster.choices(allow_self=True))
+    reviews = repeat_rows(ratings, F.col("copies"), "copy")
+    return roster.draw(reviews, seed, "first reviewer", ["employee_id", "score", "copy"]).select(
+        "employee_id",
+        "reviewer_id",
+        F.lit(run_date).alias("review_date"),
+        F.lit(f"{run_date.year}-Q{quarter_of(run_date)}").alias("review_period"),
+        "score",
+        F.lit(None).cast("string").alias("comments"),
+    )
+
+
+def training_from(extract: DataFrame, employees: DataFrame, programs: DataFrame, run_date: date, seed: int) -> DataFrame:
+    counts = _tally(extract, {"training_times_last_year": "trainings"}, employees.select("employee_id"))
+    row_id = ["employee_id", "trainings", "repeat"]
+    enrollments = repeat_rows(counts, F.col("copies") * F.col("trainings"), "repeat")
+    dice = Dice(seed, *row_id)
+    return _with_random_entry(enrollments, programs, "training_id", seed, row_id).select(
+        "employee_id",
+        ((F.col("repeat") - 1) % F.col("trainings") + 1).cast("int").alias("enrollment_no"),
+        "training_id",
+        dice.recent_day("training date", run_date, TRAINING_DAYS).alias("enrollment_date"),
+        dice.choice("training status", COMPLETION_STATUSES).alias("completion_status"),
+    )
+
+
+def benefits_for(employees: DataFrame, benefits: DataFrame, run_date: date, seed: int) -> DataFrame:
+    count = Dice(seed, "employee_id").between("benefit count", *BENEFITS_PER_EMPLOYEE)
+    enrollments = employees.select("employee_id", F.explode(F.sequence(F.lit(1), count)).alias("enrollment_no"))
+    dice = Dice(seed, *enrollments.columns)
+    is_active = dice.below("benefit status", 100) < ACTIVE_BENEFIT_PERCENT
+    return _with_random_entry(enrollments, benefits, "benefit_id", seed, enrollments.columns).select(
+        *enrollments.columns,
+        "benefit_id",
+        dice.recent_day("benefit date", run_date, BENEFIT_DAYS).alias("enrollment_date"),
+        F.when(is_active, "Active").otherwise("Cancelled").alias("status"),
+    )
+
+
+def _tally(extract: DataFrame, renamed: Mapping[str, str], staff: DataFrame) -> DataFrame:
+    """The distinct values that the extract has for each of the staff, with their number of ``copies``.
+
+    Counting first keeps a much repeated row out of the join, and lets each copy be numbered for its own draws.
+    """
+    values = [F.col(column).alias(name) for column, name in renamed.items()]
+    counts = extract.groupBy(F.col("employee_number").alias("employee_id"), *values).agg(F.count("*").alias("copies"))
+    return counts.join(staff, "employee_id")
+
+
+def _with_random_entry(rows: DataFrame, lookup: DataFrame, key: str, seed: int, row_id: Sequence[str]) -> DataFrame:
+    """Add the key of a random lookup row; null if the lookup is empty."""
+    entries = number_rows(lookup.select(key), [key], "_entry", start=0)
+    drawn = rows.withColumn("_entry", Dice(seed, *row_id).below(key, lookup.count()))
+    return lookup_join(drawn, entries, "_entry", "left", row_id=row_id).drop("_entry")

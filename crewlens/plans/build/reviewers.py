@@ -1,0 +1,72 @@
+"""Choosing a random reviewer for everyone, without pairing anyone with their colleagues."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewlens.defaults import SEED
+from crewlens.functions.arithmetic import or_zero
+from crewlens.functions.draws import Dice
+from crewlens.operators.joins import lookup_join
+from crewlens.operators.ordering import number_rows
+from crewlens.sources.scratch import materialize
+from crewlens.sources.warehouse import Source, Warehouse
+
+
+def pick_reviewer(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
+    """For every employee, a random senior in their department, or failing that any member, themself included."""
+    return Roster(Warehouse.open(spark, source).employees).pick(seed, allow_self=True)
+
+
+def pick_other_reviewer(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
+    """For every employee, a random senior in their department, or failing that any other member."""
+    return Roster(Warehouse.open(spark, source).employees).pick(seed, allow_self=False)
+
+
+class Roster:
+    """All employees on consecutive seats, ordered by department and then by job level.
+
+    A department is thus a range of seats, and an employee's seniors are the end of that range. Choosing a
+    reviewer means drawing a number in a range and looking up who sits there: one join, where comparing colleagues
+    would be quadratic in the size of a department. A null level is neither above nor below any other.
+    """
+
+    def __init__(self, employees: DataFrame):
+        order = ["department_id", "job_level", "employee_id"]
+        self._seats = materialize(number_rows(employees.select(*order), order, "seat"))
+        levels = self._seats.groupBy("department_id", "job_level")
+        self._levels = materialize(levels.agg(F.min("seat").alias("level_start"), F.max("seat").alias("level_end")))
+
+    def pick(self, seed: int, allow_self: bool) -> DataFrame:
+        """One row per employee: the ``reviewer_id``, the ``basis`` of the choice and the number of ``candidates``."""
+        purpose = "reviewer" if allow_self else "other reviewer"
+        chosen = self.draw(self.choices(allow_self), seed, purpose, ["employee_id"])
+        return chosen.select("employee_id", "reviewer_id", "basis", "candidates")
+
+    def choices(self, allow_self: bool) -> DataFrame:
+        """One row per employee, with the range of seats that their reviewer comes from."""
+        departments = self._levels.groupBy("department_id").agg(
+            F.min("level_start").alias("start"), F.max("level_end").alias("end")
+        )
+        staff = lookup_join(self._seats, self._levels, ["department_id", "job_level"], "left", row_id="seat")
+        staff = lookup_join(staff, departments, "department_id", "left", row_id="seat")
+        seniors = F.col("end") - F.col("level_end")
+        peers = or_zero(F.col("end") - F.col("start") + int(allow_self))
+        has_senior = or_zero(seniors) > 0
+        return staff.select(
+            "employee_id",
+            F.when(has_senior, "senior").when(peers > 0, "peer").otherwise("none").alias("basis"),
+            F.when(has_senior, seniors).otherwise(peers).alias("candidates"),
+            F.when(has_senior, F.col("level_end") + 1).otherwise(F.col("start")).alias("first_seat"),
+            F.when(~has_senior & F.lit(not allow_self), F.col("seat")).alias("skipped_seat"),
+        )
+
+    def draw(self, rows: DataFrame, seed: int, purpose: str, row_id: Sequence[str]) -> DataFrame:
+        """Add a ``reviewer_id`` to rows that carry the columns of ``choices``; null where there is no candidate."""
+        drawn = F.col("first_seat") + Dice(seed, *row_id).below(purpose, F.col("candidates"))
+        seat = F.when(drawn >= F.col("skipped_seat"), drawn + 1).otherwise(drawn)
+        occupants = self._seats.select("seat", F.col("employee_id").alias("reviewer_id"))
+        return lookup_join(rows.withColumn("seat", seat), occupants, "seat", "left", row_id=row_id)

@@ -1,0 +1,136 @@
+"""The jobs that write all ten tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewlens.defaults import REVIEW_HISTORY_MONTHS, RUN_DATE, SEED
+from crewlens.functions.arithmetic import or_zero
+from crewlens.functions.names import CODED_POOLS, NamePools
+from crewlens.operators.profiling import column_profile, union_all
+from crewlens.plans.audits.constraints import enforce_constraints
+from crewlens.plans.build import facts, lookups
+from crewlens.plans.build.backfill import ReviewWindow, append_backfill, plan_backfill
+from crewlens.plans.build.employees import employees_from, with_pseudonyms, with_repaired_job_ids
+from crewlens.plans.build.extract import screen_extract
+from crewlens.plans.build.reviewers import Roster
+from crewlens.plans.shared import SURVEY_SCORES, with_labels
+from crewlens.plans.writing import replace_with_new_ids
+from crewlens.schema import (
+    BENEFITS,
+    DEPARTMENTS,
+    EMPLOYEE_BENEFITS,
+    EMPLOYEE_TRAINING,
+    EMPLOYEES,
+    JOB_ROLES,
+    PERFORMANCE_REVIEWS,
+    SURVEY_RESPONSES,
+    SURVEYS,
+    TRAINING_PROGRAMS,
+    WAREHOUSE_TABLES,
+)
+from crewlens.session import concurrently
+from crewlens.sources.store import Store
+from crewlens.sources.warehouse import Source, Warehouse
+
+
+def build_warehouse(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_date: date = RUN_DATE,
+    seed: int = SEED,
+    pools: NamePools = CODED_POOLS,
+    programs: Sequence[Sequence] = lookups.STARTER_PROGRAMS,
+    benefits: Sequence[Sequence] = lookups.STARTER_BENEFITS,
+) -> DataFrame:
+    """Build the ten tables from the source's ``hr_extract``, and return a summary of each employee's rows.
+
+    The tables are written and audited first, and then committed together with the quarantined extract rows. A
+    build that stops or fails an audit publishes nothing, and running it again gives the same tables.
+    """
+    store = Store(spark, output)
+    built = Warehouse(spark, lambda table: store.read(table.name))
+    extract = screen_extract(Warehouse.open(spark, source).hr_extract, store)
+    concurrently(
+        spark,
+        lambda: store.replace(DEPARTMENTS.name, lookups.derive_lookup(DEPARTMENTS, extract)),
+        lambda: store.replace(JOB_ROLES.name, lookups.derive_lookup(JOB_ROLES, extract)),
+        lambda: store.replace(SURVEYS.name, lookups.open_survey(spark, run_date)),
+        lambda: store.replace(TRAINING_PROGRAMS.name, lookups.listed_lookup(spark, TRAINING_PROGRAMS, programs)),
+        lambda: store.replace(BENEFITS.name, lookups.listed_lookup(spark, BENEFITS, benefits)),
+    )
+    employees = with_pseudonyms(employees_from(extract, built.departments, built.job_roles), pools)
+    employees = with_repaired_job_ids(employees, extract, built.job_roles)
+    store.replace(EMPLOYEES.name, EMPLOYEES.conform(employees.drop("renamed", "repaired")))
+    _write_facts(store, built, extract, run_date, seed)
+    enforce_constraints(built)
+    store.commit()
+    return _summary(built, run_date)
+
+
+def store_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Copy the ten tables without loss, register them as views, and return a profile of every stored column.
+
+    If any table does not fit its declared schema, nothing is written. Storing a warehouse into its own folder
+    gathers each table's appends and upserts into one folder again.
+    """
+    hr = Warehouse.open(spark, source)
+    store = Store(spark, output)
+    verified = concurrently(spark, *[partial(hr.verified, table) for table in WAREHOUSE_TABLES])
+    copies = zip(WAREHOUSE_TABLES, verified, strict=True)
+    concurrently(spark, *[partial(store.replace, table.name, rows) for table, rows in copies])
+    store.commit()
+    stored = Warehouse.open(spark, store.folder)
+    stored.register_views()
+    return union_all(column_profile(table.name, stored[table.name]) for table in WAREHOUSE_TABLES)
+
+
+def _write_facts(store: Store, built: Warehouse, extract: DataFrame, run_date: date, seed: int) -> None:
+    def reviews() -> None:
+        roster = Roster(built.employees)
+        initial = facts.initial_reviews_from(extract, roster, run_date, seed)
+        written = replace_with_new_ids(store, PERFORMANCE_REVIEWS, initial, ["employee_id"])
+        append_backfill(store, plan_backfill(roster, written, ReviewWindow(run_date, REVIEW_HISTORY_MONTHS), seed))
+
+    def responses() -> None:
+        rows = facts.responses_from(extract, built.employees, built.surveys, run_date, seed)
+        replace_with_new_ids(store, SURVEY_RESPONSES, rows, ["employee_id"])
+
+    def training() -> None:
+        rows = facts.training_from(extract, built.employees, built.training_programs, run_date, seed)
+        replace_with_new_ids(store, EMPLOYEE_TRAINING, rows, ["employee_id", "enrollment_no"])
+
+    def benefits() -> None:
+        rows = facts.benefits_for(built.employees, built.benefits, run_date, seed)
+        replace_with_new_ids(store, EMPLOYEE_BENEFITS, rows, ["employee_id", "enrollment_no"])
+
+    concurrently(store.spark, reviews, responses, training, benefits)
+
+
+def _summary(hr: Warehouse, run_date: date) -> DataFrame:
+    initial_score = F.max(F.when(F.col("review_date") == F.lit(run_date), F.col("score"))).alias("initial_score")
+    per_employee = [
+        hr.survey_responses.select("employee_id", *SURVEY_SCORES),
+        hr.performance_reviews.groupBy("employee_id").agg(initial_score, F.count("*").alias("review_rows")),
+        hr.employee_training.groupBy("employee_id").agg(F.count("*").alias("training_rows")),
+        hr.employee_benefits.groupBy("employee_id").agg(F.count("*").alias("benefit_rows")),
+    ]
+    summary = with_labels(hr, hr.employees)
+    for figures in per_employee:
+        summary = summary.join(figures, "employee_id", "left")
+    return summary.select(
+        "employee_id",
+        "department_id",
+        "department_name",
+        "job_id",
+        "job_title",
+        *SURVEY_SCORES,
+        "initial_score",
+        *[or_zero(count).alias(count) for count in ("training_rows", "benefit_rows", "review_rows")],
+    )
