@@ -1,0 +1 @@
+SELECT employee_number, copies, verdict FROM {{judged_extract}}

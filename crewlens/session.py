@@ -13,11 +13,18 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these, so the jobs also run in a session that was started elsewhere.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and all sizing come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName("crewlens").config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("crewlens").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
