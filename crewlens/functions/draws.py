@@ -25,8 +25,7 @@ class Dice:
 
     def below(self, purpose: str, size: int | Column) -> Column:
         """An integer from 0 to ``size - 1``; null if the size is 0."""
-        size = F.lit(size)
-        return F.when(size > 0, F.pmod(self.bits(purpose), size))
+        return F.pmod(self.bits(purpose), F.nullifzero(size) if isinstance(size, Column) else F.lit(size or None))
 
     def between(self, purpose: str, low: int, high: int) -> Column:
         """An integer from ``low`` to ``high``, both included."""
@@ -35,6 +34,17 @@ class Dice:
     def choice(self, purpose: str, values: Sequence[str]) -> Column:
         return F.get(F.lit(list(values)), self.between(purpose, 0, len(values) - 1))
 
+    def without_replacement(self, purpose: str, size: int, count: int) -> Column:
+        """An array of ``count`` different integers from 0 to ``size - 1``, in random order.
+
+        After the first is drawn, the others are drawn from the ``size - 1`` that follow it around a circle.
+        """
+        drawn: list[Column] = []
+        for circle in range(size - count + 1, size + 1):
+            first = self.between(f"{purpose}, one of {circle}", 0, circle - 1)
+            drawn = [first, *[(first + 1 + later) % circle for later in drawn]]
+        return F.array(*drawn)
+
     def recent_day(self, purpose: str, last: date, days: int) -> Column:
         """One of the ``days`` days that end with ``last``."""
         return F.date_sub(F.lit(last), self.between(purpose, 0, days - 1))

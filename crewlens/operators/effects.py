@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.operators.joins import find_hot_keys, lookup_join
-from crewlens.sources.scratch import ScratchTable
+from crewlens.sources.scratch import ScratchTable, materialize
+
+# The sweeps between two saves are one plan, in which the pairs are shuffled once per factor and then reused.
+_SWEEPS_PER_SAVE = 3
 
 
 def crossed_effects(
@@ -26,16 +29,23 @@ def crossed_effects(
         pairs = scratch.save(complete.groupBy(first, second).agg(F.count("*").alias("n"), F.sum(value).alias("total")))
         mean = pairs.agg(F.sum("total") / F.sum(n)).first()[0] or 0.0
         hot = {factor: find_hot_keys(pairs, factor) for factor in (first, second)}
-        states = {factor: ScratchTable(spark) for factor in (first, second)}
         effect = F.sum(F.col("total") - n * (mean + F.col("effect"))) / (F.sum(n) + shrinkage)
-
-        effects: dict[str, DataFrame] = {}
-        for factor, other in [(first, second), (second, first)] * sweeps:
-            if other in effects:
-                offset = lookup_join(pairs, effects[other].drop("n"), other, row_id=factor, hot=hot[other])
-            else:
-                offset = pairs.withColumn("effect", F.lit(0.0))
-            effects[factor] = states[factor].save(offset.groupBy(factor).agg(F.sum(n).alias("n"), effect.alias("effect")))
+        estimates = [F.sum(n).alias("n"), effect.alias("effect")]
+
+        def refit(factor: str, other: str, others_effects: DataFrame | None) -> DataFrame:
+            if others_effects is None:
+                return pairs.withColumn("effect", F.lit(0.0)).groupBy(factor).agg(*estimates)
+            offset = lookup_join(pairs, others_effects.drop("n"), other, row_id=factor, hot=hot[other])
+            return offset.groupBy(factor).agg(*estimates)
+
+        state, seconds = ScratchTable(spark), None
+        for remaining in reversed(range(sweeps)):
+            firsts = refit(first, second, seconds)
+            if not remaining:
+                firsts = materialize(firsts)
+            seconds = refit(second, first, firsts)
+            if remaining % _SWEEPS_PER_SAVE == 0:
+                seconds = state.save(seconds)
 
     adjusted = (mean + F.col("effect")).alias("adjusted")
-    return effects[first].select(first, "n", adjusted), effects[second].select(second, "n", adjusted)
+    return firsts.select(first, "n", adjusted), seconds.select(second, "n", adjusted)

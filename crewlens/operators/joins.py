@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
+from crewlens.functions.constants import constant_array
 from crewlens.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
 
 # Above this size, hot keys are looked for in a share of the rows. That affects the balance, never the result.
-_FULL_CENSUS_BYTES = 64 << 20
+_FULL_CENSUS_BYTES = 1 << 20
 _SMALLEST_CENSUS_SHARE = 0.01
 
 # The hash of each hot key, and the number of tasks to spread its rows over.
@@ -65,9 +66,9 @@ def find_hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
 
 def _tasks_for_key(key_hash: Column, hot: HotKeys) -> Column:
     # Spark searches a map from its start, so the busiest keys go first and ordinary keys skip it by a set test.
-    entries = [{"key": key, "tasks": hot[key]} for key in sorted(hot, key=hot.get, reverse=True)]
-    tasks = F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), "array<struct<key:bigint,tasks:int>>"))
-    return F.when(key_hash.isin(list(hot)), tasks[key_hash]).otherwise(1)
+    keys = sorted(hot, key=hot.get, reverse=True)
+    tasks = F.map_from_arrays(constant_array(keys, LongType()), constant_array([hot[k] for k in keys], IntegerType()))
+    return F.when(key_hash.isin(keys), tasks[key_hash]).otherwise(1)
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:

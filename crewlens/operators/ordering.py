@@ -1,10 +1,7 @@
 """Row numbers and running sums that never put a whole table or a whole group into one task.
 
-The order is cut into blocks of similar size. Each block is handled by a window of its own, and the totals of
-the blocks before it are added afterwards. The cuts are fixed once and a row's block depends on nothing but the
-row, so a task that is run again gives the same answer.
-
-Both operators read their input three times, twice for a few columns only. Materialize a costly input first.
+Both cut the order into blocks of similar size, work within each block, and then add the totals of the blocks
+before it. The order must tell all rows apart, so that a task that is run again gives the same answer.
 """
 
 from __future__ import annotations
@@ -16,29 +13,31 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import LongType
 
 from crewlens.functions.arithmetic import or_zero
+from crewlens.functions.constants import constant_array
 from crewlens.operators.sizing import shuffle_width
+from crewlens.sources.scratch import materialize
 
 _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 1 << 17
 
-
-def nulls_last(column: str) -> list[Column]:
-    """Ordering terms for an ascending column whose nulls come after its values."""
-    return [F.isnull(column), F.col(column)]
+# monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
-    """Add consecutive bigint numbers from ``start``, in ascending order of terms that tell all rows apart."""
-    block = _block_of(rows, order_by, _pick_cuts(rows, order_by))
-    blocked = rows.withColumn("_block", block)
-    sizes = dict(blocked.groupBy("_block").count().collect())
-    offsets = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start - 1))
-    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col("_block"))
-    within_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order_by))
-    return blocked.withColumn(name, offset + within_block).drop("_block")
+    """Add consecutive bigint numbers from ``start`` in the given order. The result is materialized.
+
+    The blocks are the partitions of an ordinary distributed sort. They are written before they are counted,
+    because Spark draws new partition bounds each time that it runs a sort.
+    """
+    place = {"_block": F.spark_partition_id(), name: F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    placed = materialize(rows.orderBy(*order_by).withColumns(place))
+    sizes = dict(placed.groupBy("_block").count().collect())  # one row per partition
+    offsets = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start))
+    return placed.withColumn(name, F.get(constant_array(offsets, LongType()), "_block") + F.col(name)).drop("_block")
 
 
 def running_sums(
@@ -46,22 +45,25 @@ def running_sums(
 ) -> DataFrame:
     """Add, under each name in ``sums``, the term's total over the group's rows up to and including this one.
 
-    ``order_by`` is ascending and must tell a group's rows apart. A null term counts as 0.
+    ``order_by`` is ascending, and a null term counts as 0. The rows are read up to three times, so materialize
+    a costly input first.
     """
     terms = {name: or_zero(term) for name, term in sums.items()}
-    group = F.xxhash64(*group_by)
-    cuts = _pick_cuts(rows, [group, *order_by])
-    # A group that drew fewer than two cuts is no larger than two blocks and stays whole.
-    large = {key for key, count in Counter(cut["term_0"] for cut in cuts).items() if count > 1}
-    is_large = group.isin(sorted(large))
-    block = _block_of(rows, [group, *order_by], [cut for cut in cuts if cut["term_0"] in large])
-    blocked = rows.withColumn("_block", F.when(is_large, block))
 
-    so_far = Window.partitionBy(*group_by, "_block").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    summed = blocked.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    def sums_within(*partition: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*partition).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(term).over(so_far) for name, term in terms.items()}
+
+    keyed = rows.withColumn("_key", F.struct(F.xxhash64(*group_by).alias("_group"), *order_by))
+    cuts = _pick_cuts(keyed)
+    # A group that drew fewer than two cuts is no larger than two blocks and stays whole.
+    large = {group for group, count in Counter(cut["_group"] for cut in cuts).items() if count > 1}
     if not large:
-        return summed.drop("_block")
+        return rows.withColumns(sums_within(*group_by))
 
+    is_large = F.col("_key._group").isin(sorted(large))
+    blocked = _with_block(keyed, [cut for cut in cuts if cut["_group"] in large])
+    blocked = blocked.withColumn("_block", F.when(is_large, F.col("_block")))
     earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.where(is_large)
@@ -69,30 +71,37 @@ def running_sums(
         .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
         .select("_group", "_block", F.struct(*[F.sum(n).over(earlier).alias(n) for n in terms]).alias("_carried"))
     )
-    # One row per block of a large group: fewer than twice _MAX_BLOCKS.
-    joined = summed.withColumn("_group", F.struct(*group_by)).join(F.broadcast(carried), ["_group", "_block"], "left")
-    return joined.select(*rows.columns, *[(F.col(n) + or_zero(f"_carried.{n}")).alias(n) for n in terms])
-
+    return (
+        blocked.withColumns(sums_within(*group_by, "_block"))
+        .withColumn("_group", F.struct(*group_by))
+        .join(F.broadcast(carried), ["_group", "_block"], "left")  # fewer rows than twice _MAX_BLOCKS
+        .select(*rows.columns, *[(F.col(n) + or_zero(f"_carried.{n}")).alias(n) for n in terms])
+    )
 
-def _as_key(terms: Sequence[str | Column]) -> Column:
-    return F.struct(*[(F.col(t) if isinstance(t, str) else t).alias(f"term_{n}") for n, t in enumerate(terms)])
 
+def _pick_cuts(keyed: DataFrame) -> list[dict]:
+    """Fewer than ``_MAX_BLOCKS`` sort keys in ascending order, chosen evenly by hash in one pre-aggregated pass."""
+    count = min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * shuffle_width(keyed.sparkSession)) - 1
+    terms = keyed.select("_key.*")
+    winners = (
+        terms.withColumn("_lot", F.xxhash64(*terms.columns))
+        .groupBy(F.pmod("_lot", F.lit(count)))
+        .agg(F.to_json(F.struct(*[F.min_by(term, "_lot").alias(term) for term in terms.columns])))
+    )
+    cuts = [json.loads(text) for _, text in winners.collect()]
+    return sorted(cuts, key=lambda cut: [(cut.get(term) is not None, cut.get(term)) for term in terms.columns])
 
-def _pick_cuts(rows: DataFrame, terms: Sequence[str | Column]) -> list[dict]:
-    """The terms of at most ``_MAX_BLOCKS`` rows, chosen evenly by their hash in one pre-aggregated pass."""
-    blocks = min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession))
-    lot = F.xxhash64(*terms)
-    winners = rows.groupBy(F.pmod(lot, F.lit(blocks))).agg(_as_key([F.min_by(t, lot) for t in terms]).alias("cut"))
-    return [json.loads(text) for (text,) in winners.select(F.to_json("cut")).collect()]
 
+def _with_block(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
+    """Add ``_block``, the number of cuts that come before the row's sort key.
 
-def _block_of(rows: DataFrame, terms: Sequence[str | Column], cuts: list[dict]) -> Column:
-    """The number of cuts that come before a row, by binary search in a constant array."""
-    key = _as_key(terms)
-    ordered = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(key).schema[0].dataType)))
-    strides = [1 << power for power in reversed(range(max(1, len(cuts).bit_length())))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(ordered, passed + stride - 1) < key, passed + stride).otherwise(passed),
-    )
+    This is a binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
+    Each step finds the next binary digit and holds only the cuts that it can reach.
+    """
+    key_type, block = keyed.schema["_key"].dataType, F.col("_block")
+    searched = keyed.withColumn("_block", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        reachable = constant_array(cuts[2**power - 1 :: 2 ** (power + 1)], key_type)
+        is_past = (F.get(reachable, block) < F.col("_key")).eqNullSafe(True)
+        searched = searched.withColumn("_block", 2 * block + is_past.cast("int"))
+    return searched

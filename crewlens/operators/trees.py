@@ -1,8 +1,8 @@
 """Hierarchies given as ``node`` and ``parent``: one row per node, with a null parent at the top.
 
-All operators use pointer doubling (Wyllie, 1979): each pass doubles how far every node has looked upwards, so a
-chain of a million nodes takes twenty passes. Pointers converge on the nodes near the top, which is why they
-are followed with salted joins or aggregated first. Every pass is written to shared storage.
+All operators use pointer doubling (Wyllie, 1979): each pass at least doubles how far every node has looked
+upwards, so a chain of a million nodes takes at most twenty. Pointers converge on the nodes near the top, which
+is why they are followed with salted joins or aggregated first. Every pass is written to shared storage.
 """
 
 from __future__ import annotations
@@ -12,35 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.arithmetic import or_zero
 from crewlens.operators.joins import lookup_join
+from crewlens.operators.sizing import fits_broadcast
 from crewlens.sources.scratch import ScratchTable
 
 
 def find_cycles(nodes: DataFrame) -> DataFrame:
     """Every ``node`` that is its own ancestor, with the lowest node of its ``cycle``.
 
-    A walk is dropped when it passes a top, or when no other walk has reached its start. Only cycles survive both.
+    A walk is dropped when it passes a top, or when no walk has reached its start. Only cycles survive both.
     """
     state = ScratchTable(nodes.sparkSession)
-    walks = nodes.select("node", F.col("parent").alias("ahead"), F.least("node", "parent").alias("cycle"))
-    walks = walks.where(F.col("ahead").isNotNull())
-    before = None
+    walks = nodes.select("node", F.col("parent").alias("ahead"), F.least("node", "parent").alias("lowest")).dropna()
     while True:
-        onward = walks.select(F.col("node").alias("ahead"), F.struct("ahead", "cycle").alias("onward"))
-        reached = walks.join(walks.select(F.col("ahead").alias("node")).distinct(), "node", "left_semi")
-        walks = state.save(
-            lookup_join(reached, onward, "ahead", row_id="node").select(
-                "node",
-                "onward.ahead",
-                F.least("cycle", "onward.cycle").alias("cycle"),
-                (F.col("onward.cycle") < F.col("cycle")).alias("lowered"),
+        onward = walks.select(F.col("node").alias("ahead"), F.struct("ahead", "lowest").alias("onward"))
+        walks = walks.join(_reached_by(walks), "node", "left_semi").withColumn("cycle", F.col("lowest"))
+        for _ in range(_hops_per_pass(onward)):
+            walks = lookup_join(walks, onward, "ahead", row_id="node").select(
+                "node", "cycle", "onward.ahead", F.least("lowest", "onward.lowest").alias("lowest")
             )
-        )
-        left, lowered = walks.agg(F.count("*"), F.count_if("lowered")).first()
-        if not left or (left == before and not lowered):
+        walks = state.save(walks)
+        if walks.where("lowest < cycle").isEmpty() and walks.join(_reached_by(walks), "node", "left_anti").isEmpty():
             return walks.select("node", "cycle")
-        before = left
 
 
 def cut_cycles(nodes: DataFrame) -> DataFrame:
@@ -59,32 +52,47 @@ def climb_to_tops(forest: DataFrame) -> DataFrame:
         has_parent.cast("int").alias("depth"),
         has_parent.alias("climbing"),
     )
-    while not walks.where("climbing").isEmpty():
+    while not (climbers := walks.where("climbing")).isEmpty():
         onward = walks.select(F.col("node").alias("top"), F.struct("top", "depth", "climbing").alias("onward"))
-        advanced = lookup_join(walks.where("climbing"), onward, "top", row_id="node").select(
-            "node", "onward.top", (F.col("depth") + F.col("onward.depth")).alias("depth"), "onward.climbing"
-        )
-        walks = state.save(advanced.union(walks.where("not climbing")))
+        for _ in range(_hops_per_pass(onward)):
+            climbers = lookup_join(climbers, onward, "top", row_id="node").select(
+                "node", "onward.top", (F.col("depth") + F.col("onward.depth")).alias("depth"), "onward.climbing"
+            )
+        walks = state.save(climbers.union(walks.where("not climbing")))
     return walks.drop("climbing")
 
 
 def subtree_sums(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
     """For each ``node``, every weight summed over the node and all nodes below it.
 
-    After k passes a node has summed its nearest 2^k levels and points to its ancestor 2^k levels up, to which it
-    hands that sum in the next pass. No pair of a node and a distant descendant is ever formed.
+    A node that has summed its nearest d levels points to its ancestor d levels up, and hands its sum to that
+    ancestor in the next pass. No pair of a node and a distant descendant is ever formed.
     """
     state = ScratchTable(forest.sparkSession)
     sums = forest.select("node", "parent", *weights)
     while not (rising := sums.where(F.col("parent").isNotNull())).isEmpty():
         onward = rising.select(F.col("node").alias("parent"), F.col("parent").alias("onward"))
-        pointers = lookup_join(rising.select("node", "parent"), onward, "parent", row_id="node")
-        kept = sums.select("node", *weights)
-        handed_up = rising.select(F.col("parent").alias("node"), *weights)
+        walks = sums.withColumn("receivers", F.array("node"))
+        for _ in range(_hops_per_pass(onward)):
+            walks = lookup_join(walks, onward, "parent", "left", row_id="node").select(
+                "node", F.array_append("receivers", F.col("parent")).alias("receivers"), F.col("onward").alias("parent"), *weights
+            )
         sums = state.save(
-            kept.union(handed_up)
-            .unionByName(pointers.select("node", "onward"), allowMissingColumns=True)
+            walks.select(F.col("node").alias("giver"), F.explode("receivers").alias("node"), "parent", *weights)
+            .where(F.col("node").isNotNull())
             .groupBy("node")
-            .agg(F.max("onward").alias("parent"), *[or_zero(F.sum(weight)).alias(weight) for weight in weights])
+            .agg(
+                F.max(F.when(F.col("giver") == F.col("node"), F.col("parent"))).alias("parent"),
+                *[F.sum(weight).alias(weight) for weight in weights],
+            )
         )
     return sums.drop("parent")
+
+
+def _reached_by(walks: DataFrame) -> DataFrame:
+    return walks.select(F.col("ahead").alias("node")).distinct()
+
+
+def _hops_per_pass(pointers: DataFrame) -> int:
+    """One hop doubles the reach. Along broadcast pointers, two more cost no shuffle and save every other pass."""
+    return 3 if fits_broadcast(pointers) else 1

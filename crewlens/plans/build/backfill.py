@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from crewlens.defaults import REVIEW_HISTORY_MONTHS, RUN_DATE, SEED
+from crewlens.functions.constants import constant_array
 from crewlens.functions.draws import Dice
 from crewlens.functions.periods import month_number, month_start
 from crewlens.operators.ordering import number_rows
@@ -33,10 +35,14 @@ class ReviewWindow:
         self._size = months_back + 1
         self._start = F.lit(month_start(run_date, -months_back))
         self._end = F.lit(month_start(run_date, 1))
+        self._labels = [f"{month_start(run_date, shift):%Y-%m}" for shift in range(-months_back, 1)]
 
     def first_day(self, month: Column) -> Column:
         return F.add_months(self._start, month)
 
+    def label(self, month: Column) -> Column:
+        return F.get(constant_array(self._labels, StringType()), month)
+
     def with_review_counts(self, staff: DataFrame, reviews: DataFrame) -> DataFrame:
         """Add ``review_counts``, an array with one count per month, so that one row per employee is shuffled."""
         dated = reviews.where((F.col("review_date") >= self._start) & (F.col("review_date") < self._end))
@@ -49,13 +55,10 @@ class ReviewWindow:
         return staff.join(counts, "employee_id", "left").withColumn("review_counts", F.coalesce("review_counts", zeros))
 
     def sampled_months(self, seed: int) -> Column:
-        """Two to four distinct months for an ``employee_id``, ascending: the first few in a random order."""
-        lots = F.transform(
-            F.sequence(F.lit(0), F.lit(self._size - 1)),
-            lambda month: F.struct(Dice(seed, "employee_id", month).bits("month order"), month.alias("month")),
-        )
-        how_many = Dice(seed, "employee_id").between("month count", *MONTHS_PER_EMPLOYEE)
-        return F.sort_array(F.slice(F.sort_array(lots), 1, how_many)["month"])
+        """Two to four distinct months for an ``employee_id``, in ascending order."""
+        dice = Dice(seed, "employee_id")
+        months = dice.without_replacement("month", self._size, min(self._size, max(MONTHS_PER_EMPLOYEE)))
+        return F.sort_array(F.slice(months, 1, dice.between("month count", *MONTHS_PER_EMPLOYEE)))
 
 
 def employee_month_grid(
@@ -79,8 +82,9 @@ def sample_months(
 ) -> DataFrame:
     """The two to four months in which a backfill wants each employee to have a review, one row each."""
     window = ReviewWindow(run_date, months_back)
-    months = F.explode(F.transform(window.sampled_months(seed), window.first_day))
-    return Warehouse.open(spark, source).employees.select("employee_id", months.alias("month_start"))
+    staff = Warehouse.open(spark, source).employees
+    months = staff.select("employee_id", F.explode(window.sampled_months(seed)).alias("month"))
+    return months.select("employee_id", window.first_day(F.col("month")).alias("month_start"))
 
 
 def backfill_reviews(
@@ -113,11 +117,11 @@ def plan_backfill(roster: Roster, reviews: DataFrame, window: ReviewWindow, seed
     """Decide the reviews to add. All of it happens within an employee's row; no grid of months is built."""
 
     def review_in(month: Column) -> Column:
-        first_day = window.first_day(month)
-        dice = Dice(seed, "employee_id", first_day)
+        dice = Dice(seed, "employee_id", month)
+        day = dice.between("review day", 0, DAYS_IN_EVERY_MONTH - 1)
         return F.struct(
-            F.date_add(first_day, dice.between("review day", 0, DAYS_IN_EVERY_MONTH - 1)).alias("review_date"),
-            F.substring(first_day.cast("string"), 1, len("yyyy-mm")).alias("review_period"),
+            F.date_add(window.first_day(month), day).alias("review_date"),
+            window.label(month).alias("review_period"),
             dice.between("review score", *SCORE_RANGE).alias("score"),
         )
 

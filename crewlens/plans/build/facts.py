@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.defaults import RUN_DATE, SEED
+from crewlens.functions.constants import constant_array
 from crewlens.functions.draws import Dice
 from crewlens.functions.periods import quarter_of
 from crewlens.operators.expand import repeat_rows
 from crewlens.operators.joins import lookup_join
-from crewlens.operators.ordering import nulls_last, number_rows
+from crewlens.operators.ordering import number_rows
 from crewlens.plans.build.lookups import ENGAGEMENT_SURVEY
 from crewlens.plans.build.reviewers import Roster
 from crewlens.plans.writing import replace_with_new_ids
-from crewlens.schema import COMPLETION_STATUSES, EMPLOYEE_BENEFITS
+from crewlens.schema import COMPLETION_STATUSES, EMPLOYEE_BENEFITS, ID
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -33,6 +34,8 @@ BENEFIT_DAYS = 1460
 BENEFITS_PER_EMPLOYEE = (1, 3)
 ACTIVE_BENEFIT_PERCENT = 85
 
+SHORT_LOOKUP_ROWS = 10_000
+
 
 def load_survey_responses(spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED) -> DataFrame:
     """Each extract row of a known employee as a response to this quarter's engagement survey, if there is one."""
@@ -67,8 +70,8 @@ def expand_benefits(
 
 def assign_ids(spark: SparkSession, source: Source, start: int = 1) -> DataFrame:
     """A new id without gaps for every review, in order of date, employee and stored id."""
-    reviews = Warehouse.open(spark, source).performance_reviews
-    order = ["review_date", *nulls_last("employee_id"), "review_id"]
+    reviews = Warehouse.open(spark, source).performance_reviews.select("review_id", "employee_id", "review_date")
+    order = ["review_date", F.asc_nulls_last("employee_id"), "review_id"]
     return number_rows(reviews, order, "new_id", start).select("review_id", "new_id")
 
 
@@ -141,7 +144,14 @@ def _tally(extract: DataFrame, renamed: Mapping[str, str], staff: DataFrame) ->
 
 
 def _with_random_entry(rows: DataFrame, lookup: DataFrame, key: str, seed: int, row_id: Sequence[str]) -> DataFrame:
-    """Add the key of a random lookup row; null if the lookup is empty."""
+    """Add the key of a random lookup row; null if the lookup is empty.
+
+    The keys of a short lookup become a constant of the plan. A longer one is numbered and joined.
+    """
+    dice = Dice(seed, *row_id)
+    keys = sorted(value for (value,) in lookup.select(key).take(SHORT_LOOKUP_ROWS + 1))
+    if len(keys) <= SHORT_LOOKUP_ROWS:
+        return rows.withColumn(key, F.get(constant_array(keys, ID), dice.below(key, len(keys)).cast("int")))
     entries = number_rows(lookup.select(key), [key], "_entry", start=0)
-    drawn = rows.withColumn("_entry", Dice(seed, *row_id).below(key, lookup.count()))
-    return lookup_join(drawn, entries, "_entry", "left", row_id=row_id).drop("_entry")
+    drawn = rows.withColumn("_entry", dice.below(key, lookup.count()))
+    return lookup_join(drawn, entries, "_entry", row_id=row_id).drop("_entry")

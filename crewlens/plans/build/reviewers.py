@@ -36,7 +36,7 @@ class Roster:
 
     def __init__(self, employees: DataFrame):
         order = ["department_id", "job_level", "employee_id"]
-        self._seats = materialize(number_rows(employees.select(*order), order, "seat"))
+        self._seats = number_rows(employees.select(*order), order, "seat")
         levels = self._seats.groupBy("department_id", "job_level")
         self._levels = materialize(levels.agg(F.min("seat").alias("level_start"), F.max("seat").alias("level_end")))
 

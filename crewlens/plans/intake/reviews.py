@@ -51,11 +51,13 @@ def merge_review_corrections(spark: SparkSession, source: Source, output: str |
     with ScratchTable(spark) as scratch:
         accepted = _screen(submissions, hr, store, scratch)
         winners = latest_per_key(accepted, [REVIEWS.key], CORRECTION_ORDER, REVIEWS.columns[1:]).select(*REVIEWS.columns)
-        stored = hr.performance_reviews.select(REVIEWS.key, F.lit("updated").alias("action"))
-        changes = winners.join(stored, REVIEWS.key, "left").fillna({"action": "inserted"})
-        actions = store.upsert(REVIEWS.name, changes, REVIEWS.key, extra=["action"]).select(REVIEWS.key, "action")
+        before = store.read(REVIEWS.name)
+        # The semi join lets a few corrections be looked up in a huge table without shuffling it.
+        targets = before.join(accepted.select(REVIEWS.key).distinct(), REVIEWS.key, "left_semi")
+        changes = winners.join(targets.select(REVIEWS.key, F.lit("updated").alias("action")), REVIEWS.key, "left")
+        changed = store.upsert(REVIEWS.name, changes.fillna({"action": "inserted"}), REVIEWS.key, extra=["action"])
     store.commit()
-    return store.read(REVIEWS.name).join(actions, REVIEWS.key, "left").fillna({"action": "kept"})
+    return changed.unionByName(before.join(changed, REVIEWS.key, "left_anti").withColumn("action", F.lit("kept")))
 
 
 def _screen(submissions: DataFrame, hr: Warehouse, store: Store, scratch: ScratchTable) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from crewlens.operators.ordering import number_rows
 from crewlens.schema import Table
-from crewlens.sources.scratch import ScratchTable
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Warehouse
 
@@ -27,6 +26,4 @@ def next_id(rows: DataFrame, key: str) -> int:
 
 def replace_with_new_ids(store: Store, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Write rows as the table, with its key counting from 1 in an order that tells them all apart."""
-    with ScratchTable(store.spark) as scratch:
-        numbered = number_rows(scratch.save(rows), order_by, table.key)
-        return store.replace(table.name, table.conform(numbered.select(*table.columns)))
+    return store.replace(table.name, table.conform(number_rows(rows, order_by, table.key).select(*table.columns)))

@@ -142,6 +142,12 @@ def test_empty_lookups_leave_null_ids(spark, odd):
     assert {entry.benefit_id for row in facts.expand_benefits(spark, hr).collect() for entry in row.enrollments} == {None}
 
 
+def test_a_long_lookup_gives_the_same_draws_as_a_short_one(spark, odd, monkeypatch):
+    expected = facts.expand_training(spark, odd.path).collect()
+    monkeypatch.setattr(facts, "SHORT_LOOKUP_ROWS", 2)
+    assert_rows(facts.expand_training(spark, odd.path), expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def test_draws_are_even_and_independent_of_each_other(spark):
     assert_uniform(Counter(tuples(draws)).values(), 4 * 3 * 4)
 
 
+def test_every_sample_without_replacement_is_equally_likely(spark):
+    samples = Counter(tuple(row[0]) for row in spark.range(6000).select(Dice(1, "id").without_replacement("a", 5, 3)).collect())
+    assert set(samples) == set(permutations(range(5), 3))
+    assert_uniform(samples.values(), 60)
+
+
 def test_a_draw_from_nothing_is_null(spark):
     assert spark.range(1).select(Dice(1, "id").below("a", 0)).first()[0] is None
 

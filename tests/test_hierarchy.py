@@ -45,6 +45,7 @@ def test_cycles_of_any_length_are_found_and_their_tails_are_not(spark):
 def test_a_long_chain_is_climbed_and_summed_to_its_end(spark):
     length = 3000
     chain = spark.range(length).select(F.col("id").alias("node"), F.nullif(F.col("id") - 1, F.lit(-1)).alias("parent"))
+    assert find_cycles(chain.select(-F.col("node"), -F.col("parent")).toDF("node", "parent")).isEmpty()
     assert_rows(climb_to_tops(chain), [(node, 0, node) for node in range(length)])
     sums = subtree_sums(chain.withColumn("one", F.lit(1)), ["one"])
     assert_rows(sums, [(node, length - node) for node in range(length)])
