@@ -4,7 +4,7 @@ from crewlens.plans.analysis import distributions, exports, features, overview,
 from crewlens.plans.audits import constraints, conventions
 from crewlens.plans.build import backfill, employees, extract, facts, lookups, reviewers, warehouse
 from crewlens.plans.hierarchy import calibration, leads
-from crewlens.plans.insights import departments, history, participation, pay, retention
+from crewlens.plans.insights import departments, follow_up, history, participation, pay, retention
 from crewlens.plans.intake import reviews, staff
 from crewlens.plans.models import attrition as attrition_models
 from crewlens.plans.models import performance as performance_models
@@ -50,6 +50,7 @@ JOBS = {
         constraints.audit_lengths,
         conventions.audit_value_domains,
         conventions.audit_reviewer_rules,
+        conventions.audit_repeated_facts,
         # Reports
         publish.publish_reports,
         performance.latest_review,
@@ -101,7 +102,10 @@ JOBS = {
         retention.benefit_holder_attrition,
         participation.survey_participation,
         participation.approx_distinct_responders,
+        follow_up.overdue_reviews,
+        follow_up.training_completion,
         pay.pay_position,
+        pay.gender_pay_gap,
         pay.approx_income_quantiles,
         # Hierarchy
         leads.reviewer_chains,

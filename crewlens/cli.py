@@ -40,7 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_for(parameter))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")

@@ -9,6 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crewlens.functions.people import has_gender
+
 EMAIL_DOMAIN = "example.com"
 
 
@@ -49,15 +51,15 @@ def has_placeholder_name() -> Column:
     return F.col("first_name").rlike(r"(?i)\Afirst") | F.col("last_name").rlike(r"(?i)\Alast")
 
 
-def pseudonymous_identity(employee_id: Column, gender: Column, pools: NamePools) -> dict[str, Column]:
+def pseudonymous_identity(employee_id: Column, pools: NamePools) -> dict[str, Column]:
     """Names and email that follow from the id and gender alone, so they never change between runs."""
 
     def entry(pool: Sequence[str]) -> Column:
         return F.get(F.lit(list(pool)), F.pmod(employee_id % len(pool) - 1, F.lit(len(pool))).cast("int"))
 
     first = (
-        F.when(gender.rlike(r"(?i)\Afemale\z"), entry(pools.female))
-        .when(gender.rlike(r"(?i)\Amale\z"), entry(pools.male))
+        F.when(has_gender("female"), entry(pools.female))
+        .when(has_gender("male"), entry(pools.male))
         .otherwise(entry(pools.neutral))
     )
     last = entry(pools.last)

@@ -12,6 +12,11 @@ def full_name() -> Column:
     return F.concat("first_name", F.lit(" "), "last_name").alias("full_name")
 
 
+def has_gender(word: str) -> Column:
+    """Whether the gender is this word in any ASCII case, without padding."""
+    return F.col("gender").rlike(rf"(?i)\A{word}\z")
+
+
 def is_leaver() -> Column:
     """True only if attrition is exactly 'Yes'; never null."""
     return F.col("attrition").eqNullSafe("Yes")

@@ -80,7 +80,8 @@ def held_out_probabilities(
         model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(
             _examples(dealt.where(fold != held_out), inputs, outcome)
         )
-        log_odds = sum(value * float(weight) for value, weight in zip(inputs, model.coefficients.toArray(), strict=True))
+        weights = model.coefficients.toArray().tolist()
+        log_odds = sum(value * weight for value, weight in zip(inputs, weights, strict=True))
         return 1 / (1 + F.exp(-(log_odds + model.intercept)))
 
     predictions = concurrently(rows.sparkSession, *[partial(predict, number) for number in range(folds)])

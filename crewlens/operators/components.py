@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.operators.joins import lookup_join, lookup_joins
 from crewlens.sources.scratch import ScratchTable, materialize
 
 
@@ -51,8 +51,5 @@ def _choose_names(links: DataFrame, order: int) -> DataFrame:
 
 
 def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = links
-    for end, other_end in (("a", "b"), ("b", "a")):
-        new_names = names.toDF(end, f"new_{end}")
-        renamed = lookup_join(renamed, new_names, end, row_id=other_end, hot=find_hot_keys(links, end))
-    return renamed.select("new_a", "new_b")
+    new_names = {end: names.toDF(end, f"new_{end}") for end in links.columns}
+    return lookup_joins(links, new_names, row_id=links.columns).select("new_a", "new_b")

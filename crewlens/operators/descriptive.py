@@ -97,7 +97,9 @@ def point_counts(rows: DataFrame, x: str, y: str) -> DataFrame:
 def _pairwise_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``n`` and ``r`` for each pair, by its position. One pass; only a few moments per pair and task are shuffled."""
     number = {name: F.col(name).cast("double") for name in {name for pair in pairs for name in pair}}
-    points = [F.struct(F.lit(n).alias("pair"), number[x].alias("x"), number[y].alias("y")) for n, (x, y) in enumerate(pairs)]
+    points = [
+        F.struct(F.lit(n).alias("pair"), number[x].alias("x"), number[y].alias("y")) for n, (x, y) in enumerate(pairs)
+    ]
     r = F.regr_sxy("y", "x") / F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))
     return (
         rows.select(F.inline(F.array(*points)))

@@ -26,6 +26,7 @@ def lookup_join(
     how: str = "inner",
     *,
     row_id: str | Sequence[str],
+    census: DataFrame | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of rows to a lookup that has at most one row per key.
@@ -35,12 +36,14 @@ def lookup_join(
     repeated. Adaptive execution does not make this unnecessary: it cannot split a join with an aggregate on
     one side, nor one whose partitioning the next step relies on.
 
-    Pass ``hot`` from ``find_hot_keys`` to join the same rows several times, or to take it from cheaper rows.
+    Finding the hot keys reads the rows' keys once more. To avoid that, pass as ``census`` cheaper rows with the
+    same keys, or as ``hot`` an earlier result of ``find_hot_keys``.
     """
     keys = _as_list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if hot is None:
+        hot = find_hot_keys(rows if census is None else census, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     tasks = _tasks_for_key(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), hot)
@@ -49,6 +52,16 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_joins(
+    rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner", *, row_id: str | Sequence[str]
+) -> DataFrame:
+    """One ``lookup_join`` per key column, each looking for its hot keys in the rows as they were given."""
+    joined = rows
+    for key, lookup in lookups.items():
+        joined = lookup_join(joined, lookup, key, how, row_id=row_id, census=rows)
+    return joined
+
+
 def find_hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
     """The keys with more rows than a quarter of an even shuffle partition.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.operators.joins import lookup_join
 from crewlens.operators.ordering import running_sums
 from crewlens.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def distribution(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFr
     ranked = running_sums(counts, group_by, [value], {"reached": F.col("frequency")}).select(
         *keys, "frequency", (F.col("reached") - F.col("frequency")).alias("below")
     )
-    return lookup_join(ranked, totals, group_by, row_id=value, hot=find_hot_keys(counts, group_by))
+    return lookup_join(ranked, totals, group_by, row_id=value, census=counts)
 
 
 def quantile(value: str, fraction: float) -> Column:

@@ -75,7 +75,10 @@ def subtree_sums(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
         walks = sums.withColumn("receivers", F.array("node"))
         for _ in range(_hops_per_pass(onward)):
             walks = lookup_join(walks, onward, "parent", "left", row_id="node").select(
-                "node", F.array_append("receivers", F.col("parent")).alias("receivers"), F.col("onward").alias("parent"), *weights
+                "node",
+                F.array_append("receivers", F.col("parent")).alias("receivers"),
+                F.col("onward").alias("parent"),
+                *weights,
             )
         sums = state.save(
             walks.select(F.col("node").alias("giver"), F.explode("receivers").alias("node"), "parent", *weights)

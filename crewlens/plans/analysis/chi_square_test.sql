@@ -6,7 +6,8 @@ WITH cells AS (
            count(*) FILTER (recent_training = 1 AND attrit_flag = 1)::HUGEINT AS d
     FROM {{recent_training_flags}}
 ), test AS (
-    SELECT n, n * greatest(abs(a * d - b * c) - n / 2, 0) ** 2 / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi2
+    SELECT n,
+           n * greatest(abs(a * d - b * c) - n / 2, 0) ** 2 / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi2
     FROM cells
 ), tails AS (
     -- Twice the normal density beyond the statistic's root, integrated over u, where x = root + exp(u).

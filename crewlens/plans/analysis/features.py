@@ -48,10 +48,9 @@ def employee_measures(hr: Warehouse) -> DataFrame:
 
 
 def with_score_and_trainings(hr: Warehouse, staff: DataFrame) -> DataFrame:
-    return (
-        staff.join(latest_reviews(hr.performance_reviews, "score"), "employee_id", "left")
-        .join(training_counts(hr.employee_training), "employee_id", "left")
-        .select(*staff.columns, F.col("score").alias("latest_perf_score"), or_zero("trainings").alias("trainings_count"))
+    scored = staff.join(latest_reviews(hr.performance_reviews, "score"), "employee_id", "left")
+    return scored.join(training_counts(hr.employee_training), "employee_id", "left").select(
+        *staff.columns, F.col("score").alias("latest_perf_score"), or_zero("trainings").alias("trainings_count")
     )
 
 

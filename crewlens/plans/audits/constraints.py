@@ -75,19 +75,22 @@ def audit_lengths(spark: SparkSession, source: Source, tables: Sequence[Table] =
 def enforce_constraints(hr: Warehouse) -> None:
     """Raise ``ConstraintViolation`` unless the ten tables pass all four audits."""
     findings = union_all(
-        audit(hr.spark, hr, WAREHOUSE_TABLES).select(F.lit(audit.__name__).alias("audit"), "table_name", "column_name", "violations")
+        audit(hr.spark, hr, WAREHOUSE_TABLES)
+        .where("violations > 0")
+        .select(F.format_string(f"{audit.__name__}: %d in %s.%s", "violations", "table_name", "column_name"))
+        .toDF("message")
         for audit in (audit_unique, audit_not_null, audit_foreign_keys, audit_lengths)
     )
-    failures = findings.where(F.col("violations") > 0).collect()  # at most one row per declared rule
-    if failures:
-        raise ConstraintViolation("; ".join(f"{audit}: {n} in {table}.{column}" for audit, table, column, n in failures))
+    if failures := findings.collect():  # at most one row per declared rule
+        raise ConstraintViolation("; ".join(failure.message for failure in failures))
 
 
 def _count_orphans(hr: Warehouse, parent: Table, children: Sequence[tuple[str, str]]) -> DataFrame:
     """Check all columns that point to one parent in a single aggregation, so its keys are shuffled only once."""
     origins = [(parent.name, parent.key), *children]
     mentions = union_all(
-        hr[table].select(F.col(column).alias("key"), F.lit(n).alias("origin")) for n, (table, column) in enumerate(origins)
+        hr[table].select(F.col(column).alias("key"), F.lit(n).alias("origin"))
+        for n, (table, column) in enumerate(origins)
     )
     per_key = (
         mentions.where(F.col("key").isNotNull())

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.functions.arithmetic import or_zero
+from crewlens.operators.joins import lookup_joins
 from crewlens.operators.profiling import union_all
-from crewlens.schema import ATTRITION_VALUES, BENEFIT_STATUSES, COMPLETION_STATUSES, REVIEW_PERIOD_PATTERN, SCORE_RANGE
+from crewlens.schema import (
+    ATTRITION_VALUES,
+    BENEFIT_STATUSES,
+    COMPLETION_STATUSES,
+    FACT_TABLES,
+    REVIEW_PERIOD_PATTERN,
+    SCORE_RANGE,
+)
 from crewlens.sources.warehouse import Source, Warehouse
 
 
@@ -38,12 +46,12 @@ def audit_reviewer_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Reviews per department and finding, against the rule that a more senior colleague does the reviewing."""
     hr = Warehouse.open(spark, source)
     reviews = hr.performance_reviews.select("review_id", "employee_id", "reviewer_id")
-    described = reviews
-    for role in ("employee", "reviewer"):
-        key = f"{role}_id"
-        people = hr.employees.select(F.col("employee_id").alias(key), F.struct("department_id", "job_level").alias(role))
-        described = lookup_join(described, people, key, "left", row_id="review_id", hot=find_hot_keys(reviews, key))
-
+    rank = F.struct("department_id", "job_level")
+    people = {
+        f"{role}_id": hr.employees.select(F.col("employee_id").alias(f"{role}_id"), rank.alias(role))
+        for role in ("employee", "reviewer")
+    }
+    described = lookup_joins(reviews, people, "left", row_id="review_id")
     same_department = F.col("employee.department_id") == F.col("reviewer.department_id")
     finding = (
         F.when(F.isnull("employee"), "unknown_employee")
@@ -58,7 +66,28 @@ def audit_reviewer_rules(spark: SparkSession, source: Source) -> DataFrame:
     return findings.groupBy("department_id", "finding").agg(F.count("*").alias("reviews"))
 
 
+def audit_repeated_facts(spark: SparkSession, source: Source) -> DataFrame:
+    """Per fact table, the rows that repeat another row under a new id. Unique keys do not prevent those.
+
+    The reports count such a row again, so ``repeats`` out of ``checked`` says how far their counts are inflated.
+    """
+    hr = Warehouse.open(spark, source)
+    checked = or_zero(F.sum("count"))
+    return union_all(
+        hr[table.name]
+        .groupBy(*table.columns[1:])
+        .count()
+        .agg(
+            F.lit(table.name).alias("table_name"),
+            checked.alias("checked"),
+            (checked - F.count("*")).alias("repeats"),
+            or_zero(F.max("count")).alias("most_copies"),
+        )
+        for table in FACT_TABLES
+    )
+
+
 def _offences(hr: Warehouse, table: str, allowed: dict[str, Column]) -> DataFrame:
-    bad_values = [F.when(~is_allowed, F.col(column).cast("string")).alias(column) for column, is_allowed in allowed.items()]
-    stacked = hr[table].select(F.lit(table).alias("table_name"), *bad_values)
-    return stacked.unpivot("table_name", list(allowed), "column_name", "bad_value").where(F.col("bad_value").isNotNull())
+    bad_values = [F.when(~is_fine, F.col(column).cast("string")).alias(column) for column, is_fine in allowed.items()]
+    offences = hr[table].select(F.lit(table).alias("table_name"), *bad_values)
+    return offences.unpivot("table_name", list(allowed), "column_name", "bad_value").dropna()

@@ -13,7 +13,7 @@ from crewlens.functions.names import (
     pseudonymous_identity,
     standard_email,
 )
-from crewlens.operators.joins import lookup_join
+from crewlens.operators.joins import lookup_join, lookup_joins
 from crewlens.plans.build.extract import screen_extract
 from crewlens.schema import EMPLOYEES
 from crewlens.sources.store import Store
@@ -68,14 +68,13 @@ def employees_from(accepted: DataFrame, departments: DataFrame, job_roles: DataF
     rows = accepted.withColumnsRenamed(
         {"employee_number": "employee_id", "department": "department_name", "job_role": "job_title"}
     )
-    rows = lookup_join(rows, departments, "department_name", "left", row_id="employee_id")
-    rows = lookup_join(rows, job_roles, "job_title", "left", row_id="employee_id")
+    rows = lookup_joins(rows, {"department_name": departments, "job_title": job_roles}, "left", row_id="employee_id")
     return rows.withColumns(placeholder_identity(F.col("employee_id"))).select(*EMPLOYEES.columns)
 
 
 def with_pseudonyms(employees: DataFrame, pools: NamePools) -> DataFrame:
     """Replace both names and the email wherever either name is a placeholder, and add ``renamed``."""
-    identity = pseudonymous_identity(F.col("employee_id"), F.col("gender"), pools)
+    identity = pseudonymous_identity(F.col("employee_id"), pools)
     return employees.withColumn("renamed", has_placeholder_name()).withColumns(
         {name: F.when(F.col("renamed"), value).otherwise(F.col(name)) for name, value in identity.items()}
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.operators.joins import lookup_join
 from crewlens.schema import HR_EXTRACT
 from crewlens.sources.csv_files import RAW_RECORD, SOURCE_FILE, read_csv_leniently
 from crewlens.sources.store import Store
@@ -68,5 +68,5 @@ def judge_extract(extract: DataFrame) -> DataFrame:
         .when(too_long, "too_long")
         .otherwise("accepted")
     )
-    counted = lookup_join(distinct, shared, number, "left", row_id=extract.columns, hot=find_hot_keys(extract, number))
+    counted = lookup_join(distinct, shared, number, "left", row_id=extract.columns, census=extract)
     return counted.select(*distinct.columns, verdict.alias("verdict"))

@@ -37,7 +37,9 @@ ACTIVE_BENEFIT_PERCENT = 85
 SHORT_LOOKUP_ROWS = 10_000
 
 
-def load_survey_responses(spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED) -> DataFrame:
+def load_survey_responses(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED
+) -> DataFrame:
     """Each extract row of a known employee as a response to this quarter's engagement survey, if there is one."""
     hr = Warehouse.open(spark, source)
     return responses_from(hr.hr_extract, hr.employees, hr.surveys, run_date, seed)
@@ -75,7 +77,9 @@ def assign_ids(spark: SparkSession, source: Source, start: int = 1) -> DataFrame
     return number_rows(reviews, order, "new_id", start).select("review_id", "new_id")
 
 
-def responses_from(extract: DataFrame, employees: DataFrame, surveys: DataFrame, run_date: date, seed: int) -> DataFrame:
+def responses_from(
+    extract: DataFrame, employees: DataFrame, surveys: DataFrame, run_date: date, seed: int
+) -> DataFrame:
     current = surveys.where(
         (F.col("survey_type") == ENGAGEMENT_SURVEY)
         & (F.col("survey_quarter") == quarter_of(run_date))
@@ -106,7 +110,9 @@ def initial_reviews_from(extract: DataFrame, roster: Roster, run_date: date, see
     )
 
 
-def training_from(extract: DataFrame, employees: DataFrame, programs: DataFrame, run_date: date, seed: int) -> DataFrame:
+def training_from(
+    extract: DataFrame, employees: DataFrame, programs: DataFrame, run_date: date, seed: int
+) -> DataFrame:
     counts = _tally(extract, {"training_times_last_year": "trainings"}, employees.select("employee_id"))
     row_id = ["employee_id", "trainings", "repeat"]
     enrollments = repeat_rows(counts, F.col("copies") * F.col("trainings"), "repeat")

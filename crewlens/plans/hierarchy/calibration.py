@@ -11,7 +11,7 @@ from crewlens.defaults import RUN_DATE
 from crewlens.functions.periods import quarter_start
 from crewlens.operators.components import connected_components
 from crewlens.operators.effects import crossed_effects
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.operators.joins import lookup_joins
 from crewlens.operators.profiling import union_all
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -30,9 +30,9 @@ def calibration_groups(
     hr = Warehouse.open(spark, source)
     staff = hr.employees.select("employee_id")
     in_cycle = F.col("review_date").between(F.lit(first_day), F.lit(last_day))
-    links = reviews = hr.performance_reviews.where(in_cycle).select("review_id", "employee_id", "reviewer_id")
-    for end in ("employee_id", "reviewer_id"):
-        links = lookup_join(links, staff.toDF(end), end, "left_semi", row_id="review_id", hot=find_hot_keys(reviews, end))
+    ends = ("employee_id", "reviewer_id")
+    reviews = hr.performance_reviews.where(in_cycle).select("review_id", *ends)
+    links = lookup_joins(reviews, {end: staff.toDF(end) for end in ends}, "left_semi", row_id="review_id")
     groups = connected_components(links.drop("review_id")).withColumnRenamed("node", "employee_id")
     return staff.join(groups, "employee_id", "left").select(
         "employee_id",

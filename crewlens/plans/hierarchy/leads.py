@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.arithmetic import percentage
 from crewlens.functions.people import attrition_flag
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.operators.joins import lookup_join
 from crewlens.operators.trees import climb_to_tops, cut_cycles, subtree_sums
 from crewlens.plans.shared import latest_reviews
 from crewlens.sources.scratch import materialize
@@ -26,7 +26,7 @@ def reviewer_chains(spark: SparkSession, source: Source) -> DataFrame:
     staff = _staff_with_leads(Warehouse.open(spark, source))
     leads = _forest_of_leads(staff)
     above = climb_to_tops(leads).toDF("lead_id", "top_id", "lead_depth")
-    cut_tops = leads.where(F.col("node") == F.col("cycle")).select(F.col("node").alias("top_id"), F.lit(True).alias("cut"))
+    cut_tops = leads.where("node = cycle").select(F.col("node").alias("top_id"), F.lit(True).alias("cut"))
     above = lookup_join(above, cut_tops, "top_id", "left", row_id="lead_id")
     # Someone who is the top above their own lead is where a circle was cut.
     has_lead = F.col("top_id") != F.col("employee_id")
@@ -62,7 +62,8 @@ def _staff_with_leads(hr: Warehouse) -> DataFrame:
     """Every employee with their attrition flag and a ``lead_id`` that has yet to be found among the employees."""
     reviews = latest_reviews(hr.performance_reviews, "reviewer_id")
     staff = hr.employees.join(reviews, "employee_id", "left")
-    return materialize(staff.select("employee_id", attrition_flag(), F.nullif("reviewer_id", "employee_id").alias("lead_id")))
+    lead = F.nullif("reviewer_id", "employee_id").alias("lead_id")
+    return materialize(staff.select("employee_id", attrition_flag(), lead))
 
 
 def _forest_of_leads(staff: DataFrame) -> DataFrame:
@@ -72,5 +73,5 @@ def _forest_of_leads(staff: DataFrame) -> DataFrame:
     )
     leads = staff.join(teams, "employee_id").withColumnRenamed("employee_id", "node")
     known = staff.select(F.col("employee_id").alias("lead_id"), F.col("employee_id").alias("parent"))
-    linked = lookup_join(leads, known, "lead_id", "left", row_id="node", hot=find_hot_keys(staff, "lead_id"))
+    linked = lookup_join(leads, known, "lead_id", "left", row_id="node", census=staff)
     return materialize(cut_cycles(materialize(linked.drop("lead_id"))))

@@ -11,6 +11,7 @@ from crewlens.defaults import RUN_DATE
 from crewlens.functions.arithmetic import or_zero
 from crewlens.functions.people import is_leaver
 from crewlens.functions.periods import past_quarter_ends
+from crewlens.operators.joins import lookup_join
 from crewlens.operators.latest import latest
 from crewlens.plans.shared import RESPONSE_ORDER, REVIEW_ORDER, SURVEY_SCORES
 from crewlens.sources.warehouse import Source, Warehouse
@@ -34,7 +35,11 @@ def quarter_end_snapshots(
         "review",
         [latest(REVIEW_ORDER, ["score"], where=F.col("review_date") <= end)["score"] for end in ends],
     )
-    trainings = per_employee(hr.employee_training, "trainings", [F.count_if(F.col("enrollment_date") <= e) for e in ends])
+    trainings = per_employee(
+        hr.employee_training,
+        "trainings",
+        [F.count_if(F.col("enrollment_date") <= end) for end in ends],
+    )
     responses = per_employee(
         hr.survey_responses,
         "response",
@@ -84,7 +89,9 @@ def training_before_after(spark: SparkSession, source: Source) -> DataFrame:
     "Before" is the last scored review up to the enrollment date and "after" the first one later, however far off.
     """
     hr = Warehouse.open(spark, source)
+    programs = hr.training_programs.select("training_id", "title")
     done = hr.employee_training.where(F.col("completion_status") == "Completed")
+    done = lookup_join(done, programs, "training_id", "left_semi", row_id="record_id")
     completions = done.groupBy("training_id").agg(F.count("*").alias("completions"))
     n, before, after = F.col("completions"), F.col("before"), F.col("after")
     changes = (
@@ -98,8 +105,7 @@ def training_before_after(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        hr.training_programs.select("training_id", "title")
-        .join(completions, "training_id", "left")
+        programs.join(completions, "training_id", "left")
         .join(changes, "training_id", "left")
         .fillna(0, ["completions", "pairs", "improved"])
     )

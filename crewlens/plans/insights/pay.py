@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.arithmetic import or_zero, percentage
+from crewlens.functions.people import has_gender
+from crewlens.functions.totals import pooled_mean, subtotals
 from crewlens.operators.joins import lookup_join
 from crewlens.operators.quantiles import distribution, quantile
 from crewlens.plans.shared import with_department_name
@@ -34,6 +36,31 @@ def pay_position(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def gender_pay_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """Per job, by how many percent women earn less than men: overall, and at the same job level.
+
+    The second figure sets each woman's income against the men's mean at her level, so it leaves out whatever
+    comes from an uneven spread over the levels. ``matched_women`` counts those who have a man at their level.
+    """
+    hr = Warehouse.open(spark, source)
+    incomes = [F.when(has_gender(gender), F.col("monthly_income")).alias(gender) for gender in ("female", "male")]
+    paid = hr.employees.select("job_id", "job_level", *incomes).dropna(how="all", subset=["female", "male"])
+    levels = paid.groupBy("job_id", "job_level").agg(*subtotals("female", "male"))
+
+    def over_matched_levels(term: Column) -> Column:
+        return F.sum(F.when(F.isnotnull("job_level") & (F.col("male_count") > 0), term))
+
+    if_paid_like_men = over_matched_levels(F.col("male_sum") / F.col("male_count") * F.col("female_count"))
+    gaps = levels.groupBy("job_id").agg(
+        F.sum("female_count").alias("women"),
+        F.sum("male_count").alias("men"),
+        (100 - percentage(pooled_mean("female"), pooled_mean("male"))).alias("gap_pct"),
+        or_zero(over_matched_levels(F.col("female_count"))).alias("matched_women"),
+        (100 - percentage(over_matched_levels(F.col("female_sum")), if_paid_like_men)).alias("same_level_gap_pct"),
+    )
+    return hr.job_roles.join(gaps, "job_id")
+
+
 def approx_income_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Salary percentiles per department and for everyone, from mergeable sketches in a single pass."""
     hr = Warehouse.open(spark, source)

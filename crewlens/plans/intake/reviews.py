@@ -33,7 +33,7 @@ def append_reviews(spark: SparkSession, source: Source, output: str | None = Non
     with ScratchTable(spark) as scratch:
         accepted = _screen(submissions, hr, store, scratch)
         numbered = number_rows(accepted, ["submission_id"], REVIEWS.key, next_id(hr.performance_reviews, REVIEWS.key))
-        appended = store.append(REVIEWS.name, numbered.select("submission_id", *REVIEWS.columns), extra=["submission_id"])
+    appended = store.append(REVIEWS.name, numbered.select("submission_id", *REVIEWS.columns), extra=["submission_id"])
     store.append(APPENDED_SUBMISSIONS, appended.select("submission_id", REVIEWS.key))
     store.commit()
     return appended
@@ -50,7 +50,7 @@ def merge_review_corrections(spark: SparkSession, source: Source, output: str |
     submissions = hr.review_inbox.where(is_correction()).dropDuplicates(["submission_id"])
     with ScratchTable(spark) as scratch:
         accepted = _screen(submissions, hr, store, scratch)
-        winners = latest_per_key(accepted, [REVIEWS.key], CORRECTION_ORDER, REVIEWS.columns[1:]).select(*REVIEWS.columns)
+        winners = latest_per_key(accepted, [REVIEWS.key], CORRECTION_ORDER, REVIEWS.columns[1:]).drop(*CORRECTION_ORDER)
         before = store.read(REVIEWS.name)
         # The semi join lets a few corrections be looked up in a huge table without shuffling it.
         targets = before.join(accepted.select(REVIEWS.key).distinct(), REVIEWS.key, "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.operators.joins import lookup_joins
 from crewlens.schema import REVIEW_INBOX
 
 # Of several corrections to one review, the last one received wins.
@@ -22,11 +22,11 @@ def is_accepted() -> Column:
 
 def with_verdict(submissions: DataFrame, employees: DataFrame) -> DataFrame:
     """Add a ``verdict`` to distinct submissions: the first rule broken, or 'accepted'. Null ids and any score pass."""
-    checked = submissions
-    for person in ("employee_id", "reviewer_id"):
-        known = employees.select(F.col("employee_id").alias(person), F.lit(True).alias(f"known_{person}"))
-        hot = find_hot_keys(submissions, person)
-        checked = lookup_join(checked, known, person, "left", row_id="submission_id", hot=hot)
+    known = {
+        person: employees.select(F.col("employee_id").alias(person), F.lit(True).alias(f"known_{person}"))
+        for person in ("employee_id", "reviewer_id")
+    }
+    checked = lookup_joins(submissions, known, "left", row_id="submission_id")
     verdict = (
         F.when(F.isnull("review_date"), "missing_date")
         .when(F.length("review_period") > REVIEW_INBOX.length_limits["review_period"], "period_too_long")

@@ -38,7 +38,8 @@ def below_department_average(spark: SparkSession, source: Source) -> DataFrame:
     totals = per_department(hr, reviews.groupBy("employee_id").agg(*subtotals("score")))
     # An integer is below the mean exactly when it is below the mean's ceiling, which needs no floating point.
     total, count = F.col("score_sum"), F.col("score_count")
-    bars = totals.select("department_id", "department_name", quotient(total + F.pmod(-total, count), count).alias("bar"))
+    ceiling = quotient(total + F.pmod(-total, count), count)
+    bars = totals.select("department_id", "department_name", ceiling.alias("bar"))
     members = hr.employees.select("employee_id", full_name(), "department_id")
     staff = lookup_join(members, bars, "department_id", row_id="employee_id")
     return (

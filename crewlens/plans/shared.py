@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.people import is_recent_enrollment
 from crewlens.functions.totals import subtotals
-from crewlens.operators.joins import lookup_join
+from crewlens.operators.joins import lookup_join, lookup_joins
 from crewlens.operators.latest import latest_per_key
 from crewlens.sources.warehouse import Warehouse
 
@@ -31,7 +31,8 @@ def with_department_name(hr: Warehouse, employees: DataFrame, how: str = "inner"
 
 def with_labels(hr: Warehouse, employees: DataFrame) -> DataFrame:
     """Add ``department_name`` and ``job_title``, null where the id is null or unknown."""
-    return lookup_join(with_department_name(hr, employees, "left"), hr.job_roles, "job_id", "left", row_id="employee_id")
+    labels = {"department_id": hr.departments, "job_id": hr.job_roles}
+    return lookup_joins(employees, labels, "left", row_id="employee_id")
 
 
 def latest_reviews(reviews: DataFrame, *values: str) -> DataFrame:

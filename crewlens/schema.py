@@ -234,5 +234,6 @@ WAREHOUSE_TABLES = (
     BENEFITS,
     EMPLOYEE_BENEFITS,
 )
+FACT_TABLES = (PERFORMANCE_REVIEWS, SURVEY_RESPONSES, EMPLOYEE_TRAINING, EMPLOYEE_BENEFITS)
 ALL_TABLES = (*WAREHOUSE_TABLES, HR_EXTRACT, REVIEW_INBOX)
 TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}

@@ -50,8 +50,9 @@ class Warehouse:
         return self[name]
 
     def overlaid(self, store: Store) -> Warehouse:
-        """This warehouse, with the store's own version of each table that the store has."""
-        return Warehouse(self.spark, lambda t: store.read(t.name) if t.name in store else self[t.name])
+        """This warehouse, with the store's version of each of the ten tables that it has. The inputs stay."""
+        newer = {table for table in WAREHOUSE_TABLES if table.name in store}
+        return Warehouse(self.spark, lambda table: store.read(table.name) if table in newer else self[table.name])
 
     def verified(self, table: Table) -> DataFrame:
         """A table, after checking that the columns at its origin really fit the declared ones."""

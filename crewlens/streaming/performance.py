@@ -37,7 +37,8 @@ def stream_latest_review(
         .where(F.col("employee_id").isNotNull())
         .groupBy("employee_id")
         .agg(latest(REVIEW_ORDER, ["reviewer_id", "score"]).alias("latest"), F.count("*").alias("reviews"))
-        .select("employee_id", "latest.review_id", "latest.reviewer_id", "latest.review_date", "latest.score", "reviews")
+        .select("employee_id", "latest.*", "reviews")
+        .select("employee_id", "review_id", "reviewer_id", "review_date", "score", "reviews")
     )
 
     def upsert(batch: DataFrame) -> None:

@@ -32,7 +32,10 @@ BUSY_EMPLOYEE, BUSY_REVIEWER, STRANGER = 7, 8, 999_999
 CHAIN = list(range(1000, 1040))
 CIRCLES = [[2001, 2000], [2012, 2010, 2011], [2020 + n * 4 % 9 for n in range(9)]]
 STAFF = [-31, -1, 0, *range(1, 120), 2**31, 2**40 + 5, 2**62]
-DAYS = [date(2025, 8, 15) - timedelta(days=n) for n in (-40, 0, 0, 46, 47, 100, 136, 137, 227, 319, 365, 366, 561, 562, 700)]
+
+# Days before the run date, on and beside the cutoffs that the queries use.
+AGES = (-40, 0, 0, 46, 47, 100, 136, 137, 227, 319, 365, 366, 561, 562, 700)
+DAYS = [date(2025, 8, 15) - timedelta(days=age) for age in AGES]
 
 
 def odd_tables() -> dict[str, list[dict]]:

@@ -62,7 +62,8 @@ def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> Data
 
 def warehouse(spark: SparkSession, **tables: Iterable[Mapping]) -> Warehouse:
     frames = {
-        name: spark.createDataFrame(arrow_table(name, rows), TABLES_BY_NAME[name].struct) for name, rows in tables.items()
+        name: spark.createDataFrame(arrow_table(name, rows), TABLES_BY_NAME[name].struct)
+        for name, rows in tables.items()
     }
     return Warehouse.of(spark, **frames)
 

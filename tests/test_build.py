@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from crewlens import Store, Warehouse
 from crewlens.defaults import RUN_DATE
@@ -15,7 +14,7 @@ from crewlens.plans.build import backfill, facts, reviewers
 from crewlens.plans.build.employees import load_employees, pseudonymize_names, repair_job_ids
 from crewlens.plans.build.warehouse import build_warehouse
 from crewlens.schema import ALL_TABLES, COMPLETION_STATUSES, EMPLOYEE_BENEFITS, WAREHOUSE_TABLES
-from tests.support import assert_matches_sql, assert_rows, assert_uniform, settings, tuples
+from tests.support import DEFINITIONS, assert_matches_sql, assert_rows, assert_uniform, settings, tuples
 
 KNOWN_ROWS = "hr_extract SEMI JOIN employees ON employee_id = employee_number"
 WINDOW = [month_start(RUN_DATE, shift) for shift in range(-18, 1)]
@@ -33,17 +32,21 @@ def candidates_by_comparison(staff, allow_self):
             members[department][person] = level
     result = {}
     for person, department, level in staff:
-        seniors = {other for other, theirs in members[department].items() if None not in (level, theirs) and theirs > level}
-        peers = {other for other in members[department] if allow_self or other != person}
+        team = members[department]
+        seniors = {other for other, theirs in team.items() if None not in (level, theirs) and theirs > level}
+        peers = {other for other in team if allow_self or other != person}
         result[person] = ("senior", seniors) if seniors else ("peer" if peers else "none", peers)
     return result
 
 
 def candidates_in(dataset, allow_self):
-    return candidates_by_comparison(dataset.rows("SELECT employee_id, department_id, job_level FROM employees"), allow_self)
+    staff = dataset.rows("SELECT employee_id, department_id, job_level FROM employees")
+    return candidates_by_comparison(staff, allow_self)
 
 
-@pytest.mark.parametrize(("pick", "allow_self"), [(reviewers.pick_reviewer, True), (reviewers.pick_other_reviewer, False)])
+@pytest.mark.parametrize(
+    ("pick", "allow_self"), [(reviewers.pick_reviewer, True), (reviewers.pick_other_reviewer, False)]
+)
 def test_reviewers_come_from_the_right_candidates(spark, dataset, pick, allow_self):
     expected = candidates_in(dataset, allow_self)
     picks = pick(spark, dataset.path).collect()
@@ -62,7 +65,7 @@ def test_each_senior_is_equally_likely(spark):
 
 def test_each_other_peer_is_equally_likely(spark):
     roster = reviewers.Roster(spark.range(4).selectExpr("id as employee_id", "1 as department_id", "1 as job_level"))
-    tries = roster.choices(allow_self=False).where("employee_id = 1").withColumn("n", F.expr("explode(sequence(1, 900))"))
+    tries = roster.choices(allow_self=False).where("employee_id = 1").selectExpr("*", "explode(sequence(1, 900)) n")
     peers = Counter(row.reviewer_id for row in roster.draw(tries, 1, "peer", ["n"]).collect())
     assert set(peers) == {0, 2, 3}
     assert_uniform(peers.values(), 3)
@@ -98,7 +101,9 @@ def test_initial_reviews(spark, dataset):
 
 def test_training_enrollments(spark, dataset):
     rows = facts.expand_training(spark, dataset.path).collect()
-    expected = dataset.rows(f"SELECT employee_number, unnest(generate_series(1, training_times_last_year)) FROM {KNOWN_ROWS}")
+    expected = dataset.rows(
+        f"SELECT employee_number, unnest(generate_series(1, training_times_last_year)) FROM {KNOWN_ROWS}"
+    )
     assert_rows([row[:2] for row in rows], expected)
     assert {row.training_id for row in rows} == set(dataset.values("SELECT training_id FROM training_programs"))
     assert {row.enrollment_date for row in rows} <= last_days(365)
@@ -119,7 +124,8 @@ def test_benefit_enrollments(spark, dataset, output):
 
 
 def test_drawn_facts_have_their_stated_distributions(spark, sample):
-    assert_uniform(Counter(row.response_date for row in facts.load_survey_responses(spark, sample.path).collect()).values(), 180)
+    responses = facts.load_survey_responses(spark, sample.path).collect()
+    assert_uniform(Counter(row.response_date for row in responses).values(), 180)
     training = facts.expand_training(spark, sample.path).collect()
     programs = len(sample.rows("FROM training_programs"))
     assert_uniform(Counter((row.training_id, row.completion_status) for row in training).values(), programs * 3)
@@ -139,7 +145,8 @@ def test_empty_lookups_leave_null_ids(spark, odd):
     given = Warehouse.open(spark, odd.path)
     hr = Warehouse.of(spark, employees=given.employees, hr_extract=given.hr_extract)
     assert {row.training_id for row in facts.expand_training(spark, hr).collect()} == {None}
-    assert {entry.benefit_id for row in facts.expand_benefits(spark, hr).collect() for entry in row.enrollments} == {None}
+    held = facts.expand_benefits(spark, hr).collect()
+    assert {entry.benefit_id for row in held for entry in row.enrollments} == {None}
 
 
 def test_a_long_lookup_gives_the_same_draws_as_a_short_one(spark, odd, monkeypatch):
@@ -179,9 +186,10 @@ def test_backfill(spark, dataset, output):
         assert reviewed_months == len(reviewed[person] & set(WINDOW))
         assert 2 <= len(sampled) <= 4 and sampled == sorted(set(sampled) & set(WINDOW))
         assert reviewer in (allowed[person][1] or {None})
-        assert [month_start(review.review_date) for review in added] == [m for m in sampled if m not in reviewed[person]]
+        assert [month_start(review.review_date) for review in added] == sorted(set(sampled) - reviewed[person])
         assert all(day.day <= 28 and period == f"{day:%Y-%m}" and 1 <= score <= 5 for day, period, score in added)
-    assert_rows(backfill.sample_months(spark, dataset.path), [(r.employee_id, m) for r in plan for m in r.sampled_months])
+    months = [(row.employee_id, month) for row in plan for month in row.sampled_months]
+    assert_rows(backfill.sample_months(spark, dataset.path), months)
 
     before = dataset.rows("FROM performance_reviews")
     first_id = max((row[0] for row in before), default=0) + 1
@@ -204,7 +212,8 @@ def test_a_restarted_or_repeated_backfill_adds_nothing_twice(spark, odd, output,
 )
 def test_updates_keep_other_columns_and_settle_after_one_run(spark, odd, output, job, changed, flag):
     replaced = ", ".join(f"result.{column} AS {column}" for column in changed)
-    expected = f"SELECT e.* REPLACE ({replaced}) FROM employees e JOIN {{{{{job.__name__}}}}} result USING (employee_id)"
+    expected = f"""SELECT employees.* REPLACE ({replaced})
+                   FROM employees JOIN ({DEFINITIONS[job.__name__]}) AS result USING (employee_id)"""
     for is_first_run in (True, False):
         assert job(spark, odd.path, output).where(flag).isEmpty() != is_first_run
         assert_matches_sql(Store(spark, output).read("employees"), odd, expected)

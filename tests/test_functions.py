@@ -34,7 +34,8 @@ def test_draws_are_even_and_independent_of_each_other(spark):
 
 
 def test_every_sample_without_replacement_is_equally_likely(spark):
-    samples = Counter(tuple(row[0]) for row in spark.range(6000).select(Dice(1, "id").without_replacement("a", 5, 3)).collect())
+    drawn = spark.range(6000).select(Dice(1, "id").without_replacement("a", 5, 3))
+    samples = Counter(tuple(sample) for (sample,) in drawn.collect())
     assert set(samples) == set(permutations(range(5), 3))
     assert_uniform(samples.values(), 60)
 
@@ -54,7 +55,7 @@ def test_emails_keep_only_ascii_letters(spark):
 
 def test_pseudonyms_cycle_through_the_callers_pools(spark):
     pools = NamePools(female=["Ana", "Bea", "Cy"], male=["Dov"], neutral=["Eli", "Fen"], last=["Gray", "Holt"])
-    email = pseudonymous_identity(F.col("id"), F.col("gender"), pools)["email"]
+    email = pseudonymous_identity(F.col("id"), pools)["email"]
     people = [(1, "FEMALE"), (4, "female"), (0, "Female"), (2, "Male"), (2, "Male "), (-(2**63), None)]
     names = [text.split("@")[0] for text in evaluate(spark, people, "id bigint, gender string", email)]
     assert names == ["ana.gray1", "ana.holt4", "cy.holt0", "dov.holt2", "fen.holt2", f"fen.holt{-(2**63)}"]

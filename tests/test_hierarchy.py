@@ -63,14 +63,16 @@ def test_components_of_a_path_a_star_and_a_random_graph(spark):
 def test_calibration_groups(spark, dataset):
     staff = set(dataset.values("SELECT employee_id FROM employees"))
     reviews = dataset.rows(
-        "SELECT employee_id, reviewer_id FROM performance_reviews WHERE review_date BETWEEN '2025-04-01' AND '2025-06-30'"
+        """SELECT employee_id, reviewer_id FROM performance_reviews
+           WHERE review_date BETWEEN '2025-04-01' AND '2025-06-30'"""
     )
     links = [link for link in reviews if staff.issuperset(link)]
     assert_rows(calibration_groups(spark, dataset.path), groups_by_flooding(staff, links))
 
 
 def test_calibrated_scores(spark, dataset):
-    reviews = [row for row in dataset.rows("SELECT employee_id, reviewer_id, score FROM performance_reviews") if None not in row]
+    reviews = dataset.rows("SELECT employee_id, reviewer_id, score FROM performance_reviews")
+    reviews = [review for review in reviews if None not in review]
     mean = sum(score for *_, score in reviews) / max(1, len(reviews))
     counts = [Counter(review[role] for review in reviews) for role in (0, 1)]
     effects = [defaultdict(float), defaultdict(float)]

@@ -61,7 +61,8 @@ def test_no_submission_is_appended_twice(spark, odd, output, stop_at_commit):
     store = Store(spark, output)
     extended = "FROM performance_reviews UNION ALL SELECT * EXCLUDE submission_id FROM {{append_reviews}}"
     assert_matches_sql(store.read("performance_reviews"), odd, extended)
-    refused = "SELECT submission_id, verdict FROM {{judged_submissions}} WHERE verdict <> 'accepted' AND review_id IS NULL"
+    refused = """SELECT submission_id, verdict FROM {{judged_submissions}}
+                 WHERE verdict <> 'accepted' AND review_id IS NULL"""
     assert_matches_sql(store.read("refused_submissions").select("submission_id", "verdict"), odd, refused)
 
 
@@ -128,7 +129,8 @@ def test_a_refresh_writes_only_changed_and_new_employees(spark, output):
 
 @pytest.mark.parametrize("name", ["Sales", "x' OR '1'='1", "back\\slash\\", ":name", 'a "quoted", name'])
 def test_sql_parameters_are_only_data(spark, odd, name):
-    found = run_sql(spark, odd.path, "SELECT department_name FROM departments WHERE department_name = :name;", {"name": name})
+    sql = "SELECT department_name FROM departments WHERE department_name = :name;"
+    found = run_sql(spark, odd.path, sql, {"name": name})
     assert tuples(found) == [row for row in odd.rows("SELECT department_name FROM departments") if row == (name,)]
 
 
@@ -144,7 +146,12 @@ def test_sql_names_the_missing_parameter(spark, odd):
 
 @pytest.mark.parametrize(
     "sql",
-    ["DROP VIEW employees", "SET a = b", "WITH x AS (SELECT 1) INSERT INTO surveys SELECT * FROM x", "SELECT 1); DROP VIEW (x"],
+    [
+        "DROP VIEW employees",
+        "SET a = b",
+        "WITH x AS (SELECT 1) INSERT INTO surveys SELECT * FROM x",
+        "SELECT 1); DROP VIEW (x",
+    ],
 )
 def test_sql_must_be_a_query(spark, odd, sql):
     with pytest.raises(ValueError, match="read-only"):
@@ -152,7 +159,8 @@ def test_sql_must_be_a_query(spark, odd, sql):
 
 
 def test_command_line_runs_a_job_and_saves_its_result(spark, odd, output, capsys):
-    main(["no_recent_training", "--source", odd.path, "--run-date", "2025-08-16", "--days", "366", "--save", output, "--csv"])
+    same_cutoff = ["--run-date", "2025-08-16", "--days", "366"]
+    main(["no_recent_training", "--source", odd.path, *same_cutoff, "--save", output, "--csv"])
     assert "full_name" in capsys.readouterr().out
     assert_matches_sql(Store(spark, output).read("no_recent_training"), odd, DEFINITIONS["no_recent_training"])
 

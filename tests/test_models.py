@@ -5,7 +5,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from crewlens import Store
 from crewlens.operators.classification import held_out_probabilities, odds_ratios
@@ -18,7 +17,6 @@ from crewlens.plans.insights.pay import PERCENTILES, approx_income_quantiles
 from crewlens.plans.models.attrition import attrition_odds_ratios, attrition_risk_scores
 from crewlens.plans.models.performance import performance_regression
 from crewlens.plans.models.segments import employee_segments
-from crewlens.sources.literal import literal_table
 from tests.support import assert_rows, tuples
 
 
@@ -77,7 +75,8 @@ def test_no_odds_ratios_without_a_unique_finite_fit(spark, second, outcome):
 @pytest.mark.parametrize(("size", "second"), [(50, "7"), (50, "2 * id + 1"), (3, "id * id")])
 def test_no_regression_without_a_unique_fit_and_a_spare_row(spark, size, second):
     rows = spark.range(size).selectExpr("id as a", f"{second} as b", "hash(id) as y")
-    assert tuples(least_squares(rows, ["a", "b"], "y")) == [(term, None, None, size) for term in ("intercept", "a", "b")]
+    undefined = [(term, None, None, size) for term in ("intercept", "a", "b")]
+    assert tuples(least_squares(rows, ["a", "b"], "y")) == undefined
 
 
 def test_risk_is_calibrated_and_beats_engagement_alone(spark, sample, output):
@@ -99,7 +98,7 @@ def test_everyone_gets_a_risk(spark, dataset):
 
 def test_a_rows_own_outcome_does_not_move_its_probability(spark):
     def probability_of_first(outcome):
-        rows = spark.range(90).selectExpr("id", "id % 9 as a", "id % 4 as b", f"if(id = 0, {outcome}, id % 9 div 6) as y")
+        rows = spark.range(90).selectExpr("id", "id % 9 a", "id % 4 b", f"if(id = 0, {outcome}, id % 9 div 6) y")
         return held_out_probabilities(rows, "id", ["a", "b"], "y", "p", folds=3, seed=1).where("id = 0").first().p
 
     assert probability_of_first(0) == pytest.approx(probability_of_first(1), rel=1e-6)
@@ -148,7 +147,8 @@ def test_bootstrap_agrees_with_the_robust_standard_error(spark, sample):
     result = training_slope_bootstrap(spark, sample.path).first()
     assert (result.n, result.slope) == (len(points), pytest.approx(slope))
     assert result.std_error == pytest.approx(error, rel=0.25)
-    assert (result.ci_low, result.ci_high) == pytest.approx((slope - 1.96 * error, slope + 1.96 * error), abs=0.8 * error)
+    assert result.ci_low == pytest.approx(slope - 1.96 * error, abs=0.8 * error)
+    assert result.ci_high == pytest.approx(slope + 1.96 * error, abs=0.8 * error)
     assert_rows(training_slope_bootstrap(spark, sample.path), [result])
 
 

@@ -33,9 +33,9 @@ def lopsided(spark):
     )
 
 
-def largest_share(rows, task=None):
+def largest_share(rows, task=F.spark_partition_id):
     """The share of the rows that the busiest task produced."""
-    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id() if task is None else task).collect()).values()
+    sizes = Counter(row.task for row in rows.withColumn("task", task()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -66,7 +66,7 @@ def test_number_rows_equals_one_window_without_using_one_task(lopsided):
     numbered = number_rows(lopsided, [F.asc_nulls_last("key"), "id"], "n", start=2**40)
     plain = F.row_number().over(Window.orderBy(F.asc_nulls_last("key"), "id")) + (2**40 - 1)
     assert_rows(numbered, lopsided.withColumn("n", plain).collect())
-    assert largest_share(numbered, task=F.input_file_name()) < 1 / 6
+    assert largest_share(numbered, task=F.input_file_name) < 1 / 6
 
 
 def test_number_rows_orders_text_by_code_point(spark):

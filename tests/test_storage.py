@@ -64,7 +64,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_discarded(spark):
     def files(rows):
         return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
 
-    assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in files(materialize(spark.range(3))))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(path.is_relative_to(shared) for path in files(materialize(spark.range(3))))
     with ScratchTable(spark) as scratch:
         first = scratch.save(spark.range(3))
         second = scratch.save(first.select((F.col("id") + 1).alias("id")))
@@ -82,7 +83,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_conform_widens_but_never_loses(spark):
     narrow = literal_table(spark, [("Sales", 1)], "department_name string, department_id int")
     assert DEPARTMENTS.conform(narrow).schema == DEPARTMENTS.struct
-    for unfit in (narrow.drop("department_id"), narrow.withColumn("x", F.lit(1)), narrow.withColumn("department_id", F.lit(1.5))):
+    fractional = narrow.withColumn("department_id", F.lit(1.5))
+    for unfit in (narrow.drop("department_id"), narrow.withColumn("x", F.lit(1)), fractional):
         with pytest.raises(SchemaMismatch):
             DEPARTMENTS.conform(unfit)
 
@@ -102,7 +104,8 @@ def test_stored_tables_come_back_unchanged(spark, dataset, output):
 
 def test_nothing_is_stored_if_one_table_does_not_fit(spark, tmp_path, output):
     dataset = write_dataset(tmp_path, {})
-    dataset.relation("SELECT 1::BIGINT AS benefit_id, 'Meals' AS name").write_parquet(str(tmp_path / "benefits.parquet"))
+    misnamed = dataset.relation("SELECT 1::BIGINT AS benefit_id, 'Meals' AS name")
+    misnamed.write_parquet(str(tmp_path / "benefits.parquet"))
     with pytest.raises(SchemaMismatch, match="missing column benefit_name"):
         store_tables(spark, dataset.path, output)
     assert not Path(output).exists()
@@ -134,11 +137,14 @@ def test_ingest_sets_malformed_records_aside(spark, tmp_path, output, multiline,
     for _ in range(2):
         loaded = ingest_extract_csv(spark, str(file), output, multiline)
     assert loaded.schema == HR_EXTRACT.struct
-    assert_rows(loaded.select("age", "attrition", "department", "gender"), [(30, "", ' a, "b" ', "NULL"), (None,) * 4] * 2)
+    expected = [(30, "", ' a, "b" ', "NULL"), (None, None, None, None)] * 2
+    assert_rows(loaded.select("age", "attrition", "department", "gender"), expected)
     assert_rows(Store(spark, output).read("extract_malformed"), [(f"file:{file}", line) for line in damaged])
 
 
-@pytest.mark.parametrize("header", [HR_EXTRACT.columns[::-1], HR_EXTRACT.columns[:-1], ["years", *HR_EXTRACT.columns[1:]]])
+@pytest.mark.parametrize(
+    "header", [HR_EXTRACT.columns[::-1], HR_EXTRACT.columns[:-1], ["years", *HR_EXTRACT.columns[1:]]]
+)
 def test_ingest_refuses_a_file_with_another_header(spark, tmp_path, output, header):
     (tmp_path / "sound.csv").write_text(",".join(HR_EXTRACT.columns) + "\n" + extract_line())
     (tmp_path / "other.csv").write_text(",".join(header) + "\n" + extract_line())

@@ -48,7 +48,8 @@ def survive_two_stops(spark, deliver, stop_at_commit):
 
 def test_review_intake(spark, odd, output, survive_two_stops):
     result = survive_two_stops(REVIEW_INBOX, lambda arrivals: stream_review_intake(spark, odd.path, arrivals, output))
-    expected = """SELECT submission_id, if(review_id IS NULL, 'new', 'correction'), employee_id, review_date, score, verdict
+    expected = """SELECT submission_id, if(review_id IS NULL, 'new', 'correction'), employee_id, review_date, score,
+                         verdict
                   FROM {{judged_submissions}}"""
     assert_rows(result, odd.rows(expected))
     accepted = Store(spark, output).read("accepted_submissions")
@@ -60,7 +61,9 @@ def test_review_intake(spark, odd, output, survive_two_stops):
 
 
 def test_monthly_performance(spark, odd, output, survive_two_stops, as_if_large):
-    result = survive_two_stops(REVIEW_INBOX, lambda arrivals: stream_monthly_performance(spark, odd.path, arrivals, output))
+    result = survive_two_stops(
+        REVIEW_INBOX, lambda arrivals: stream_monthly_performance(spark, odd.path, arrivals, output)
+    )
     expected = """SELECT date_trunc('month', review_date)::DATE, round(100 * sum(score) / count(score)) / 100, count(*)
                   FROM (FROM {{merge_review_corrections}} UNION ALL BY NAME FROM {{append_reviews}}) GROUP BY 1"""
     assert_rows(result, odd.rows(expected))
@@ -101,7 +104,8 @@ def test_a_correction_moves_a_review_and_a_stale_one_does_not(spark, deliver, ou
 
     def correct(submission, hour, month, score):
         received = datetime(2025, 8, 1, hour, tzinfo=timezone.utc)
-        rows = records("submission_id received_at review_id review_date score", (submission, received, 1, date(2025, month, 9), score))
+        correction = (submission, received, 1, date(2025, month, 9), score)
+        rows = records("submission_id received_at review_id review_date score", correction)
         return tuples(stream_monthly_performance(spark, hr, deliver(REVIEW_INBOX, rows), output))
 
     assert correct(submission=5, hour=12, month=2, score=4) == [(date(2025, 2, 1), 4.0, 1)]
