@@ -62,6 +62,15 @@ def lookup_joins(
     return joined
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table without its rows for other keys than the given ones, unless it is small enough to broadcast anyway.
+
+    Spark cannot broadcast the left side of a left join, so looking a few keys up in a huge table would shuffle all
+    of that table. Narrowing it first only scans it.
+    """
+    return table if fits_broadcast(table) else table.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def find_hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
     """The keys with more rows than a quarter of an even shuffle partition.
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.operators.joins import lookup_join
 from crewlens.operators.ordering import running_sums
+from crewlens.operators.sizing import fits_broadcast
 from crewlens.sources.scratch import materialize
 
 
@@ -20,9 +21,14 @@ def distribution(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFr
     """One row per group and distinct value; rows with a null group or value are left out.
 
     ``frequency`` counts the rows with the value, ``below`` those with a smaller one and ``total`` the group's.
+    A group is handled by one window only if the written counts of all groups together are small enough to broadcast.
     """
     keys = [*group_by, value]
     counts = materialize(rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("frequency")))
+    if fits_broadcast(counts):
+        group = Window.partitionBy(*group_by)
+        reached = F.sum("frequency").over(group.orderBy(value))
+        return counts.withColumns({"below": reached - F.col("frequency"), "total": F.sum("frequency").over(group)})
     totals = counts.groupBy(*group_by).agg(F.sum("frequency").alias("total"))
     ranked = running_sums(counts, group_by, [value], {"reached": F.col("frequency")}).select(
         *keys, "frequency", (F.col("reached") - F.col("frequency")).alias("below")

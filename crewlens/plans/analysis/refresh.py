@@ -64,16 +64,15 @@ def _changes(employees: DataFrame, stored: DataFrame | None, facts: Warehouse) -
     """
     delivered = F.lit(True).alias("delivered")
     parts = [
+        employees.select("employee_id", F.lit(True).alias("known"), F.lit(False).alias("stored")),
         facts.performance_reviews.select("employee_id", *REVIEW_ORDER, "score", delivered),
         facts.survey_responses.select("employee_id", *RESPONSE_ORDER, *SURVEY_SCORES, delivered),
         facts.employee_training.select("employee_id", F.lit(1).alias("trainings_count"), delivered),
         *([] if stored is None else [stored.withColumn("stored", F.lit(True))]),
     ]
-    rows = employees.select("employee_id", F.lit(True).alias("known"), F.lit(False).alias("stored"))
-    for part in parts:
-        rows = rows.unionByName(part, allowMissingColumns=True)
     return (
-        rows.groupBy("employee_id")
+        union_all(parts)
+        .groupBy("employee_id")
         .agg(
             latest(REVIEW_ORDER, ["score"]).alias("review"),
             latest(RESPONSE_ORDER, SURVEY_SCORES).alias("response"),

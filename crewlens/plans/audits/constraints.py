@@ -1,17 +1,24 @@
-"""Audits of the rules declared in the schema. Each returns a row for every audited column, clean or not."""
+"""Audits of the rules declared in the schema. Each returns a row for every audited column, clean or not.
+
+The audited columns of all tables are stacked into one narrow table first, so an audit is a single aggregation
+however many rules there are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.functions.arithmetic import or_zero
-from crewlens.operators.profiling import measure_columns, union_all
-from crewlens.schema import ALL_TABLES, TABLES_BY_NAME, WAREHOUSE_TABLES, Table
+from crewlens.functions.constants import constant_array
+from crewlens.operators.profiling import union_all
+from crewlens.schema import ALL_TABLES, INT, TABLES_BY_NAME, TEXT, WAREHOUSE_TABLES, Field, Table
+from crewlens.sources.literal import literal_table
 from crewlens.sources.warehouse import Source, Warehouse
 
+Rule = tuple[Table, Field]
+
 
 class ConstraintViolation(RuntimeError):
     """Tables break the rules that are declared for them."""
@@ -19,57 +26,55 @@ class ConstraintViolation(RuntimeError):
 
 def audit_unique(spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Surplus rows under each key and unique name: a value that comes three times adds two violations."""
-    hr = Warehouse.open(spark, source)
-
-    def audit(table: str, column: str) -> DataFrame:
-        copies = hr[table].select(column).dropna().groupBy(column).count()
-        checked = or_zero(F.sum("count"))
-        return measure_columns(copies, {(table, column): {"checked": checked, "violations": checked - F.count("*")}})
-
-    return union_all(audit(table.name, field.name) for table in tables for field in table.fields if field.unique)
+    rules = [(table, field) for table in tables for field in table.fields if field.unique]
+    values = _stack(spark, source, rules, lambda f: F.col(f.name).alias("text" if f.type == TEXT else "number"))
+    copies = values.dropna(how="all", subset=values.columns[1:]).groupBy(*values.columns).count()
+    findings = copies.groupBy("rule").agg(
+        F.sum("count").alias("checked"), F.sum(F.col("count") - 1).alias("violations")
+    )
+    return _row_per_rule(findings, rules).drop("max_length")
 
 
 def audit_foreign_keys(spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
-    """Rows that point to a parent row that does not exist, for each foreign key. Nulls are allowed."""
-    hr = Warehouse.open(spark, source)
-    children: dict[str, list[tuple[str, str]]] = {}
-    for table in tables:
-        for field in table.fields:
-            if field.parent:
-                children.setdefault(field.parent, []).append((table.name, field.name))
-    return union_all(_count_orphans(hr, TABLES_BY_NAME[parent], columns) for parent, columns in children.items())
+    """Rows that point to a parent row that does not exist, for each foreign key. Nulls are allowed.
+
+    Parents and children are counted per key together, so there is no join and a parent is shuffled only once.
+    """
+    rules = [(table, field) for table in tables for field in table.fields if field.parent]
+    parents = list(dict.fromkeys(TABLES_BY_NAME[field.parent] for _, field in rules))
+    parent_keys = [(parent, parent.fields[0]) for parent in parents]
+    keys = _stack(spark, source, rules + parent_keys, lambda field: F.col(field.name).alias("number")).dropna()
+
+    rule = F.col("rule")
+    parent_of_rule = [parents.index(TABLES_BY_NAME[field.parent]) for _, field in rules] + list(range(len(parents)))
+    per_key = keys.groupBy(F.get(constant_array(parent_of_rule, INT), rule), "number").agg(
+        (F.max(rule) < len(rules)).alias("is_orphan"),
+        F.array(*[F.count_if(rule == n) for n in range(len(rules))]).cast("array<bigint>").alias("mentions"),
+    )
+    mentions = per_key.select("is_orphan", F.posexplode("mentions").alias("rule", "rows")).where("rows > 0")
+    findings = mentions.groupBy("rule").agg(
+        F.sum("rows").alias("checked"), F.sum(F.when(F.col("is_orphan"), F.col("rows"))).alias("violations")
+    )
+    return _row_per_rule(findings, rules).drop("max_length")
 
 
 def audit_not_null(spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Nulls in each required column. Empty text is not null."""
-    hr = Warehouse.open(spark, source)
-    findings = []
-    for table in tables:
-        aggregates = {
-            (table.name, field.name): {"checked": F.count("*"), "violations": F.count_if(F.isnull(field.name))}
-            for field in table.fields
-            if field.required
-        }
-        findings.append(measure_columns(hr[table.name], aggregates))
-    return union_all(findings)
+    rules = [(table, field) for table in tables for field in table.fields if field.required]
+    nulls = _stack(spark, source, rules, lambda field: F.isnull(field.name).cast("int").alias("number"))
+    findings = nulls.groupBy("rule").agg(F.count("*").alias("checked"), F.sum("number").alias("violations"))
+    return _row_per_rule(findings, rules).drop("max_length")
 
 
 def audit_lengths(spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Text that is longer than its column's limit, in code points, and the longest text found."""
-    hr = Warehouse.open(spark, source)
-    findings = []
-    for table in tables:
-        aggregates = {
-            (table.name, column): {
-                "max_length": F.lit(limit),
-                "longest": F.max(F.length(column)),
-                "violations": F.count_if(F.length(column) > limit),
-            }
-            for column, limit in table.length_limits.items()
-        }
-        if aggregates:
-            findings.append(measure_columns(hr[table.name], aggregates))
-    return union_all(findings)
+    rules = [(table, field) for table in tables for field in table.fields if field.max_length]
+    lengths = _stack(spark, source, rules, lambda field: F.length(field.name).alias("number"))
+    limit = F.get(constant_array([field.max_length for _, field in rules], INT), "rule")
+    findings = lengths.groupBy("rule").agg(
+        F.max("number").alias("longest"), F.count_if(F.col("number") > limit).alias("violations")
+    )
+    return _row_per_rule(findings, rules)
 
 
 def enforce_constraints(hr: Warehouse) -> None:
@@ -85,26 +90,21 @@ def enforce_constraints(hr: Warehouse) -> None:
         raise ConstraintViolation("; ".join(failure.message for failure in failures))
 
 
-def _count_orphans(hr: Warehouse, parent: Table, children: Sequence[tuple[str, str]]) -> DataFrame:
-    """Check all columns that point to one parent in a single aggregation, so its keys are shuffled only once."""
-    origins = [(parent.name, parent.key), *children]
-    mentions = union_all(
-        hr[table].select(F.col(column).alias("key"), F.lit(n).alias("origin"))
-        for n, (table, column) in enumerate(origins)
-    )
-    per_key = (
-        mentions.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(*[F.count_if(F.col("origin") == n).alias(f"rows_{n}") for n in range(len(origins))])
-    )
-    is_orphan = F.col("rows_0") == 0
-    return measure_columns(
-        per_key,
-        {
-            child: {
-                "checked": or_zero(F.sum(f"rows_{n}")),
-                "violations": or_zero(F.sum(F.when(is_orphan, F.col(f"rows_{n}")))),
-            }
-            for n, child in enumerate(children, start=1)
-        },
+def _stack(spark: SparkSession, source: Source, rules: Sequence[Rule], value: Callable[[Field], Column]) -> DataFrame:
+    """One row per rule and row of its table: the position of the ``rule``, and a ``number`` or ``text``."""
+    if not rules:
+        return literal_table(spark, [], "rule int, number int")
+    hr = Warehouse.open(spark, source)
+    columns = [hr[table.name].select(F.lit(n).alias("rule"), value(field)) for n, (table, field) in enumerate(rules)]
+    return union_all(columns)
+
+
+def _row_per_rule(findings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Findings under their table and column names. A rule that had nothing to check has counts of 0."""
+    names = literal_table(
+        findings.sparkSession,
+        [(n, table.name, field.name, field.max_length) for n, (table, field) in enumerate(rules)],
+        "rule int, table_name string, column_name string, max_length int",
     )
+    counts = [column for column in ("checked", "violations") if column in findings.columns]
+    return names.join(F.broadcast(findings), "rule", "left").drop("rule").fillna(0, counts)  # one row per rule

@@ -6,7 +6,7 @@ random. The same input, run date and seed always give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,9 @@ from crewlens.schema import COMPLETION_STATUSES, EMPLOYEE_BENEFITS, ID
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
+# The opinions in the extract, and the survey score that each becomes.
+OPINION_SCORES = {"environment_satisfaction": "engagement_score", "job_satisfaction": "satisfaction_score"}
+
 # How many days, ending with the run date, each kind of date is drawn from.
 RESPONSE_DAYS = 180
 TRAINING_DAYS = 365
@@ -42,19 +45,23 @@ def load_survey_responses(
 ) -> DataFrame:
     """Each extract row of a known employee as a response to this quarter's engagement survey, if there is one."""
     hr = Warehouse.open(spark, source)
-    return responses_from(hr.hr_extract, hr.employees, hr.surveys, run_date, seed)
+    answers = _tally(hr.hr_extract, list(OPINION_SCORES), hr.employees.select("employee_id"))
+    return responses_from(repeat_rows(answers, F.col("copies"), "copy"), hr.surveys, run_date, seed)
 
 
 def load_initial_reviews(spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED) -> DataFrame:
     """Each extract row of a known employee as a review on the run date, by a senior colleague where there is one."""
     hr = Warehouse.open(spark, source)
-    return initial_reviews_from(hr.hr_extract, Roster(hr.employees), run_date, seed)
+    roster = Roster(hr.employees)
+    ratings = _tally(hr.hr_extract, ["performance_rating"], roster.choices(allow_self=True))
+    return initial_reviews_from(repeat_rows(ratings, F.col("copies"), "copy"), roster, run_date, seed)
 
 
 def expand_training(spark: SparkSession, source: Source, run_date: date = RUN_DATE, seed: int = SEED) -> DataFrame:
     """Each known employee's training count in the extract as that many enrollments over the past year."""
     hr = Warehouse.open(spark, source)
-    return training_from(hr.hr_extract, hr.employees, hr.training_programs, run_date, seed)
+    counts = _tally(hr.hr_extract, ["training_times_last_year"], hr.employees.select("employee_id"))
+    return training_from(counts, hr.training_programs, run_date, seed)
 
 
 def expand_benefits(
@@ -77,49 +84,44 @@ def assign_ids(spark: SparkSession, source: Source, start: int = 1) -> DataFrame
     return number_rows(reviews, order, "new_id", start).select("review_id", "new_id")
 
 
-def responses_from(
-    extract: DataFrame, employees: DataFrame, surveys: DataFrame, run_date: date, seed: int
-) -> DataFrame:
+def responses_from(answers: DataFrame, surveys: DataFrame, run_date: date, seed: int) -> DataFrame:
+    """A response for each extract row. ``employee_id`` and a ``copy`` number tell equal answers apart."""
     current = surveys.where(
         (F.col("survey_type") == ENGAGEMENT_SURVEY)
         & (F.col("survey_quarter") == quarter_of(run_date))
         & (F.col("survey_year") == run_date.year)
     )
     survey_id = F.lit(current.agg(F.min("survey_id")).first()[0]).cast("bigint")
-    scores = {"environment_satisfaction": "engagement_score", "job_satisfaction": "satisfaction_score"}
-    answers = _tally(extract, scores, employees.select("employee_id")).where(survey_id.isNotNull())
-    dice = Dice(seed, "employee_id", *scores.values(), "copy")
-    return repeat_rows(answers, F.col("copies"), "copy").select(
+    dice = Dice(seed, "employee_id", *OPINION_SCORES, "copy")
+    return answers.where(survey_id.isNotNull()).select(
         "employee_id",
         survey_id.alias("survey_id"),
-        *scores.values(),
+        *[F.col(opinion).alias(score) for opinion, score in OPINION_SCORES.items()],
         dice.recent_day("response date", run_date, RESPONSE_DAYS).alias("response_date"),
     )
 
 
-def initial_reviews_from(extract: DataFrame, roster: Roster, run_date: date, seed: int) -> DataFrame:
-    ratings = _tally(extract, {"performance_rating": "score"}, roster.choices(allow_self=True))
-    reviews = repeat_rows(ratings, F.col("copies"), "copy")
-    return roster.draw(reviews, seed, "first reviewer", ["employee_id", "score", "copy"]).select(
+def initial_reviews_from(ratings: DataFrame, roster: Roster, run_date: date, seed: int) -> DataFrame:
+    """A review for each extract row, which must carry a ``copy`` number and its employee's ``Roster.choices``."""
+    return roster.draw(ratings, seed, "first reviewer", ["employee_id", "performance_rating", "copy"]).select(
         "employee_id",
         "reviewer_id",
         F.lit(run_date).alias("review_date"),
         F.lit(f"{run_date.year}-Q{quarter_of(run_date)}").alias("review_period"),
-        "score",
+        F.col("performance_rating").alias("score"),
         F.lit(None).cast("string").alias("comments"),
     )
 
 
-def training_from(
-    extract: DataFrame, employees: DataFrame, programs: DataFrame, run_date: date, seed: int
-) -> DataFrame:
-    counts = _tally(extract, {"training_times_last_year": "trainings"}, employees.select("employee_id"))
-    row_id = ["employee_id", "trainings", "repeat"]
-    enrollments = repeat_rows(counts, F.col("copies") * F.col("trainings"), "repeat")
+def training_from(counts: DataFrame, programs: DataFrame, run_date: date, seed: int) -> DataFrame:
+    """The enrollments for distinct extract rows, each of which stands for its number of ``copies``."""
+    trainings = F.col("training_times_last_year")
+    row_id = ["employee_id", "training_times_last_year", "repeat"]
+    enrollments = repeat_rows(counts.select("employee_id", trainings, "copies"), F.col("copies") * trainings, "repeat")
     dice = Dice(seed, *row_id)
     return _with_random_entry(enrollments, programs, "training_id", seed, row_id).select(
         "employee_id",
-        ((F.col("repeat") - 1) % F.col("trainings") + 1).cast("int").alias("enrollment_no"),
+        ((F.col("repeat") - 1) % trainings + 1).cast("int").alias("enrollment_no"),
         "training_id",
         dice.recent_day("training date", run_date, TRAINING_DAYS).alias("enrollment_date"),
         dice.choice("training status", COMPLETION_STATUSES).alias("completion_status"),
@@ -139,12 +141,11 @@ def benefits_for(employees: DataFrame, benefits: DataFrame, run_date: date, seed
     )
 
 
-def _tally(extract: DataFrame, renamed: Mapping[str, str], staff: DataFrame) -> DataFrame:
+def _tally(extract: DataFrame, values: Sequence[str], staff: DataFrame) -> DataFrame:
     """The distinct values that the extract has for each of the staff, with their number of ``copies``.
 
     Counting first keeps a much repeated row out of the join, and lets each copy be numbered for its own draws.
     """
-    values = [F.col(column).alias(name) for column, name in renamed.items()]
     counts = extract.groupBy(F.col("employee_number").alias("employee_id"), *values).agg(F.count("*").alias("copies"))
     return counts.join(staff, "employee_id")
 

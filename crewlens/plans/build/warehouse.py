@@ -92,18 +92,22 @@ def store_tables(spark: SparkSession, source: Source, output: str | None = None)
 
 
 def _write_facts(store: Store, built: Warehouse, extract: DataFrame, run_date: date, seed: int) -> None:
+    # Every accepted row became exactly one employee, so there are no repeats or unknown numbers to deal with.
+    staff = extract.withColumns({"employee_id": F.col("employee_number"), "copies": F.lit(1), "copy": F.lit(1)})
+
     def reviews() -> None:
         roster = Roster(built.employees)
-        initial = facts.initial_reviews_from(extract, roster, run_date, seed)
+        ratings = staff.join(roster.choices(allow_self=True), "employee_id")
+        initial = facts.initial_reviews_from(ratings, roster, run_date, seed)
         written = replace_with_new_ids(store, PERFORMANCE_REVIEWS, initial, ["employee_id"])
         append_backfill(store, plan_backfill(roster, written, ReviewWindow(run_date, REVIEW_HISTORY_MONTHS), seed))
 
     def responses() -> None:
-        rows = facts.responses_from(extract, built.employees, built.surveys, run_date, seed)
+        rows = facts.responses_from(staff, built.surveys, run_date, seed)
         replace_with_new_ids(store, SURVEY_RESPONSES, rows, ["employee_id"])
 
     def training() -> None:
-        rows = facts.training_from(extract, built.employees, built.training_programs, run_date, seed)
+        rows = facts.training_from(staff, built.training_programs, run_date, seed)
         replace_with_new_ids(store, EMPLOYEE_TRAINING, rows, ["employee_id", "enrollment_no"])
 
     def benefits() -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewlens.operators.joins import narrowed_to
 from crewlens.operators.latest import latest_per_key
 from crewlens.operators.ordering import number_rows
 from crewlens.plans.intake.submissions import CORRECTION_ORDER, is_accepted, is_correction, with_verdict
@@ -52,9 +53,8 @@ def merge_review_corrections(spark: SparkSession, source: Source, output: str |
         accepted = _screen(submissions, hr, store, scratch)
         winners = latest_per_key(accepted, [REVIEWS.key], CORRECTION_ORDER, REVIEWS.columns[1:]).drop(*CORRECTION_ORDER)
         before = store.read(REVIEWS.name)
-        # The semi join lets a few corrections be looked up in a huge table without shuffling it.
-        targets = before.join(accepted.select(REVIEWS.key).distinct(), REVIEWS.key, "left_semi")
-        changes = winners.join(targets.select(REVIEWS.key, F.lit("updated").alias("action")), REVIEWS.key, "left")
+        targets = narrowed_to(before.select(REVIEWS.key), accepted.select(REVIEWS.key))
+        changes = winners.join(targets.withColumn("action", F.lit("updated")), REVIEWS.key, "left")
         changed = store.upsert(REVIEWS.name, changes.fillna({"action": "inserted"}), REVIEWS.key, extra=["action"])
     store.commit()
     return changed.unionByName(before.join(changed, REVIEWS.key, "left_anti").withColumn("action", F.lit("kept")))
@@ -64,7 +64,7 @@ def _screen(submissions: DataFrame, hr: Warehouse, store: Store, scratch: Scratc
     """Quarantine the invalid submissions and return the others, while the store gets its copy of the reviews."""
 
     def judge() -> DataFrame:
-        judged = scratch.save(with_verdict(submissions, hr.employees))
+        judged = scratch.save(with_verdict(scratch.save(submissions), hr.employees))
         store.upsert(REFUSED_SUBMISSIONS, judged.where(~is_accepted()), "submission_id")
         return judged.where(is_accepted())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import lookup_joins
+from crewlens.operators.joins import lookup_joins, narrowed_to
 from crewlens.schema import REVIEW_INBOX
 
 # Of several corrections to one review, the last one received wins.
@@ -21,11 +21,14 @@ def is_accepted() -> Column:
 
 
 def with_verdict(submissions: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to distinct submissions: the first rule broken, or 'accepted'. Null ids and any score pass."""
-    known = {
-        person: employees.select(F.col("employee_id").alias(person), F.lit(True).alias(f"known_{person}"))
-        for person in ("employee_id", "reviewer_id")
-    }
+    """Add a ``verdict`` to distinct submissions: the first rule broken, or 'accepted'. Null ids and any score pass.
+
+    The submissions may be read several times, so materialize them first.
+    """
+    people = ("employee_id", "reviewer_id")
+    mentioned = submissions.select(F.explode(F.array(*people)).alias("employee_id"))
+    staff = narrowed_to(employees.select("employee_id"), mentioned)
+    known = {person: staff.toDF(person).withColumn(f"known_{person}", F.lit(True)) for person in people}
     checked = lookup_joins(submissions, known, "left", row_id="submission_id")
     verdict = (
         F.when(F.isnull("review_date"), "missing_date")

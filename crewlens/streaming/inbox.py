@@ -9,9 +9,10 @@ from crewlens.functions.totals import subtotals
 from crewlens.plans.intake.submissions import is_accepted, is_correction, with_verdict
 from crewlens.plans.shared import add_up
 from crewlens.schema import REVIEW_INBOX
+from crewlens.sources.scratch import ScratchTable
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
-from crewlens.streaming.runner import Arrivals, employees_named_in, first_deliveries, read_arrivals, run_stream
+from crewlens.streaming.runner import Arrivals, first_deliveries, read_arrivals, run_stream
 
 ACCEPTED_TABLE = "accepted_submissions"
 QUARANTINE_TABLE = "quarantined_submissions"
@@ -31,9 +32,10 @@ def stream_review_intake(
     store = Store(spark, output)
 
     def route(batch: DataFrame) -> None:
-        judged = with_verdict(batch, employees_named_in(batch, employees, "employee_id", "reviewer_id"))
         destination = F.when(is_accepted(), ACCEPTED_TABLE).otherwise(QUARANTINE_TABLE)
-        store.route(judged, destination, {ACCEPTED_TABLE: batch.columns, QUARANTINE_TABLE: judged.columns}, append=True)
+        tables = {ACCEPTED_TABLE: batch.columns, QUARANTINE_TABLE: [*batch.columns, "verdict"]}
+        with ScratchTable(spark) as scratch:
+            store.route(with_verdict(scratch.save(batch), employees), destination, tables, append=True)
 
     run_stream("review_intake", distinct_submissions(spark, arrivals), store, route, interval)
     accepted = store.read(ACCEPTED_TABLE).withColumn("verdict", F.lit("accepted"))

@@ -15,7 +15,7 @@ from crewlens.sources.scratch import ScratchTable
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 from crewlens.streaming.inbox import distinct_submissions
-from crewlens.streaming.runner import Arrivals, employees_named_in, read_arrivals, run_stream
+from crewlens.streaming.runner import Arrivals, read_arrivals, run_stream
 
 LATEST_TABLE = "current_reviews"
 MONTHLY_TABLE = "live_monthly_performance"
@@ -60,8 +60,8 @@ def stream_monthly_performance(
     store = Store(spark, output)
 
     def update(batch: DataFrame) -> None:
-        judged = with_verdict(batch, employees_named_in(batch, hr.employees, "employee_id", "reviewer_id"))
         with ScratchTable(spark) as scratch:
+            judged = with_verdict(scratch.save(batch), hr.employees)
             valid = scratch.save(judged.where(is_accepted()).select("review_id", *CORRECTION_ORDER, *_COUNTED))
             winners = _apply_corrections(valid.where(is_correction()), hr.performance_reviews, store)
             added = _contributions(valid.where(~is_correction()).unionByName(winners.drop("replaced")))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from crewlens.schema import Table
 from crewlens.sources.files import Location
 from crewlens.sources.literal import literal_table
-from crewlens.sources.scratch import ScratchTable
 from crewlens.sources.store import Store
 
 Arrivals = str | DataFrame
@@ -48,7 +47,8 @@ def run_stream(
     """Pass every batch to ``apply`` and commit what that writes to the store.
 
     The batch's number is part of the same commit. When Spark repeats a batch after a stop, the store therefore
-    has either all of its changes, and the batch is skipped, or none of them.
+    has either all of its changes, and the batch is skipped, or none of them. An ``apply`` that reads its batch more
+    than once should save it first, so that the stateful steps run only once.
     """
     spark, last_batch = store.spark, f"{name}.last_batch"
     checkpoint = Location(spark, f"{store.folder}/_checkpoints/{name}")
@@ -56,13 +56,13 @@ def run_stream(
         raise RuntimeError(f"{checkpoint.path} is gone, so it is unknown which arrivals {store.folder} already holds")
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with ScratchTable(spark) as scratch:
-            # Saving runs the stateful steps once, as even a skipped batch must, and gives the batch a known size.
-            rows = scratch.save(batch)
-            if number > store.notes.get(last_batch, -1):
-                apply(rows)
-                store.notes[last_batch] = number
-                store.commit()
+        if number <= store.notes.get(last_batch, -1):
+            # The stream's own state still has to see the batch.
+            batch.write.format("noop").mode("append").save()
+            return
+        apply(batch)
+        store.notes[last_batch] = number
+        store.commit()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -74,9 +74,3 @@ def run_stream(
     if last_batch not in store.notes:
         apply(literal_table(spark, [], stream.schema))
         store.commit()
-
-
-def employees_named_in(batch: DataFrame, employees: DataFrame, *columns: str) -> DataFrame:
-    """Only the employees that a batch mentions, so that a small batch scans their table without shuffling it."""
-    mentioned = batch.select(F.explode(F.array(*columns)).alias("employee_id")).distinct()
-    return employees.join(mentioned, "employee_id", "left_semi")
