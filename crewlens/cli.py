@@ -70,6 +70,9 @@ _SPECIAL_OPTIONS = {
     "source": {"help": "folder of <table>.parquet, or the output folder of a job"},
     # A temporary output would be gone as soon as the command ends.
     "output": {"required": True, "help": "folder for the tables that the job writes"},
+    "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
     "parameters": {"type": json_value, "help": "JSON object or @file"},
     "properties": {"type": json_value, "help": "JSON object or @file"},
     "programs": {"type": json_value, "help": "JSON list of [title, topic, hours], or @file"},

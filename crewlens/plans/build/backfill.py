@@ -12,9 +12,8 @@ from crewlens.defaults import REVIEW_HISTORY_MONTHS, RUN_DATE, SEED
 from crewlens.functions.constants import constant_array
 from crewlens.functions.draws import Dice
 from crewlens.functions.periods import month_number, month_start
-from crewlens.operators.ordering import number_rows
 from crewlens.plans.build.reviewers import Roster
-from crewlens.plans.writing import ensure_copy, next_id
+from crewlens.plans.writing import append_rows, ensure_copy
 from crewlens.schema import PERFORMANCE_REVIEWS, SCORE_RANGE
 from crewlens.session import concurrently
 from crewlens.sources.scratch import materialize
@@ -140,7 +139,5 @@ def plan_backfill(roster: Roster, reviews: DataFrame, window: ReviewWindow, seed
 
 def append_backfill(store: Store, plan: DataFrame) -> None:
     """Append the planned reviews to the store's review table, continuing its ids."""
-    table = PERFORMANCE_REVIEWS
     reviews = plan.select("employee_id", "reviewer_id", F.inline("added"), F.lit(BACKFILL_COMMENT).alias("comments"))
-    start = next_id(store.read(table.name), table.key)
-    store.append(table.name, table.conform(number_rows(reviews, ["employee_id", "review_date"], table.key, start)))
+    append_rows(store, PERFORMANCE_REVIEWS, reviews, ["employee_id", "review_date"])

@@ -68,7 +68,12 @@ def employees_from(accepted: DataFrame, departments: DataFrame, job_roles: DataF
     rows = accepted.withColumnsRenamed(
         {"employee_number": "employee_id", "department": "department_name", "job_role": "job_title"}
     )
-    rows = lookup_joins(rows, {"department_name": departments, "job_title": job_roles}, "left", row_id="employee_id")
+    # Should a lookup hold a name twice, its lowest id is taken, so that no employee is doubled.
+    ids = {
+        "department_name": departments.groupBy("department_name").agg(F.min("department_id").alias("department_id")),
+        "job_title": job_roles.groupBy("job_title").agg(F.min("job_id").alias("job_id")),
+    }
+    rows = lookup_joins(rows, ids, "left", row_id="employee_id")
     return rows.withColumns(placeholder_identity(F.col("employee_id"))).select(*EMPLOYEES.columns)
 
 

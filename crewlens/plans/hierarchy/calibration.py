@@ -15,18 +15,21 @@ from crewlens.operators.joins import lookup_joins
 from crewlens.operators.profiling import union_all
 from crewlens.sources.warehouse import Source, Warehouse
 
-# The default review cycle is the last complete quarter.
-CYCLE_START = quarter_start(RUN_DATE, -1)
-CYCLE_END = quarter_start(RUN_DATE) - timedelta(days=1)
-
 
 def calibration_groups(
-    spark: SparkSession, source: Source, first_day: date = CYCLE_START, last_day: date = CYCLE_END
+    spark: SparkSession,
+    source: Source,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Group the employees who are linked, however indirectly, by one cycle's reviews.
 
     Scores can be calibrated within a group but not across groups. A group is named after its lowest employee id.
+    The cycle includes its first and last day, and by default is the last quarter before the run date's.
     """
+    first_day = first_day or quarter_start(run_date, -1)
+    last_day = last_day or quarter_start(run_date) - timedelta(days=1)
     hr = Warehouse.open(spark, source)
     staff = hr.employees.select("employee_id")
     in_cycle = F.col("review_date").between(F.lit(first_day), F.lit(last_day))

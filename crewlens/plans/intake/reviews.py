@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from crewlens.operators.joins import narrowed_to
 from crewlens.operators.latest import latest_per_key
-from crewlens.operators.ordering import number_rows
 from crewlens.plans.intake.submissions import CORRECTION_ORDER, is_accepted, is_correction, with_verdict
-from crewlens.plans.writing import ensure_copy, next_id
+from crewlens.plans.writing import append_rows, ensure_copy
 from crewlens.schema import PERFORMANCE_REVIEWS as REVIEWS
 from crewlens.session import concurrently
 from crewlens.sources.scratch import ScratchTable
@@ -33,8 +32,8 @@ def append_reviews(spark: SparkSession, source: Source, output: str | None = Non
         submissions = submissions.join(store.read(APPENDED_SUBMISSIONS), "submission_id", "left_anti")
     with ScratchTable(spark) as scratch:
         accepted = _screen(submissions, hr, store, scratch)
-        numbered = number_rows(accepted, ["submission_id"], REVIEWS.key, next_id(hr.performance_reviews, REVIEWS.key))
-    appended = store.append(REVIEWS.name, numbered.select("submission_id", *REVIEWS.columns), extra=["submission_id"])
+        reviews = accepted.select("submission_id", *REVIEWS.columns[1:])
+        appended = append_rows(store, REVIEWS, reviews, ["submission_id"], extra=["submission_id"])
     store.append(APPENDED_SUBMISSIONS, appended.select("submission_id", REVIEWS.key))
     store.commit()
     return appended

@@ -5,6 +5,7 @@ Readers, writers, validation and audits all work from these declarations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -68,10 +69,13 @@ class Table:
     def length_limits(self) -> dict[str, int]:
         return {field.name: field.max_length for field in self.fields if field.max_length}
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Put rows in the declared column order and types; refuse them if that would lose anything."""
+    def conform(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """Put rows in the declared column order and types; refuse them if that would lose anything.
+
+        Columns named in ``extra`` are let through, in front of the declared ones.
+        """
         found = {column.name: column.dataType for column in rows.schema}
-        problems = [f"unexpected column {name}" for name in found if name not in self.columns]
+        problems = [f"unexpected column {name}" for name in found if name not in [*extra, *self.columns]]
         for field in self.fields:
             if field.name not in found:
                 problems.append(f"missing column {field.name}")
@@ -80,7 +84,7 @@ class Table:
         if problems:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
         widened = {f.name: F.col(f.name).cast(f.type) for f in self.fields if found[f.name] != f.type}
-        return rows.select(*[widened.get(name, name) for name in self.columns])
+        return rows.select(*extra, *[widened.get(name, name) for name in self.columns])
 
 
 def _table(name: str, *fields: Field) -> Table:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from crewlens.session import start_session
 from crewlens.sources.store import Store
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, Dataset, settings, write_dataset
+from tests.support import AS_IF_LARGE, DATASET_SETTINGS, Dataset, settings, write_dataset
 
 
 class Stopped(Exception):
@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.artifact.isolation.enabled": "false",  # or local mode compiles every plan twice
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -57,11 +58,10 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=DATASET_SETTINGS)
 def dataset(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Dataset]:
-    """Each set of tables in turn. The odd one runs as if it were large, and far from UTC."""
-    awkward = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}
-    with settings(spark, awkward if request.param == "odd" else {}):
+    """Each set of tables in turn."""
+    with settings(spark, DATASET_SETTINGS[request.param]):
         yield request.getfixturevalue(request.param)
 
 

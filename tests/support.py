@@ -23,6 +23,9 @@ DEFINITIONS = sql_definitions()
 # With these settings nothing counts as small, so the code takes the paths that it takes on a cluster.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# The odd tables are run as if they were large, and far from UTC.
+DATASET_SETTINGS = {"sample": {}, "odd": {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}, "empty": {}}
+
 
 class Dataset:
     """A folder of tables, with DuckDB views of them for working out what to expect."""
@@ -37,7 +40,7 @@ class Dataset:
         """``{{name}}`` in the SQL stands for the library's definition of that name."""
         for name, definition in DEFINITIONS.items():
             sql = sql.replace(f"{{{{{name}}}}}", f"({definition})")
-        return self._duck.sql(sql)
+        return self._duck.cursor().sql(sql)
 
     def rows(self, sql: str) -> list[tuple]:
         return self.relation(sql).fetchall()

@@ -14,7 +14,16 @@ from crewlens.plans.build import backfill, facts, reviewers
 from crewlens.plans.build.employees import load_employees, pseudonymize_names, repair_job_ids
 from crewlens.plans.build.warehouse import build_warehouse
 from crewlens.schema import ALL_TABLES, COMPLETION_STATUSES, EMPLOYEE_BENEFITS, WAREHOUSE_TABLES
-from tests.support import DEFINITIONS, assert_matches_sql, assert_rows, assert_uniform, settings, tuples
+from tests.support import (
+    DEFINITIONS,
+    assert_matches_sql,
+    assert_rows,
+    assert_uniform,
+    records,
+    settings,
+    tuples,
+    warehouse,
+)
 
 KNOWN_ROWS = "hr_extract SEMI JOIN employees ON employee_id = employee_number"
 WINDOW = [month_start(RUN_DATE, shift) for shift in range(-18, 1)]
@@ -219,6 +228,15 @@ def test_updates_keep_other_columns_and_settle_after_one_run(spark, odd, output,
         assert_matches_sql(Store(spark, output).read("employees"), odd, expected)
 
 
+def test_a_name_that_a_lookup_holds_twice_doubles_nobody(spark):
+    hr = warehouse(
+        spark,
+        hr_extract=records("employee_number department", (7, "Sales")),
+        departments=records("department_id department_name", (5, "Sales"), (3, "Sales")),
+    )
+    assert tuples(load_employees(spark, hr).select("employee_id", "department_id")) == [(7, 3)]
+
+
 def test_rejected_extract_rows_are_quarantined_whole(spark, odd, output):
     load_employees(spark, odd.path, output)
     quarantine = Store(spark, output).read("extract_quarantine")

@@ -1,11 +1,27 @@
 """Every query with an exact result against its SQL definition, on realistic, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crewlens.catalog import JOBS
-from tests.support import DEFINITIONS, assert_matches_sql
+from tests.support import DATASET_SETTINGS, DEFINITIONS, assert_matches_sql, settings
+
+
+@pytest.fixture(scope="module", params=DATASET_SETTINGS)
+def comparisons(request, spark):
+    """The outcome for each selected query. They run side by side, as one small query leaves most cores idle."""
+    dataset = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, dataset.path), dataset, DEFINITIONS[name])
+
+    with settings(spark, DATASET_SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
-def test_query_matches_its_definition(spark, dataset, name):
-    assert_matches_sql(JOBS[name](spark, dataset.path), dataset, DEFINITIONS[name])
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
