@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.constants import constant_array
 from crewlens.operators.profiling import union_all
-from crewlens.schema import ALL_TABLES, INT, TABLES_BY_NAME, TEXT, WAREHOUSE_TABLES, Field, Table
+from crewlens.schema import ALL_TABLES, INPUT_TABLES, INT, TABLES_BY_NAME, TEXT, WAREHOUSE_TABLES, Field, Table
 from crewlens.sources.literal import literal_table
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -26,8 +26,9 @@ class ConstraintViolation(RuntimeError):
 
 def audit_unique(spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Surplus rows under each key and unique name: a value that comes three times adds two violations."""
-    rules = [(table, field) for table in tables for field in table.fields if field.unique]
-    values = _stack(spark, source, rules, lambda f: F.col(f.name).alias("text" if f.type == TEXT else "number"))
+    hr = Warehouse.open(spark, source)
+    rules = _rules(hr, tables, lambda field: field.unique)
+    values = _stack(hr, rules, lambda f: F.col(f.name).alias("text" if f.type == TEXT else "number"))
     copies = values.dropna(how="all", subset=values.columns[1:]).groupBy(*values.columns).count()
     findings = copies.groupBy("rule").agg(
         F.sum("count").alias("checked"), F.sum(F.col("count") - 1).alias("violations")
@@ -40,16 +41,18 @@ def audit_foreign_keys(spark: SparkSession, source: Source, tables: Sequence[Tab
 
     Parents and children are counted per key together, so there is no join and a parent is shuffled only once.
     """
-    rules = [(table, field) for table in tables for field in table.fields if field.parent]
+    hr = Warehouse.open(spark, source)
+    rules = _rules(hr, tables, lambda field: field.parent)
     parents = list(dict.fromkeys(TABLES_BY_NAME[field.parent] for _, field in rules))
     parent_keys = [(parent, parent.fields[0]) for parent in parents]
-    keys = _stack(spark, source, rules + parent_keys, lambda field: F.col(field.name).alias("number")).dropna()
+    keys = _stack(hr, rules + parent_keys, lambda field: F.col(field.name).alias("number")).dropna()
 
+    # The parents' keys are stacked after the rules, so a key without such a position has no parent row.
     rule = F.col("rule")
     parent_of_rule = [parents.index(TABLES_BY_NAME[field.parent]) for _, field in rules] + list(range(len(parents)))
     per_key = keys.groupBy(F.get(constant_array(parent_of_rule, INT), rule), "number").agg(
         (F.max(rule) < len(rules)).alias("is_orphan"),
-        F.array(*[F.count_if(rule == n) for n in range(len(rules))]).cast("array<bigint>").alias("mentions"),
+        F.array(*[F.count_if(rule == n) for n in range(len(rules))]).alias("mentions"),
     )
     mentions = per_key.select("is_orphan", F.posexplode("mentions").alias("rule", "rows")).where("rows > 0")
     findings = mentions.groupBy("rule").agg(
@@ -60,16 +63,18 @@ def audit_foreign_keys(spark: SparkSession, source: Source, tables: Sequence[Tab
 
 def audit_not_null(spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Nulls in each required column. Empty text is not null."""
-    rules = [(table, field) for table in tables for field in table.fields if field.required]
-    nulls = _stack(spark, source, rules, lambda field: F.isnull(field.name).cast("int").alias("number"))
+    hr = Warehouse.open(spark, source)
+    rules = _rules(hr, tables, lambda field: field.required)
+    nulls = _stack(hr, rules, lambda field: F.isnull(field.name).cast("int").alias("number"))
     findings = nulls.groupBy("rule").agg(F.count("*").alias("checked"), F.sum("number").alias("violations"))
     return _row_per_rule(findings, rules).drop("max_length")
 
 
 def audit_lengths(spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Text that is longer than its column's limit, in code points, and the longest text found."""
-    rules = [(table, field) for table in tables for field in table.fields if field.max_length]
-    lengths = _stack(spark, source, rules, lambda field: F.length(field.name).alias("number"))
+    hr = Warehouse.open(spark, source)
+    rules = _rules(hr, tables, lambda field: field.max_length)
+    lengths = _stack(hr, rules, lambda field: F.length(field.name).alias("number"))
     limit = F.get(constant_array([field.max_length for _, field in rules], INT), "rule")
     findings = lengths.groupBy("rule").agg(
         F.max("number").alias("longest"), F.count_if(F.col("number") > limit).alias("violations")
@@ -90,13 +95,19 @@ def enforce_constraints(hr: Warehouse) -> None:
         raise ConstraintViolation("; ".join(failure.message for failure in failures))
 
 
-def _stack(spark: SparkSession, source: Source, rules: Sequence[Rule], value: Callable[[Field], Column]) -> DataFrame:
+def _rules(hr: Warehouse, tables: Sequence[Table], applies: Callable[[Field], object]) -> list[Rule]:
+    """The columns to audit. An input that is not there has nothing waiting to be loaded, and is left out."""
+    present = [table for table in tables if table not in INPUT_TABLES or hr.has(table)]
+    return [(table, field) for table in present for field in table.fields if applies(field)]
+
+
+def _stack(hr: Warehouse, rules: Sequence[Rule], value: Callable[[Field], Column]) -> DataFrame:
     """One row per rule and row of its table: the position of the ``rule``, and a ``number`` or ``text``."""
     if not rules:
-        return literal_table(spark, [], "rule int, number int")
-    hr = Warehouse.open(spark, source)
-    columns = [hr[table.name].select(F.lit(n).alias("rule"), value(field)) for n, (table, field) in enumerate(rules)]
-    return union_all(columns)
+        return literal_table(hr.spark, [], "rule int, number int")
+    return union_all(
+        hr[table.name].select(F.lit(n).alias("rule"), value(field)) for n, (table, field) in enumerate(rules)
+    )
 
 
 def _row_per_rule(findings: DataFrame, rules: Sequence[Rule]) -> DataFrame:

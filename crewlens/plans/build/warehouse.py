@@ -20,7 +20,7 @@ from crewlens.plans.build.employees import employees_from, with_pseudonyms, with
 from crewlens.plans.build.extract import screen_extract
 from crewlens.plans.build.reviewers import Roster
 from crewlens.plans.shared import SURVEY_SCORES, with_labels
-from crewlens.plans.writing import replace_with_new_ids
+from crewlens.plans.writing import APPENDED_SUBMISSIONS, replace_with_new_ids
 from crewlens.schema import (
     BENEFITS,
     DEPARTMENTS,
@@ -70,6 +70,7 @@ def build_warehouse(
     store.replace(EMPLOYEES.name, EMPLOYEES.conform(employees.drop("renamed", "repaired")))
     _write_facts(store, built, extract, run_date, seed)
     enforce_constraints(built)
+    store.drop(APPENDED_SUBMISSIONS)
     store.commit()
     return _summary(built, run_date)
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from crewlens.operators.joins import narrowed_to
 from crewlens.operators.latest import latest_per_key
 from crewlens.plans.intake.submissions import CORRECTION_ORDER, is_accepted, is_correction, with_verdict
-from crewlens.plans.writing import append_rows, ensure_copy
+from crewlens.plans.writing import APPENDED_SUBMISSIONS, append_rows, ensure_copy
 from crewlens.schema import PERFORMANCE_REVIEWS as REVIEWS
 from crewlens.session import concurrently
 from crewlens.sources.scratch import ScratchTable
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
-APPENDED_SUBMISSIONS = "appended_submissions"
 REFUSED_SUBMISSIONS = "refused_submissions"
 
 

@@ -12,6 +12,9 @@ from crewlens.schema import Table
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Warehouse
 
+# Records which submission became which review, and so holds only as long as the review table does.
+APPENDED_SUBMISSIONS = "appended_submissions"
+
 
 def ensure_copy(store: Store, hr: Warehouse, table: Table) -> None:
     """Copy a table into the store, unless an earlier run has. The source itself is never changed."""

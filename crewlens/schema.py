@@ -239,5 +239,6 @@ WAREHOUSE_TABLES = (
     EMPLOYEE_BENEFITS,
 )
 FACT_TABLES = (PERFORMANCE_REVIEWS, SURVEY_RESPONSES, EMPLOYEE_TRAINING, EMPLOYEE_BENEFITS)
-ALL_TABLES = (*WAREHOUSE_TABLES, HR_EXTRACT, REVIEW_INBOX)
+INPUT_TABLES = (HR_EXTRACT, REVIEW_INBOX)
+ALL_TABLES = WAREHOUSE_TABLES + INPUT_TABLES
 TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}

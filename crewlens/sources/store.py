@@ -8,6 +8,7 @@ reader keeps the state that it opened, and of two jobs that start from one state
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
@@ -27,6 +28,8 @@ from crewlens.sources.scratch import temporary_folder
 
 MAX_UPSERT_FOLDERS = 16
 
+_WRITTEN_FOLDER = re.compile(r"\w+/\d{6,}-[0-9a-f]{12}")
+
 
 @dataclass
 class _Entry:
@@ -73,6 +76,14 @@ class Store:
         entry = self._entry(name)
         return [f"{self.folder}/{folder}" for folder in entry.folders + entry.upserts]
 
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced tables and unfinished jobs. They can go once no job or reader is active."""
+        root = Location(self.spark, self.folder)
+        names = [name for name in root.children() if not name.startswith(("_", "."))]
+        written = {f"{name}/{child}" for name in names for child in (root / name).children()}
+        used = {"/".join(folder.split("/")[:2]) for e in self._tables.values() for folder in e.folders + e.upserts}
+        return [f"{self.folder}/{folder}" for folder in sorted(written - used) if _WRITTEN_FOLDER.fullmatch(folder)]
+
     def stamp(self, name: str) -> str | None:
         """What the writer said that the table was made from."""
         return self._tables[name].stamp if name in self else None
@@ -129,11 +140,16 @@ class Store:
         written = Location(self.spark, f"{self.folder}/{folder}").children()
         for name, columns in tables.items():
             if not append:
-                self._tables.pop(name, None)
+                self.drop(name)
             entry = self._entry_to_extend(name, rows.select(*columns).schema)
             if f"table={name}" in written:
                 entry.folders.append(f"{folder}/table={name}")
 
+    def drop(self, name: str) -> None:
+        """Stop listing a table, if there is one. Its files stay."""
+        with self._lock:
+            self._tables.pop(name, None)
+
     def commit(self) -> None:
         """Publish everything written so far. Raises ``FileExistsError`` if another job committed in between."""
         with self._lock:

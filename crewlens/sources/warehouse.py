@@ -49,6 +49,10 @@ class Warehouse:
             raise AttributeError(name)
         return self[name]
 
+    def has(self, table: Table) -> bool:
+        """Whether there is such a table to read, empty or not."""
+        return True
+
     def overlaid(self, store: Store) -> Warehouse:
         """This warehouse, with the store's version of each of the ten tables that it has. The inputs stay."""
         newer = {table for table in WAREHOUSE_TABLES if table.name in store}
@@ -76,6 +80,9 @@ class _StoredWarehouse(Warehouse):
         super().__init__(store.spark, lambda table: store.read(table.name))
         self._store = store
 
+    def has(self, table: Table) -> bool:
+        return table.name in self._store
+
     def fingerprint(self) -> str:
         return _digest([self._store.paths(table.name) for table in WAREHOUSE_TABLES if table.name in self._store])
 
@@ -88,6 +95,9 @@ class _ParquetWarehouse(Warehouse):
     def _path(self, table: Table) -> str:
         return f"{self._folder}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return Location(self.spark, self._path(table)).exists()
+
     def verified(self, table: Table) -> DataFrame:
         return table.conform(self.spark.read.parquet(self._path(table)))
 

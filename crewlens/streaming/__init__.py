@@ -2,7 +2,7 @@
 
 Each takes its ``arrivals`` as a folder of Parquet files or as any streaming DataFrame. It works off what has
 arrived and returns its table, or with an ``interval`` such as "1 minute" keeps running. Started again on the same
-``output`` folder, it resumes where it stopped.
+``output`` folder, it resumes where it stopped. Tables from its ``source`` are taken as they are at each start.
 
 There are no watermarks, because submissions and corrections come weeks late and must still count.
 """

@@ -9,10 +9,11 @@ from crewlens import Store, Warehouse
 from crewlens.defaults import RUN_DATE
 from crewlens.functions.names import NamePools
 from crewlens.functions.periods import month_start
-from crewlens.plans.audits.constraints import ConstraintViolation
+from crewlens.plans.audits.constraints import ConstraintViolation, audit_unique
 from crewlens.plans.build import backfill, facts, reviewers
 from crewlens.plans.build.employees import load_employees, pseudonymize_names, repair_job_ids
 from crewlens.plans.build.warehouse import build_warehouse
+from crewlens.plans.intake.reviews import append_reviews
 from crewlens.schema import ALL_TABLES, COMPLETION_STATUSES, EMPLOYEE_BENEFITS, WAREHOUSE_TABLES
 from tests.support import (
     DEFINITIONS,
@@ -258,6 +259,7 @@ def test_build_warehouse(spark, dataset, output):
 
     hr = Warehouse.open(spark, output)
     assert all(hr[table.name].schema == table.struct for table in WAREHOUSE_TABLES)
+    assert {row.violations for row in audit_unique(spark, output).collect()} == {0}
     assert tuples(hr.surveys) == [(1, "Engagement", 3, 2025)]
     assert (hr.training_programs.count(), hr.benefits.count()) == (3, 5)
     assert hr.employees.where("first_name like 'First%' or last_name like 'Last%'").isEmpty()
@@ -278,5 +280,8 @@ def test_a_build_publishes_all_or_nothing_and_repeats_exactly(spark, odd, output
     with pytest.raises(ConstraintViolation, match="employees.last_name"):
         build_warehouse(spark, odd.path, output, seed=1, pools=NamePools(["A"], ["B"], ["C"], ["D" * 51]))
     assert contents() == first
+    appended = append_reviews(spark, odd.path, output).collect()
     build_warehouse(spark, odd.path, output)
     assert contents() == first
+    assert appended
+    assert_rows(append_reviews(spark, odd.path, output), appended)

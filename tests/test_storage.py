@@ -36,6 +36,18 @@ def test_changes_appear_together_at_the_commit(spark, output):
     assert tuples(reader.read("a")) == [(1, "old")]
 
 
+def test_only_replaced_and_unfinished_folders_are_unused(spark, output):
+    store = Store(spark, output)
+    store.replace("a", pairs(spark, (1, "old")))
+    replaced = store.paths("a")
+    store.route(pairs(spark, (1, "a"), (2, "b")), F.col("value"), {"a": ["key"], "b": ["key"], "c": ["key"]})
+    store.commit()
+    store.append("d", pairs(spark, (1, "never committed")))
+    Path(output, "notes", "kept by hand").mkdir(parents=True)
+    assert Store(spark, output).unused_paths() == replaced + store.paths("d")
+    assert [tuples(Store(spark, output).read(name)) for name in "abc"] == [[(1,)], [(2,)], []]
+
+
 def test_the_second_of_two_writers_cannot_commit(spark, output):
     first, second = Store(spark, output), Store(spark, output)
     first.commit()
