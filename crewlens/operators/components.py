@@ -1,12 +1,14 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node takes the name of the first among itself and its neighbors in a random order, and
-nodes with the same name become one. The graph shrinks by a constant factor on average, so the number of passes
-grows with the logarithm of its size and not with its diameter.
+In each pass every node points to the first among itself and its neighbors in a random order, and nodes whose
+pointers lead to the same place become one. The graph shrinks by a constant factor on average, so the number of
+passes grows with the logarithm of its size and not with its diameter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Direction and repeats are ignored, and so are edges from a node to itself or to null.
     """
-    merges = []
-    with ScratchTable(edges.sparkSession) as state:
-        links = state.save(_distinct_links(edges))
-        while not merges or not links.isEmpty():
+    renamings = []
+    with ScratchTable(edges.sparkSession) as graph, ScratchTable(edges.sparkSession) as choices:
+        links = graph.save(_distinct_links(edges))
+        while not renamings or not links.isEmpty():
             # An order is kept for two passes: a hub takes its best neighbor's name, then all the others join it.
-            merges.append(materialize(_choose_names(links, order=len(merges) // 2)))
-            links = state.save(_distinct_links(_renamed(links, merges[-1])))
+            pointers = choices.save(_first_neighbors(links, order=len(renamings) // 2))
+            renamings.append(materialize(_compose(pointers, pointers)))
+            links = graph.save(_distinct_links(_renamed(links, renamings[-1])))
 
     # Working back from the smallest graph joins each level only once, at its own size.
-    names = merges.pop()
-    for merge in reversed(merges):
-        later = names.select(F.col("node").alias("name"), F.col("name").alias("later"))
-        names = lookup_join(merge, later, "name", "left", row_id="node").select(
-            "node", F.coalesce("later", "name").alias("name")
-        )
-    names = materialize(names)
+    names = materialize(reduce(_compose, reversed(renamings)))
     components = names.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(names, components, "name", row_id="node").drop("name")
 
@@ -44,12 +41,19 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _choose_names(links: DataFrame, order: int) -> DataFrame:
+def _first_neighbors(links: DataFrame, order: int) -> DataFrame:
     first_end = F.when(F.xxhash64(F.lit(order), "a") < F.xxhash64(F.lit(order), "b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("name"))
     return offers.groupBy("node").agg(F.min_by("name", F.xxhash64(F.lit(order), "name")).alias("name"))
 
 
+def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each ``node``'s ``name`` after two renamings. A name that the later one does not mention stays."""
+    onward = later.select(F.col("node").alias("name"), F.col("name").alias("later"))
+    followed = lookup_join(earlier, onward, "name", "left", row_id="node")
+    return followed.select("node", F.coalesce("later", "name").alias("name"))
+
+
 def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
     new_names = {end: names.toDF(end, f"new_{end}") for end in links.columns}
     return lookup_joins(links, new_names, row_id=links.columns).select("new_a", "new_b")

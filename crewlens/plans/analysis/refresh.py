@@ -38,12 +38,12 @@ def refresh_employee_features(
         store.commit()
     return store.read(FEATURE_TABLE).select(
         "employee_id",
-        F.col("review_id").alias("latest_review_id"),
-        F.col("score").alias("latest_perf_score"),
+        F.col("review.review_id").alias("latest_review_id"),
+        F.col("review.score").alias("latest_perf_score"),
         "trainings_count",
-        F.col("response_id").alias("latest_response_id"),
-        F.col("engagement_score").alias("latest_engagement"),
-        F.col("satisfaction_score").alias("latest_satisfaction"),
+        F.col("response.response_id").alias("latest_response_id"),
+        F.col("response.engagement_score").alias("latest_engagement"),
+        F.col("response.satisfaction_score").alias("latest_satisfaction"),
     )
 
 
@@ -58,27 +58,27 @@ def _identify(facts: Warehouse) -> str:
 
 
 def _changes(employees: DataFrame, stored: DataFrame | None, facts: Warehouse) -> DataFrame:
-    """The new feature rows of the employees who are in the delivery or not yet in the table.
+    """The new feature rows of the employees who are in the delivery or not yet in the table."""
+    delivered = employees.select("employee_id")
+    for rows, summary in (
+        (facts.performance_reviews, latest(REVIEW_ORDER, ["score"]).alias("review")),
+        (facts.employee_training, F.count("*").alias("trainings_count")),
+        (facts.survey_responses, latest(RESPONSE_ORDER, SURVEY_SCORES).alias("response")),
+    ):
+        delivered = delivered.join(rows.groupBy("employee_id").agg(summary), "employee_id", "left")
+    delivered = delivered.fillna(0, "trainings_count")
+    if stored is None:
+        return delivered
 
-    A stored row has the same columns as the facts that it sums up, so one aggregation merges old and new.
-    """
-    delivered = F.lit(True).alias("delivered")
-    parts = [
-        employees.select("employee_id", F.lit(True).alias("known"), F.lit(False).alias("stored")),
-        facts.performance_reviews.select("employee_id", *REVIEW_ORDER, "score", delivered),
-        facts.survey_responses.select("employee_id", *RESPONSE_ORDER, *SURVEY_SCORES, delivered),
-        facts.employee_training.select("employee_id", F.lit(1).alias("trainings_count"), delivered),
-        *([] if stored is None else [stored.withColumn("stored", F.lit(True))]),
-    ]
+    before = stored.select("employee_id", F.struct("review", "trainings_count", "response").alias("before"))
+    has_news = F.isnotnull("review") | (F.col("trainings_count") > 0) | F.isnotnull("response")
     return (
-        union_all(parts)
-        .groupBy("employee_id")
-        .agg(
-            latest(REVIEW_ORDER, ["score"]).alias("review"),
-            latest(RESPONSE_ORDER, SURVEY_SCORES).alias("response"),
-            or_zero(F.sum("trainings_count")).alias("trainings_count"),
-            (F.max("known") & (F.max("delivered") | ~F.max("stored"))).alias("changed"),
+        delivered.join(before, "employee_id", "left")
+        .where(has_news | F.isnull("before"))
+        .select(
+            "employee_id",
+            F.greatest("review", "before.review").alias("review"),
+            (F.col("trainings_count") + or_zero("before.trainings_count")).alias("trainings_count"),
+            F.greatest("response", "before.response").alias("response"),
         )
-        .where("changed")
-        .select("employee_id", "review.*", "trainings_count", "response.*")
     )

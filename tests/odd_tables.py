@@ -38,8 +38,8 @@ AGES = (-40, 0, 0, 46, 47, 100, 136, 137, 227, 319, 365, 366, 561, 562, 700)
 DAYS = [date(2025, 8, 15) - timedelta(days=age) for age in AGES]
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    rng = random.Random(5)
+def odd_tables(seed: int = 5) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     tables = {
         "departments": records("department_id department_name", *zip([-2, *range(1, 13), 2**35], ODD_TEXT)),
         "job_roles": records("job_id job_title", *enumerate(ODD_TEXT[::2], start=3)),

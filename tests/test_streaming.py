@@ -1,5 +1,7 @@
 """Streams must end where the batch queries do, whatever the batches and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
@@ -23,7 +25,9 @@ def deliver(tmp_path):
     folder.mkdir()
 
     def add(table, rows):
-        pq.write_table(arrow_table(table.name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        draft = tmp_path / "draft.parquet"
+        pq.write_table(arrow_table(table.name, rows), draft)
+        draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return str(folder)
 
     return add
@@ -113,6 +117,30 @@ def test_a_correction_moves_a_review_and_a_stale_one_does_not(spark, deliver, ou
     assert correct(submission=6, hour=12, month=2, score=None) == [(date(2025, 2, 1), None, 1)]
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, deliver, output):
+    def arrive(review_id):
+        review = {"review_id": review_id, "employee_id": 7, "review_date": date(2025, 1, review_id)}
+        return deliver(PERFORMANCE_REVIEWS, [review])
+
+    def wait_for_commit(version):
+        deadline = time.monotonic() + 120
+        while Store(spark, output).version < version:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_latest_review, spark, arrive(1), output, interval="1 second")
+        try:
+            wait_for_commit(1)
+            arrive(2)
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result().select("review_id", "reviews")) == [(2, 2)]
+
+
 def test_tables_exist_before_anything_arrives(spark, odd, deliver, tmp_path):
     nothing = str(tmp_path / "arrivals")
     assert stream_review_intake(spark, odd.path, nothing).isEmpty()
