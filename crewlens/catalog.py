@@ -2,7 +2,7 @@
 
 from crewlens.plans.analysis import distributions, exports, features, overview, refresh, training_effect
 from crewlens.plans.audits import constraints, conventions
-from crewlens.plans.build import backfill, employees, extract, facts, lookups, reviewers, warehouse
+from crewlens.plans.building import backfill, employees, extract, facts, lookups, reviewers, warehouse
 from crewlens.plans.hierarchy import calibration, leads
 from crewlens.plans.insights import departments, follow_up, history, participation, pay, retention
 from crewlens.plans.intake import reviews, staff

@@ -12,7 +12,7 @@ from crewlens.defaults import REVIEW_HISTORY_MONTHS, RUN_DATE, SEED
 from crewlens.functions.constants import constant_array
 from crewlens.functions.draws import Dice
 from crewlens.functions.periods import month_number, month_start
-from crewlens.plans.build.reviewers import Roster
+from crewlens.plans.building.reviewers import Roster
 from crewlens.plans.writing import append_rows, ensure_copy
 from crewlens.schema import PERFORMANCE_REVIEWS, SCORE_RANGE
 from crewlens.session import concurrently

@@ -14,7 +14,7 @@ from crewlens.functions.names import (
     standard_email,
 )
 from crewlens.operators.joins import lookup_join, lookup_joins
-from crewlens.plans.build.extract import screen_extract
+from crewlens.plans.building.extract import screen_extract
 from crewlens.schema import EMPLOYEES
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse

@@ -19,8 +19,8 @@ from crewlens.functions.periods import quarter_of
 from crewlens.operators.expand import repeat_rows
 from crewlens.operators.joins import lookup_join
 from crewlens.operators.ordering import number_rows
-from crewlens.plans.build.lookups import ENGAGEMENT_SURVEY
-from crewlens.plans.build.reviewers import Roster
+from crewlens.plans.building.lookups import ENGAGEMENT_SURVEY
+from crewlens.plans.building.reviewers import Roster
 from crewlens.plans.writing import replace_with_new_ids
 from crewlens.schema import COMPLETION_STATUSES, EMPLOYEE_BENEFITS, ID
 from crewlens.sources.store import Store

@@ -14,11 +14,11 @@ from crewlens.functions.arithmetic import or_zero
 from crewlens.functions.names import CODED_POOLS, NamePools
 from crewlens.operators.profiling import column_profile, union_all
 from crewlens.plans.audits.constraints import enforce_constraints
-from crewlens.plans.build import facts, lookups
-from crewlens.plans.build.backfill import ReviewWindow, append_backfill, plan_backfill
-from crewlens.plans.build.employees import employees_from, with_pseudonyms, with_repaired_job_ids
-from crewlens.plans.build.extract import screen_extract
-from crewlens.plans.build.reviewers import Roster
+from crewlens.plans.building import facts, lookups
+from crewlens.plans.building.backfill import ReviewWindow, append_backfill, plan_backfill
+from crewlens.plans.building.employees import employees_from, with_pseudonyms, with_repaired_job_ids
+from crewlens.plans.building.extract import screen_extract
+from crewlens.plans.building.reviewers import Roster
 from crewlens.plans.shared import SURVEY_SCORES, with_labels
 from crewlens.plans.writing import APPENDED_SUBMISSIONS, replace_with_new_ids
 from crewlens.schema import (

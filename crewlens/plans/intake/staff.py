@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.names import placeholder_identity
-from crewlens.plans.build.employees import employees_from
-from crewlens.plans.build.extract import screen_extract
-from crewlens.plans.build.lookups import derive_lookup
+from crewlens.plans.building.employees import employees_from
+from crewlens.plans.building.extract import screen_extract
+from crewlens.plans.building.lookups import derive_lookup
 from crewlens.schema import DEPARTMENTS, EMPLOYEES, JOB_ROLES, Table
 from crewlens.session import concurrently
 from crewlens.sources.store import Store

@@ -38,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
-    """Realistic tables, large enough to judge random draws and models."""
+    """Realistic tables, large enough to assess random draws and models."""
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

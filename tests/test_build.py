@@ -10,9 +10,9 @@ from crewlens.defaults import RUN_DATE
 from crewlens.functions.names import NamePools
 from crewlens.functions.periods import month_start
 from crewlens.plans.audits.constraints import ConstraintViolation, audit_unique
-from crewlens.plans.build import backfill, facts, reviewers
-from crewlens.plans.build.employees import load_employees, pseudonymize_names, repair_job_ids
-from crewlens.plans.build.warehouse import build_warehouse
+from crewlens.plans.building import backfill, facts, reviewers
+from crewlens.plans.building.employees import load_employees, pseudonymize_names, repair_job_ids
+from crewlens.plans.building.warehouse import build_warehouse
 from crewlens.plans.intake.reviews import append_reviews
 from crewlens.schema import ALL_TABLES, COMPLETION_STATUSES, EMPLOYEE_BENEFITS, WAREHOUSE_TABLES
 from tests.support import (

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewlens import Store, Warehouse
-from crewlens.plans.build.extract import ingest_extract_csv
-from crewlens.plans.build.warehouse import store_tables
+from crewlens.plans.building.extract import ingest_extract_csv
+from crewlens.plans.building.warehouse import store_tables
 from crewlens.schema import DEPARTMENTS, EMPLOYEES, HR_EXTRACT, TEXT, WAREHOUSE_TABLES, SchemaMismatch
 from crewlens.sources.jdbc import read_database
 from crewlens.sources.literal import literal_table
