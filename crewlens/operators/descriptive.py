@@ -7,8 +7,10 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewlens.functions.arithmetic import or_zero
+from crewlens.functions.constants import constant_array
 from crewlens.operators.quantiles import distribution, quantile
 from crewlens.sources.literal import literal_table
 
@@ -71,22 +73,20 @@ def equal_width_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> Data
 def correlations_with(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """One row per column: Pearson's ``r`` with the target, over the ``n`` rows that have both."""
     pairs = _pairwise_correlations(rows, [(column, target) for column in columns])
-    named = pairs.select(F.get(F.lit(list(columns)), F.col("pair")).alias("column_name"), "n", "r")
+    named = pairs.select(F.col("x").alias("column_name"), "n", "r")
     return _row_per_column(named, columns).withColumn("n", or_zero("n"))
 
 
 def correlate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The matrix of Pearson correlations with its row labels. Each cell uses the rows that have both columns."""
     pairs = list(combinations_with_replacement(columns, 2))
-    cells = _pairwise_correlations(rows, pairs).agg(
-        *[F.max(F.when(F.col("pair") == n, F.col("r"))).alias(f"r_{n}") for n in range(len(pairs))]
+    # Each pair is computed once and mirrored.
+    ends = [F.struct(F.col(a).alias("column_name"), F.col(b).alias("other")) for a, b in (("x", "y"), ("y", "x"))]
+    cells = _pairwise_correlations(rows, pairs).select(F.inline(F.array(*ends)), "r")
+    matrix = cells.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("other") == column, F.col("r"))).alias(column) for column in columns]
     )
-    cell = {frozenset(pair): F.col(f"r_{n}") for n, pair in enumerate(pairs)}
-    matrix = [
-        F.struct(F.lit(row).alias("column_name"), *[cell[frozenset((row, other))].alias(other) for other in columns])
-        for row in columns
-    ]
-    return cells.select(F.inline(F.array(*matrix)))
+    return _row_per_column(matrix, columns)
 
 
 def point_counts(rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -95,11 +95,12 @@ def point_counts(rows: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def _pairwise_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``n`` and ``r`` for each pair, by its position. One pass; only a few moments per pair and task are shuffled."""
+    """``n`` and ``r`` per pair of names ``x`` and ``y``. Only a few moments per pair and task are shuffled."""
     number = {name: F.col(name).cast("double") for name in {name for pair in pairs for name in pair}}
     points = [
         F.struct(F.lit(n).alias("pair"), number[x].alias("x"), number[y].alias("y")) for n, (x, y) in enumerate(pairs)
     ]
+    names = constant_array([{"x": x, "y": y} for x, y in pairs], StructType.fromDDL("x string, y string"))
     r = F.regr_sxy("y", "x") / F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))
     return (
         rows.select(F.inline(F.array(*points)))
@@ -109,6 +110,8 @@ def _pairwise_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) ->
             F.count("*").alias("n"),
             F.when(varies("x") & varies("y"), F.greatest(F.lit(-1.0), F.least(r, F.lit(1.0)))).alias("r"),
         )
+        .select(F.get(names, "pair").alias("names"), "n", "r")
+        .select("names.*", "n", "r")
     )
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,30 +21,16 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
     )
 
 
-def measure_columns(rows: DataFrame, aggregates: Mapping[tuple[str, str], Mapping[str, Column]]) -> DataFrame:
-    """Evaluate named aggregates for each (``table_name``, ``column_name``); a row for each, even without input."""
-    findings = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            *[aggregate.alias(name) for name, aggregate in named.items()],
-        )
-        for (table, column), named in aggregates.items()
-    ]
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-
-
-def column_profile(name: str, rows: DataFrame) -> DataFrame:
+def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: the table's ``row_count``, the ``null_count``, and for text the total ``text_length``."""
-    everything, zero, not_text = F.count("*"), F.lit(0), F.lit(None).cast("bigint")
-    return measure_columns(
-        rows,
-        {
-            (name, c.name): {
-                "row_count": everything,
-                "null_count": F.count_if(F.isnull(c.name)),
-                "text_length": F.coalesce(F.sum(F.length(c.name)), zero) if c.dataType == StringType() else not_text,
-            }
-            for c in rows.schema
-        },
+    zero, not_text = F.lit(0), F.lit(None).cast("bigint")
+    lengths = [F.coalesce(F.sum(F.length(name)), zero) if kind == "string" else not_text for name, kind in rows.dtypes]
+    totals = rows.agg(
+        F.count("*").alias("row_count"),
+        F.array(*[F.count(name) for name in rows.columns]).alias("filled"),
+        F.array(*lengths).alias("text_length"),
+        F.lit(rows.columns).alias("column_name"),
+    )
+    return totals.select("row_count", F.inline(F.arrays_zip("column_name", "filled", "text_length"))).select(
+        "column_name", "row_count", (F.col("row_count") - F.col("filled")).alias("null_count"), "text_length"
     )

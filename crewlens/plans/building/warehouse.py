@@ -89,7 +89,8 @@ def store_tables(spark: SparkSession, source: Source, output: str | None = None)
     store.commit()
     stored = Warehouse.open(spark, store.folder)
     stored.register_views()
-    return union_all(column_profile(table.name, stored[table.name]) for table in WAREHOUSE_TABLES)
+    names = [table.name for table in WAREHOUSE_TABLES]
+    return union_all(column_profile(stored[name]).select(F.lit(name).alias("table_name"), "*") for name in names)
 
 
 def _write_facts(store: Store, built: Warehouse, extract: DataFrame, run_date: date, seed: int) -> None:

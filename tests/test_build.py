@@ -26,7 +26,6 @@ from tests.support import (
     warehouse,
 )
 
-KNOWN_ROWS = "hr_extract SEMI JOIN employees ON employee_id = employee_number"
 WINDOW = [month_start(RUN_DATE, shift) for shift in range(-18, 1)]
 
 
@@ -82,16 +81,9 @@ def test_each_other_peer_is_equally_likely(spark):
 
 
 def test_survey_responses(spark, dataset):
-    rows = facts.load_survey_responses(spark, dataset.path).collect()
-    expected = dataset.rows(
-        f"""SELECT employee_number,
-                   (SELECT min(survey_id) FROM surveys
-                    WHERE (survey_type, survey_quarter, survey_year) = ('Engagement', 3, 2025)),
-                   environment_satisfaction, job_satisfaction
-            FROM {KNOWN_ROWS}"""
-    )
-    assert_rows([row[:4] for row in rows], expected)
-    assert {row.response_date for row in rows} <= last_days(180)
+    responses = facts.load_survey_responses(spark, dataset.path)
+    assert_matches_sql(responses.drop("response_date"), dataset, DEFINITIONS["extract_answers"])
+    assert {row.response_date for row in responses.collect()} <= last_days(180)
 
 
 def test_no_responses_without_a_current_survey(spark, odd):
@@ -99,22 +91,15 @@ def test_no_responses_without_a_current_survey(spark, odd):
 
 
 def test_initial_reviews(spark, dataset):
-    rows = facts.load_initial_reviews(spark, dataset.path).collect()
-    ratings = dataset.rows(f"SELECT employee_number, performance_rating FROM {KNOWN_ROWS}")
-    assert_rows(
-        [(row.employee_id, *row[2:]) for row in rows],
-        [(person, RUN_DATE, "2025-Q3", rating, None) for person, rating in ratings],
-    )
+    reviews = facts.load_initial_reviews(spark, dataset.path)
+    assert_matches_sql(reviews.drop("reviewer_id"), dataset, DEFINITIONS["extract_ratings"])
     allowed = candidates_in(dataset, allow_self=True)
-    assert all(row.reviewer_id in (allowed[row.employee_id][1] or {None}) for row in rows)
+    assert all(row.reviewer_id in (allowed[row.employee_id][1] or {None}) for row in reviews.collect())
 
 
 def test_training_enrollments(spark, dataset):
     rows = facts.expand_training(spark, dataset.path).collect()
-    expected = dataset.rows(
-        f"SELECT employee_number, unnest(generate_series(1, training_times_last_year)) FROM {KNOWN_ROWS}"
-    )
-    assert_rows([row[:2] for row in rows], expected)
+    assert_rows([row[:2] for row in rows], dataset.rows(DEFINITIONS["extract_enrollments"]))
     assert {row.training_id for row in rows} == set(dataset.values("SELECT training_id FROM training_programs"))
     assert {row.enrollment_date for row in rows} <= last_days(365)
     assert {row.completion_status for row in rows} <= set(COMPLETION_STATUSES)
@@ -247,14 +232,7 @@ def test_rejected_extract_rows_are_quarantined_whole(spark, odd, output):
 
 def test_build_warehouse(spark, dataset, output):
     summary = build_warehouse(spark, dataset.path, output).collect()
-    expected = dataset.rows(
-        """SELECT employee_number,
-                  if(department IS NULL, NULL, dense_rank() OVER (ORDER BY department)), department,
-                  if(job_role IS NULL, NULL, dense_rank() OVER (ORDER BY job_role)), job_role,
-                  environment_satisfaction, job_satisfaction, performance_rating, greatest(training_times_last_year, 0)
-           FROM {{judged_extract}} WHERE verdict = 'accepted'"""
-    )
-    assert_rows([row[:9] for row in summary], expected)
+    assert_rows([row[:9] for row in summary], dataset.rows(DEFINITIONS["built_employees"]))
     assert all(1 <= row.benefit_rows <= 3 and 2 <= row.review_rows <= 5 for row in summary)
 
     hr = Warehouse.open(spark, output)

@@ -107,12 +107,7 @@ def test_features_do_not_depend_on_how_facts_are_delivered(spark, odd, output, s
         deliver(0)
     for number in (0, 2, 1, 0):
         features = deliver(number)
-    expected = """SELECT employee_id, review_id, latest_perf_score, trainings_count, response_id, latest_engagement,
-                         latest_satisfaction
-                  FROM {{employee_features}}
-                  LEFT JOIN {{newest_reviews}} USING (employee_id)
-                  LEFT JOIN {{newest_responses}} USING (employee_id)"""
-    assert_rows(features, odd.rows(expected))
+    assert_matches_sql(features, odd, DEFINITIONS["current_features"])
 
 
 def test_a_refresh_writes_only_changed_and_new_employees(spark, output):

@@ -1,6 +1,7 @@
 """Fitted and approximate results, against NumPy and against the accuracy that they promise."""
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from datetime import date
 
 import numpy as np
@@ -17,7 +18,7 @@ from crewlens.plans.insights.pay import PERCENTILES, approx_income_quantiles
 from crewlens.plans.models.attrition import attrition_odds_ratios, attrition_risk_scores
 from crewlens.plans.models.performance import performance_regression
 from crewlens.plans.models.segments import employee_segments
-from tests.support import assert_rows, tuples
+from tests.support import DEFINITIONS, assert_rows, tuples
 
 
 def features_of(dataset):
@@ -159,13 +160,11 @@ def test_bootstrap_is_centered_on_the_plain_fit(spark, dataset):
 
 
 def test_income_percentiles_are_within_their_rank_error(spark, dataset):
-    groups = dict(
-        dataset.rows(
-            """SELECT department_name, list(monthly_income ORDER BY monthly_income) FROM {{labelled_employees}}
-               WHERE monthly_income IS NOT NULL GROUP BY ROLLUP (department_name)
-               HAVING count(*) > 0 AND (department_name IS NOT NULL OR grouping(department_name) = 1)"""
-        )
-    )
+    groups = defaultdict(list)
+    for name, income in dataset.rows("SELECT department_name, monthly_income FROM {{labelled_employees}} ORDER BY 2"):
+        if income is not None:
+            for group in {name, None}:
+                groups[group].append(income)
     result = approx_income_quantiles(spark, dataset.path).collect()
     assert_rows(
         [row[:4] for row in result],
@@ -177,12 +176,7 @@ def test_income_percentiles_are_within_their_rank_error(spark, dataset):
 
 
 def test_responder_estimates_are_within_their_error(spark, dataset):
-    exact = dataset.rows(
-        """SELECT period, count(*), count(DISTINCT employee_id)
-           FROM (SELECT *, unnest([strftime(response_date, '%Y-%m'), strftime(response_date, '%Y'), 'all']) AS period
-                 FROM survey_responses WHERE employee_id IS NOT NULL)
-           GROUP BY period ORDER BY period"""
-    )
+    exact = sorted(dataset.rows(DEFINITIONS["exact_responders"]))
     expected = [(period, responses, pytest.approx(people, rel=0.05, abs=2)) for period, responses, people in exact]
     assert sorted(tuples(approx_distinct_responders(spark, dataset.path))) == expected
 

@@ -15,7 +15,16 @@ from crewlens.streaming.performance import stream_latest_review, stream_monthly_
 from crewlens.streaming.runner import read_arrivals
 from crewlens.streaming.sentiment import stream_department_sentiment
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_rows, records, settings, tuples, warehouse
+from tests.support import (
+    DEFINITIONS,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    records,
+    settings,
+    tuples,
+    warehouse,
+)
 
 
 @pytest.fixture
@@ -52,10 +61,7 @@ def survive_two_stops(spark, deliver, stop_at_commit):
 
 def test_review_intake(spark, odd, output, survive_two_stops):
     result = survive_two_stops(REVIEW_INBOX, lambda arrivals: stream_review_intake(spark, odd.path, arrivals, output))
-    expected = """SELECT submission_id, if(review_id IS NULL, 'new', 'correction'), employee_id, review_date, score,
-                         verdict
-                  FROM {{judged_submissions}}"""
-    assert_rows(result, odd.rows(expected))
+    assert_matches_sql(result, odd, DEFINITIONS["submission_verdicts"])
     accepted = Store(spark, output).read("accepted_submissions")
     assert accepted.schema == REVIEW_INBOX.struct
     assert_rows(
@@ -68,39 +74,25 @@ def test_monthly_performance(spark, odd, output, survive_two_stops, as_if_large)
     result = survive_two_stops(
         REVIEW_INBOX, lambda arrivals: stream_monthly_performance(spark, odd.path, arrivals, output)
     )
-    expected = """SELECT date_trunc('month', review_date)::DATE, round(100 * sum(score) / count(score)) / 100, count(*)
-                  FROM (FROM {{merge_review_corrections}} UNION ALL BY NAME FROM {{append_reviews}}) GROUP BY 1"""
-    assert_rows(result, odd.rows(expected))
+    assert_matches_sql(result, odd, DEFINITIONS["live_monthly_performance"])
 
 
 def test_latest_review(spark, odd, output, survive_two_stops):
     result = survive_two_stops(PERFORMANCE_REVIEWS, lambda arrivals: stream_latest_review(spark, arrivals, output))
-    expected = """SELECT employee_id, review_id, reviewer_id, review_date, score, n FROM {{newest_reviews}}
-                  JOIN (SELECT employee_id, count(*) AS n FROM performance_reviews GROUP BY 1) USING (employee_id)"""
-    assert_rows(result, odd.rows(expected))
+    assert_matches_sql(result, odd, DEFINITIONS["current_reviews"])
 
 
 def test_department_sentiment(spark, odd, output, survive_two_stops):
     result = survive_two_stops(
         SURVEY_RESPONSES, lambda arrivals: stream_department_sentiment(spark, odd.path, arrivals, output)
     )
-    expected = """SELECT department_name, date_trunc('quarter', response_date)::DATE,
-                         round(100 * sum(engagement_score) / count(engagement_score)) / 100,
-                         round(100 * sum(satisfaction_score) / count(satisfaction_score)) / 100, count(*)
-                  FROM survey_responses JOIN employees USING (employee_id) JOIN departments USING (department_id)
-                  GROUP BY 1, 2"""
-    assert_rows(result, odd.rows(expected))
+    assert_matches_sql(result, odd, DEFINITIONS["quarterly_sentiment"])
 
 
 def test_submission_windows_follow_utc_days(spark, odd, output, survive_two_stops):
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         result = survive_two_stops(REVIEW_INBOX, lambda arrivals: stream_submission_windows(spark, arrivals, output))
-    expected = """SELECT start::DATE, count(*), count(review_id), avg(score)
-                  FROM generate_series(DATE '2025-07-01', DATE '2025-09-01', INTERVAL 1 DAY) AS days (start)
-                  JOIN (SELECT DISTINCT * FROM review_inbox)
-                      ON epoch_us(received_at) BETWEEN epoch_us(start) AND epoch_us(start + INTERVAL 7 DAY) - 1
-                  GROUP BY 1"""
-    assert_rows(result, odd.rows(expected))
+    assert_matches_sql(result, odd, DEFINITIONS["submission_windows"])
 
 
 def test_a_correction_moves_a_review_and_a_stale_one_does_not(spark, deliver, output):
