@@ -20,7 +20,8 @@ _MAX_STARTS = 3
 def assign_clusters(rows: DataFrame, columns: Sequence[str], clusters: int, name: str, seed: int) -> DataFrame:
     """Add the number, from 1, of each row's nearest center; null for a row that lacks any of the columns.
 
-    The rows are read several times, so materialize a costly input first.
+    The rows are read several times, so materialize a costly input first. MLlib draws its first centers per
+    partition, so the same seed repeats a result only for the same layout of the rows.
     """
     complete = rows.dropna(subset=list(columns))
     moments = Moments.of(complete, columns)

@@ -107,7 +107,7 @@ def backfill_reviews(
         lambda: plan_backfill(Roster(hr.employees), hr.performance_reviews, window, seed),
         lambda: ensure_copy(store, hr, PERFORMANCE_REVIEWS),
     )
-    append_backfill(store, plan)
+    append_rows(store, PERFORMANCE_REVIEWS, planned_reviews(plan), ["employee_id", "review_date"])
     store.commit()
     return plan
 
@@ -137,7 +137,6 @@ def plan_backfill(roster: Roster, reviews: DataFrame, window: ReviewWindow, seed
     )
 
 
-def append_backfill(store: Store, plan: DataFrame) -> None:
-    """Append the planned reviews to the store's review table, continuing its ids."""
-    reviews = plan.select("employee_id", "reviewer_id", F.inline("added"), F.lit(BACKFILL_COMMENT).alias("comments"))
-    append_rows(store, PERFORMANCE_REVIEWS, reviews, ["employee_id", "review_date"])
+def planned_reviews(plan: DataFrame) -> DataFrame:
+    """One row per review that the plan adds, with every column of the review table but its id."""
+    return plan.select("employee_id", "reviewer_id", F.inline("added"), F.lit(BACKFILL_COMMENT).alias("comments"))

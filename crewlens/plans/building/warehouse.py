@@ -15,7 +15,7 @@ from crewlens.functions.names import CODED_POOLS, NamePools
 from crewlens.operators.profiling import column_profile, union_all
 from crewlens.plans.audits.constraints import enforce_constraints
 from crewlens.plans.building import facts, lookups
-from crewlens.plans.building.backfill import ReviewWindow, append_backfill, plan_backfill
+from crewlens.plans.building.backfill import ReviewWindow, plan_backfill, planned_reviews
 from crewlens.plans.building.employees import employees_from, with_pseudonyms, with_repaired_job_ids
 from crewlens.plans.building.extract import screen_extract
 from crewlens.plans.building.reviewers import Roster
@@ -35,6 +35,7 @@ from crewlens.schema import (
     WAREHOUSE_TABLES,
 )
 from crewlens.session import concurrently
+from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -100,9 +101,9 @@ def _write_facts(store: Store, built: Warehouse, extract: DataFrame, run_date: d
     def reviews() -> None:
         roster = Roster(built.employees)
         ratings = staff.join(roster.choices(allow_self=True), "employee_id")
-        initial = facts.initial_reviews_from(ratings, roster, run_date, seed)
-        written = replace_with_new_ids(store, PERFORMANCE_REVIEWS, initial, ["employee_id"])
-        append_backfill(store, plan_backfill(roster, written, ReviewWindow(run_date, REVIEW_HISTORY_MONTHS), seed))
+        initial = materialize(facts.initial_reviews_from(ratings, roster, run_date, seed))
+        history = planned_reviews(plan_backfill(roster, initial, ReviewWindow(run_date, REVIEW_HISTORY_MONTHS), seed))
+        replace_with_new_ids(store, PERFORMANCE_REVIEWS, initial.unionByName(history), ["employee_id", "review_date"])
 
     def responses() -> None:
         rows = facts.responses_from(staff, built.surveys, run_date, seed)
