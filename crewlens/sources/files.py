@@ -19,9 +19,17 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, for readers that do not know Spark's default one."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._files.listStatus(self._handle)] if self.exists() else []
@@ -42,11 +50,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file in one step, so that nobody sees it half-written. It must not exist yet."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft._handle, self._handle):
@@ -61,7 +72,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/crewlens-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._handle)
+        self.make_folder()
         self._files.deleteOnExit(self._handle)
 
     def discard(self) -> None:

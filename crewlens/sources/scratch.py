@@ -54,6 +54,26 @@ class ScratchTable:
         self.discard()
 
 
+class Scratch:
+    """The intermediate tables of one job, which are all discarded when the job leaves the ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[ScratchTable] = []
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        table = ScratchTable(self._spark)
+        self._tables.append(table)
+        return table.save(rows)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for table in self._tables:
+            table.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return a scan of them that stays valid until the application ends."""
     return ScratchTable(rows.sparkSession).save(rows)
