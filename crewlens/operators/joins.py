@@ -46,7 +46,7 @@ def lookup_join(
         hot = find_hot_keys(rows if census is None else census, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    tasks = _tasks_for_key(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), hot)
+    tasks = tasks_for_key(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), hot)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*_as_list(row_id)), tasks).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -86,7 +86,10 @@ def find_hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
     return dict(spread.where(F.col("tasks") > 1).collect())
 
 
-def _tasks_for_key(key_hash: Column, hot: HotKeys) -> Column:
+def tasks_for_key(key_hash: Column, hot: HotKeys) -> Column:
+    """Over how many tasks to spread the key with this ``xxhash64``: one, unless it is hot."""
+    if not hot:
+        return F.lit(1)
     # Spark searches a map from its start, so the busiest keys go first and ordinary keys skip it by a set test.
     keys = sorted(hot, key=hot.get, reverse=True)
     tasks = F.map_from_arrays(constant_array(keys, LongType()), constant_array([hot[k] for k in keys], IntegerType()))
