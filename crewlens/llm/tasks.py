@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crewlens.llm.arrays import portions, run_bounds
-from crewlens.sources.scratch import temporary_folder
+from crewlens.sources.scratch import materialize, temporary_folder
 
 # The columns of some result rows, in the order of their schema: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence
@@ -33,6 +33,17 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each non-null ``doc_id`` and ``text``. Only the texts of ids that occur twice are compared."""
+    counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    same_id = docs["doc_id"] == repeated["doc_id"]
+    thinned = docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, same_id, "left_anti").union(thinned)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -60,6 +71,18 @@ def map_texts(
     return map_batches(id_and_text(docs), run, f"doc_id long, {schema}")
 
 
+def filter_texts(docs: DataFrame, keep: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """The rows whose UTF-8 text passes a test. The other columns stay in the JVM, and nothing is shuffled."""
+    _supply_library(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passes(column: pa.Array) -> pa.Array:
+        verdicts = [keep(texts) for _, texts in text_portions([pa.record_batch({"text": column})])]
+        return pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
+
+    return docs.where(passes(F.col("text").cast("string")))
+
+
 def text_portions(
     batches: Iterable[pa.RecordBatch], portion_bytes: int = PORTION_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
