@@ -13,7 +13,12 @@ from crewlens.defaults import RUN_DATE
 from crewlens.llm.bpe import BytePairCodec, encode_and_decode
 from crewlens.llm.decontamination import find_contamination
 from crewlens.llm.language_id import identify_languages, train_language_model
+from crewlens.llm.minhash import MinHash
+from crewlens.llm.near_duplicates import group_near_duplicates
+from crewlens.llm.neighbors import nearest_neighbors
 from crewlens.llm.pseudo_likelihood import score_documents, train_masked_model
+from crewlens.llm.quality import GOOD, grade_documents, grades_of_labels, train_quality_model
+from crewlens.llm.substring_dedup import find_repeated_passages
 from crewlens.llm.token_counts import UnigramCounter, count_tokens
 from crewlens.llm.warc import page_columns, read_warc, write_warc
 from crewlens.sources.scratch import temporary_folder
@@ -36,6 +41,25 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Where documents share passages of fifty words or more, word for word or nearly."""
+    return find_repeated_passages(read_table(spark, source, "documents"))
+
+
+def quality_grades(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's expected grade from toxic (0) over poor (1) to good (2), and whether it is probably good."""
+    docs = read_table(spark, source, "documents")
+    graded = grade_documents(docs, train_quality_model(docs, grades_of_labels(read_table(spark, source, "labels"))))
+    good = F.element_at("at_least", GOOD)
+    return graded.select("doc_id", "expected_grade", good.alias("tail_probability"), (good >= 0.5).alias("kept"))
+
+
+def embedding_neighbors(spark: SparkSession, source: str, *, every: int = 100) -> DataFrame:
+    """The ten nearest among all embeddings for each one whose id is divisible by ``every``."""
+    vectors = read_table(spark, source, "embeddings")
+    return nearest_neighbors(vectors, vectors.where(F.col("vec_id") % every == 0))
+
+
 def bpe_round_trip(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text decoded from them."""
     codec = BytePairCodec.from_file(tokenizer_file(BPE_VOCABULARY, tokenizer_dir))
@@ -47,6 +71,11 @@ def bpe_round_trip(spark: SparkSession, source: str, *, tokenizer_dir: str | Non
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group under links of at least 85% similarity in three-word shingles."""
+    return group_near_duplicates(read_table(spark, source, "documents"), MinHash(shingle_words=3, threshold=0.85))
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's predicted language. A fifth of them, and those without an id, are ``held_out`` of training."""
     docs = read_table(spark, source, "documents")
