@@ -97,8 +97,8 @@ def colliding_regions(
     """
     regions = copies.extents(sources.extents(copies.extents(pairs).chains()).chains()).chains()
     ones = np.ones(len(regions), np.int64)
-    enough = np.intersect1d(*(side.starts(regions).stacked(ones, rule.min_collisions).owners for side in (copies, sources)))
-    rows = np.arange(len(regions))
+    deep = [side.starts(regions).stacked(ones, rule.min_collisions).owners for side in (copies, sources)]
+    enough, rows = np.intersect1d(*deep), np.arange(len(regions))
     copy, source = (side.extents(rows).hulls(regions).take(enough) for side in (copies, sources))
     return copy.owners, copy, source
 
@@ -121,8 +121,8 @@ def passages(texts: Sequence[bytes], rule: PassageRule) -> tuple[np.ndarray, Int
     return words.sequence_hashes(firsts, rule.min_words).view(np.int64), _extents(words, owners_of(bounds), firsts, rule)
 
 
-def verified_spans(copies: Sequence[bytes], sources: Sequence[bytes], rule: PassageRule) -> tuple[Intervals, Intervals]:
-    """For pairs of texts, the bytes of each side that matching passages cover.
+def verified_spans(copies: Sequence[bytes], sources: Sequence[bytes], rule: PassageRule) -> tuple[Intervals, ...]:
+    """For pairs of texts, the bytes of each side that matching passages cover, and where equal ones start in the copy.
 
     A passage that is not in the source word for word must begin and end with a shingle of the source, so that a
     span takes in no surrounding words. It is compared with the passages that those two shingles align it with.
@@ -131,6 +131,10 @@ def verified_spans(copies: Sequence[bytes], sources: Sequence[bytes], rule: Pass
     firsts, bounds = copy.sequence_starts(rule.min_words)
     pairs = owners_of(bounds)
     partners = _locate(copy, source, rule.min_words)[0][firsts]
+    equal = np.flatnonzero(partners >= 0)
+    streaks = run_bounds(firsts[equal] - np.arange(len(equal)))
+    borders = equal[streaks[:-1]], equal[streaks[1:] - 1]
+    opening, closing = (_extents(copy, pairs[rows], firsts[rows], rule) for rows in borders)
 
     places, copy_tokens, source_tokens = _locate(copy, source, rule.shingle_words)
     located, last = np.r_[0, np.cumsum(places >= 0)], rule.tokens - 1
@@ -149,6 +153,7 @@ def verified_spans(copies: Sequence[bytes], sources: Sequence[bytes], rule: Pass
     return (
         _extents(copy, pairs[matched], firsts[matched], rule).merged(),
         _extents(source, pairs[matched], partners[matched], rule).merged(),
+        opening._replace(ends=closing.starts),
     )
 
 

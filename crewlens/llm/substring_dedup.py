@@ -4,8 +4,8 @@
    in a million documents thus makes a million collisions, not their pairs.
 2. Per document, an interval join finds the regions in which enough hash functions collide with the same source.
 3. Only those regions are cut from the texts, brought together and verified.
-4. Passages whose minima all belong to other, earlier passages are compared by their hashes, so that no passage
-   stays word for word in two documents.
+4. Passages whose minima all belong to other, earlier passages are compared by their hashes, so that no
+   word-for-word repeat is ever missed.
 
 A document is told apart by its id and a ``version``, the hash of its text, and earlier means lower in these two.
 """
@@ -210,17 +210,18 @@ def _verify_portion(rule: PassageRule, regions: pa.RecordBatch, documents: np.nd
         return Intervals(rows, spans.starts + origins[rows], spans.ends + origins[rows])
 
     colliding = np.flatnonzero(kind == _COLLIDING)
-    copies, originals = verified_spans(own_bytes(colliding), [texts[row] for row in colliding], rule)
+    copies, originals, equal = verified_spans(own_bytes(colliding), [texts[row] for row in colliding], rule)
     rows, *offsets = placed(originals, colliding, source_start)
     yield np.full(len(rows), _ORIGINAL), source_id[rows], source_version[rows], *offsets, source_id[rows]
     rows, *offsets = placed(copies, colliding, start)
     yield np.full(len(rows), _COPY), doc_id[rows], version[rows], *offsets, source_id[rows]
-    covered = Intervals(documents[rows], *offsets).merged()
+    rows, *offsets = placed(equal, colliding, start)
+    decided = Intervals(documents[rows], *offsets).merged()
 
     shadowed = np.flatnonzero(kind == _SHADOWED)
     hashes, spans = passages(own_bytes(shadowed), rule)
     spans = placed(spans, shadowed, start)
-    undecided = ~covered.contain(spans._replace(owners=documents[spans.owners]))
+    undecided = ~decided.contain(Intervals(documents[spans.owners], spans.starts, spans.starts))
     rows, *offsets = spans.take(undecided)
     yield np.full(len(rows), _UNDECIDED), doc_id[rows], version[rows], *offsets, hashes[undecided]
 
