@@ -46,6 +46,11 @@ class Transducer:
         self._transitions: dict[int, tuple[int, bytes]] = {}
         self._forget()
 
+    @property
+    def state_count(self) -> int:
+        """How many states have been made so far."""
+        return len(self._guesses)
+
     def encode(self, piece: bytes) -> bytes:
         """The token ids of a piece, packed as 32-bit integers."""
         state, emitted, transitions = _START, [], self._transitions
