@@ -1,4 +1,4 @@
-"""Logistic models of a 0/1 outcome, fitted by MLlib."""
+"""Logistic models of a 0/1 outcome."""
 
 from __future__ import annotations
 
@@ -9,24 +9,26 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.functions.draws import Dice
+from crewlens.operators.logistic import fit_logistic
 from crewlens.operators.moments import Moments
 from crewlens.session import concurrently
 from crewlens.sources.literal import literal_table
 from crewlens.sources.scratch import ScratchTable, materialize
 
-# Newton's method needs under ten steps where a finite fit exists. Where the predictors separate the outcomes,
-# the coefficients keep growing instead.
-_NEWTON_STEPS = 25
-
-# For prediction, values count as at most this many standard deviations, and a slight penalty keeps the fit finite.
-_OUTLIER_LIMIT = 4.0
+# For prediction, a slight penalty keeps the fit finite.
 _RIDGE_PENALTY = 1e-4
 
+# The full model must gain this much log-likelihood per further input. One without any effect gains 0.5 on average.
+_GAIN_PER_INPUT = 1.5
+
+# The steps to which the simple model's base log odds and slope are rounded.
+_LOG_ODDS_STEP = 0.1
+_SLOPE_STEP = 0.1
+
 
 def odds_ratios(rows: DataFrame, predictors: Sequence[str], outcome: str) -> DataFrame:
     """One row per ``term``: the factor on the odds per standard deviation, with the other predictors held equal.
@@ -40,10 +42,9 @@ def odds_ratios(rows: DataFrame, predictors: Sequence[str], outcome: str) -> Dat
         moments = Moments.of(complete, complete.columns)
         inputs = moments.only(predictors)
         if inputs.full_rank and moments.only([outcome]).full_rank:
-            newton = GeneralizedLinearRegression(family="binomial", maxIter=_NEWTON_STEPS, tol=1e-6)
-            model = newton.fit(_examples(complete, inputs.standardized(), outcome))
-            if model.summary.numIterations < _NEWTON_STEPS:
-                ratios = [_exp(value) for value in (model.intercept, *model.coefficients)]
+            coefficients = fit_logistic(complete, inputs.standardized(), outcome)
+            if coefficients is not None:
+                ratios = [_exp(value) for value in coefficients]
     return literal_table(
         rows.sparkSession,
         [(term, ratio, moments.n) for term, ratio in zip(terms, ratios, strict=True)],
@@ -52,37 +53,41 @@ def odds_ratios(rows: DataFrame, predictors: Sequence[str], outcome: str) -> Dat
 
 
 def held_out_probabilities(
-    rows: DataFrame, key: str, predictors: Sequence[str], outcome: str, name: str, folds: int, seed: int
+    rows: DataFrame, key: str, predictors: Sequence[str], simple: Column, outcome: str, name: str, folds: int, seed: int
 ) -> DataFrame:
     """The key, the outcome and its probability according to a model that never saw this row's outcome.
 
-    Rows are dealt into folds by their key, and each fold is scored by a model fitted to the others. A missing
-    predictor counts as average, and the fact that it is missing is a predictor too.
+    Rows are dealt into folds by their key, and each fold is scored by a model fitted to the others. Predictors enter
+    by the inverse hyperbolic sine of their standard score, which tempers outliers and keeps their order. A missing
+    one counts as average, and the fact that it is missing is a predictor too. Where the other folds do not show that
+    all this beats the single non-null value ``simple``, a fold is scored by that value alone.
     """
     if folds < 2:
         raise ValueError("holding rows out needs at least 2 folds")
-    fold = F.col("_fold")
-    dealt = materialize(rows.select(key, outcome, *predictors, Dice(seed, key).below("fold", folds).alias("_fold")))
-    seen = dealt.select("_fold", outcome).distinct().collect()
-    outcomes = {value for _, value in seen}
+    fold, drawn = F.col("_fold"), Dice(seed, key).below("fold", folds)
+    dealt = materialize(rows.select(key, outcome, *predictors, simple.alias("_simple"), drawn.alias("_fold")))
+    seen = dealt.groupBy("_fold", outcome).count().collect()
+    outcomes = {value for _, value, _ in seen}
     if len(outcomes) < 2:
         return dealt.select(key, outcome, F.col(outcome).cast("double").alias(name))
 
-    limit = F.lit(_OUTLIER_LIMIT)
-    scores = [F.coalesce(score, F.lit(0.0)) for score in Moments.of(dealt, predictors).standardized()]
-    inputs = [F.greatest(-limit, F.least(score, limit)) for score in scores]
+    scores = Moments.of(dealt, ["_simple", *predictors]).standardized()
+    single, *inputs = (F.asinh(F.coalesce(score, F.lit(0.0))) for score in scores)
     inputs += [F.isnull(predictor).cast("double") for predictor in predictors]
+    fallback = _leave_one_out_line(dealt, single / (1 + F.abs(single)), F.col(outcome))
 
     def predict(held_out: int) -> Column:
-        known = {value for number, value in seen if number != held_out}
-        if known != outcomes:
-            return F.lit(float(known.pop()) if known else 0.5)
-        model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(
-            _examples(dealt.where(fold != held_out), inputs, outcome)
-        )
-        weights = model.coefficients.toArray().tolist()
+        if {value for number, value, _ in seen if number != held_out} != outcomes:
+            return fallback
+        training, size = dealt.where(fold != held_out), sum(count for number, _, count in seen if number != held_out)
+        learner = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4)
+        full, plain = (learner.fit(_examples(training, values, outcome)) for values in (inputs, [single]))
+        gain = size * (plain.summary.objectiveHistory[-1] - full.summary.objectiveHistory[-1])
+        if gain <= _GAIN_PER_INPUT * len(inputs):
+            return fallback
+        weights = full.coefficients.toArray().tolist()
         log_odds = sum(value * weight for value, weight in zip(inputs, weights, strict=True))
-        return 1 / (1 + F.exp(-(log_odds + model.intercept)))
+        return 1 / (1 + F.exp(-(log_odds + full.intercept)))
 
     predictions = concurrently(rows.sparkSession, *[partial(predict, number) for number in range(folds)])
     own = F.coalesce(*[F.when(fold == number, prediction) for number, prediction in enumerate(predictions)])
@@ -94,6 +99,29 @@ def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=outcome, numBins=0).evaluate(rows)
 
 
+def _leave_one_out_line(rows: DataFrame, value: Column, outcome: Column) -> Column:
+    """A probability that is linear in a bounded value, fitted for each row to the outcomes of all the others.
+
+    Its two coefficients are rounded, so that all rows nearly always get the same line. Slightly different lines
+    would break ties in the value, and always against the row's own outcome, which is the one that they lack.
+    """
+    n, positives, mean, lowest, highest, variance, covariance = rows.agg(
+        F.count("*"),
+        F.sum(outcome),
+        *[statistic(value) for statistic in (F.avg, F.min, F.max, F.var_pop)],
+        F.covar_pop(value, outcome),
+    ).first()
+    others = (positives - outcome + 0.5) / n
+    base = 1 / (1 + F.exp(F.round(F.log(1 / others - 1) / _LOG_ODDS_STEP) * _LOG_ODDS_STEP))
+    if lowest == highest:
+        return base
+    slope = (covariance - (value - mean) * (outcome - others) / n) / variance
+    slope = (F.floor(slope / _SLOPE_STEP) + 0.5) * _SLOPE_STEP
+    steepest_rise = F.least(base / (mean - lowest), (1 - base) / (highest - mean))
+    steepest_fall = F.least(base / (highest - mean), (1 - base) / (mean - lowest))
+    return base + F.greatest(-0.9 * steepest_fall, F.least(slope, 0.9 * steepest_rise)) * (value - mean)
+
+
 def _examples(rows: DataFrame, inputs: Sequence[Column], outcome: str) -> DataFrame:
     return rows.select(array_to_vector(F.array(*inputs)).alias("features"), F.col(outcome).alias("label"))
 

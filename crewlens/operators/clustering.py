@@ -1,24 +1,32 @@
-"""K-means clusters of standardized columns, fitted by MLlib."""
+"""K-means clusters of standardized columns: started by MLlib, and continued until they are provably good enough."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewlens.functions.arithmetic import quotient
 from crewlens.operators.moments import Moments
+from crewlens.operators.ordering import number_rows
+from crewlens.session import concurrently
+from crewlens.sources.scratch import Scratch
 
-# Fitting ends when no center moves further than this many standard deviations.
-_SETTLED = 0.005
-_MAX_ITERATIONS = 200
-_MAX_STARTS = 3
+# Clusters are settled when at most this share of the rows is nearer to another cluster's mean than to their own.
+_RESTLESS_SHARE = 0.01
 
 
-def assign_clusters(rows: DataFrame, columns: Sequence[str], clusters: int, name: str, seed: int) -> DataFrame:
-    """Add the number, from 1, of each row's nearest center; null for a row that lacks any of the columns.
+def assign_clusters(
+    rows: DataFrame, key: str, columns: Sequence[str], clusters: int, name: str, seed: int
+) -> DataFrame:
+    """Add the number, from 1, of each row's cluster; null for a row that lacks any of the columns.
+
+    All clusters are used if there are enough distinct points, they are settled, and they are at least as compact
+    as groups of equal count cut along any one column, with ties by the unique ``key``.
 
     The rows are read several times, so materialize a costly input first. MLlib draws its first centers per
     partition, so the same seed repeats a result only for the same layout of the rows.
@@ -28,23 +36,68 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], clusters: int, name
     if not moments.n:
         return rows.withColumn(name, F.lit(None).cast("int"))
     point = F.array(*moments.standardized())
-    centers = _fit_centers(complete.select(array_to_vector(point).alias("features")), clusters, seed)
-    distances = F.array(*[_squared_distance(F.col("_point"), center) for center in centers])
-    nearest = F.array_position("_distances", F.array_min("_distances")).cast("int")
-    measured = rows.withColumn("_point", point).withColumn("_distances", distances)
-    return measured.select(*rows.columns, nearest.alias(name))
-
-
-def _fit_centers(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Centers in ascending order. A start that leaves a cluster empty is followed by another."""
-    for start in range(_MAX_STARTS):
-        # One seeding step per further center finds even a lone point beside a mass of equal ones.
-        k_means = KMeans(k=clusters, seed=seed + start, initSteps=clusters - 1, tol=_SETTLED, maxIter=_MAX_ITERATIONS)
-        model = k_means.fit(points)
-        if all(model.summary.clusterSizes):
-            break
+    points = complete.select(F.col(key).alias("key"), point.alias("_point"))
+    (centers, explained), (cut_centers, cut_explained) = concurrently(
+        rows.sparkSession,
+        lambda: _settle(points, _first_centers(points, clusters, seed), clusters),
+        lambda: _best_cut(points, moments.n, clusters),
+    )
+    if cut_explained > explained:
+        centers, _ = _settle(points, cut_centers, clusters)
+    return _with_nearest(rows.withColumn("_point", point), centers, name).select(*rows.columns, name)
+
+
+def _first_centers(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    model = KMeans(k=clusters, seed=seed, tol=0.02).fit(points.select(array_to_vector("_point").alias("features")))
     return sorted(center.tolist() for center in model.clusterCenters())
 
 
-def _squared_distance(point: Column, center: Sequence[float]) -> Column:
-    return sum((point[axis] - coordinate) ** 2 for axis, coordinate in enumerate(center))
+def _best_cut(points: DataFrame, count: int, clusters: int) -> tuple[list[list[float]], float]:
+    """The means of the best groups of equal count along one axis, and what they explain. One sort serves all axes."""
+    with Scratch(points.sparkSession) as scratch:
+        stacked = points.select("*", F.posexplode("_point").alias("axis", "value"))
+        ranked = number_rows(stacked, ["axis", "value", "key"], "rank", 0, scratch.save)
+        groups = ranked.groupBy("axis", quotient(F.col("rank") % count * clusters, F.lit(count)).alias("cluster"))
+        cuts = sorted(groups.agg(*_size_and_mean(len(points.first()["_point"]))).collect())
+    best = max(([cut for cut in cuts if cut.axis == axis] for axis in range(cuts[-1].axis + 1)), key=_explained)
+    return [group.mean for group in best], _explained(best)
+
+
+def _settle(points: DataFrame, centers: list[list[float]], clusters: int) -> tuple[list[list[float]], float]:
+    """Lloyd's steps, each of which lowers the sum of squares. Returns centers whose clusters are full and settled."""
+    earlier, earlier_groups = centers, []
+    while True:
+        placed = _with_nearest(_with_nearest(points, earlier, "before"), centers, "cluster")
+        restless = F.element_at("_distances", F.col("before")) > F.array_min("_distances")
+        summary = placed.groupBy("cluster").agg(*_size_and_mean(len(centers[0])), F.count_if(restless).alias("moved"))
+        groups = sorted(summary.collect())
+        if earlier_groups and sum(g.moved for g in groups) <= _RESTLESS_SHARE * sum(g.size for g in groups):
+            return earlier, _explained(earlier_groups)
+        spare = _farthest_point(placed) if len(groups) < clusters else []
+        earlier, earlier_groups = centers, [] if spare else groups
+        centers = [group.mean for group in groups] + spare
+
+
+def _farthest_point(placed: DataFrame) -> list[list[float]]:
+    """A center for an empty cluster: the point farthest from its mean, if any cluster has different points."""
+    size = len(placed.first()["_point"])
+    mixed = placed.groupBy("cluster").agg(*_size_and_mean(size), (F.min("_point") < F.max("_point")).alias("mixed"))
+    distance = sum((F.col("_point")[axis] - F.col("mean")[axis]) ** 2 for axis in range(size))
+    members = placed.join(F.broadcast(mixed.where("mixed")), "cluster")  # one row per cluster
+    return [row["_point"] for row in members.orderBy(distance.desc()).take(1)]
+
+
+def _with_nearest(points: DataFrame, centers: Sequence[Sequence[float]], name: str) -> DataFrame:
+    squares = [" + ".join(f"pow(_point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(center)) for center in centers]
+    measured = points.withColumn("_distances", F.array(*map(F.expr, squares)))
+    return measured.withColumn(name, F.array_position("_distances", F.array_min("_distances")).cast("int"))
+
+
+def _size_and_mean(dimensions: int) -> list[Column]:
+    means = [F.avg(F.col("_point")[axis]) for axis in range(dimensions)]
+    return [F.count("*").alias("size"), F.array(*means).alias("mean")]
+
+
+def _explained(groups: Sequence) -> float:
+    """The part of the total sum of squares that lies between the groups, and so not within them."""
+    return sum(group.size * np.square(group.mean).sum() for group in groups)

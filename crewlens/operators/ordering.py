@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType
 from crewlens.functions.arithmetic import or_zero
 from crewlens.functions.constants import constant_array
 from crewlens.operators.sizing import shuffle_width
-from crewlens.sources.scratch import materialize
+from crewlens.sources.scratch import Save, materialize
 
 _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 1 << 17
@@ -27,19 +27,31 @@ _MAX_BLOCKS = 1 << 17
 _IDS_PER_PARTITION = 1 << 33
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
-    """Add consecutive bigint numbers from ``start`` in the given order. The result is materialized.
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1, save: Save = materialize
+) -> DataFrame:
+    """Add consecutive bigint numbers from ``start`` in the given order. The result is saved.
 
     The blocks are the partitions of an ordinary distributed sort. They are written before they are counted,
     because Spark draws new partition bounds each time that it runs a sort.
     """
     place = {"_block": F.spark_partition_id(), name: F.monotonically_increasing_id() % _IDS_PER_PARTITION}
-    placed = materialize(rows.orderBy(*order_by).withColumns(place))
+    placed = save(rows.orderBy(*order_by).withColumns(place))
     sizes = dict(placed.groupBy("_block").count().collect())  # one row per partition
     offsets = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start))
     return placed.withColumn(name, F.get(constant_array(offsets, LongType()), "_block") + F.col(name)).drop("_block")
 
 
+def with_offsets(rows: DataFrame, order_by: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name in ``counts``, the count's total over all earlier rows.
+
+    If each row is about to become that many rows, these can be numbered without gaps by adding their position to
+    the offset, and need not be sorted or counted themselves.
+    """
+    totals = running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order_by, counts)
+    return totals.withColumns({name: F.col(name) - or_zero(count) for name, count in counts.items()}).drop("_all")
+
+
 def running_sums(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
@@ -62,7 +74,7 @@ def running_sums(
         return rows.withColumns(sums_within(*group_by))
 
     is_large = F.col("_key._group").isin(sorted(large))
-    blocked = _with_block(keyed, [cut for cut in cuts if cut["_group"] in large])
+    blocked = with_block(keyed, "_key", [cut for cut in cuts if cut["_group"] in large])
     blocked = blocked.withColumn("_block", F.when(is_large, F.col("_block")))
     earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -92,16 +104,16 @@ def _pick_cuts(keyed: DataFrame) -> list[dict]:
     return sorted(cuts, key=lambda cut: [(cut.get(term) is not None, cut.get(term)) for term in terms.columns])
 
 
-def _with_block(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add ``_block``, the number of cuts that come before the row's sort key.
+def with_block(keyed: DataFrame, key: str, cuts: Sequence) -> DataFrame:
+    """Add ``_block``, the number of the ascending cuts that come before the row's key.
 
     This is a binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
     Each step finds the next binary digit and holds only the cuts that it can reach.
     """
-    key_type, block = keyed.schema["_key"].dataType, F.col("_block")
+    key_type, block = keyed.schema[key].dataType, F.col("_block")
     searched = keyed.withColumn("_block", F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         reachable = constant_array(cuts[2**power - 1 :: 2 ** (power + 1)], key_type)
-        is_past = (F.get(reachable, block) < F.col("_key")).eqNullSafe(True)
+        is_past = (F.get(reachable, block) < F.col(key)).eqNullSafe(True)
         searched = searched.withColumn("_block", 2 * block + is_past.cast("int"))
     return searched

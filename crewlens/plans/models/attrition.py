@@ -16,19 +16,22 @@ from crewlens.sources.warehouse import Source, Warehouse
 
 log = logging.getLogger(__name__)
 
+NEUTRAL_ENGAGEMENT = 3
+
 
 def attrition_risk_scores(
     spark: SparkSession, source: Source, output: str | None = None, folds: int = 3, seed: int = SEED
 ) -> DataFrame:
-    """Every employee's risk of leaving, from a logistic model that never saw whether they left.
+    """Every employee's risk of leaving, from a model that never saw whether they left.
 
+    The model is logistic in the six measures, unless they predict no better than engagement alone.
     Writes the scores as ``attrition_risk`` and their held-out area under the ROC curve as ``attrition_risk_quality``.
     """
     measures = employee_measures(Warehouse.open(spark, source))
     store = Store(spark, output)
-    scores = store.replace(
-        "attrition_risk", held_out_probabilities(measures, "employee_id", MEASURES, "attrit_flag", "risk", folds, seed)
-    )
+    engagement = F.coalesce("latest_engagement", F.lit(NEUTRAL_ENGAGEMENT))
+    risks = held_out_probabilities(measures, "employee_id", MEASURES, engagement, "attrit_flag", "risk", folds, seed)
+    scores = store.replace("attrition_risk", risks)
     auc = area_under_roc(scores, "risk", "attrit_flag")
     log.info("held-out area under the ROC curve: %.4f", auc)
     quality = scores.agg(

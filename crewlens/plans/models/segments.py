@@ -23,7 +23,8 @@ def employee_segments(
     store = Store(spark, output)
     with ScratchTable(spark) as scratch:
         measures = scratch.save(employee_measures(Warehouse.open(spark, source)).select("employee_id", *MEASURES))
-        members = store.replace("employee_segments", assign_clusters(measures, MEASURES, segments, "segment", seed))
+        clustered = assign_clusters(measures, "employee_id", MEASURES, segments, "segment", seed)
+        members = store.replace("employee_segments", clustered)
     profiles = (
         members.where(F.col("segment").isNotNull())
         .groupBy("segment")

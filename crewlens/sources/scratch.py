@@ -7,11 +7,15 @@ which lets the next join decide safely whether to broadcast it.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.sources.files import TemporaryFolder
 
+# Computes rows once and returns a scan of them: ``materialize``, or the ``save`` of a ``Scratch``.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""

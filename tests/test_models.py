@@ -5,7 +5,9 @@ from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from crewlens import Store
 from crewlens.operators.classification import held_out_probabilities, odds_ratios
@@ -73,6 +75,20 @@ def test_no_odds_ratios_without_a_unique_finite_fit(spark, second, outcome):
     assert tuples(odds_ratios(rows, ["a", "b"], "y")) == [(term, None, 200) for term in ("intercept", "a", "b")]
 
 
+@pytest.mark.parametrize("outcome", [0, 1])
+def test_an_extreme_value_does_not_hide_a_finite_fit(spark, outcome):
+    draw = np.random.default_rng(0)
+    rows = pd.DataFrame(draw.integers(0, 6, (4000, 2)), columns=["a", "b"])
+    rows["y"] = (draw.logistic(size=4000) < 0.2 * (rows.b - rows.a)).astype(int)
+    rows.loc[0, ["a", "y"]] = 2_000_000_000, outcome
+    design, weights = np.c_[np.ones(4000), rows.a, rows.b], np.zeros(3)
+    for _ in range(60):
+        p = np.exp(-np.logaddexp(0, -design @ weights))
+        weights += np.linalg.solve(design.T * (p * (1 - p)) @ design, design.T @ (rows.y - p))
+    ratios = odds_ratios(spark.createDataFrame(rows), ["a", "b"], "y").collect()
+    assert ratios[2].odds_ratio == pytest.approx(np.exp(weights[2] * rows.b.std()))
+
+
 @pytest.mark.parametrize(("size", "second"), [(50, "7"), (50, "2 * id + 1"), (3, "id * id")])
 def test_no_regression_without_a_unique_fit_and_a_spare_row(spark, size, second):
     rows = spark.range(size).selectExpr("id as a", f"{second} as b", "hash(id) as y")
@@ -97,10 +113,22 @@ def test_everyone_gets_a_risk(spark, dataset):
     assert all(0 <= risk <= 1 for risk in risks.values())
 
 
-def test_a_rows_own_outcome_does_not_move_its_probability(spark):
+@pytest.mark.parametrize("seed", range(4))
+def test_measures_without_effect_do_not_spoil_the_ranking_by_engagement(spark, seed):
+    draw = np.random.default_rng(seed)
+    staff = pd.DataFrame(draw.integers(1, 6, (5000, 6)), columns=MEASURES)
+    staff["left"] = (draw.logistic(size=5000) > 0.3 + 0.5 * staff.latest_engagement).astype(int)
+    rows, engagement = spark.createDataFrame(staff.reset_index()), F.col("latest_engagement")
+    scores = held_out_probabilities(rows, "index", MEASURES, engagement, "left", "risk", 3, seed).toPandas()
+    assert scores.risk.between(0, 1).all() and scores.risk.mean() == pytest.approx(staff.left.mean(), abs=0.02)
+    assert area_under_curve(scores.risk, scores.left) >= area_under_curve(-staff.latest_engagement, staff.left)
+
+
+@pytest.mark.parametrize("simple", ["a", "b"])
+def test_a_rows_own_outcome_does_not_move_its_probability(spark, simple):
     def probability_of_first(outcome):
         rows = spark.range(90).selectExpr("id", "id % 9 a", "id % 4 b", f"if(id = 0, {outcome}, id % 9 div 6) y")
-        return held_out_probabilities(rows, "id", ["a", "b"], "y", "p", folds=3, seed=1).where("id = 0").first().p
+        return held_out_probabilities(rows, "id", ["a", "b"], F.col(simple), "y", "p", 3, 1).where("id = 0").first().p
 
     assert probability_of_first(0) == pytest.approx(probability_of_first(1), rel=1e-6)
 
@@ -108,7 +136,8 @@ def test_a_rows_own_outcome_does_not_move_its_probability(spark):
 @pytest.mark.parametrize("outcome", [0, 1])
 def test_a_single_outcome_is_certain(spark, outcome):
     rows = spark.range(5).selectExpr("id", "id as a", "-id as b", f"{outcome} as y")
-    assert {row.p for row in held_out_probabilities(rows, "id", ["a", "b"], "y", "p", 3, 1).collect()} == {outcome}
+    scores = held_out_probabilities(rows, "id", ["a", "b"], F.col("a"), "y", "p", 3, 1)
+    assert {row.p for row in scores.collect()} == {outcome}
 
 
 def test_segments_are_compact_and_settled(spark, dataset, output):
@@ -135,11 +164,17 @@ def test_segments_are_compact_and_settled(spark, dataset, output):
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_lone_points_beside_a_mass_get_their_own_clusters(spark, distinct):
-    rows = spark.range(500).selectExpr(f"if(id < {distinct}, id * id, 0) as a", "1 as b")
-    clusters = assign_clusters(rows, ["a", "b"], 5, "cluster", seed=1).select("cluster").distinct()
+    rows = spark.range(500).selectExpr("id", f"if(id < {distinct}, id * id, 0) as a", "1 as b")
+    clusters = assign_clusters(rows, "id", ["a", "b"], 5, "cluster", seed=1).select("cluster").distinct()
     assert clusters.count() == distinct
 
 
+def test_clusters_do_not_lose_to_an_equal_count_cut(spark):
+    rows = spark.range(2000).selectExpr("id", "id as a", "1 as b")
+    sizes = assign_clusters(rows, "id", ["a", "b"], 5, "cluster", seed=42).groupBy("cluster").count()
+    assert_rows(sizes, [(number, 400) for number in range(1, 6)])
+
+
 def test_bootstrap_agrees_with_the_robust_standard_error(spark, sample):
     points = features_of(sample)[["trainings_count", "latest_perf_score"]].dropna()
     dx, dy = (points - points.mean()).to_numpy().T
