@@ -1,35 +1,39 @@
-"""Tail probabilities for the hypothesis tests, from the Commons Math library that ships with Spark."""
+"""Tail probabilities for the hypothesis tests."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SMALLEST_REPORTED = 1e-15
 
-# With this many degrees of freedom, the normal curve is closer to Student's t than the beta function can resolve.
-_NORMAL_FROM_DOF = 1e9
+# The trapezoid rule with these nodes is exact to rounding for the smooth integrand of the t probability.
+_NODES_PER_UNIT = 20
+_REACH = 40
 
 
 def student_t_p_value(t: Column, dof: Column) -> Column:
-    """The two-sided probability of a t statistic; null if either argument is."""
-    student = _special("Beta", "regularizedBeta", dof / (dof + t * t), dof / 2, F.lit(0.5))
-    tail = F.when(dof < _NORMAL_FROM_DOF, student).otherwise(_normal_tails(F.abs(t)))
-    return F.when(t.isNotNull() & dof.isNotNull(), _flush_to_zero(tail))
-
+    """The two-sided probability of a t statistic; null if either argument is.
 
-def chi_square_p_value(chi2: Column) -> Column:
-    """The upper-tail probability at one degree of freedom; null if the statistic is."""
-    return F.when(chi2.isNotNull(), _flush_to_zero(_normal_tails(F.sqrt(chi2))))
+    It is Craig's integral, with the logarithm of the angle's cotangent as the variable. Unlike the incomplete beta
+    function, that keeps its precision at any number of degrees of freedom.
+    """
 
+    def add_node(total: Column, node: Column) -> Column:
+        u = node / _NODES_PER_UNIT
+        return total + F.exp(-dof / 2 * F.log1p(t * t * (1 + F.exp(2 * u)) / dof)) / F.cosh(u)
 
-def _normal_tails(z: Column) -> Column:
-    return _special("Erf", "erfc", z / 2**0.5)
+    nodes = F.sequence(F.lit(-_REACH * _NODES_PER_UNIT), F.lit(_REACH * _NODES_PER_UNIT))
+    return F.aggregate(nodes, F.lit(0.0), add_node, lambda total: _reported(total / (math.pi * _NODES_PER_UNIT)))
 
 
-def _flush_to_zero(p: Column) -> Column:
-    return F.when(p < SMALLEST_REPORTED, 0.0).otherwise(p)
+def chi_square_p_value(chi2: Column) -> Column:
+    """The upper-tail probability at one degree of freedom; null if the statistic is."""
+    tails = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.sqrt(chi2 / 2)).cast("double")
+    return F.when(chi2.isNotNull(), _reported(tails))
 
 
-def _special(java_class: str, method: str, *arguments: Column) -> Column:
-    return F.reflect(F.lit(f"org.apache.commons.math3.special.{java_class}"), F.lit(method), *arguments).cast("double")
+def _reported(p: Column) -> Column:
+    return F.when(p < SMALLEST_REPORTED, 0.0).when(p > 1, 1.0).otherwise(p)

@@ -80,6 +80,12 @@ def test_student_t_probabilities_match_the_tables(spark):
     assert p[4:] == [0.0, None]
 
 
+def test_student_t_is_not_replaced_by_the_normal_curve_for_large_samples(spark):
+    p = evaluate(spark, [(1e9 - 1,), (1e9 + 1,), (1e15,)], "dof double", student_t_p_value(F.lit(7.0), F.col("dof")))
+    assert p[1] / p[0] == pytest.approx(1, abs=1e-12)
+    assert p[1] / p[2] - 1 == pytest.approx(6.2e-7, rel=0.05)
+
+
 def test_chi_square_probabilities_match_the_tables(spark):
     cases = [(3.841458820694124,), (0.0,), (500.0,), (None,)]
     p = evaluate(spark, cases, "chi2 double", chi_square_p_value(F.col("chi2")))
