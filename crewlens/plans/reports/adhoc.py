@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import date
 
@@ -27,24 +28,43 @@ GROUP BY department_name
 """
 STRONG_REVIEWS_PARAMETERS = {"since": date(2025, 1, 1), "min_score": 4, "prefix": "O'"}
 
+_EXPLAIN = re.compile(r"EXPLAIN(\s+(EXTENDED|FORMATTED|CODEGEN|COST)\b)?", re.IGNORECASE)
+
 
 def run_sql(
     spark: SparkSession, source: Source, sql: str | None = None, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Answer a Spark SQL query over the ten tables, with ``:name`` markers bound to ``parameters``.
 
-    Values are bound as data and can never change the statement. Anything but a query is refused. Without a
-    statement, it counts this year's strong reviews per department, as an example.
+    Values are bound as data and can never change the statement. Queries, their ``EXPLAIN``, ``DESCRIBE`` and
+    ``SHOW`` are run, and anything else is refused. Without a statement, it counts this year's strong reviews per
+    department, as an example.
     """
     if sql is None:
         sql, parameters = STRONG_REVIEWS_BY_DEPARTMENT, {**STRONG_REVIEWS_PARAMETERS, **(parameters or {})}
     Warehouse.open(spark, source).register_views()
     try:
-        # Only a query can stand in parentheses, so Spark's parser rejects any command before it runs.
-        return spark.sql(f"({sql.rstrip().rstrip(';')}\n)", args=dict(parameters or {}))
+        _require_read_only(spark, sql)
+        return spark.sql(sql, args=dict(parameters or {}))
     except ParseException as error:
         raise ValueError(f"not a valid read-only query: {error}") from error
     except AnalysisException as error:
         if error.getCondition() == "UNBOUND_SQL_PARAMETER":
             raise ValueError(f"no value was given for :{error.getMessageParameters()['name']}") from error
         raise
+
+
+def _require_read_only(spark: SparkSession, sql: str) -> None:
+    """Spark runs a command as soon as it gets it, so its parser is asked first what kind of statement this is."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    plan = parser.parsePlan(sql)
+    kind = plan.nodeName()
+    if kind == "ExplainCommand":
+        _require_read_only(spark, sql[_EXPLAIN.search(sql, plan.origin().startIndex().get()).end() :])
+    elif not kind.startswith(("Describe", "Show")):
+        try:
+            parser.parseQuery(sql)
+        except ParseException as error:
+            # The text is one valid statement, so it is a query if that grammar gets as far as its closing semicolon.
+            if error.getMessageParameters().get("error") != "';'":
+                raise
