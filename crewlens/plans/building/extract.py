@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.operators.joins import lookup_join
 from crewlens.schema import HR_EXTRACT
 from crewlens.sources.csv_files import RAW_RECORD, SOURCE_FILE, read_csv_leniently
+from crewlens.sources.scratch import Scratch
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -16,18 +19,26 @@ ACCEPTED_ROWS = "extract_accepted"
 QUARANTINED_ROWS = "extract_quarantine"
 
 
-def ingest_extract_csv(spark: SparkSession, files: str, output: str | None = None, multiline: bool = True) -> DataFrame:
+def ingest_extract_csv(
+    spark: SparkSession,
+    files: str,
+    output: str | None = None,
+    multiline: bool = True,
+    column_names: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Load CSV files as the typed staging table ``hr_extract``, replacing any earlier load, and return it.
 
-    A file with another header fails the load and nothing is committed. A record that does not fit the column
-    types goes to ``extract_malformed`` with its raw text. Nothing else is checked or cleaned here.
+    A file with another header fails the load and nothing is committed, unless ``column_names`` maps its names to the
+    declared ones. A record that does not fit the column types or leaves a quote open goes to ``extract_malformed``
+    with its raw text. Nothing else is checked or cleaned here.
     """
     store = Store(spark, output)
-    store.route(
-        read_csv_leniently(spark, files, HR_EXTRACT.struct, multiline),
-        F.when(F.isnull(RAW_RECORD), HR_EXTRACT.name).otherwise(MALFORMED_RECORDS),
-        {HR_EXTRACT.name: HR_EXTRACT.columns, MALFORMED_RECORDS: [SOURCE_FILE, RAW_RECORD]},
-    )
+    with Scratch(spark) as scratch:
+        store.route(
+            read_csv_leniently(spark, files, HR_EXTRACT.struct, scratch, multiline, column_names),
+            F.when(F.isnull(RAW_RECORD), HR_EXTRACT.name).otherwise(MALFORMED_RECORDS),
+            {HR_EXTRACT.name: HR_EXTRACT.columns, MALFORMED_RECORDS: [SOURCE_FILE, RAW_RECORD]},
+        )
     store.commit()
     return store.read(HR_EXTRACT.name)
 

@@ -5,12 +5,19 @@ A null is an empty field and the empty string is a pair of quotes. No word stand
 
 from __future__ import annotations
 
+import csv
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crewlens.operators.joins import lookup_join
+from crewlens.operators.ordering import running_sums
+from crewlens.schema import SchemaMismatch
+from crewlens.sources.scratch import Scratch
+
 RAW_RECORD = "raw_record"
 SOURCE_FILE = "source_file"
 
@@ -26,6 +33,8 @@ _DIALECT = {
 # leaves the empty string intact. Without enforceSchema, the header of every file must match the schema.
 _READING = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
 
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
@@ -36,12 +45,89 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     return spark.read.schema(schema).options(**_READING, mode="FAILFAST").csv(paths)
 
 
-def read_csv_leniently(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv_leniently(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    scratch: Scratch,
+    multiline: bool = True,
+    column_names: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read files that may be damaged. A malformed record keeps its text in ``raw_record``, which is otherwise null.
 
-    A file whose values may hold line breaks is read by one task. Without ``multiline``, large files are split.
+    Large files are split among tasks, and a quote that is never closed spoils only its own line. Line breaks in
+    values (``multiline``) cost a shuffle. Headers must be the schema's names, or mapped to them by ``column_names``.
     """
-    options = {**_READING, "multiLine": multiline, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    lines = scratch.save(lines)
+    body = _without_headers(lines, schema, column_names or {}, scratch)
+    records = _joined_records(body, len(schema), scratch) if multiline else body
+    records = records.select(SOURCE_FILE, _without_line_end(F.col("text")).alias("text")).where(F.col("text") != "")
+
+    options = {**_DIALECT, "nullValue": _READING["nullValue"], "columnNameOfCorruptRecord": RAW_RECORD}
     with_raw_text = StructType([*schema.fields, StructField(RAW_RECORD, StringType())])
-    records = spark.read.schema(with_raw_text).options(**options).csv(path)
-    return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    parsed = records.withColumn("fields", F.from_csv("text", with_raw_text.simpleString(), options))
+    unclosed = _has_odd_quotes() & F.isnotnull(_delimiters(F.concat("text", F.lit('"'))))
+    malformed = unclosed | F.isnotnull(F.col("fields")[RAW_RECORD])
+    values = [F.col("fields")[name].alias(name) for name in schema.names]
+    return parsed.select(*values, F.when(malformed, F.col("text")).alias(RAW_RECORD), SOURCE_FILE)
+
+
+def _without_headers(lines: DataFrame, schema: StructType, names: Mapping[str, str], scratch: Scratch) -> DataFrame:
+    """All but the first line of each file, after checking that."""
+    starts = lines.where(F.col("block") == 0).groupBy(SOURCE_FILE)
+    headers = scratch.save(starts.agg(F.min("line").alias("line"), F.min_by("text", "line").alias("text")))
+    for text, file in headers.groupBy("text").agg(F.min(SOURCE_FILE)).toLocalIterator():
+        found = [names.get(name, name).lower() for name in next(csv.reader(text.splitlines()), [])]
+        if found != [name.lower() for name in schema.names] or "\r" in text[:-1]:
+            raise SchemaMismatch(f"The CSV header of {file} differs from the declared columns: {text[:1000]!r}")
+    return lines.join(headers, "line", "left_anti")
+
+
+def _joined_records(lines: DataFrame, columns: int, scratch: Scratch) -> DataFrame:
+    """The lines, with those that make one record put together.
+
+    Only a line with an odd number of quotes begins or ends a value with a line break. The lines from one such line
+    to the next are a stretch, which is a record if it is well-formed and has the right number of fields. After a
+    stray quote it is not, so counting quotes never carries the damage further.
+    """
+    odd, text, quote, stretch = F.col("odd"), F.col("text"), F.lit('"'), F.col("stretch")
+    marked = lines.withColumn("odd", _has_odd_quotes())
+    counted = scratch.save(running_sums(marked, [SOURCE_FILE], ["block", "line"], {"stretch": odd.cast("int")}))
+    going_on = F.when(odd, F.concat(text, quote)).otherwise(F.concat(quote, text, quote))
+    ending = F.concat(quote, _without_line_end(text))
+    parts = counted.select(SOURCE_FILE, stretch, F.lit(False).alias("ends"), _delimiters(going_on).alias("commas"))
+    parts = parts.union(counted.where(odd).select(SOURCE_FILE, stretch - 1, odd, _delimiters(ending)))
+    is_record = F.bool_or("ends") & (F.count("commas") == F.count("*")) & (F.sum("commas") == columns - 1)
+    key = [SOURCE_FILE, "stretch"]
+    sound = scratch.save(parts.where(stretch > 0).groupBy(key).agg(is_record.alias("sound")).where("sound"))
+
+    # Neighboring stretches share a line. Should both be sound, the one that an undamaged file would have wins.
+    rivals = sound.where(stretch % 2 == 1).withColumn("stretch", F.explode(F.array(stretch - 1, stretch + 1)))
+    # Each record claims its first and inner lines, and the odd line that bears the next stretch's number.
+    own_lines = ((stretch, True), (stretch, False), (stretch + 1, True))
+    claims = F.array(*[F.struct(number.alias("stretch"), F.lit(is_odd).alias("odd")) for number, is_odd in own_lines])
+    claimed = sound.join(rivals, key, "left_anti").select(SOURCE_FILE, stretch.alias("record"), F.inline(claims))
+    placed = lookup_join(counted, scratch.save(claimed), [*key, "odd"], "left", row_id="line")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    joined = placed.dropna(subset="record").groupBy(SOURCE_FILE, "record").agg(F.array_join(in_order, "\n"))
+    return placed.where(F.isnull("record")).select(SOURCE_FILE, text).union(joined.drop("record"))
+
+
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
+
+
+def _delimiters(text: Column) -> Column:
+    """The number of commas between the fields of a text, or null if it has a quote where none may be."""
+    bare = F.regexp_replace(text, _QUOTED_FIELD, "")
+    return F.when(~bare.contains('"'), F.regexp_count(bare, F.lit(",")))
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
