@@ -59,6 +59,20 @@ class ReviewWindow:
         months = dice.without_replacement("month", self._size, min(self._size, max(MONTHS_PER_EMPLOYEE)))
         return F.sort_array(F.slice(months, 1, dice.between("month count", *MONTHS_PER_EMPLOYEE)))
 
+    def earlier_sampled_months(self, seed: int) -> Column:
+        """The sampled months that lack a review if the only review is on the run date."""
+        return F.array_remove(self.sampled_months(seed), self._size - 1)
+
+    def generated_review(self, seed: int, month: Column) -> Column:
+        """The date, period and score of the review for an ``employee_id`` in a month."""
+        dice = Dice(seed, "employee_id", month)
+        day = dice.between("review day", 0, DAYS_IN_EVERY_MONTH - 1)
+        return F.struct(
+            F.date_add(self.first_day(month), day).alias("review_date"),
+            self.label(month).alias("review_period"),
+            dice.between("review score", *SCORE_RANGE).alias("score"),
+        )
+
 
 def employee_month_grid(
     spark: SparkSession, source: Source, run_date: date = RUN_DATE, months_back: int = REVIEW_HISTORY_MONTHS
@@ -114,16 +128,6 @@ def backfill_reviews(
 
 def plan_backfill(roster: Roster, reviews: DataFrame, window: ReviewWindow, seed: int) -> DataFrame:
     """Decide the reviews to add. All of it happens within an employee's row; no grid of months is built."""
-
-    def review_in(month: Column) -> Column:
-        dice = Dice(seed, "employee_id", month)
-        day = dice.between("review day", 0, DAYS_IN_EVERY_MONTH - 1)
-        return F.struct(
-            F.date_add(window.first_day(month), day).alias("review_date"),
-            window.label(month).alias("review_period"),
-            dice.between("review score", *SCORE_RANGE).alias("score"),
-        )
-
     staff = window.with_review_counts(roster.pick(seed, allow_self=False), reviews)
     unreviewed = F.filter("sampled", lambda month: F.get("review_counts", month) == 0)
     return materialize(
@@ -132,7 +136,7 @@ def plan_backfill(roster: Roster, reviews: DataFrame, window: ReviewWindow, seed
             F.size(F.array_remove("review_counts", 0)).alias("reviewed_months"),
             F.transform("sampled", window.first_day).alias("sampled_months"),
             "reviewer_id",
-            F.transform(unreviewed, review_in).alias("added"),
+            F.transform(unreviewed, lambda month: window.generated_review(seed, month)).alias("added"),
         )
     )
 

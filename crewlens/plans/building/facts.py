@@ -1,7 +1,8 @@
 """Responses, reviews and enrollments from the extract.
 
 The extract has one figure per person and no history, so dates, reviewers, programs and statuses are drawn at
-random. The same input, run date and seed always give the same rows.
+random. The same input, run date and seed always give the same rows. Columns given as ``keep`` are evaluated on
+the rows that are made and put in front of theirs.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.defaults import RUN_DATE, SEED
@@ -18,10 +19,9 @@ from crewlens.functions.draws import Dice
 from crewlens.functions.periods import quarter_of
 from crewlens.operators.expand import repeat_rows
 from crewlens.operators.joins import lookup_join
-from crewlens.operators.ordering import number_rows
+from crewlens.operators.ordering import number_rows, with_offsets
 from crewlens.plans.building.lookups import ENGAGEMENT_SURVEY
 from crewlens.plans.building.reviewers import Roster
-from crewlens.plans.writing import replace_with_new_ids
 from crewlens.schema import COMPLETION_STATUSES, EMPLOYEE_BENEFITS, ID
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
@@ -70,8 +70,9 @@ def expand_benefits(
     """Write one to three benefit enrollments per employee as ``employee_benefits``, and return them per employee."""
     hr = Warehouse.open(spark, source)
     store = Store(spark, output)
-    enrollments = benefits_for(hr.employees, hr.benefits, run_date, seed)
-    written = replace_with_new_ids(store, EMPLOYEE_BENEFITS, enrollments, ["employee_id", "enrollment_no"])
+    staff = with_offsets(hr.employees.select("employee_id"), ["employee_id"], {"offset": benefit_count(seed)})
+    enrollments = benefits_for(staff, hr.benefits, run_date, seed, [enrollment_id("offset")])
+    written = store.replace(EMPLOYEE_BENEFITS.name, EMPLOYEE_BENEFITS.conform(enrollments.drop("enrollment_no")))
     store.commit()
     entries = F.collect_list(F.struct("benefit_id", "enrollment_date", "status"))  # at most three
     return written.groupBy("employee_id").agg(F.sort_array(entries).alias("enrollments"))
@@ -84,7 +85,17 @@ def assign_ids(spark: SparkSession, source: Source, start: int = 1) -> DataFrame
     return number_rows(reviews, order, "new_id", start).select("review_id", "new_id")
 
 
-def responses_from(answers: DataFrame, surveys: DataFrame, run_date: date, seed: int) -> DataFrame:
+def benefit_count(seed: int) -> Column:
+    return Dice(seed, "employee_id").between("benefit count", *BENEFITS_PER_EMPLOYEE)
+
+
+def enrollment_id(offset: str) -> Column:
+    return (F.col(offset) + F.col("enrollment_no")).alias("record_id")
+
+
+def responses_from(
+    answers: DataFrame, surveys: DataFrame, run_date: date, seed: int, keep: Sequence[Column] = ()
+) -> DataFrame:
     """A response for each extract row. ``employee_id`` and a ``copy`` number tell equal answers apart."""
     current = surveys.where(
         (F.col("survey_type") == ENGAGEMENT_SURVEY)
@@ -94,6 +105,7 @@ def responses_from(answers: DataFrame, surveys: DataFrame, run_date: date, seed:
     survey_id = F.lit(current.agg(F.min("survey_id")).first()[0]).cast("bigint")
     dice = Dice(seed, "employee_id", *OPINION_SCORES, "copy")
     return answers.where(survey_id.isNotNull()).select(
+        *keep,
         "employee_id",
         survey_id.alias("survey_id"),
         *[F.col(opinion).alias(score) for opinion, score in OPINION_SCORES.items()],
@@ -101,9 +113,12 @@ def responses_from(answers: DataFrame, surveys: DataFrame, run_date: date, seed:
     )
 
 
-def initial_reviews_from(ratings: DataFrame, roster: Roster, run_date: date, seed: int) -> DataFrame:
+def initial_reviews_from(
+    ratings: DataFrame, roster: Roster, run_date: date, seed: int, keep: Sequence[Column] = ()
+) -> DataFrame:
     """A review for each extract row, which must carry a ``copy`` number and its employee's ``Roster.choices``."""
     return roster.draw(ratings, seed, "first reviewer", ["employee_id", "performance_rating", "copy"]).select(
+        *keep,
         "employee_id",
         "reviewer_id",
         F.lit(run_date).alias("review_date"),
@@ -113,28 +128,35 @@ def initial_reviews_from(ratings: DataFrame, roster: Roster, run_date: date, see
     )
 
 
-def training_from(counts: DataFrame, programs: DataFrame, run_date: date, seed: int) -> DataFrame:
+def training_from(
+    counts: DataFrame, programs: DataFrame, run_date: date, seed: int, keep: Sequence[Column] = ()
+) -> DataFrame:
     """The enrollments for distinct extract rows, each of which stands for its number of ``copies``."""
     trainings = F.col("training_times_last_year")
     row_id = ["employee_id", "training_times_last_year", "repeat"]
-    enrollments = repeat_rows(counts.select("employee_id", trainings, "copies"), F.col("copies") * trainings, "repeat")
+    enrollments = repeat_rows(counts, F.col("copies") * trainings, "repeat")
+    enrollments = enrollments.withColumn("enrollment_no", ((F.col("repeat") - 1) % trainings + 1).cast("int"))
     dice = Dice(seed, *row_id)
     return _with_random_entry(enrollments, programs, "training_id", seed, row_id).select(
+        *keep,
         "employee_id",
-        ((F.col("repeat") - 1) % trainings + 1).cast("int").alias("enrollment_no"),
+        "enrollment_no",
         "training_id",
         dice.recent_day("training date", run_date, TRAINING_DAYS).alias("enrollment_date"),
         dice.choice("training status", COMPLETION_STATUSES).alias("completion_status"),
     )
 
 
-def benefits_for(employees: DataFrame, benefits: DataFrame, run_date: date, seed: int) -> DataFrame:
-    count = Dice(seed, "employee_id").between("benefit count", *BENEFITS_PER_EMPLOYEE)
-    enrollments = employees.select("employee_id", F.explode(F.sequence(F.lit(1), count)).alias("enrollment_no"))
-    dice = Dice(seed, *enrollments.columns)
+def benefits_for(
+    employees: DataFrame, benefits: DataFrame, run_date: date, seed: int, keep: Sequence[Column] = ()
+) -> DataFrame:
+    enrollments = employees.withColumn("enrollment_no", F.explode(F.sequence(F.lit(1), benefit_count(seed))))
+    row_id = ["employee_id", "enrollment_no"]
+    dice = Dice(seed, *row_id)
     is_active = dice.below("benefit status", 100) < ACTIVE_BENEFIT_PERCENT
-    return _with_random_entry(enrollments, benefits, "benefit_id", seed, enrollments.columns).select(
-        *enrollments.columns,
+    return _with_random_entry(enrollments, benefits, "benefit_id", seed, row_id).select(
+        *keep,
+        *row_id,
         "benefit_id",
         dice.recent_day("benefit date", run_date, BENEFIT_DAYS).alias("enrollment_date"),
         F.when(is_active, "Active").otherwise("Cancelled").alias("status"),

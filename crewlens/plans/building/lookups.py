@@ -12,6 +12,7 @@ from crewlens.operators.ordering import number_rows
 from crewlens.plans.writing import next_id
 from crewlens.schema import DEPARTMENTS, JOB_ROLES, SURVEYS, Table
 from crewlens.sources.literal import literal_table
+from crewlens.sources.scratch import Save, materialize
 from crewlens.sources.warehouse import Source, Warehouse
 
 # The column of the extract that holds each lookup's names.
@@ -21,18 +22,18 @@ ENGAGEMENT_SURVEY = "Engagement"
 
 # The programs that a new warehouse starts with: title, topic and hours.
 STARTER_PROGRAMS = (
-    ("Leadership Skills", "Leadership", 16),
-    ("Technical Certification", "Technical", 40),
-    ("Time Management", "Productivity", 8),
+    ("Giving Useful Feedback", "Communication", 6),
+    ("Reading a Budget", "Finance", 12),
+    ("First Aid at Work", "Safety", 20),
 )
 
 # The benefits that a new warehouse starts with: name, type and description.
 STARTER_BENEFITS = (
-    ("Health Insurance", "Health", "Medical coverage."),
-    ("Dental & Vision", "Health", "Dental and vision coverage."),
-    ("Retirement Plan (401k)", "Financial", "401(k) with company match."),
-    ("Commuter Stipend", "Transportation", "Transit/parking stipend."),
-    ("Gym Membership", "Wellness", "Subsidized gym access."),
+    ("Childcare Support", "Family", "A monthly contribution to nursery fees."),
+    ("Learning Budget", "Development", "A yearly sum for books, courses and conferences."),
+    ("Lunch Vouchers", "Meals", "One voucher for each day on site."),
+    ("Home Office Allowance", "Equipment", "A desk, a chair and a screen for remote work."),
+    ("Volunteering Days", "Leave", "Three paid days a year for a cause of one's choice."),
 )
 
 
@@ -46,14 +47,16 @@ def dim_job_roles(spark: SparkSession, source: Source) -> DataFrame:
     return derive_lookup(JOB_ROLES, Warehouse.open(spark, source).hr_extract)
 
 
-def derive_lookup(table: Table, extract: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def derive_lookup(
+    table: Table, extract: DataFrame, existing: DataFrame | None = None, save: Save = materialize
+) -> DataFrame:
     """A lookup of the extract's names. Existing entries keep their ids, and new names are numbered after them."""
     key, name = table.columns
     names = extract.select(NAME_SOURCES[table]).toDF(name).dropna().distinct()
     if existing is None:
-        return number_rows(names, [name], key).select(key, name)
+        return number_rows(names, [name], key, save=save).select(key, name)
     new_names = names.join(existing, name, "left_anti")
-    return existing.unionByName(number_rows(new_names, [name], key, next_id(existing, key)))
+    return existing.unionByName(number_rows(new_names, [name], key, next_id(existing, key), save))
 
 
 def listed_lookup(spark: SparkSession, table: Table, entries: Sequence[Sequence]) -> DataFrame:

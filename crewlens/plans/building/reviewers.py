@@ -12,7 +12,7 @@ from crewlens.functions.arithmetic import or_zero
 from crewlens.functions.draws import Dice
 from crewlens.operators.joins import lookup_join
 from crewlens.operators.ordering import number_rows
-from crewlens.sources.scratch import materialize
+from crewlens.sources.scratch import Save, materialize
 from crewlens.sources.warehouse import Source, Warehouse
 
 
@@ -34,11 +34,11 @@ class Roster:
     would be quadratic in the size of a department. A null level is neither above nor below any other.
     """
 
-    def __init__(self, employees: DataFrame):
+    def __init__(self, employees: DataFrame, save: Save = materialize):
         order = ["department_id", "job_level", "employee_id"]
-        self._seats = number_rows(employees.select(*order), order, "seat")
+        self._seats = number_rows(employees.select(*order), order, "seat", save=save)
         levels = self._seats.groupBy("department_id", "job_level")
-        self._levels = materialize(levels.agg(F.min("seat").alias("level_start"), F.max("seat").alias("level_end")))
+        self._levels = save(levels.agg(F.min("seat").alias("level_start"), F.max("seat").alias("level_end")))
 
     def pick(self, seed: int, allow_self: bool) -> DataFrame:
         """One row per employee: the ``reviewer_id``, the ``basis`` of the choice and the number of ``candidates``."""

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from crewlens.defaults import REVIEW_HISTORY_MONTHS, RUN_DATE, SEED
 from crewlens.functions.arithmetic import or_zero
 from crewlens.functions.names import CODED_POOLS, NamePools
+from crewlens.operators.ordering import with_offsets
 from crewlens.operators.profiling import column_profile, union_all
 from crewlens.plans.audits.constraints import enforce_constraints
 from crewlens.plans.building import facts, lookups
-from crewlens.plans.building.backfill import ReviewWindow, plan_backfill, planned_reviews
+from crewlens.plans.building.backfill import BACKFILL_COMMENT, ReviewWindow
 from crewlens.plans.building.employees import employees_from, with_pseudonyms, with_repaired_job_ids
 from crewlens.plans.building.extract import screen_extract
 from crewlens.plans.building.reviewers import Roster
 from crewlens.plans.shared import SURVEY_SCORES, with_labels
-from crewlens.plans.writing import APPENDED_SUBMISSIONS, replace_with_new_ids
+from crewlens.plans.writing import APPENDED_SUBMISSIONS
 from crewlens.schema import (
     BENEFITS,
     DEPARTMENTS,
@@ -33,9 +34,10 @@ from crewlens.schema import (
     SURVEYS,
     TRAINING_PROGRAMS,
     WAREHOUSE_TABLES,
+    Table,
 )
 from crewlens.session import concurrently
-from crewlens.sources.scratch import materialize
+from crewlens.sources.scratch import Scratch
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -58,18 +60,42 @@ def build_warehouse(
     store = Store(spark, output)
     built = Warehouse(spark, lambda table: store.read(table.name))
     extract = screen_extract(Warehouse.open(spark, source).hr_extract, store)
-    concurrently(
-        spark,
-        lambda: store.replace(DEPARTMENTS.name, lookups.derive_lookup(DEPARTMENTS, extract)),
-        lambda: store.replace(JOB_ROLES.name, lookups.derive_lookup(JOB_ROLES, extract)),
-        lambda: store.replace(SURVEYS.name, lookups.open_survey(spark, run_date)),
-        lambda: store.replace(TRAINING_PROGRAMS.name, lookups.listed_lookup(spark, TRAINING_PROGRAMS, programs)),
-        lambda: store.replace(BENEFITS.name, lookups.listed_lookup(spark, BENEFITS, benefits)),
-    )
-    employees = with_pseudonyms(employees_from(extract, built.departments, built.job_roles), pools)
-    employees = with_repaired_job_ids(employees, extract, built.job_roles)
-    store.replace(EMPLOYEES.name, EMPLOYEES.conform(employees.drop("renamed", "repaired")))
-    _write_facts(store, built, extract, run_date, seed)
+    window = ReviewWindow(run_date, REVIEW_HISTORY_MONTHS)
+
+    def write(table: Table, rows: DataFrame) -> DataFrame:
+        return store.replace(table.name, table.conform(rows.select(table.columns)))
+
+    def write_lookup(table: Table) -> DataFrame:
+        return write(table, lookups.derive_lookup(table, extract, save=scratch.save))
+
+    def write_employees() -> None:
+        departments, jobs = concurrently(spark, partial(write_lookup, DEPARTMENTS), partial(write_lookup, JOB_ROLES))
+        named = with_pseudonyms(employees_from(extract, departments, jobs), pools)
+        write(EMPLOYEES, with_repaired_job_ids(named, extract, jobs))
+
+    def write_facts() -> None:
+        # Departments are numbered in order of name, so their names seat everyone as their ids would.
+        seated = extract.withColumnsRenamed({"employee_number": "employee_id", "department": "department_id"})
+        ledger, roster, surveys, courses, offers = concurrently(
+            spark,
+            lambda: scratch.save(_ledger(extract, window, seed)),
+            lambda: Roster(seated, scratch.save),
+            lambda: write(SURVEYS, lookups.open_survey(spark, run_date)),
+            lambda: write(TRAINING_PROGRAMS, lookups.listed_lookup(spark, TRAINING_PROGRAMS, programs)),
+            lambda: write(BENEFITS, lookups.listed_lookup(spark, BENEFITS, benefits)),
+        )
+        response_id = [(F.col("responses_before") + 1).alias("response_id")]
+        training_id, benefit_id = [facts.enrollment_id("trainings_before")], [facts.enrollment_id("benefits_before")]
+        concurrently(
+            spark,
+            lambda: write(PERFORMANCE_REVIEWS, _reviews(ledger, roster, window, run_date, seed)),
+            lambda: write(SURVEY_RESPONSES, facts.responses_from(ledger, surveys, run_date, seed, response_id)),
+            lambda: write(EMPLOYEE_TRAINING, facts.training_from(ledger, courses, run_date, seed, training_id)),
+            lambda: write(EMPLOYEE_BENEFITS, facts.benefits_for(ledger, offers, run_date, seed, benefit_id)),
+        )
+
+    with Scratch(spark) as scratch:
+        concurrently(spark, write_employees, write_facts)
     enforce_constraints(built)
     store.drop(APPENDED_SUBMISSIONS)
     store.commit()
@@ -80,7 +106,7 @@ def store_tables(spark: SparkSession, source: Source, output: str | None = None)
     """Copy the ten tables without loss, register them as views, and return a profile of every stored column.
 
     If any table does not fit its declared schema, nothing is written. Storing a warehouse into its own folder
-    gathers each table's appends and upserts into one folder again.
+    gathers each table's files into one folder again.
     """
     hr = Warehouse.open(spark, source)
     store = Store(spark, output)
@@ -94,30 +120,39 @@ def store_tables(spark: SparkSession, source: Source, output: str | None = None)
     return union_all(column_profile(stored[name]).select(F.lit(name).alias("table_name"), "*") for name in names)
 
 
-def _write_facts(store: Store, built: Warehouse, extract: DataFrame, run_date: date, seed: int) -> None:
-    # Every accepted row became exactly one employee, so there are no repeats or unknown numbers to deal with.
-    staff = extract.withColumns({"employee_id": F.col("employee_number"), "copies": F.lit(1), "copy": F.lit(1)})
-
-    def reviews() -> None:
-        roster = Roster(built.employees)
-        ratings = staff.join(roster.choices(allow_self=True), "employee_id")
-        initial = materialize(facts.initial_reviews_from(ratings, roster, run_date, seed))
-        history = planned_reviews(plan_backfill(roster, initial, ReviewWindow(run_date, REVIEW_HISTORY_MONTHS), seed))
-        replace_with_new_ids(store, PERFORMANCE_REVIEWS, initial.unionByName(history), ["employee_id", "review_date"])
-
-    def responses() -> None:
-        rows = facts.responses_from(staff, built.surveys, run_date, seed)
-        replace_with_new_ids(store, SURVEY_RESPONSES, rows, ["employee_id"])
-
-    def training() -> None:
-        rows = facts.training_from(staff, built.training_programs, run_date, seed)
-        replace_with_new_ids(store, EMPLOYEE_TRAINING, rows, ["employee_id", "enrollment_no"])
+def _ledger(extract: DataFrame, window: ReviewWindow, seed: int) -> DataFrame:
+    """Per employee, the figures that facts are made from and how many rows of each fact table come before theirs.
 
-    def benefits() -> None:
-        rows = facts.benefits_for(built.employees, built.benefits, run_date, seed)
-        replace_with_new_ids(store, EMPLOYEE_BENEFITS, rows, ["employee_id", "enrollment_no"])
-
-    concurrently(store.spark, reviews, responses, training, benefits)
+    All counts are known beforehand, so every fact gets its id as it is made and is written only once.
+    """
+    figures = [*facts.OPINION_SCORES, "performance_rating", "training_times_last_year"]
+    staff = extract.select(F.col("employee_number").alias("employee_id"), *figures)
+    counts = {
+        "responses_before": F.lit(1),
+        "reviews_before": F.size("months") + 1,
+        "trainings_before": F.greatest("training_times_last_year", F.lit(0)),
+        "benefits_before": facts.benefit_count(seed),
+    }
+    ledger = with_offsets(staff.withColumn("months", window.earlier_sampled_months(seed)), ["employee_id"], counts)
+    # Every accepted row becomes exactly one employee, so there are no repeats to tell apart.
+    return ledger.withColumns({"copies": F.lit(1), "copy": F.lit(1)})
+
+
+def _reviews(ledger: DataFrame, roster: Roster, window: ReviewWindow, run_date: date, seed: int) -> DataFrame:
+    """Each employee's backfilled reviews in order of date, and then the one on the run date."""
+    first_id = F.col("reviews_before") + 1
+    ratings = ledger.join(roster.choices(allow_self=True), "employee_id")
+    last_id = (first_id + F.size("months")).alias("review_id")
+    reviewed = ledger.join(roster.pick(seed, allow_self=False), "employee_id")
+    history = reviewed.select("*", F.posexplode("months").alias("position", "month")).select(
+        (first_id + F.col("position")).alias("review_id"),
+        "employee_id",
+        "reviewer_id",
+        F.lit(BACKFILL_COMMENT).alias("comments"),
+        window.generated_review(seed, F.col("month")).alias("review"),
+    )
+    initial = facts.initial_reviews_from(ratings, roster, run_date, seed, [last_id])
+    return initial.unionByName(history.select("*", "review.*").drop("review"))
 
 
 def _summary(hr: Warehouse, run_date: date) -> DataFrame:

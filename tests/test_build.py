@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,7 @@ from crewlens.plans.building import backfill, facts, reviewers
 from crewlens.plans.building.employees import load_employees, pseudonymize_names, repair_job_ids
 from crewlens.plans.building.warehouse import build_warehouse
 from crewlens.plans.intake.reviews import append_reviews
-from crewlens.schema import ALL_TABLES, COMPLETION_STATUSES, EMPLOYEE_BENEFITS, WAREHOUSE_TABLES
+from crewlens.schema import ALL_TABLES, COMPLETION_STATUSES, EMPLOYEE_BENEFITS, FACT_TABLES, WAREHOUSE_TABLES
 from tests.support import (
     DEFINITIONS,
     assert_matches_sql,
@@ -231,7 +232,10 @@ def test_rejected_extract_rows_are_quarantined_whole(spark, odd, output):
 
 
 def test_build_warehouse(spark, dataset, output):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
     summary = build_warehouse(spark, dataset.path, output).collect()
+    assert set(shared.iterdir()) == scratch_before
     assert_rows([row[:9] for row in summary], dataset.rows(DEFINITIONS["built_employees"]))
     assert all(1 <= row.benefit_rows <= 3 and 2 <= row.review_rows <= 5 for row in summary)
 
@@ -244,7 +248,9 @@ def test_build_warehouse(spark, dataset, output):
     staff = tuples(hr.employees.select("employee_id", "department_id", "job_level"))
     allowed = {is_first: candidates_by_comparison(staff, allow_self=is_first) for is_first in (True, False)}
     reviews = hr.performance_reviews.collect()
-    assert sorted(review.review_id for review in reviews) == list(range(1, len(reviews) + 1))
+    for table in FACT_TABLES:
+        rows = sorted(hr[table.name].select("employee_id", table.key).collect())
+        assert [key for _, key in rows] == list(range(1, len(rows) + 1))
     assert all(r.reviewer_id in (allowed[r.review_date == RUN_DATE][r.employee_id][1] or {None}) for r in reviews)
 
 
