@@ -28,8 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = JOBS[name](spark, **options)
     if save:
         store = Store(spark, save)
-        result = store.export_csv(name, result) if as_csv else store.replace(name, result)
+        store.export(name, result, "csv" if as_csv else "parquet")
         store.commit()
+        result = store.read(name)
         print(f"Saved to {store.paths(name)[0]}")
     if show:
         result.show(show, truncate=60)
@@ -75,6 +76,7 @@ _SPECIAL_OPTIONS = {
     "last_day": {"type": date.fromisoformat},
     "parameters": {"type": json_value, "help": "JSON object or @file"},
     "properties": {"type": json_value, "help": "JSON object or @file"},
+    "column_names": {"type": json_value, "help": "JSON object from the source's names to the declared ones, or @file"},
     "programs": {"type": json_value, "help": "JSON list of [title, topic, hours], or @file"},
     "benefits": {"type": json_value, "help": "JSON list of [name, type, description], or @file"},
     "pools": {"type": name_pools, "help": "JSON object with the lists female, male, neutral and last, or @file"},

@@ -1,4 +1,7 @@
-"""CSV exports for charts and dashboards, and the job that runs the whole analysis."""
+"""CSV exports for charts and dashboards, and the job that runs the whole analysis.
+
+Each export lies at ``<output>/<name>`` after every run.
+"""
 
 from __future__ import annotations
 
@@ -78,7 +81,7 @@ def publish_analysis(
         }
 
         def write(name: str) -> None:
-            save = store.export_csv if name in EXPORTS else store.replace
+            save = store.export if name in EXPORTS else store.replace
             save(name, results[name]())
 
         concurrently(spark, *[partial(write, name) for name in results])
@@ -97,9 +100,9 @@ def publish_analysis(
 
 def _export(spark: SparkSession, output: str | None, name: str, rows: DataFrame) -> DataFrame:
     store = Store(spark, output)
-    exported = store.export_csv(name, rows)
+    store.export(name, rows)
     store.commit()
-    return exported
+    return store.read(name)
 
 
 def _department_kpis(hr: Warehouse) -> DataFrame:

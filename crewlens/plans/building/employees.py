@@ -45,9 +45,10 @@ def pseudonymize_names(
     """
     store = Store(spark, output)
     hr = Warehouse.open(spark, source).overlaid(store)
-    written = store.replace(EMPLOYEES.name, with_pseudonyms(hr.employees, pools), extra=["renamed"])
+    renamed = with_pseudonyms(hr.employees, pools)
+    store.replace(EMPLOYEES.name, renamed.drop("renamed"))
     store.commit()
-    return written.select("employee_id", "first_name", "last_name", "email", "renamed")
+    return renamed.select("employee_id", "first_name", "last_name", "email", "renamed")
 
 
 def repair_job_ids(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -58,9 +59,9 @@ def repair_job_ids(spark: SparkSession, source: Source, output: str | None = Non
     store = Store(spark, output)
     hr = Warehouse.open(spark, source).overlaid(store)
     repaired = with_repaired_job_ids(hr.employees, hr.hr_extract, hr.job_roles)
-    written = store.replace(EMPLOYEES.name, repaired, extra=["repaired"])
+    store.replace(EMPLOYEES.name, repaired.drop("repaired"))
     store.commit()
-    return written.select("employee_id", "job_id", "repaired")
+    return repaired.select("employee_id", "job_id", "repaired")
 
 
 def employees_from(accepted: DataFrame, departments: DataFrame, job_roles: DataFrame) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import narrowed_to
 from crewlens.operators.latest import latest_per_key
 from crewlens.plans.intake.submissions import CORRECTION_ORDER, is_accepted, is_correction, with_verdict
 from crewlens.plans.writing import APPENDED_SUBMISSIONS, append_rows, ensure_copy
 from crewlens.schema import PERFORMANCE_REVIEWS as REVIEWS
 from crewlens.session import concurrently
-from crewlens.sources.scratch import ScratchTable
+from crewlens.sources.scratch import ScratchTable, materialize
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -32,7 +31,7 @@ def append_reviews(spark: SparkSession, source: Source, output: str | None = Non
     with ScratchTable(spark) as scratch:
         accepted = _screen(submissions, hr, store, scratch)
         reviews = accepted.select("submission_id", *REVIEWS.columns[1:])
-        appended = append_rows(store, REVIEWS, reviews, ["submission_id"], extra=["submission_id"])
+        appended = append_rows(store, REVIEWS, reviews, ["submission_id"])
     store.append(APPENDED_SUBMISSIONS, appended.select("submission_id", REVIEWS.key))
     store.commit()
     return appended
@@ -42,7 +41,7 @@ def merge_review_corrections(spark: SparkSession, source: Source, output: str |
     """Upsert each review's last valid correction, and return the whole table with each row's ``action``.
 
     A correction replaces all of a review's values, or inserts the review if its id is new. Invalid ones go to
-    ``refused_submissions``. Only the corrected rows are written.
+    ``refused_submissions``. Only the files that hold corrected reviews are written again.
     """
     store = Store(spark, output)
     hr = Warehouse.open(spark, source).overlaid(store)
@@ -51,9 +50,10 @@ def merge_review_corrections(spark: SparkSession, source: Source, output: str |
         accepted = _screen(submissions, hr, store, scratch)
         winners = latest_per_key(accepted, [REVIEWS.key], CORRECTION_ORDER, REVIEWS.columns[1:]).drop(*CORRECTION_ORDER)
         before = store.read(REVIEWS.name)
-        targets = narrowed_to(before.select(REVIEWS.key), accepted.select(REVIEWS.key))
+        targets = store.read_keys(REVIEWS.name, accepted.select(REVIEWS.key).distinct()).select(REVIEWS.key)
         changes = winners.join(targets.withColumn("action", F.lit("updated")), REVIEWS.key, "left")
-        changed = store.upsert(REVIEWS.name, changes.fillna({"action": "inserted"}), REVIEWS.key, extra=["action"])
+        changed = materialize(changes.fillna({"action": "inserted"}))
+    store.upsert(REVIEWS.name, changed.drop("action"), REVIEWS.key)
     store.commit()
     return changed.unionByName(before.join(changed, REVIEWS.key, "left_anti").withColumn("action", F.lit("kept")))
 

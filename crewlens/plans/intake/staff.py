@@ -32,9 +32,9 @@ def merge_extract(spark: SparkSession, source: Source, output: str | None = None
 
     departments, job_roles = concurrently(spark, partial(extend, DEPARTMENTS), partial(extend, JOB_ROLES))
     merged = merge_employees(hr.employees, employees_from(accepted, departments, job_roles))
-    written = store.replace(EMPLOYEES.name, merged, extra=["action"])
+    store.replace(EMPLOYEES.name, merged.drop("action"))
     store.commit()
-    return written
+    return merged
 
 
 def merge_employees(stored: DataFrame, incoming: DataFrame) -> DataFrame:

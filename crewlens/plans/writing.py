@@ -27,17 +27,12 @@ def next_id(rows: DataFrame, key: str) -> int:
     return (rows.agg(F.max(key)).first()[0] or 0) + 1
 
 
-def replace_with_new_ids(store: Store, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Write rows as the table, with its key counting from 1 in an order that tells them all apart."""
-    return store.replace(table.name, table.conform(number_rows(rows, order_by, table.key).select(*table.columns)))
-
-
-def append_rows(
-    store: Store, table: Table, rows: DataFrame, order_by: Sequence[str], extra: Sequence[str] = ()
-) -> DataFrame:
+def append_rows(store: Store, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Append rows under the table's declared schema, continuing its ids in an order that tells them all apart.
 
-    Returns the appended rows, with the ``extra`` columns in front of the table's own.
+    Returns the appended rows. Columns that the table lacks are not stored, and come in front of its own.
     """
     numbered = number_rows(rows, order_by, table.key, next_id(store.read(table.name), table.key))
-    return store.append(table.name, table.conform(numbered, extra), extra)
+    appended = table.conform(numbered, [column for column in rows.columns if column not in table.columns])
+    store.append(table.name, appended.select(table.columns))
+    return appended

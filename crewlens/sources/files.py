@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -34,13 +35,10 @@ class Location:
         """The names in this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._files.listStatus(self._handle)] if self.exists() else []
 
-    def fingerprint(self) -> str:
-        """A short text that changes when files are added, removed or rewritten here."""
-        if not self.exists():
-            return "absent"
-        content = self._files.getContentSummary(self._handle)
-        modified = self._files.getFileStatus(self._handle).getModificationTime()
-        return f"{content.getFileCount()}:{content.getLength()}:{modified}"
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. The target must not exist yet."""
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise FileExistsError(target.path)
 
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
@@ -60,8 +58,7 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._handle, self._handle):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
 
 
 class TemporaryFolder(Location):
@@ -78,3 +75,10 @@ class TemporaryFolder(Location):
     def discard(self) -> None:
         self._files.delete(self._handle, True)
         self._files.cancelDeleteOnExit(self._handle)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the path, size and time of every file in these places. No file is opened."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{digest}"

@@ -3,6 +3,8 @@
 Spark writes every result to a new folder and nothing is overwritten. A small JSON file in ``_commits`` then
 says which folders make up each table. A job that stops before its commit leaves the old state in force, a
 reader keeps the state that it opened, and of two jobs that start from one state only the first can commit.
+
+Exports are for tools that know nothing of commits, so the commit also moves each one to a fixed path.
 """
 
 from __future__ import annotations
@@ -11,34 +13,35 @@ import json
 import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewlens.operators.latest import latest_per_key
 from crewlens.schema import SchemaMismatch
 from crewlens.sources.csv_files import read_csv, write_csv
 from crewlens.sources.files import Location
+from crewlens.sources.key_ranges import KeyRange, files_near, measure_files, write_in_ranges
 from crewlens.sources.literal import literal_table
-from crewlens.sources.scratch import temporary_folder
+from crewlens.sources.scratch import ScratchTable, temporary_folder
 
-MAX_UPSERT_FOLDERS = 16
+# So many appended folders are gathered into one, so many of those into one again, and so on.
+APPENDS_GATHERED = 8
 
 _WRITTEN_FOLDER = re.compile(r"\w+/\d{6,}-[0-9a-f]{12}")
 
 
 @dataclass
 class _Entry:
-    """Where a table's rows lie. Rows in ``upserts`` override earlier rows with the same ``key``."""
+    """Where a table's rows lie: in whole ``folders``, and in the single ``files`` that upserts keep track of."""
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: str | None = None
+    files: dict[str, KeyRange] = field(default_factory=dict)
+    appends: int = 0
     format: str = "parquet"
     stamp: str | None = None
 
@@ -52,19 +55,16 @@ class Store:
 
     Without a folder the store is temporary and lasts until the application ends. ``notes`` is a small
     dictionary that is committed with the tables, for a job to record what it has already done.
-
-    The writing methods return a scan of the rows that they wrote. Columns named in ``extra`` are in that scan
-    but do not become part of the table, which lets a job report on its changes without computing them twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = (temporary_folder(spark) if folder is None else Location(spark, folder)).path
-        self._commits = Location(spark, f"{self.folder}/_commits")
+        self._root = Location(spark, self.folder)
         self._lock = threading.Lock()
-        newest = max((name for name in self._commits.children() if name.endswith(".json")), default=None)
-        state = json.loads((self._commits / newest).read_text()) if newest else {}
-        self.version: int = state.get("version", 0)
+        self._drafts: dict[str, str] = {}
+        self.version = self._newest_version()
+        state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict = state.get("notes", {})
         self._tables = {name: _Entry(**entry) for name, entry in state.get("tables", {}).items()}
 
@@ -72,16 +72,15 @@ class Store:
         return name in self._tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table now, for tools that read the files themselves."""
+        """The folders and files that hold exactly the table's rows now, for tools that read them themselves."""
         entry = self._entry(name)
-        return [f"{self.folder}/{folder}" for folder in entry.folders + entry.upserts]
+        return [self._path(part) for part in [*entry.folders, *entry.files]]
 
     def unused_paths(self) -> list[str]:
         """The folders of replaced tables and unfinished jobs. They can go once no job or reader is active."""
-        root = Location(self.spark, self.folder)
-        names = [name for name in root.children() if not name.startswith(("_", "."))]
-        written = {f"{name}/{child}" for name in names for child in (root / name).children()}
-        used = {"/".join(folder.split("/")[:2]) for e in self._tables.values() for folder in e.folders + e.upserts}
+        names = [name for name in self._root.children() if not name.startswith(("_", "."))]
+        written = {f"{name}/{child}" for name in names for child in (self._root / name).children()}
+        used = {"/".join(part.split("/")[:2]) for e in self._tables.values() for part in [*e.folders, *e.files]}
         return [f"{self.folder}/{folder}" for folder in sorted(written - used) if _WRITTEN_FOLDER.fullmatch(folder)]
 
     def stamp(self, name: str) -> str | None:
@@ -90,60 +89,67 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         entry = self._entry(name)
-        rows = self._scan(entry.folders, entry.struct, entry.format)
-        if not entry.upserts:
-            return rows
-        overridden = self._scan(entry.upserts, entry.struct).select(entry.key)
-        return self._newest_upserts(entry).unionByName(rows.join(overridden, entry.key, "left_anti"))
-
-    def replace(self, name: str, rows: DataFrame, extra: Sequence[str] = (), stamp: str | None = None) -> DataFrame:
-        """Make rows the whole content of a table."""
+        return self._scan([*entry.folders, *entry.files], entry)
+
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows with some values of the integer key, from only the files that can hold them. Keys are read twice."""
+        entry = self._entry(name)
+        return self._scan(self._files_near(entry, keys), entry).join(keys, keys.columns, "left_semi")
+
+    def replace(self, name: str, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+        """Make rows the whole content of a table, and return a scan of them."""
         folder = self._write(name, rows)
         with self._lock:
-            self._tables[name] = _Entry(rows.drop(*extra).schema.jsonValue(), [folder], stamp=stamp)
-        return self._scan([folder], rows.schema)
+            self._tables[name] = _Entry(rows.schema.jsonValue(), [folder], stamp=stamp)
+        return self.read(name)
 
-    def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like ``replace``, but as CSV files with a header."""
-        folder = self._new_folder(name)
-        write_csv(rows, f"{self.folder}/{folder}")
+    def export(self, name: str, rows: DataFrame, file_format: str = "csv") -> DataFrame:
+        """Like ``replace``, but the commit moves the files to ``<name>`` if they are CSV, or to ``<name>.parquet``.
+
+        What was there before is kept among the ``unused_paths``. The scan returned is valid until the commit.
+        """
+        draft, target = self._new_folder("exports"), {"csv": name, "parquet": f"{name}.parquet"}[file_format]
+        if file_format == "csv":
+            write_csv(rows, self._path(draft))
+        else:
+            rows.write.parquet(self._path(draft))
         with self._lock:
-            self._tables[name] = _Entry(rows.schema.jsonValue(), [folder], format="csv")
+            self._tables[name] = _Entry(rows.schema.jsonValue(), [target], format=file_format)
+            self._drafts[target] = draft
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table without touching the ones it has."""
-        entry = self._entry_to_extend(name, rows.drop(*extra).schema)
-        folder = self._write(name, rows)
-        entry.folders.append(folder)
-        return self._scan([folder], rows.schema)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. The number of its folders grows with the logarithm of the number of appends."""
+        self._add_folder(name, self._entry_to_extend(name, rows.schema), self._write(name, rows))
 
-    def upsert(self, name: str, rows: DataFrame, key: str, extra: Sequence[str] = ()) -> DataFrame:
-        """Insert rows with distinct, non-null keys, overriding stored rows that have the same key.
+    def upsert(self, name: str, rows: DataFrame, key: str, removed: DataFrame | None = None) -> None:
+        """Insert rows with distinct, non-null integer keys in place of stored rows with these or the ``removed`` keys.
 
-        Only the changed rows are written; they are laid over the others when the table is read.
+        Only the files that can hold those keys are written again.
         """
-        if name not in self:
-            return self.replace(name, rows, extra)
-        entry = self._entry_to_extend(name, rows.drop(*extra).schema)
-        entry.key = key
-        if len(entry.upserts) >= MAX_UPSERT_FOLDERS:
-            entry.upserts = [self._write(name, self._newest_upserts(entry))]
-        folder = self._write(name, rows)
-        entry.upserts.append(folder)
-        return self._scan([folder], rows.schema)
+        entry = self._entry_to_extend(name, rows.schema)
+        with ScratchTable(self.spark) as scratch:
+            rows = scratch.save(rows)
+            keys = rows.select(key) if removed is None else rows.select(key).union(removed.select(key))
+            touched = self._files_near(entry, keys)
+            others = {file: entry.files[file] for file in entry.files.keys() - touched}
+            if count := rows.count() + sum(entry.files[file][2] for file in touched):
+                merged = rows.unionByName(self._scan(touched, entry).join(keys, key, "left_anti"))
+                folder = self._new_folder(name)
+                write_in_ranges(merged, count, key, others.values(), self._path(folder))
+                entry.files = others | self._measure([folder], entry, key)
 
     def route(self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]], append: bool = False) -> None:
         """Send each row to the table that ``to`` names, in one pass. ``tables`` gives the columns that each keeps."""
         folder = self._new_folder("routed")
-        rows.withColumn("table", to).write.partitionBy("table").parquet(f"{self.folder}/{folder}")
-        written = Location(self.spark, f"{self.folder}/{folder}").children()
+        rows.withColumn("table", to).write.partitionBy("table").parquet(self._path(folder))
+        written = (self._root / folder).children()
         for name, columns in tables.items():
             if not append:
                 self.drop(name)
             entry = self._entry_to_extend(name, rows.select(*columns).schema)
             if f"table={name}" in written:
-                entry.folders.append(f"{folder}/table={name}")
+                self._add_folder(name, entry, f"{folder}/table={name}")
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if there is one. Its files stay."""
@@ -155,9 +161,23 @@ class Store:
         with self._lock:
             version = self.version + 1
             tables = {name: asdict(entry) for name, entry in self._tables.items()}
-            state = {"version": version, "notes": self.notes, "tables": tables}
-            (self._commits / f"{version:010d}.json").create_text(json.dumps(state))
+            self._commit_file(version).create_text(json.dumps({"notes": self.notes, "tables": tables}))
             self.version = version
+            while self._drafts:
+                target, draft = (self._root / folder for folder in self._drafts.popitem())
+                if target.exists():
+                    target.move_to(self._root / self._new_folder("exports"))
+                draft.move_to(target)
+
+    def _commit_file(self, version: int) -> Location:
+        return self._root / f"_commits/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a binary search finds the last one without listing them."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._commit_file(version).exists())
 
     def _entry(self, name: str) -> _Entry:
         if name not in self:
@@ -174,23 +194,37 @@ class Store:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
+    def _path(self, part: str) -> str:
+        return f"{self.folder}/{self._drafts.get(part, part)}"
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(f"{self.folder}/{folder}")
+        rows.write.parquet(self._path(folder))
         return folder
 
-    def _scan(self, folders: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
-        paths = [f"{self.folder}/{folder}" for folder in folders]
+    def _scan(self, parts: Sequence[str], entry: _Entry) -> DataFrame:
+        paths = [self._path(part) for part in parts]
         if not paths:
-            return literal_table(self.spark, [], schema)
-        if file_format == "csv":
-            return read_csv(self.spark, paths, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _newest_upserts(self, entry: _Entry) -> DataFrame:
-        scans = [self._scan([folder], entry.struct) for folder in entry.upserts]
-        if len(scans) == 1:
-            return scans[0]
-        layers = reduce(DataFrame.union, [scan.withColumn("_layer", F.lit(n)) for n, scan in enumerate(scans)])
-        values = [name for name in entry.struct.names if name != entry.key]
-        return latest_per_key(layers, [entry.key], ["_layer"], values).select(*entry.struct.names)
+            return literal_table(self.spark, [], entry.struct)
+        if entry.format == "csv":
+            return read_csv(self.spark, paths, entry.struct)
+        return self.spark.read.schema(entry.struct).parquet(*paths, recursiveFileLookup=True)
+
+    def _add_folder(self, name: str, entry: _Entry, folder: str) -> None:
+        entry.folders.append(folder)
+        entry.appends += 1
+        gathered, appends = 1, entry.appends
+        while appends % APPENDS_GATHERED == 0:
+            gathered, appends = gathered + APPENDS_GATHERED - 1, appends // APPENDS_GATHERED
+        if gathered > 1:
+            entry.folders[-gathered:] = [self._write(name, self._scan(entry.folders[-gathered:], entry))]
+
+    def _files_near(self, entry: _Entry, keys: DataFrame) -> list[str]:
+        if entry.folders:
+            entry.files |= self._measure(entry.folders, entry, keys.columns[0])
+            entry.folders, entry.appends = [], 0
+        return files_near(entry.files, keys)
+
+    def _measure(self, folders: Sequence[str], entry: _Entry, key: str) -> dict[str, KeyRange]:
+        within_store = F.regexp_extract("_metadata.file_path", f".*/((?:{'|'.join(map(re.escape, folders))})/.+)", 1)
+        return measure_files(self._scan(folders, entry), key, within_store)

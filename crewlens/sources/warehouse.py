@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.schema import TABLES_BY_NAME, WAREHOUSE_TABLES, Table
-from crewlens.sources.files import Location
+from crewlens.sources.files import Location, fingerprint
 from crewlens.sources.literal import literal_table
 from crewlens.sources.store import Store
 
@@ -27,11 +26,11 @@ class Warehouse:
 
     @staticmethod
     def open(spark: SparkSession, source: Source) -> Warehouse:
-        """Open the output folder of a job, or a folder that holds each table as ``<name>.parquet``."""
-        if isinstance(source, Warehouse):
-            return source
-        store = Store(spark, source)
-        return _StoredWarehouse(store) if store.version else _ParquetWarehouse(spark, store.folder)
+        """Open the output folder of a job, or a folder that holds each table as ``<name>.parquet``.
+
+        In a folder that is both, a table that a job has committed comes before the Parquet one.
+        """
+        return source if isinstance(source, Warehouse) else _FolderWarehouse(Store(spark, source))
 
     @staticmethod
     def of(spark: SparkSession, **frames: DataFrame) -> Warehouse:
@@ -75,36 +74,29 @@ class Warehouse:
 Source = str | Warehouse
 
 
-class _StoredWarehouse(Warehouse):
+class _FolderWarehouse(Warehouse):
     def __init__(self, store: Store):
-        super().__init__(store.spark, lambda table: store.read(table.name))
+        super().__init__(store.spark, self._read)
         self._store = store
 
     def has(self, table: Table) -> bool:
-        return table.name in self._store
-
-    def fingerprint(self) -> str:
-        return _digest([self._store.paths(table.name) for table in WAREHOUSE_TABLES if table.name in self._store])
-
-
-class _ParquetWarehouse(Warehouse):
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, lambda table: spark.read.schema(table.struct).parquet(self._path(table)))
-        self._folder = folder
-
-    def _path(self, table: Table) -> str:
-        return f"{self._folder}/{table.name}.parquet"
-
-    def has(self, table: Table) -> bool:
-        return Location(self.spark, self._path(table)).exists()
+        return table.name in self._store or Location(self.spark, self._path(table)).exists()
 
     def verified(self, table: Table) -> DataFrame:
+        if table.name in self._store:
+            return super().verified(table)
         return table.conform(self.spark.read.parquet(self._path(table)))
 
     def fingerprint(self) -> str:
-        paths = [self._path(table) for table in WAREHOUSE_TABLES]
-        return _digest([(path, Location(self.spark, path).fingerprint()) for path in paths])
+        paths = []
+        for table in filter(self.has, WAREHOUSE_TABLES):
+            paths += self._store.paths(table.name) if table.name in self._store else [self._path(table)]
+        return fingerprint(self.spark, paths)
 
+    def _read(self, table: Table) -> DataFrame:
+        if table.name in self._store:
+            return self._store.read(table.name)
+        return self.spark.read.schema(table.struct).parquet(self._path(table))
 
-def _digest(value: object) -> str:
-    return hashlib.sha256(repr(value).encode()).hexdigest()
+    def _path(self, table: Table) -> str:
+        return f"{self._store.folder}/{table.name}.parquet"

@@ -11,7 +11,7 @@ from crewlens.operators.profiling import union_all
 from crewlens.plans.intake.submissions import CORRECTION_ORDER, is_accepted, is_correction, with_verdict
 from crewlens.plans.shared import REVIEW_ORDER, add_up
 from crewlens.schema import PERFORMANCE_REVIEWS
-from crewlens.sources.scratch import ScratchTable
+from crewlens.sources.scratch import Scratch
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 from crewlens.streaming.inbox import distinct_submissions
@@ -19,6 +19,7 @@ from crewlens.streaming.runner import Arrivals, read_arrivals, run_stream
 
 LATEST_TABLE = "current_reviews"
 MONTHLY_TABLE = "live_monthly_performance"
+ORIGINALS_TABLE = "original_scores"
 CORRECTIONS_TABLE = "corrections_in_force"
 
 _COUNTED = ("review_date", "score")
@@ -29,7 +30,7 @@ def stream_latest_review(
 ) -> DataFrame:
     """Keep ``current_reviews`` current: each employee's latest review by date, and their number of reviews.
 
-    The state is one row per employee, and each batch upserts only the employees that it touched.
+    The state is one row per employee, and each batch rewrites only the ranges of ids that it touched.
     """
     store = Store(spark, output)
     changed = (
@@ -53,20 +54,25 @@ def stream_monthly_performance(
 ) -> DataFrame:
     """Keep ``live_monthly_performance`` current as valid new reviews and corrections arrive.
 
-    The source's reviews are summed once, at the first start, and must not change afterwards. From then on a new
-    review is added to its month's totals, and a correction takes the version that it replaces out of its month.
+    The source's reviews are read once, at the first start, and their dates and scores stored in order of id. From
+    then on a new review is added to its month's totals, and a correction takes the version that it replaces out of
+    its month. To find that version, a batch reads only the ranges of ids that it corrects.
     """
     hr = Warehouse.open(spark, source)
     store = Store(spark, output)
 
     def update(batch: DataFrame) -> None:
-        with ScratchTable(spark) as scratch:
+        if ORIGINALS_TABLE not in store:
+            store.upsert(ORIGINALS_TABLE, hr.performance_reviews.select("review_id", *_COUNTED), "review_id")
+        with Scratch(spark) as scratch:
             judged = with_verdict(scratch.save(batch), hr.employees)
             valid = scratch.save(judged.where(is_accepted()).select("review_id", *CORRECTION_ORDER, *_COUNTED))
-            winners = _apply_corrections(valid.where(is_correction()), hr.performance_reviews, store)
+            winners = scratch.save(_newer_corrections(valid.where(is_correction()), store))
+            store.upsert(CORRECTIONS_TABLE, winners.drop("replaced"), "review_id")
             added = _contributions(valid.where(~is_correction()).unionByName(winners.drop("replaced")))
             removed = _contributions(winners.where(F.isnotnull("replaced")).select("replaced.*"), sign=-1)
-            so_far = store.read(MONTHLY_TABLE) if MONTHLY_TABLE in store else _contributions(hr.performance_reviews)
+            started = MONTHLY_TABLE in store
+            so_far = store.read(MONTHLY_TABLE) if started else _contributions(store.read(ORIGINALS_TABLE))
             months = add_up(union_all([so_far.select(*added.columns), added, removed]), ["month"])
             mean = rounded_ratio(F.col("score_sum"), F.col("score_count"))
             store.replace(MONTHLY_TABLE, months.where(F.col("reviews") > 0).withColumn("avg_score", mean))
@@ -75,13 +81,11 @@ def stream_monthly_performance(
     return store.read(MONTHLY_TABLE).select("month", "avg_score", "reviews").orderBy("month")
 
 
-def _apply_corrections(corrections: DataFrame, reviews: DataFrame, store: Store) -> DataFrame:
-    """Record the corrections that are newer than the version in force, and return them with what they ``replaced``."""
+def _newer_corrections(corrections: DataFrame, store: Store) -> DataFrame:
+    """The corrections that are newer than the version in force, with what they have ``replaced``."""
     # An original review has no time of receipt, so any correction is newer.
-    versions = reviews.select("review_id", *_COUNTED)
-    if CORRECTIONS_TABLE in store:
-        versions = versions.unionByName(store.read(CORRECTIONS_TABLE), allowMissingColumns=True)
-    challenged = versions.join(corrections.select("review_id").distinct(), "review_id", "left_semi")
+    ids = corrections.select("review_id").distinct()
+    challenged = union_all(store.read_keys(name, ids) for name in (ORIGINALS_TABLE, CORRECTIONS_TABLE) if name in store)
     contest = (
         corrections.withColumn("is_new", F.lit(True))
         .unionByName(challenged.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
@@ -91,8 +95,7 @@ def _apply_corrections(corrections: DataFrame, reviews: DataFrame, store: Store)
             latest(CORRECTION_ORDER, _COUNTED, where=~F.col("is_new")).alias("replaced"),
         )
     )
-    winners = contest.select("review_id", "winner.*", "replaced").where("is_new").drop("is_new")
-    return store.upsert(CORRECTIONS_TABLE, winners, "review_id", extra=["replaced"])
+    return contest.select("review_id", "winner.*", "replaced").where("is_new").drop("is_new")
 
 
 def _contributions(reviews: DataFrame, sign: int = 1) -> DataFrame:

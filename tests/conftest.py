@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import sys
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -70,6 +71,13 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> str:
+    """The URL of a new embedded database in the memory of Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch):
     """Call with n to make the nth commit from now raise ``Stopped``, before or after it takes effect."""

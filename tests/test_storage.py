@@ -1,7 +1,6 @@
 """Stores, scratch space, CSV and JDBC."""
 
 import csv
-import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +15,7 @@ from crewlens.sources.jdbc import read_database
 from crewlens.sources.literal import literal_table
 from crewlens.sources.scratch import ScratchTable, materialize, shared_folder
 from tests.odd_tables import ODD_TEXT
-from tests.support import assert_matches_sql, assert_rows, tuples, write_dataset
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, settings, tuples, write_dataset
 
 
 def pairs(spark, *rows):
@@ -55,14 +54,36 @@ def test_the_second_of_two_writers_cannot_commit(spark, output):
         second.commit()
 
 
-def test_upserts_override_and_are_gathered(spark, output, monkeypatch):
-    monkeypatch.setattr("crewlens.sources.store.MAX_UPSERT_FOLDERS", 2)
+def test_the_files_hold_exactly_the_rows_that_upserts_leave(spark, output):
     store = Store(spark, output)
     for step in range(5):
         store.upsert("t", pairs(spark, (step, f"last {step}"), (step + 1, None)), "key")
     store.append("t", pairs(spark, (9, "appended")))
-    assert_rows(store.read("t"), [*[(n, f"last {n}") for n in range(5)], (5, None), (9, "appended")])
-    assert len(store.paths("t")) <= 4
+    expected = [*[(n, f"last {n}") for n in range(5)], (5, None), (9, "appended")]
+    assert_rows(store.read("t"), expected)
+    assert_rows(spark.read.parquet(*store.paths("t")), expected)
+    assert len(store.paths("t")) == 2
+
+
+def test_only_the_touched_key_ranges_are_read_and_rewritten(spark, output, monkeypatch):
+    monkeypatch.setattr("crewlens.sources.key_ranges.ROWS_PER_FILE", 10)
+    store, rows = Store(spark, output), dict.fromkeys(range(0, 100, 2), "old")
+    store.upsert("t", pairs(spark, *rows.items()), "key")
+    store.commit()
+    before, store = set(store.paths("t")), Store(spark, output)
+    changes = {-5: "new", 2: "new", 3: "new", 39: "between two files", 98: "new"}
+    store.upsert("t", pairs(spark, *changes.items()), "key", removed=pairs(spark, (4, None)))
+    assert_rows(store.read("t"), [row for row in (rows | changes).items() if row[0] != 4])
+    assert (len(before), len(before & set(store.paths("t")))) == (5, 3)
+    found = store.read_keys("t", pairs(spark, (40, None), (41, None)).select("key"))
+    assert tuples(found) == [(40, "old")] and len(found.inputFiles()) == 1
+
+
+def test_the_newest_commit_is_found(spark, output):
+    for version in range(12):
+        store = Store(spark, output)
+        assert store.version == version
+        store.commit()
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark):
@@ -126,7 +147,7 @@ def test_nothing_is_stored_if_one_table_does_not_fit(spark, tmp_path, output):
 def test_csv_keeps_all_text_and_other_readers_agree(spark):
     rows = list(enumerate([None, *ODD_TEXT, "\r", '"', '""', '\\"', "#", "\\N", "\t", "x" * 50_000]))
     store = Store(spark)
-    assert_rows(store.export_csv("t", pairs(spark, *rows)), rows)
+    assert_rows(store.export("t", pairs(spark, *rows)), rows)
     read_by_python = []
     for path in Path(store.paths("t")[0]).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
@@ -154,6 +175,29 @@ def test_ingest_sets_malformed_records_aside(spark, tmp_path, output, multiline,
     assert_rows(Store(spark, output).read("extract_malformed"), [(f"file:{file}", line) for line in damaged])
 
 
+@pytest.mark.parametrize("column", ["department", "years_with_curr_manager"])
+def test_a_stray_quote_costs_one_record_and_a_large_file_is_split(spark, tmp_path, output, column):
+    texts = ["two\nlines", "\n", ',\r\n\r\n"', f"a\n{extract_line(age='1')}\nb", f"{',' * 17}\n{',' * 17}"]
+    names = {n: texts[n // 100 % 5] if n % 50 == 49 else "Sales" for n in range(1000)}
+    quoted = {n: '"' + name.replace('"', '""') + '"' if n % 50 == 49 else name for n, name in names.items()}
+    lines = [extract_line(employee_number=str(n), department=name) for n, name in quoted.items()]
+    # Damaged on purpose, for the test.
+    lines[10] = lines[30] = extract_line(**{column: '"7'})
+    file = tmp_path / "extract.csv"
+    file.write_bytes("\n".join([",".join(HR_EXTRACT.columns), *lines]).encode())
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "7k"}):
+        loaded = ingest_extract_csv(spark, str(file), output)
+    assert_rows(loaded.select("employee_number", "department"), [r for r in names.items() if r[0] not in (10, 30)])
+    assert_rows(Store(spark, output).read("extract_malformed").select("raw_record"), [(lines[10],)] * 2)
+    assert len(loaded.inputFiles()) > 1
+
+
+def test_ingest_takes_other_column_names_if_they_are_mapped(spark, tmp_path):
+    names = {name.title().replace("_", ""): name for name in HR_EXTRACT.columns}
+    (tmp_path / "extract.csv").write_text(",".join(names) + "\n" + extract_line(employee_number="7"))
+    assert_rows(ingest_extract_csv(spark, str(tmp_path), column_names=names).select("employee_number"), [(7,)])
+
+
 @pytest.mark.parametrize(
     "header", [HR_EXTRACT.columns[::-1], HR_EXTRACT.columns[:-1], ["years", *HR_EXTRACT.columns[1:]]]
 )
@@ -165,13 +209,6 @@ def test_ingest_refuses_a_file_with_another_header(spark, tmp_path, output, head
     assert "hr_extract" not in Store(spark, output)
 
 
-@pytest.fixture
-def database(spark):
-    """The URL of a new embedded database in the memory of Spark's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.mark.parametrize("slices", [1, 7])
 def test_database_rows_come_back_exactly_once(spark, dataset, database, slices):
     Warehouse.open(spark, dataset.path).employees.write.jdbc(database, "employees")

@@ -7,12 +7,13 @@ from datetime import date, datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from crewlens import Store
 from crewlens.schema import PERFORMANCE_REVIEWS, REVIEW_INBOX, SURVEY_RESPONSES
 from crewlens.streaming.inbox import stream_review_intake, stream_submission_windows
 from crewlens.streaming.performance import stream_latest_review, stream_monthly_performance
-from crewlens.streaming.runner import read_arrivals
+from crewlens.streaming.runner import read_arrivals, run_stream
 from crewlens.streaming.sentiment import stream_department_sentiment
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -105,10 +106,25 @@ def test_a_correction_moves_a_review_and_a_stale_one_does_not(spark, deliver, ou
         return tuples(stream_monthly_performance(spark, hr, deliver(REVIEW_INBOX, rows), output))
 
     assert correct(submission=5, hour=12, month=2, score=4) == [(date(2025, 2, 1), 4.0, 1)]
+    hr = warehouse(spark)  # only the first batch reads the source's reviews
     assert correct(submission=9, hour=11, month=3, score=1) == [(date(2025, 2, 1), 4.0, 1)]
     assert correct(submission=6, hour=12, month=2, score=None) == [(date(2025, 2, 1), None, 1)]
 
 
+def test_forty_batches_leave_few_folders(spark, deliver, output):
+    for number in range(40):
+        folder = deliver(PERFORMANCE_REVIEWS, [{"review_id": number}])
+    store, folders = Store(spark, output), []
+
+    def route(batch):
+        store.route(batch, F.lit("ids"), {"ids": ["review_id"]}, append=True)
+        folders.append(len(store.paths("ids")))
+
+    run_stream("ids", read_arrivals(spark, folder, PERFORMANCE_REVIEWS, files_per_batch=1), store, route)
+    assert (len(folders), max(folders), folders[-1]) == (40, 11, 5)
+    assert_rows(Store(spark, output).read("ids"), [(number,) for number in range(40)])
+
+
 def test_with_an_interval_a_stream_keeps_running(spark, deliver, output):
     def arrive(review_id):
         review = {"review_id": review_id, "employee_id": 7, "review_date": date(2025, 1, review_id)}
