@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -15,6 +16,8 @@ from crewlens.session import concurrently
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
+_CURRENT_RUN = "publish_reports.run"
+
 
 def business_reports(run_date: date) -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
     return {
@@ -41,18 +44,20 @@ def publish_reports(
 ) -> DataFrame:
     """Publish the fifteen reports as tables, and return each one's ``row_count`` as read back.
 
-    Every report is committed as soon as it is written, stamped with the run date and the state of the warehouse.
-    A restart computes only the reports that lack the current stamp.
+    Every report is committed as soon as it is written, with the stamp of its run. A run that stopped is resumed if
+    the run date and every file of the warehouse are unchanged. In any other case all reports are computed.
     """
     hr = Warehouse.open(spark, source)
     store = Store(spark, output)
     reports = business_reports(run_date)
-    state = hr.fingerprint()
-    stamp = state and f"{run_date}/{state}"
+    inputs = f"{run_date}/{hr.fingerprint() or uuid.uuid4().hex}/"
+    stamp = store.notes.get(_CURRENT_RUN, "")
+    if not stamp.startswith(inputs) or all(store.stamp(name) == stamp for name in reports):
+        stamp = store.notes[_CURRENT_RUN] = inputs + uuid.uuid4().hex
 
     def publish(name: str) -> None:
         store.replace(name, reports[name](spark, hr), stamp=stamp)
         store.commit()
 
-    concurrently(spark, *[partial(publish, name) for name in reports if not stamp or store.stamp(name) != stamp])
+    concurrently(spark, *[partial(publish, name) for name in reports if store.stamp(name) != stamp])
     return row_counts({name: store.read(name) for name in reports}, "report")
