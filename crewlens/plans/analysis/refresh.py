@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.arithmetic import or_zero
+from crewlens.operators.joins import lookup_join, narrowed_to
 from crewlens.operators.latest import latest
 from crewlens.operators.profiling import union_all
 from crewlens.plans.shared import RESPONSE_ORDER, REVIEW_ORDER, SURVEY_SCORES
-from crewlens.schema import EMPLOYEE_TRAINING, PERFORMANCE_REVIEWS, SURVEY_RESPONSES
+from crewlens.session import concurrently
+from crewlens.sources.scratch import Scratch
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
 FEATURE_TABLE = "current_features"
+COUNTED_TABLE = "counted_enrollments"
+
+_STAFF_DIGEST = f"{FEATURE_TABLE}.staff"
 
 
 def refresh_employee_features(
@@ -23,19 +26,35 @@ def refresh_employee_features(
 ) -> DataFrame:
     """Fold a delivery of new reviews, enrollments and responses into the stored features, and return them.
 
-    The source gives the employees. Earlier deliveries are never read again: the table keeps the date and id
-    behind each latest score, so old facts that arrive late cannot displace newer ones. Only changed and new
-    employees are written. A delivery is recognized by its rows' ids, and one that comes again changes nothing.
+    Earlier deliveries are never read again. The table keeps the date and id behind each latest score, and
+    ``counted_enrollments`` the id of every enrollment, so facts may come in any order and any number of times. Only
+    the stored files near the delivered ids are read and written. The source gives the employees; when those have
+    changed, new ones are added and departed ones removed.
     """
     store = Store(spark, output)
-    facts = Warehouse.open(spark, delivery)
-    applied = store.notes.setdefault(f"{FEATURE_TABLE}.deliveries", [])
-    identity = _identify(facts)
-    if identity not in applied:
-        stored = store.read(FEATURE_TABLE) if FEATURE_TABLE in store else None
-        store.upsert(FEATURE_TABLE, _changes(Warehouse.open(spark, source).employees, stored, facts), "employee_id")
-        applied.append(identity)
-        store.commit()
+    staff, facts = Warehouse.open(spark, source).employees.select("employee_id"), Warehouse.open(spark, delivery)
+    enrollments = facts.employee_training.select("record_id", "employee_id").dropna().dropDuplicates(["record_id"])
+    if COUNTED_TABLE in store:
+        counted = store.read_keys(COUNTED_TABLE, enrollments.select("record_id"))
+        enrollments = enrollments.join(counted, "record_id", "left_anti")
+    with Scratch(spark) as scratch:
+        enrollments = scratch.save(enrollments)
+        news = scratch.save(_summaries(facts, enrollments))
+        known = narrowed_to(staff, news.select("employee_id"))
+        joined, departed = _staff_changes(staff, store, scratch)
+        changes = [news.join(known, "employee_id", "left_semi"), joined]
+        if FEATURE_TABLE in store:
+            changes.append(store.read_keys(FEATURE_TABLE, changes[0].select("employee_id")))
+        forgotten = None
+        if not departed.isEmpty():
+            forgotten = lookup_join(store.read(COUNTED_TABLE), departed, "employee_id", row_id="record_id")
+        counted = lookup_join(enrollments, known, "employee_id", "left_semi", row_id="record_id")
+        concurrently(
+            spark,
+            lambda: store.upsert(FEATURE_TABLE, _combined(union_all(changes)), "employee_id", departed),
+            lambda: store.upsert(COUNTED_TABLE, counted, "record_id", forgotten),
+        )
+    store.commit()
     return store.read(FEATURE_TABLE).select(
         "employee_id",
         F.col("review.review_id").alias("latest_review_id"),
@@ -47,38 +66,33 @@ def refresh_employee_features(
     )
 
 
-def _identify(facts: Warehouse) -> str:
-    """A digest of the delivered ids that does not depend on their order or on how they are split into files."""
-    hashes = union_all(
-        facts[table.name].select(F.xxhash64(F.lit(table.name), table.key).alias("hash"))
-        for table in (PERFORMANCE_REVIEWS, EMPLOYEE_TRAINING, SURVEY_RESPONSES)
-    )
-    digest = hashes.agg(F.count("*"), F.bit_xor("hash"), F.bit_xor(F.xxhash64("hash"))).first()
-    return hashlib.sha256(repr(tuple(digest)).encode()).hexdigest()
-
+def _staff_changes(staff: DataFrame, store: Store, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ids that joined and that departed. While a digest shows that there are none, nothing is compared."""
+    digest = list(staff.agg(F.count("*"), F.bit_xor(F.xxhash64("employee_id"))).first())
+    before, store.notes[_STAFF_DIGEST] = store.notes.get(_STAFF_DIGEST), digest
+    if FEATURE_TABLE not in store:
+        return staff, staff.limit(0)
+    if before == digest:
+        return staff.limit(0), staff.limit(0)
+    stored = store.read(FEATURE_TABLE).select("employee_id")
+    return staff.join(stored, "employee_id", "left_anti"), scratch.save(stored.join(staff, "employee_id", "left_anti"))
 
-def _changes(employees: DataFrame, stored: DataFrame | None, facts: Warehouse) -> DataFrame:
-    """The new feature rows of the employees who are in the delivery or not yet in the table."""
-    delivered = employees.select("employee_id")
-    for rows, summary in (
-        (facts.performance_reviews, latest(REVIEW_ORDER, ["score"]).alias("review")),
-        (facts.employee_training, F.count("*").alias("trainings_count")),
-        (facts.survey_responses, latest(RESPONSE_ORDER, SURVEY_SCORES).alias("response")),
-    ):
-        delivered = delivered.join(rows.groupBy("employee_id").agg(summary), "employee_id", "left")
-    delivered = delivered.fillna(0, "trainings_count")
-    if stored is None:
-        return delivered
 
-    before = stored.select("employee_id", F.struct("review", "trainings_count", "response").alias("before"))
-    has_news = F.isnotnull("review") | (F.col("trainings_count") > 0) | F.isnotnull("response")
-    return (
-        delivered.join(before, "employee_id", "left")
-        .where(has_news | F.isnull("before"))
-        .select(
-            "employee_id",
-            F.greatest("review", "before.review").alias("review"),
-            (F.col("trainings_count") + or_zero("before.trainings_count")).alias("trainings_count"),
-            F.greatest("response", "before.response").alias("response"),
+def _summaries(facts: Warehouse, enrollments: DataFrame) -> DataFrame:
+    """Up to three partial feature rows per employee, one from each kind of fact."""
+    return union_all(
+        rows.groupBy("employee_id").agg(summary)
+        for rows, summary in (
+            (facts.performance_reviews, latest(REVIEW_ORDER, ["score"]).alias("review")),
+            (enrollments, F.count("*").alias("trainings_count")),
+            (facts.survey_responses, latest(RESPONSE_ORDER, SURVEY_SCORES).alias("response")),
         )
     )
+
+
+def _combined(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("employee_id").agg(
+        F.max("review").alias("review"),
+        or_zero(F.sum("trainings_count")).alias("trainings_count"),
+        F.max("response").alias("response"),
+    )

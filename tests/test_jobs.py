@@ -1,19 +1,32 @@
 """What the batch jobs leave in their output folders, also after a stop or a second run."""
 
+import csv
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crewlens import Store, Warehouse
 from crewlens.cli import build_parser, main
-from crewlens.plans.analysis.exports import publish_analysis
+from crewlens.plans.analysis.exports import department_kpis, publish_analysis
 from crewlens.plans.analysis.refresh import refresh_employee_features
 from crewlens.plans.intake.reviews import append_reviews, merge_review_corrections
 from crewlens.plans.intake.staff import merge_extract
 from crewlens.plans.reports.adhoc import run_sql
 from crewlens.plans.reports.publish import business_reports, publish_reports
-from tests.support import DEFINITIONS, assert_matches_sql, assert_rows, records, tuples, warehouse
+from tests.odd_tables import odd_tables
+from tests.support import (
+    DEFINITIONS,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    records,
+    tuples,
+    warehouse,
+    write_dataset,
+)
 
 REPORTS = list(business_reports(date.min))
 
@@ -38,6 +51,43 @@ def test_a_restart_publishes_only_the_missing_reports(spark, odd, output, monkey
     assert later["no_recent_training"] == len(odd.rows("FROM employees SEMI JOIN departments USING (department_id)"))
 
 
+def test_a_file_rewritten_at_the_same_size_changes_the_state_of_the_warehouse(spark, tmp_path):
+    def state_with(score):
+        pq.write_table(arrow_table("performance_reviews", [{"review_id": 1, "score": score}]), part)
+        return part.stat().st_size, Warehouse.open(spark, str(tmp_path)).fingerprint()
+
+    part = tmp_path / "performance_reviews.parquet" / "part-0.parquet"
+    part.parent.mkdir()
+    (size, before), (same_size, after) = state_with(3), state_with(4)
+    assert size == same_size and before != after
+
+
+def test_a_finished_run_is_not_resumed(spark, empty, output):
+    for _ in range(2):
+        publish_reports(spark, empty.path, output)
+    assert Store(spark, output).version == 2 * len(REPORTS)
+
+
+def test_an_export_lies_once_at_a_fixed_path(spark, odd, output):
+    for _ in range(2):
+        department_kpis(spark, odd.path, output)
+    names = []
+    for path in Path(output, "dept_kpis").rglob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            names += [(record["department_name"],) for record in csv.DictReader(file)]
+    assert_rows(names, odd.rows("SELECT department_name FROM {{department_kpis}}"))
+    assert len(Store(spark, output).unused_paths()) == 1
+
+
+def test_one_folder_serves_as_source_and_output_and_its_files_match_the_table(spark, tmp_path):
+    folder = write_dataset(tmp_path, odd_tables()).path
+    assert not append_reviews(spark, folder, folder).isEmpty()
+    assert append_reviews(spark, folder, folder).isEmpty()
+    merge_review_corrections(spark, folder, folder)
+    files = spark.read.parquet(*Store(spark, folder).paths("performance_reviews"), mergeSchema=True)
+    assert_rows(files, Warehouse.open(spark, folder).performance_reviews.collect())
+
+
 def test_the_analysis_replaces_its_exports(spark, odd, empty, output):
     publish_analysis(spark, empty.path, output)
     publish_analysis(spark, odd.path, output)
@@ -97,29 +147,34 @@ def test_merging_an_extract_again_changes_nothing(spark, odd, output, stop_at_co
 def test_features_do_not_depend_on_how_facts_are_delivered(spark, odd, output, stop_at_commit):
     hr = Warehouse.open(spark, odd.path)
 
-    def deliver(number):
+    def deliver(number, split=3):
         facts = ("performance_reviews", "employee_training", "survey_responses")
-        parts = {name: hr[name].where(F.pmod(F.hash(hr[name].columns[0]), F.lit(3)) == number) for name in facts}
+        parts = {name: hr[name].where(F.pmod(F.hash(hr[name].columns[0]), F.lit(split)) == number) for name in facts}
         return refresh_employee_features(spark, hr, Warehouse.of(spark, **parts), output)
 
     deliver(2)
     with pytest.raises(stop_at_commit(1)):
         deliver(0)
+    deliver(1, split=2)
     for number in (0, 2, 1, 0):
         features = deliver(number)
     assert_matches_sql(features, odd, DEFINITIONS["current_features"])
 
 
-def test_a_refresh_writes_only_changed_and_new_employees(spark, output):
+def test_a_refresh_writes_only_changed_and_new_employees_and_drops_departed_ones(spark, output, monkeypatch):
     def refresh(staff, *enrollments):
         hr = warehouse(spark, employees=[{"employee_id": person} for person in staff])
         delivery = warehouse(spark, employee_training=records("record_id employee_id", *enrollments))
         return refresh_employee_features(spark, hr, delivery, output).select("employee_id", "trainings_count")
 
+    monkeypatch.setattr("crewlens.sources.key_ranges.ROWS_PER_FILE", 1)
     refresh([1, 2], (1, 1), (2, 2))
-    assert_rows(refresh([1, 2, 3], (3, 2), (4, 99)), [(1, 1), (2, 2), (3, 0)])
-    last_written = spark.read.parquet(Store(spark, output).paths("current_features")[-1])
+    before = Store(spark, output).paths("current_features")
+    assert_rows(refresh([1, 2, 3], (2, 2), (3, 2), (3, 2), (4, 99)), [(1, 1), (2, 2), (3, 0)])
+    last_written = spark.read.parquet(*set(Store(spark, output).paths("current_features")).difference(before))
     assert_rows(last_written.select("employee_id"), [(2,), (3,)])
+    assert_rows(refresh([1, 3], (5, 2)), [(1, 1), (3, 0)])
+    assert_rows(refresh([1, 2, 3], (2, 2)), [(1, 1), (2, 1), (3, 0)])
 
 
 @pytest.mark.parametrize("name", ["Sales", "x' OR '1'='1", "back\\slash\\", ":name", 'a "quoted", name'])
@@ -134,6 +189,20 @@ def test_sql_keeps_its_order_and_may_end_in_a_comment(spark, odd):
     assert tuples(run_sql(spark, odd.path, sql)) == odd.rows(sql)
 
 
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT count(*) FROM employees; -- all",
+        "DESCRIBE employees",
+        "SHOW TABLES",
+        "EXPLAIN SELECT 1",
+        "/* explain it */ explain formatted WITH x AS (SELECT 1) SELECT * FROM x;",
+    ],
+)
+def test_any_read_only_statement_runs(spark, odd, sql):
+    assert run_sql(spark, odd.path, sql).collect()
+
+
 def test_sql_names_the_missing_parameter(spark, odd):
     with pytest.raises(ValueError, match=":level"):
         run_sql(spark, odd.path, "SELECT * FROM employees WHERE job_level = :level")
@@ -146,6 +215,13 @@ def test_sql_names_the_missing_parameter(spark, odd):
         "SET a = b",
         "WITH x AS (SELECT 1) INSERT INTO surveys SELECT * FROM x",
         "SELECT 1); DROP VIEW (x",
+        "SELECT 1) UNION (SELECT 2",
+        "FROM surveys INSERT INTO a SELECT * INSERT INTO b SELECT *",
+        "EXECUTE IMMEDIATE 'DROP VIEW employees'",
+        "EXPLAIN DROP VIEW employees",
+        "RESET;",
+        "WITH x AS (SELECT 1) FROM x -- ;\nINSERT INTO surveys SELECT *;",
+        "BEGIN DROP VIEW employees; END",
     ],
 )
 def test_sql_must_be_a_query(spark, odd, sql):
