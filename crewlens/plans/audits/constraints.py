@@ -1,12 +1,13 @@
 """Audits of the rules declared in the schema. Each returns a row for every audited column, clean or not.
 
-The audited columns of all tables are stacked into one narrow table first, so an audit is a single aggregation
-however many rules there are.
+An audit scans each table once, however many of its columns have a rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from crewlens.functions.constants import constant_array
 from crewlens.operators.profiling import union_all
 from crewlens.schema import ALL_TABLES, INPUT_TABLES, INT, TABLES_BY_NAME, TEXT, WAREHOUSE_TABLES, Field, Table
+from crewlens.session import concurrently
 from crewlens.sources.literal import literal_table
 from crewlens.sources.warehouse import Source, Warehouse
 
 Rule = tuple[Table, Field]
+Audit = Callable[[SparkSession, Source, Sequence[Table]], DataFrame]
 
 
 class ConstraintViolation(RuntimeError):
@@ -28,7 +31,7 @@ def audit_unique(spark: SparkSession, source: Source, tables: Sequence[Table] =
     """Surplus rows under each key and unique name: a value that comes three times adds two violations."""
     hr = Warehouse.open(spark, source)
     rules = _rules(hr, tables, lambda field: field.unique)
-    values = _stack(hr, rules, lambda f: F.col(f.name).alias("text" if f.type == TEXT else "number"))
+    values = _stack(hr, rules)
     copies = values.dropna(how="all", subset=values.columns[1:]).groupBy(*values.columns).count()
     findings = copies.groupBy("rule").agg(
         F.sum("count").alias("checked"), F.sum(F.col("count") - 1).alias("violations")
@@ -45,7 +48,7 @@ def audit_foreign_keys(spark: SparkSession, source: Source, tables: Sequence[Tab
     rules = _rules(hr, tables, lambda field: field.parent)
     parents = list(dict.fromkeys(TABLES_BY_NAME[field.parent] for _, field in rules))
     parent_keys = [(parent, parent.fields[0]) for parent in parents]
-    keys = _stack(hr, rules + parent_keys, lambda field: F.col(field.name).alias("number")).dropna()
+    keys = _stack(hr, rules + parent_keys).drop("text").dropna()
 
     # The parents' keys are stacked after the rules, so a key without such a position has no parent row.
     rule = F.col("rule")
@@ -65,8 +68,11 @@ def audit_not_null(spark: SparkSession, source: Source, tables: Sequence[Table]
     """Nulls in each required column. Empty text is not null."""
     hr = Warehouse.open(spark, source)
     rules = _rules(hr, tables, lambda field: field.required)
-    nulls = _stack(hr, rules, lambda field: F.isnull(field.name).cast("int").alias("number"))
-    findings = nulls.groupBy("rule").agg(F.count("*").alias("checked"), F.sum("number").alias("violations"))
+
+    def totals(field: Field) -> list[Column]:
+        return [F.count("*").alias("checked"), F.count_if(F.isnull(field.name)).alias("violations")]
+
+    findings = _totals(hr, rules, totals, "checked bigint, violations bigint")
     return _row_per_rule(findings, rules).drop("max_length")
 
 
@@ -74,25 +80,25 @@ def audit_lengths(spark: SparkSession, source: Source, tables: Sequence[Table] =
     """Text that is longer than its column's limit, in code points, and the longest text found."""
     hr = Warehouse.open(spark, source)
     rules = _rules(hr, tables, lambda field: field.max_length)
-    lengths = _stack(hr, rules, lambda field: F.length(field.name).alias("number"))
-    limit = F.get(constant_array([field.max_length for _, field in rules], INT), "rule")
-    findings = lengths.groupBy("rule").agg(
-        F.max("number").alias("longest"), F.count_if(F.col("number") > limit).alias("violations")
-    )
-    return _row_per_rule(findings, rules)
 
+    def totals(field: Field) -> list[Column]:
+        length = F.length(field.name)
+        return [F.max(length).alias("longest"), F.count_if(length > field.max_length).alias("violations")]
 
-def enforce_constraints(hr: Warehouse) -> None:
-    """Raise ``ConstraintViolation`` unless the ten tables pass all four audits."""
-    findings = union_all(
-        audit(hr.spark, hr, WAREHOUSE_TABLES)
-        .where("violations > 0")
-        .select(F.format_string(f"{audit.__name__}: %d in %s.%s", "violations", "table_name", "column_name"))
-        .toDF("message")
-        for audit in (audit_unique, audit_not_null, audit_foreign_keys, audit_lengths)
-    )
-    if failures := findings.collect():  # at most one row per declared rule
-        raise ConstraintViolation("; ".join(failure.message for failure in failures))
+    return _row_per_rule(_totals(hr, rules, totals, "longest int, violations bigint"), rules)
+
+
+def enforce_constraints(
+    hr: Warehouse, audits: Sequence[Audit] = (audit_unique, audit_not_null, audit_foreign_keys, audit_lengths)
+) -> None:
+    """Raise ``ConstraintViolation`` unless the ten tables pass the audits."""
+
+    def failures(audit: Audit) -> list[str]:
+        broken = audit(hr.spark, hr, WAREHOUSE_TABLES).where("violations > 0").collect()  # one row per rule at most
+        return [f"{audit.__name__}: {row.violations} in {row.table_name}.{row.column_name}" for row in broken]
+
+    if messages := list(chain(*concurrently(hr.spark, *[partial(failures, audit) for audit in audits]))):
+        raise ConstraintViolation("; ".join(messages))
 
 
 def _rules(hr: Warehouse, tables: Sequence[Table], applies: Callable[[Field], object]) -> list[Rule]:
@@ -101,13 +107,32 @@ def _rules(hr: Warehouse, tables: Sequence[Table], applies: Callable[[Field], ob
     return [(table, field) for table in present for field in table.fields if applies(field)]
 
 
-def _stack(hr: Warehouse, rules: Sequence[Rule], value: Callable[[Field], Column]) -> DataFrame:
+def _per_table(rules: Sequence[Rule], columns: Callable[[Field], list[Column]]) -> dict[str, Column]:
+    """For each table, an array with the position and the columns of each ``rule`` that it has."""
+    structs: dict[str, list[Column]] = {}
+    for position, (table, field) in enumerate(rules):
+        structs.setdefault(table.name, []).append(F.struct(F.lit(position).alias("rule"), *columns(field)))
+    return {name: F.array(*entries) for name, entries in structs.items()}
+
+
+def _stack(hr: Warehouse, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule and row of its table: the position of the ``rule``, and a ``number`` or ``text``."""
     if not rules:
-        return literal_table(hr.spark, [], "rule int, number int")
-    return union_all(
-        hr[table.name].select(F.lit(n).alias("rule"), value(field)) for n, (table, field) in enumerate(rules)
-    )
+        return literal_table(hr.spark, [], "rule int, number bigint, text string")
+
+    def value(field: Field) -> list[Column]:
+        number, text = ("NULL", field.name) if field.type == TEXT else (field.name, "NULL")
+        return [F.expr(f"bigint({number}) AS number"), F.expr(f"string({text}) AS text")]
+
+    return union_all(hr[name].select(F.inline(values)) for name, values in _per_table(rules, value).items())
+
+
+def _totals(hr: Warehouse, rules: Sequence[Rule], totals: Callable[[Field], list[Column]], schema: str) -> DataFrame:
+    """One row per ``rule`` with its aggregates, which have this schema."""
+    if not rules:
+        return literal_table(hr.spark, [], f"rule int, {schema}")
+    found = union_all(hr[name].agg(figures.alias("rules")) for name, figures in _per_table(rules, totals).items())
+    return found.select(F.inline("rules"))
 
 
 def _row_per_rule(findings: DataFrame, rules: Sequence[Rule]) -> DataFrame:

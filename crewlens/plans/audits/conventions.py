@@ -15,6 +15,8 @@ from crewlens.schema import (
     FACT_TABLES,
     REVIEW_PERIOD_PATTERN,
     SCORE_RANGE,
+    TEXT,
+    Field,
 )
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -70,12 +72,13 @@ def audit_repeated_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Per fact table, the rows that repeat another row under a new id. Unique keys do not prevent those.
 
     The reports count such a row again, so ``repeats`` out of ``checked`` says how far their counts are inflated.
+    Text without a length limit is compared by its SHA-256 digest, so that it need not be shuffled.
     """
     hr = Warehouse.open(spark, source)
     checked = or_zero(F.sum("count"))
     return union_all(
         hr[table.name]
-        .groupBy(*table.columns[1:])
+        .groupBy(*map(comparable, table.fields[1:]))
         .count()
         .agg(
             F.lit(table.name).alias("table_name"),
@@ -87,6 +90,12 @@ def audit_repeated_facts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def comparable(field: Field) -> Column:
+    """A short value that is equal in two rows if the field is."""
+    is_long = field.type == TEXT and not field.max_length
+    return F.unhex(F.sha2(field.name, 256)).alias(field.name) if is_long else F.col(field.name)
+
+
 def _offences(hr: Warehouse, table: str, allowed: dict[str, Column]) -> DataFrame:
     bad_values = [F.when(~is_fine, F.col(column).cast("string")).alias(column) for column, is_fine in allowed.items()]
     offences = hr[table].select(F.lit(table).alias("table_name"), *bad_values)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crewlens.functions.arithmetic import rounded_ratio
 from crewlens.functions.people import tenure_band
 from crewlens.functions.totals import rounded_pooled_mean
-from crewlens.operators.joins import lookup_join
 from crewlens.operators.ordering import running_sums
+from crewlens.operators.profiling import union_all
 from crewlens.plans.shared import RESPONSE_ORDER, add_up, per_department, response_totals
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -64,10 +64,12 @@ def running_engagement(spark: SparkSession, source: Source) -> DataFrame:
     hr = Warehouse.open(spark, source)
     responses = hr.survey_responses.select("response_id", "employee_id", "response_date", "engagement_score")
     responses = responses.where(F.col("employee_id").isNotNull())
-    terms = {"total": F.col("engagement_score"), "scores": F.isnotnull("engagement_score").cast("int")}
-    summed = running_sums(responses, ["employee_id"], RESPONSE_ORDER, terms)
-    staff = hr.employees.select("employee_id")
-    known = lookup_join(summed, staff, "employee_id", "left_semi", row_id="response_id", census=responses)
+    # Each employee's own row has no date and so comes first in their sums, which saves a join.
+    staff = hr.employees.select("employee_id", F.lit(1).alias("on_staff"))
+    score = F.col("engagement_score")
+    terms = {"total": score, "scores": score.isNotNull().cast("int"), "known": F.col("on_staff")}
+    summed = running_sums(union_all([responses, staff]), ["employee_id"], RESPONSE_ORDER, terms)
+    known = summed.where((F.col("known") > 0) & F.isnull("on_staff"))
     return known.select(
         *responses.columns, rounded_ratio(F.col("total"), F.col("scores")).alias("running_avg_engagement")
     ).orderBy("employee_id", *RESPONSE_ORDER)

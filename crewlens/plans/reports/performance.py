@@ -9,6 +9,7 @@ from crewlens.functions.arithmetic import quotient, rounded_mean
 from crewlens.functions.people import full_name
 from crewlens.functions.totals import subtotals
 from crewlens.operators.joins import lookup_join
+from crewlens.operators.sizing import fits_broadcast
 from crewlens.plans.shared import latest_reviews, per_department, with_department_name
 from crewlens.sources.literal import literal_table
 from crewlens.sources.warehouse import Source, Warehouse
@@ -41,9 +42,14 @@ def below_department_average(spark: SparkSession, source: Source) -> DataFrame:
     ceiling = quotient(total + F.pmod(-total, count), count)
     bars = totals.select("department_id", "department_name", ceiling.alias("bar"))
     members = hr.employees.select("employee_id", full_name(), "department_id")
-    staff = lookup_join(members, bars, "department_id", row_id="employee_id")
+    # There is at most one bar per department, which Spark's estimate for a join does not know.
+    if fits_broadcast(hr.departments):
+        staff = members.join(F.broadcast(bars), "department_id")
+    else:
+        staff = lookup_join(members, bars, "department_id", row_id="employee_id")
+    low = reviews.where(F.col("score") < bars.agg(F.max("bar")).scalar())
     return (
-        lookup_join(reviews, staff, "employee_id", row_id="review_id")
+        lookup_join(low, staff, "employee_id", row_id="review_id", census=reviews)
         .where(F.col("score") < F.col("bar"))
         .select("employee_id", "full_name", "department_name", "score")
     )

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and would only be noticed, on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -28,8 +29,8 @@ AGGREGATING_QUERIES = [
 
 @pytest.fixture
 def plan_of(spark, odd, capsys):
-    def explain(name):
-        with settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+    def explain(name, sizes=AS_IF_LARGE):
+        with settings(spark, {**sizes, "spark.sql.maxMetadataStringLength": "1000"}):
             JOBS[name](spark, odd.path).explain()
         return capsys.readouterr().out
 
@@ -78,3 +79,41 @@ def test_only_the_needed_columns_are_read(plan_of):
 )
 def test_filters_reach_the_files(plan_of, name, pushed):
     assert pushed in plan_of(name)
+
+
+def scan_counts(plan):
+    return Counter(re.findall(r"FileScan parquet .*/(\w+)\.parquet", plan))
+
+
+def shuffle_keys(plan):
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange \w+partitioning\((.*)\)", plan)]
+
+
+@pytest.mark.parametrize(
+    "name", ["audit_unique", "audit_foreign_keys", "audit_not_null", "audit_lengths", "correlation_matrix"]
+)
+def test_each_table_is_scanned_once(plan_of, name):
+    assert set(scan_counts(plan_of(name)).values()) == {1}
+
+
+@pytest.mark.parametrize("name", ["audit_not_null", "audit_lengths"])
+def test_counting_audits_shuffle_no_rows(plan_of, name):
+    assert not shuffle_keys(plan_of(name))
+
+
+def test_repeats_are_found_without_shuffling_comments(plan_of):
+    assert "sha2(cast(comments" in plan_of("audit_repeated_facts")
+
+
+def test_running_means_shuffle_responses_for_the_window_and_the_sort_only(plan_of):
+    keys = shuffle_keys(plan_of("running_engagement"))
+    assert [key for key in keys if key[0] == "employee_id"] == [
+        ["employee_id", "response_date", "response_id"],
+        ["employee_id", "_block"],
+    ]
+
+
+def test_department_means_are_broadcast_and_thin_out_the_reviews(plan_of):
+    plan = plan_of("below_department_average", sizes={})
+    assert re.search(r"score#\d+ as bigint\) < Subquery", plan)
+    assert not re.search(r"SortMergeJoin \[department_id", plan)
