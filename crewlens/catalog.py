@@ -1,14 +1,15 @@
 """Every query and job by name."""
 
 from crewlens.plans.analysis import distributions, exports, features, overview, refresh, training_effect
-from crewlens.plans.audits import constraints, conventions
-from crewlens.plans.building import backfill, employees, extract, facts, lookups, reviewers, warehouse
+from crewlens.plans.audits import cleaning, constraints, conventions
+from crewlens.plans.building import backfill, employees, extract, facts, lookups, migration, reviewers, warehouse
 from crewlens.plans.hierarchy import calibration, leads
-from crewlens.plans.insights import departments, follow_up, history, participation, pay, retention
+from crewlens.plans.insights import departments, follow_up, history, movements, participation, pay, retention
 from crewlens.plans.intake import reviews, staff
 from crewlens.plans.models import attrition as attrition_models
 from crewlens.plans.models import performance as performance_models
 from crewlens.plans.models import segments
+from crewlens.plans.privacy import erasure, release
 from crewlens.plans.reports import adhoc, attrition, engagement, performance, programs, publish
 from crewlens.sources import jdbc
 from crewlens.streaming import inbox, sentiment
@@ -21,6 +22,7 @@ JOBS = {
         extract.ingest_extract_csv,
         extract.validate_extract,
         jdbc.read_database,
+        migration.migrate_database,
         warehouse.build_warehouse,
         warehouse.store_tables,
         lookups.dim_departments,
@@ -51,6 +53,10 @@ JOBS = {
         conventions.audit_value_domains,
         conventions.audit_reviewer_rules,
         conventions.audit_repeated_facts,
+        cleaning.clean_warehouse,
+        # Privacy
+        erasure.erase_employees,
+        release.release_deidentified_dataset,
         # Reports
         publish.publish_reports,
         performance.latest_review,
@@ -100,6 +106,8 @@ JOBS = {
         retention.attrition_cube,
         retention.retention_curve,
         retention.benefit_holder_attrition,
+        movements.headcount_bridge,
+        movements.attrition_drivers,
         participation.survey_participation,
         participation.approx_distinct_responders,
         follow_up.overdue_reviews,
