@@ -1,15 +1,11 @@
 """The transducer against tiktoken, and the decoder against Python's."""
 
-import base64
-
 import pyarrow as pa
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crewlens.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, encode_and_decode
-from crewlens.llm.queries import BPE_VOCABULARY, tokenizer_file
+from crewlens.llm.bpe import decode, encode, encode_and_decode
 from crewlens.llm.transducer import Transducer
 from crewlens.llm.utf8 import Utf8Machine
 from crewlens.sources.literal import literal_table
@@ -19,22 +15,6 @@ thorough = settings(deadline=None, database=None, derandomize=True, max_examples
 AWKWARD = ["'s", "'LL", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "a", "é", "7", "=", "…", "🙂"]
 
 
-@pytest.fixture(scope="module")
-def ranks():
-    lines = tokenizer_file(BPE_VOCABULARY).read_bytes().splitlines()
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-@pytest.fixture(scope="module")
-def codec():
-    return BytePairCodec.from_file(tokenizer_file(BPE_VOCABULARY))
-
-
-@pytest.fixture(scope="module")
-def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 @thorough
 @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join), min_size=1, max_size=4))
 def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(codec, library, texts):

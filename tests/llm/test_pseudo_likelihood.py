@@ -48,8 +48,12 @@ def test_words_are_predicted_from_both_sides(model):
 
 
 def test_a_masked_word_has_a_proper_distribution(model):
+    unseen = [f"unseen{number}" for number in range(10, 31)]
+    _, classes, _ = model.vocabulary.examples(Words([" ".join(unseen).encode()]))
+    choices = [*WORDS, *dict(zip(classes, unseen)).values()]
     for context in ("l1 r1 {} r3 l0", "l1 r1 {}"):
-        assert 0.99 < sum(math.exp(word_scores(model, context.format(word))[2]) for word in WORDS) < 1.00001
+        total = sum(math.exp(word_scores(model, context.format(word))[2]) for word in choices)
+        assert total == pytest.approx(1, abs=1e-5)
 
 
 def test_a_score_sums_the_words_of_one_text_and_prefers_their_true_order(spark, model):
