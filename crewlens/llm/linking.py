@@ -114,7 +114,7 @@ def _link_blocks(make_test: TestMaker, batch: pa.RecordBatch, bounds: np.ndarray
             for place, one in enumerate(group[:-1].tolist()):
                 _connect(parts, group, one, group[place + 1 :], test)
         roots, needed_again = ids[preferred[parts]], (blocks > 1) & (home == block)
-        payloads = pc.if_else(needed_again, rows["payload"], None)
+        payloads = rows["payload"].take(pa.array(np.arange(len(rows)), mask=~needed_again))
         columns = [rows["id"], pa.array(roots), rows["group"], rows["home"], rows["blocks"], payloads]
         yield [column.filter(needed_again | (roots != ids)) for column in columns]
 

@@ -10,6 +10,8 @@ import pytest
 from crewlens.llm import linking, near_duplicates
 from crewlens.llm.minhash import MinHash
 from crewlens.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from crewlens.sources.literal import literal_table
+from crewlens.sources.scratch import Scratch
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, shingles_of, words_of
 
 
@@ -51,6 +53,18 @@ def test_splitting_hot_groups_and_links_loses_nothing(spark, as_if_large, monkey
     assert in_order(found) == in_order(brute_force(corpus(), MinHash()))
 
 
+def test_split_groups_keep_their_payloads_in_every_portion_of_a_batch(spark):
+    rows = [(group, 1000 * group + n, b"%d " % (n // 2) * 4000, 100, 10) for group in range(6) for n in range(100)]
+    members = literal_table(spark, rows, "group long, id long, payload binary, size long, blocks long")
+
+    def equal(payloads):
+        return lambda one, others: np.array([payloads[one] == payloads[other] for other in others])
+
+    with Scratch(spark) as scratch:
+        groups = linking.lowest_connected(linking.spanning_links(members, equal, scratch), scratch).collect()
+    assert dict(groups) == {row[1]: row[1] // 2 * 2 for row in rows}
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, prose(0, 99)), (1, edited(prose(0, 99), 98)), (2, prose(0, 99)), *odd_rows()]
     docs = documents(spark, rows)
