@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.llm.arrays import bounds_of, portions
+from crewlens.llm.arrays import bounds_of, portions, run_bounds
 from crewlens.llm.memo import LOOKUP_BYTES, SegmentMemo, cut
 from crewlens.llm.tasks import PORTION_BYTES, Columns, list_column, map_batches, map_texts
 from crewlens.llm.transducer import Transducer
@@ -28,7 +28,6 @@ from crewlens.llm.utf8 import REPLACEMENT, Utf8Machine, are_whole
 # The published pattern by which GPT-2 style vocabularies cut text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES = regex.compile(SPLIT_PATTERN)
 _MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
@@ -37,6 +36,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
+        self._split = _compiled_pattern()
         self._transducer = Transducer(ranks)
         self._ids_of = SegmentMemo(self._encode_segments)
         # The extra last entry stands for every id that is not in the vocabulary.
@@ -81,7 +81,8 @@ class BytePairCodec:
         return pc.binary_join(list_column(chunks, bounds), b"").view(pa.string())
 
     def _encode_segments(self, segments: list[bytes]) -> pa.ListArray:
-        packed = [b"".join(map(self._encode_piece, _PIECES.findall(part.decode(errors="replace")))) for part in segments]
+        pieces = (self._split.findall(segment.decode(errors="replace")) for segment in segments)
+        packed = [b"".join(map(self._encode_piece, own)) for own in pieces]
         return list_column(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -90,6 +91,16 @@ class BytePairCodec:
         return self._transducer.encode(spelling) if token is None else token.to_bytes(4, sys.byteorder)
 
 
+def _compiled_pattern() -> regex.Pattern:
+    """The split pattern without the letters and digits newer than the Unicode version of Arrow and tiktoken."""
+    everything = np.arange(1, 0x40000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    newer = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
+    runs = run_bounds(np.array([ord(character) - place for place, character in enumerate(newer)]))
+    spans = "".join(f"{newer[first]}-{newer[stop - 1]}" for first, stop in pairwise(runs))
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[ {spans}]]", SPLIT_PATTERN), regex.V1)
+
+
 def _word_starts(text: np.ndarray) -> np.ndarray:
     """The spaces before other characters than white space. The pattern begins a piece there in any context."""
     spaces = np.flatnonzero(text[:-1] == ord(" "))

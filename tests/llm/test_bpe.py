@@ -13,6 +13,7 @@ from tests.llm.support import documents, in_order, odd_rows, prose
 
 thorough = settings(deadline=None, database=None, derandomize=True, max_examples=400)
 AWKWARD = ["'s", "'LL", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "a", "é", "7", "=", "…", "🙂"]
+AWKWARD += ["\u088f", "\U00011de0"]  # a letter and a digit of Unicode 17
 
 
 @thorough
