@@ -118,7 +118,8 @@ def passages(texts: Sequence[bytes], rule: PassageRule) -> tuple[np.ndarray, Int
     """The hash and the bytes of every run of ``min_words`` words."""
     words = Words(texts)
     firsts, bounds = words.sequence_starts(rule.min_words)
-    return words.sequence_hashes(firsts, rule.min_words).view(np.int64), _extents(words, owners_of(bounds), firsts, rule)
+    hashes = words.sequence_hashes(firsts, rule.min_words).view(np.int64)
+    return hashes, _extents(words, owners_of(bounds), firsts, rule)
 
 
 def verified_spans(copies: Sequence[bytes], sources: Sequence[bytes], rule: PassageRule) -> tuple[Intervals, ...]:

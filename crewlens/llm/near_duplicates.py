@@ -97,5 +97,5 @@ def _cluster_texts(clusters: DataFrame, sets: DataFrame, docs: DataFrame, scratc
     blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("n_shingles") / _BLOCK_SHINGLES))
     sizes = members.join(sets, "id").groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"))
     sized = scratch.save(lookup_join(members, sizes, "group", row_id="id"))
-    texts = without_repeated_rows(id_and_text(docs)).select("doc_id", F.col("text").cast("binary")).toDF("id", "payload")
-    return texts.dropna().join(sized, "id")
+    texts = without_repeated_rows(id_and_text(docs)).dropna()
+    return texts.select("doc_id", F.col("text").cast("binary")).toDF("id", "payload").join(sized, "id")

@@ -45,8 +45,8 @@ def read_warc(spark: SparkSession, path: str, *, strict: bool = True) -> DataFra
             for record in read_records(io.BufferedReader(file, _BUFFER_BYTES)):
                 if record.error and strict:
                     raise DamagedRecord(f"{uri} at byte {record.offset}: {record.error}")
-                kind, target = record.headers.get("warc-type"), record.headers.get("warc-target-uri")
-                yield uri, record.offset, kind, target, record.headers, record.http_headers, record.payload, record.error
+                named = record.headers.get("warc-type"), record.headers.get("warc-target-uri")
+                yield uri, record.offset, *named, record.headers, record.http_headers, record.payload, record.error
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows, size = [], 0

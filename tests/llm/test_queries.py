@@ -49,7 +49,8 @@ def test_token_digests_are_those_of_tiktoken(spark, corpus, library):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    encoded = [(n, text, library.encode_ordinary(text)) for n, text in corpus.rows("SELECT doc_id, text FROM documents")]
+    docs = corpus.rows("SELECT doc_id, text FROM documents")
+    encoded = [(n, text, library.encode_ordinary(text)) for n, text in docs]
     expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(text)) for n, text, ids in encoded]
     assert sorted(map(tuple, queries.bpe_round_trip(spark, corpus.path).collect())) == sorted(expected)
 
