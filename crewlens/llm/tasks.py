@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,6 +28,7 @@ Columns = Sequence
 PORTION_BYTES = 1 << 19
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -156,10 +158,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _supply_library(spark: SparkSession) -> None:
     """Make this package importable on executors where it is not installed."""
-    if spark.sparkContext in _supplied_contexts:
-        return
     package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
+    with _supplying:
+        if spark.sparkContext in _supplied_contexts or not package.is_dir():
+            return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
@@ -167,4 +169,4 @@ def _supply_library(spark: SparkSession) -> None:
         target = temporary_folder(spark) / f"{package.name}-modules.zip"
         target.create(content.getvalue())
         spark.sparkContext.addPyFile(target.uri)
-    _supplied_contexts.add(spark.sparkContext)
+        _supplied_contexts.add(spark.sparkContext)
