@@ -6,7 +6,7 @@ word has its share of the corpus counts. This factorization is a proper distribu
 a softmax over the classes only.
 
 Counting and training both cover every document. Training is local Adam in each task, with the weights averaged
-between rounds.
+between phases.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm.arrays import bounds_of, owners_of, sums
-from crewlens.llm.tasks import Columns, id_and_text, map_batches, map_texts, numbers, text_portions
+from crewlens.llm.tasks import Columns, collect_largest, id_and_text, map_batches, map_texts, numbers, text_portions
 from crewlens.llm.words import Words
 from crewlens.sources.scratch import Scratch
 
@@ -32,8 +32,8 @@ _ENDING_BYTES = 2
 _ENDINGS = 256**_ENDING_BYTES
 _COUNTING_BYTES = 1 << 22
 _BATCH_WORDS = 1024
-# Each round trains on the next lots of the documents. The early ones are short, while the tasks still diverge.
-_ROUND_BOUNDS = (0, 1, 4, 16, 64)
+# Each phase trains on the next lots of the documents. The early ones are short, while the tasks still diverge.
+_PHASE_BOUNDS = (0, 1, 4, 16, 64)
 _SLICE_WEIGHTS = 4096
 
 
@@ -183,10 +183,10 @@ def train_masked_model(
     vocabulary = _count_words(texts, shape)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     weights = WindowNetwork.random(shape, seed).weights
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), _ROUND_BOUNDS[-1])
-    for number, (first, stop) in enumerate([*pairwise(_ROUND_BOUNDS)] * epochs):
+    lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), _PHASE_BOUNDS[-1])
+    for number, (first, stop) in enumerate([*pairwise(_PHASE_BOUNDS)] * epochs):
         share = texts.where(lot.between(first, stop - 1)).select("text")
-        weights = _train_round(share, shared, weights, learning_rate / (1 + number) ** 0.5, seed + number)
+        weights = _train_phase(share, shared, weights, learning_rate / (1 + number) ** 0.5, seed + number)
     shared.destroy()
     return MaskedModel(vocabulary, weights)
 
@@ -230,11 +230,11 @@ def _count_words(texts: DataFrame, shape: Shape) -> Vocabulary:
     partial = map_batches(texts.select("text"), count, "word long, ending int, count long")
     with Scratch(texts.sparkSession) as scratch:
         counts = scratch.save(partial.groupBy("word", "ending").agg(total))
-        frequent = counts.orderBy(F.desc("count"), "word").limit(shape.counted_words).toArrow()
+        frequent = collect_largest(counts, F.col("count"), shape.counted_words, "word")
         return Vocabulary(shape, frequent, counts.groupBy("ending").agg(total, F.count("*").alias("words")).toArrow())
 
 
-def _train_round(texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
+def _train_phase(texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
     """The mean of the tasks' weights by the words that each saw. Executors add them up, a slice at a time."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

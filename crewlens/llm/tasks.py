@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -133,6 +133,19 @@ def map_groups(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def collect_largest(rows: DataFrame, value: Column, limit: int, *ties: str) -> pa.Table:
+    """The rows with the largest positive values, in order. The rows are read twice.
+
+    A plain sort and limit would send ``limit`` rows of every partition to one task. A logarithmic histogram first
+    tells from which value on rows can be among the largest.
+    """
+    band, lowest, reached = F.floor(16 * F.log2(value)), 0, 0
+    for lowest, count in sorted(rows.groupBy(band).count().collect(), reverse=True):
+        if (reached := reached + count) >= limit:
+            break
+    return rows.where(band >= lowest).orderBy(value.desc(), *ties).limit(limit).toArrow()
+
+
 def numbers(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
