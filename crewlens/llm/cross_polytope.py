@@ -1,7 +1,7 @@
 """Cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A unit vector is rotated and then hashed to the nearest signed axis. The rotation is three rounds of random signs
-and a fast Hadamard transform, which takes d log d steps instead of d squared. A table's code joins several hashes.
+A unit vector is rotated and then hashed to the nearest signed axis. The rotation applies random signs and a fast
+Hadamard transform three times, in d log d steps instead of d squared. A table's code joins several hashes.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class CrossPolytopeHash:
         units[: self.dimensions] = scaled.T / np.linalg.norm(scaled, axis=1)
         for used in range(0, self.bits, width.bit_length()):
             rotated = units
-            for signs in np.random.default_rng([self.seed, table, used]).choice([-1.0, 1.0], (_ROUNDS, width, 1)):
+            for signs in np.random.default_rng([self.seed, table, used]).choice([-1.0, 1.0], (_TRANSFORMS, width, 1)):
                 rotated = hadamard(rotated * signs)
             rotated = rotated[: 1 << self.bits - used - 1]
             yield np.concatenate([rotated, -rotated]).T
