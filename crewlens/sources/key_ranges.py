@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewlens.functions.constants import constant_array
 from crewlens.operators.ordering import with_block
 
 ROWS_PER_FILE = 1_000_000
@@ -30,8 +31,10 @@ def files_near(ranges: Mapping[str, KeyRange], keys: DataFrame) -> list[str]:
         return []
     cuts = sorted({cut for low, high, _ in ranges.values() for cut in (low, high)})
     # Even places are the gaps between the cuts, and odd places the cuts themselves.
-    placed = with_block(keys, keys.columns[0], cuts)
-    place = 2 * F.col("_block") + F.col(keys.columns[0]).isin(cuts).cast("int")
+    (key,) = keys.schema
+    placed = with_block(keys, key.name, cuts)
+    next_cut = F.get(constant_array(cuts, key.dataType), "_block")
+    place = 2 * F.col("_block") + F.equal_null(next_cut, key.name).cast("int")
     hit = [*sorted(row[0] for row in placed.select(place).distinct().collect()), math.inf]  # four per file at most
 
     def is_near(low: int, high: int, rows: int) -> bool:
