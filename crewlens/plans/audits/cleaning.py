@@ -76,7 +76,8 @@ def _clean(hr: Warehouse, table: Table, store: Store, scratch: Scratch) -> list[
         return parents.toDF(field.name, f"known_{field.name}")
 
     def log(changed: DataFrame, changes: Column) -> DataFrame:
-        return changed.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), F.inline(changes))
+        place = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")
+        return changed.select(*place, F.inline(changes))
 
     checked = lookup_joins(rows, {f.name: keys_of(f) for f in table.fields if f.parent}, "left", row_id=table.key)
     changes = F.array_compact(F.array(*[_change(name, *fix) for name, fix in fixes.items()]))

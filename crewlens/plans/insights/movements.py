@@ -28,7 +28,8 @@ def headcount_bridge(spark: SparkSession, source: Source) -> DataFrame:
     def position(name: str) -> Column:
         return F.when(attrition_flag() == 0, F.struct(F.col(name).alias("name"), F.col("monthly_income").alias("pay")))
 
-    stored = with_department_name(hr, hr.employees, "left").select("employee_id", position("department_name").alias("old"))
+    staff = with_department_name(hr, hr.employees, "left")
+    stored = staff.select("employee_id", position("department_name").alias("old"))
     incoming = _accepted(hr).select("employee_number", position("department").alias("new"))
     old, new = F.col("old"), F.when(F.isnull("employee_number"), F.col("old")).otherwise(F.col("new"))
     sides = [

@@ -10,6 +10,7 @@ from crewlens.functions.people import tenure_band
 from crewlens.functions.totals import rounded_pooled_mean
 from crewlens.operators.ordering import running_sums
 from crewlens.operators.profiling import union_all
+from crewlens.operators.sizing import fits_broadcast
 from crewlens.plans.shared import RESPONSE_ORDER, add_up, per_department, response_totals
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -64,12 +65,15 @@ def running_engagement(spark: SparkSession, source: Source) -> DataFrame:
     hr = Warehouse.open(spark, source)
     responses = hr.survey_responses.select("response_id", "employee_id", "response_date", "engagement_score")
     responses = responses.where(F.col("employee_id").isNotNull())
-    # Each employee's own row has no date and so comes first in their sums, which saves a join.
+    terms = {"total": F.col("engagement_score"), "scores": F.isnotnull("engagement_score").cast("int")}
     staff = hr.employees.select("employee_id", F.lit(1).alias("on_staff"))
-    score = F.col("engagement_score")
-    terms = {"total": score, "scores": score.isNotNull().cast("int"), "known": F.col("on_staff")}
-    summed = running_sums(union_all([responses, staff]), ["employee_id"], RESPONSE_ORDER, terms)
-    known = summed.where((F.col("known") > 0) & F.isnull("on_staff"))
+    if fits_broadcast(staff):
+        summed = running_sums(responses, ["employee_id"], RESPONSE_ORDER, terms)
+        known = summed.join(F.broadcast(staff), "employee_id", "left_semi")
+    else:
+        # Each employee's own row has no date and so comes first in their sums, which saves the shuffle of a join.
+        rows, terms = union_all([responses, staff]), {**terms, "known": F.col("on_staff")}
+        known = running_sums(rows, ["employee_id"], RESPONSE_ORDER, terms).where("known > 0 AND on_staff IS NULL")
     return known.select(
         *responses.columns, rounded_ratio(F.col("total"), F.col("scores")).alias("running_avg_engagement")
     ).orderBy("employee_id", *RESPONSE_ORDER)

@@ -124,7 +124,8 @@ def test_means_per_month_reviewer_and_trained_employee(spark):
 
 
 def test_each_audit_counts_what_breaks_its_rule(spark):
-    employees = staff(4, employee_id=[1, 1, 1, None], job_id=[None, 7, 7, None], gender=["é" * 20, "é" * 21, "", None])
+    genders = ["é" * 20, "é" * 21, "", None]
+    employees = staff(4, employee_id=[1, 1, 1, None], job_id=[None, 7, 7, None], gender=genders)
     hr = warehouse(spark, departments=SALES, employees=employees)
     for audit, expected in {
         constraints.audit_unique: ("employee_id", 2),
