@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.people import is_leaver
 from crewlens.operators.joins import lookup_join
-from crewlens.operators.profiling import union_all
 from crewlens.schema import EMPLOYEES, FACT_TABLES, INPUT_TABLES, SURVEY_RESPONSES, Table
 from crewlens.session import concurrently
 from crewlens.sources.literal import literal_table
