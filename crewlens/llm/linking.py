@@ -27,24 +27,30 @@ _ANCHORS = 8
 _LINKS_PER_TASK = 1_000_000
 
 
-def spanning_links(members: DataFrame, make_test: TestMaker, scratch: Scratch) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    make_test: TestMaker,
+    scratch: Scratch,
+    linkable: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
     """Pairs ``id`` and ``root`` that connect exactly what testing every pair within each group would connect.
 
     ``members`` has ``group``, ``id`` and ``payload``, and the group's ``size`` and the number of ``blocks`` into
     which it must be split to fit into tasks. Each block is linked on its own, together with a few anchors that all
     blocks of the group share. In a group of copies that connects nearly everything, at linear cost. Only members
-    left outside the largest part then meet the other blocks, in bounded tiles, so no link is lost.
+    left outside the largest part then meet the other blocks, in bounded tiles, so no link is lost. That step is
+    quadratic, so ``linkable`` may first take out the members that provably have no link at all.
     """
     home = F.pmod(F.xxhash64("id"), "blocks")
     anchor = F.pmod(F.xxhash64("id", "group"), "size") < _ANCHORS
     dealt = members.withColumns({"home": home, "anchor": anchor}).withColumn(
         "block", F.explode(F.when(anchor, _each(F.col("blocks"))).otherwise(F.array(home)))
     )
-    schema = "id long, root long, group long, home long, blocks long, payload binary"
+    schema = "id long, root long, group long, home long, size long, blocks long, payload binary"
     linked = scratch.save(map_groups(dealt, ["group", "block"], partial(_link_blocks, make_test), schema))
     links, split = linked.select("id", "root"), linked.where(F.col("payload").isNotNull())
     if not split.isEmpty():
-        tiles, link = _tiles(split, scratch), partial(_link_tiles, make_test)
+        tiles, link = _tiles(linkable(split), scratch), partial(_link_tiles, make_test)
         links = links.union(map_groups(tiles, ["group", "lane", "block"], link, "id long, root long"))
     return links.where(F.col("id") != F.col("root"))
 
@@ -71,10 +77,11 @@ def _each(count: Column) -> Column:
 
 def _tiles(split: DataFrame, scratch: Scratch) -> DataFrame:
     """The stragglers of each split group, dealt into lanes of a block's size, and each lane with each block."""
-    parts = split.groupBy("group", "blocks", "root").count()
-    lanes = F.ceil(F.col("blocks") * (1 - F.max("count") / F.sum("count")))
-    plans = parts.groupBy("group", "blocks").agg(F.max_by("root", "count").alias("main"), lanes.alias("lanes"))
-    members = lookup_join(split, scratch.save(plans.where(F.col("lanes") > 0).drop("blocks")), "group", row_id="id")
+    whole = ["group", "size", "blocks"]
+    lanes = F.ceil(F.col("blocks") * (F.sum("count") - F.max("count")) / F.col("size")).alias("lanes")
+    plans = split.groupBy(*whole, "root").count().groupBy(whole).agg(F.max_by("root", "count").alias("main"), lanes)
+    unsettled = scratch.save(plans.where(F.col("lanes") > 0).select("group", "main", "lanes"))
+    members = lookup_join(split, unsettled, "group", row_id="id")
     members = members.withColumn("straggler", F.col("root") != F.col("main"))
     residents = members.withColumn("lane", F.explode(_each(F.col("lanes")))).withColumn("block", F.col("home"))
     visitors = (
@@ -115,7 +122,7 @@ def _link_blocks(make_test: TestMaker, batch: pa.RecordBatch, bounds: np.ndarray
                 _connect(parts, group, one, group[place + 1 :], test)
         roots, needed_again = ids[preferred[parts]], (blocks > 1) & (home == block)
         payloads = rows["payload"].take(pa.array(np.arange(len(rows)), mask=~needed_again))
-        columns = [rows["id"], pa.array(roots), rows["group"], rows["home"], rows["blocks"], payloads]
+        columns = [rows["id"], pa.array(roots), *rows.select(["group", "home", "size", "blocks"]).columns, payloads]
         yield [column.filter(needed_again | (roots != ids)) for column in columns]
 
 

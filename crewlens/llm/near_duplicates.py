@@ -8,14 +8,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.llm.arrays import mix, sums
+from crewlens.llm.arrays import mix, owners_of, sums
 from crewlens.llm.linking import lowest_connected, spanning_links
 from crewlens.llm.minhash import MinHash
-from crewlens.llm.tasks import Columns, id_and_text, map_texts, matrix_column, releasing_shuffles, without_repeated_rows
+from crewlens.llm.tasks import (
+    Columns,
+    id_and_text,
+    map_batches,
+    map_texts,
+    matrix_column,
+    numbers,
+    releasing_shuffles,
+    text_portions,
+    without_repeated_rows,
+)
 from crewlens.llm.words import Words
 from crewlens.operators.joins import lookup_join
 from crewlens.sources.scratch import Scratch, materialize
@@ -42,7 +56,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
         candidates = spanning_links(_buckets(distinct_sets, scratch), minhash.signature_test, scratch)
         clusters = _cluster_texts(lowest_connected(candidates, scratch), distinct_sets, docs, scratch)
-        confirmed = spanning_links(clusters, minhash.exact_test, scratch)
+        confirmed = spanning_links(clusters, minhash.exact_test, scratch, partial(_sharing_enough, minhash, scratch))
 
         originals = distinct_sets.where(F.col("copies") > 1).select("fingerprint", "id")
         equal = lookup_join(sets.select("fingerprint", "doc_id"), originals, "fingerprint", row_id="doc_id")
@@ -99,3 +113,26 @@ def _cluster_texts(clusters: DataFrame, sets: DataFrame, docs: DataFrame, scratc
     sized = scratch.save(lookup_join(members, sizes, "group", row_id="id"))
     texts = without_repeated_rows(id_and_text(docs)).dropna()
     return texts.select("doc_id", F.col("text").cast("binary")).toDF("id", "payload").join(sized, "id")
+
+
+def _sharing_enough(minhash: MinHash, scratch: Scratch, members: DataFrame) -> DataFrame:
+    """The members of large clusters, less those with too many shingles that no other member has.
+
+    Such a text stays below the threshold even with the cluster's shortest one. Pages made from one template, all
+    alike but not alike enough, are thus settled by counting instead of being compared with each other.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows, texts in text_portions(batches):
+            hashes, bounds = Words(texts).shingle_sets(minhash.shingle_words)
+            columns, owners = [*numbers(rows, "group", "row"), np.diff(bounds)], owners_of(bounds)
+            yield *(column[owners] for column in columns), hashes.view(np.int64)
+
+    keyed, length = members.withColumn("row", F.xxhash64("id", "payload")), F.min("length").alias("length")
+    texts = keyed.select("group", "row", F.col("payload").alias("text"))
+    shingles = map_batches(texts, list_shingles, "group long, row long, length long, shingle long")
+    sole_owners = shingles.groupBy("group", "shingle").agg(F.when(F.count("*") == 1, F.min("row")).alias("row"), length)
+    counts = scratch.save(sole_owners.groupBy("group", "row").agg(F.count("*").alias("unshared"), length))
+    bounded = lookup_join(counts, counts.groupBy("group").agg(F.min("length").alias("shortest")), "group", row_id="row")
+    best = F.try_divide(F.col("length") - F.col("unshared"), F.col("shortest") + F.col("unshared"))
+    return scratch.save(keyed.join(bounded.where(best < minhash.threshold), ["group", "row"], "left_anti").drop("row"))

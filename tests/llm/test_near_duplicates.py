@@ -65,6 +65,20 @@ def test_split_groups_keep_their_payloads_in_every_portion_of_a_batch(spark):
     assert dict(groups) == {row[1]: row[1] // 2 * 2 for row in rows}
 
 
+def test_pages_of_one_template_are_not_compared_across_blocks(spark, monkeypatch):
+    def watched(split, scratch):
+        tiled.update(row.id for row in split.collect())
+        return tiles(split, scratch)
+
+    tiles, tiled = linking._tiles, set()
+    monkeypatch.setattr(linking, "_tiles", watched)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 20)
+    rows = [(n, " ".join([prose("template", 104), *(f"w{n}x{word}" for word in range(14))])) for n in range(300)]
+    rows.append((300, f"{rows[7][1]} more"))
+    dropped = group_near_duplicates(documents(spark, rows)).where("not kept").collect()
+    assert [(row.doc_id, row.component_id) for row in dropped] == [(300, 7)] and tiled == {7, 300}
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, prose(0, 99)), (1, edited(prose(0, 99), 98)), (2, prose(0, 99)), *odd_rows()]
     docs = documents(spark, rows)
