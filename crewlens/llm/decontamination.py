@@ -24,6 +24,8 @@ from crewlens.sources.scratch import Scratch, materialize
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # The fewest sketch hits that make a candidate, so that one stock phrase in an item does not.
 _SPARE_MINIMA = 3
+# The most 64-bit words in the filter that is broadcast. With a million minima it passes one shingle in two thousand.
+_FILTER_WORDS = 1 << 20
 
 
 def find_contamination(
@@ -63,7 +65,8 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) ->
     with releasing_shuffles(spark), Scratch(spark) as scratch:
         item_sets = scratch.save(_item_sets(items, width, threshold))
         sketches = scratch.save(_sketches(item_sets, threshold))
-        candidates = scratch.save(_candidates(texts, sketches, width))
+        probes = scratch.save(_possible_minima(_shingles(texts, "doc", width), sketches))
+        candidates = scratch.save(_candidates(probes, sketches))
         suspects = scratch.save(texts.join(candidates.select("doc"), "doc", "left_semi"))
         return materialize(_verified(candidates, suspects, item_sets, width))
 
@@ -106,9 +109,19 @@ def _sketches(item_sets: DataFrame, threshold: float) -> DataFrame:
     return item_sets.select("item", needed.alias("needed"), F.explode(minima).alias("hash"))
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """Sketches within the broadcast limit are probed during the scan, so that only hits are shuffled."""
-    probes = _shingles(texts, "doc", width).select("doc", "hash")
+def _possible_minima(shingles: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The documents' hashes that pass a blocked Bloom filter of all minima.
+
+    The filter has a bounded size however many items there are, so the corpus's shingles are never shuffled.
+    """
+    word = F.pmod("hash", F.lit(_FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (20, 26, 32)))
+    words = sketches.groupBy(word).agg(F.bit_or(bits).alias("set"))
+    probed = shingles.select("doc", "hash", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("set").bitwiseAND(bits) == bits).select("doc", "hash")
+
+
+def _candidates(probes: DataFrame, sketches: DataFrame) -> DataFrame:
     hits = lookup_join(probes, sketches, "hash", row_id="doc")
     counted = hits.groupBy("doc", "item", "needed").agg(F.count_distinct("hash").alias("hits"))
     return counted.where(F.col("hits") >= F.col("needed")).select("doc", "item")
