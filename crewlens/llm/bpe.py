@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm.arrays import bounds_of, portions, run_bounds
-from crewlens.llm.memo import LOOKUP_BYTES, SegmentMemo, cut
+from crewlens.llm.memo import SegmentMemo, cut
 from crewlens.llm.tasks import PORTION_BYTES, Columns, list_column, map_batches, map_texts
 from crewlens.llm.transducer import Transducer
 from crewlens.llm.utf8 import REPLACEMENT, Utf8Machine, are_whole
@@ -30,6 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# With the transducer, these keep a worker below 300 MB. Larger ones would trade memory for speed.
+_LOOKUP_BYTES = 1 << 20
+_MEMO_BYTES = 12 << 20
+
 
 class BytePairCodec:
     """A vocabulary of ranked byte strings, without special tokens. It gives the ids that ``tiktoken`` gives."""
@@ -38,7 +42,7 @@ class BytePairCodec:
         self._ranks = ranks
         self._split = _compiled_pattern()
         self._transducer = Transducer(ranks)
-        self._ids_of = SegmentMemo(self._encode_segments)
+        self._memo = SegmentMemo(pa.list_(pa.int32()), _MEMO_BYTES)
         # The extra last entry stands for every id that is not in the vocabulary.
         self._spellings = [REPLACEMENT] * (max(ranks.values()) + 2)
         for spelling, token in ranks.items():
@@ -54,7 +58,7 @@ class BytePairCodec:
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         segments, bounds = cut(texts, _word_starts)
-        ids = self._ids_of(segments)
+        ids = self._memo.values(segments, self._encode_segments)
         return list_column(ids.values, ids.offsets.to_numpy()[bounds])
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
@@ -110,7 +114,7 @@ def _word_starts(text: np.ndarray) -> np.ndarray:
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row, repeated or not. Null and empty texts have no tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    return map_texts(docs, lambda texts: [shared.value.encode(texts)], "token_ids array<int>", LOOKUP_BYTES)
+    return map_texts(docs, lambda texts: [shared.value.encode(texts)], "token_ids array<int>", _LOOKUP_BYTES)
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -139,4 +143,4 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         decoded = shared.value.decode(ids)
         return ids, decoded, pc.equal(decoded.view(pa.binary()), pa.array(texts, pa.binary()))
 
-    return map_texts(docs, round_trip, "token_ids array<int>, decoded string, lossless boolean", LOOKUP_BYTES)
+    return map_texts(docs, round_trip, "token_ids array<int>, decoded string, lossless boolean", _LOOKUP_BYTES)

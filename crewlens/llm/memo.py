@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 
 from crewlens.llm.arrays import bounds_of
 
-# The more text is looked up at once, the smaller is its share of distinct words.
-LOOKUP_BYTES = 1 << 22
-
 
 def cut(texts: Sequence[bytes], borders: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts and each text's bounds in them. ``borders`` gives the offsets at which to cut."""
@@ -28,11 +25,12 @@ def cut(texts: Sequence[bytes], borders: Callable[[np.ndarray], np.ndarray]) ->
 class SegmentMemo:
     """Remembers a function of byte strings in Arrow arrays. When full it starts afresh, which changes no value."""
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array], capacity_bytes: int = 48 << 20):
-        self._compute, self._capacity_bytes = compute, capacity_bytes
+    def __init__(self, value_type: pa.DataType, capacity_bytes: int):
+        self._value_type, self._capacity_bytes = value_type, capacity_bytes
         self._forget()
 
-    def __call__(self, segments: pa.Array) -> pa.Array:
+    def values(self, segments: pa.Array, compute: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+        """Holding on to ``compute`` would tie the memo and its owner into a cycle, and workers would free them late."""
         if self._known.nbytes + self._values.nbytes > self._capacity_bytes:
             self._forget()
         encoded = segments.dictionary_encode()
@@ -41,9 +39,9 @@ class SegmentMemo:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = encoded.dictionary.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        values = pa.concat_arrays([self._values, self._compute(new.to_pylist())])
+        values = pa.concat_arrays([self._values, compute(new.to_pylist())])
         self._known, self._values = pa.concat_arrays([self._known, new]), values
         return values.take(places).take(encoded.indices)
 
     def _forget(self) -> None:
-        self._known, self._values = pa.array([], pa.binary()), self._compute([])
+        self._known, self._values = pa.array([], pa.binary()), pa.array([], self._value_type)

@@ -57,6 +57,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

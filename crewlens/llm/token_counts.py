@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from crewlens.llm.arrays import sums
-from crewlens.llm.memo import LOOKUP_BYTES, SegmentMemo, cut
+from crewlens.llm.memo import SegmentMemo, cut
 from crewlens.llm.tasks import map_texts
 
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
 
+# The more text is looked up at once, the smaller is its share of distinct words.
+_LOOKUP_BYTES = 4 << 20
+_MEMO_BYTES = 48 << 20
 _UNREACHED = float("-inf")
 
 
@@ -46,7 +49,7 @@ class UnigramCounter:
             self._automaton.add_word(piece, (len(piece), score))
         self._automaton.make_automaton()
         self._crosses_words = any(_SPACE in piece.lstrip(_SPACE) for piece in scores)
-        self._counts_of = SegmentMemo(self._count_segments)
+        self._memo = SegmentMemo(pa.int32(), _MEMO_BYTES)
 
     @classmethod
     def from_file(cls, path: str | Path) -> UnigramCounter:
@@ -56,7 +59,7 @@ class UnigramCounter:
     def count(self, texts: Sequence[bytes]) -> np.ndarray:
         normalized = [self._model.normalize(text.decode(errors="replace")).encode() for text in texts]
         segments, bounds = cut(normalized, self._word_starts)
-        return sums(self._counts_of(segments).to_numpy(), bounds, np.int64)
+        return sums(self._memo.values(segments, self._count_segments).to_numpy(), bounds, np.int64)
 
     def _word_starts(self, text: np.ndarray) -> np.ndarray:
         """If no piece runs from one word into the next, every path passes the word starts and words count alone."""
@@ -91,4 +94,4 @@ class UnigramCounter:
 def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of the whole text for each row, repeated or not. Null and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(counter)
-    return map_texts(docs, lambda texts: [shared.value.count(texts)], "n_tokens long", LOOKUP_BYTES)
+    return map_texts(docs, lambda texts: [shared.value.count(texts)], "n_tokens long", _LOOKUP_BYTES)

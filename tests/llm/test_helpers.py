@@ -51,9 +51,12 @@ def test_stacked_and_merged_intervals_cover_the_right_points(rows, least):
 
 
 def test_a_full_memo_starts_afresh_with_the_same_values():
-    memo = SegmentMemo(lambda segments: pa.array(map(len, segments), pa.int64()), capacity_bytes=40)
+    def lengths(segments):
+        return pa.array(map(len, segments), pa.int64())
+
+    memo = SegmentMemo(pa.int64(), capacity_bytes=40)
     for size in range(12):
-        assert memo(pa.array([b"x" * size, b"ab", b"x" * size])).to_pylist() == [size, 2, size]
+        assert memo.values(pa.array([b"x" * size, b"ab", b"x" * size]), lengths).to_pylist() == [size, 2, size]
 
 
 def test_groups_stay_whole_across_batches(spark):
