@@ -61,11 +61,12 @@ def nearest_neighbors(
     """
     spark = vectors.sparkSession
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     vectors, queries = (_usable(rows).where(F.size("embedding") == dimensions) for rows in (vectors, queries))
-    family = CrossPolytopeHash(dimensions, max(1, (count // _BUCKET_VECTORS).bit_length()), seed)
 
     with releasing_shuffles(spark), Scratch(spark) as scratch:
+        vectors = scratch.save(_possible_neighbors(vectors, k))
+        family = CrossPolytopeHash(dimensions, max(1, (vectors.count() // _BUCKET_VECTORS).bit_length()), seed)
         waiting = scratch.save(queries.distinct())
         sample = waiting.orderBy(F.xxhash64("vec_id")).limit(tuning_queries).toArrow()
         probes = _tuned_probes(vectors, sample, family, tables, k, recall)
@@ -91,6 +92,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
+def _possible_neighbors(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, the lowest ids win every tie: ``k`` of them, and one more in case that one is the query.
+
+    They stand for the others exactly, and Spark applies such a limit before the shuffle too.
+    """
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 

@@ -33,11 +33,12 @@ def recall_of(found, matrix, query_ids):
     return hits / (10 * len(by_query))
 
 
-def test_recall_holds_beyond_the_tuning_queries_with_a_hot_vector(spark, as_if_large, monkeypatch):
+def test_recall_holds_beyond_the_tuning_queries_with_hot_copies_and_near_copies(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(neighbors, "_BLOCK_VECTORS", 300)
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(3000, 24)) * draw.uniform(0.8, 1.2, (3000, 1))
     matrix[::3] = matrix[0]
+    matrix[1::6] = matrix[1] + draw.normal(0, 0.01, (500, 24))
     vectors = table(spark, enumerate(matrix.tolist()))
     found = nearest_neighbors(vectors, vectors.where("vec_id % 10 = 0"), tuning_queries=40).collect()
     assert recall_of(found, matrix, range(0, 3000, 10)) >= 0.93
@@ -45,7 +46,7 @@ def test_recall_holds_beyond_the_tuning_queries_with_a_hot_vector(spark, as_if_l
 
 
 def test_unusable_vectors_take_no_part_and_all_others_are_returned(spark):
-    usable = [(0, [1.0, 0, 0]), (1, [-1.0, 0, 0]), (3, [0, 1.0, 0]), (2, [0, 0, 1.0]), (2, [0, 0, 1.0]), (2, [0, 0, 9.0])]
+    usable = [(0, [1.0, 0, 0]), (1, [-1.0, 0, 0]), (3, [0, 1.0, 0]), *((2, [0, 0, z]) for z in (1.0, 1.0, 9.0))]
     unusable = [None, [], [0.0, 0, 0], [1, None, 0], [1, math.nan, 0], [-math.inf, 0, 0], [1.0, 0]]
     vectors = table(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0, 0])])
     found = nearest_neighbors(vectors, vectors.where("vec_id = 0 or vec_id >= 10"), recall=0.1, tables=1).collect()
