@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm.arrays import bounds_of, find, run_bounds, sums
-from crewlens.llm.tasks import Columns, as_bytes, map_batches, map_texts, numbers, text_portions
+from crewlens.llm.tasks import Columns, as_bytes, collect_largest, map_batches, map_texts, numbers, text_portions
 from crewlens.operators.joins import lookup_join
 from crewlens.sources.scratch import Scratch
 
@@ -111,8 +111,8 @@ def train_language_model(examples: DataFrame, *, order: int = 3, max_nodes: int
         nodes = scratch.save(longest.withColumn("node", F.explode(suffixes)).groupBy("lang", "node").agg(total))
         sizes = scratch.save(nodes.groupBy("lang").agg(F.sum("count").alias("size")))
         # A shorter context is at least as frequent and has a lower number, so it is kept before the longer one.
-        ranked = lookup_join(nodes, sizes, "lang", row_id="node").orderBy(F.col("size") / F.col("count"), "node", "lang")
-        kept = ranked.limit(max_nodes).select("lang", "node", "count").toArrow()
+        sized = lookup_join(nodes, sizes, "lang", row_id="node")
+        kept = collect_largest(sized, F.col("count") / F.col("size"), max_nodes, "node", "lang")
     trees = {
         language: ContextTree(*numbers(kept.filter(pc.equal(kept["lang"], language)), "node", "count"), order)
         for language in sorted(kept["lang"].unique().to_pylist())
