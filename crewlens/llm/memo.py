@@ -16,7 +16,10 @@ def cut(texts: Sequence[bytes], borders: Callable[[np.ndarray], np.ndarray]) ->
     joined = b"".join(texts)
     text_bounds = bounds_of([len(text) for text in texts])
     begins = np.zeros(len(joined) + 1, bool)
-    begins[borders(np.frombuffer(joined, np.uint8))] = begins[text_bounds] = True
+    begins[borders(np.frombuffer(joined, np.uint8))] = True
+    # A cut before a text's last byte may have been chosen by the first byte of the next text.
+    begins[text_bounds - 1] = False
+    begins[text_bounds] = True
     offsets = np.flatnonzero(begins)
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, text_bounds)

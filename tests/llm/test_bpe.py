@@ -5,7 +5,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crewlens.llm.bpe import decode, encode, encode_and_decode
+from crewlens.llm.bpe import BytePairCodec, decode, encode, encode_and_decode
 from crewlens.llm.transducer import Transducer
 from crewlens.llm.utf8 import Utf8Machine
 from crewlens.sources.literal import literal_table
@@ -41,6 +41,11 @@ def test_any_merge_table_is_followed_even_if_transitions_are_forgotten(merges, t
     assert memoryview(Transducer(ranks, capacity=7).encode(text.encode())).cast("i").tolist() == merged(text)
 
 
+def test_a_text_is_encoded_alike_whatever_text_follows_it():
+    codec = BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"  ": 256, b"\n\n": 257})
+    assert codec.encode([b"a  ", b"b\n\n", b"", b"c"]).to_pylist() == [[97, 256], [98, 257], [], [99]]
+
+
 def test_lookahead_does_not_grow_with_a_run(ranks, library):
     transducer = Transducer(ranks)
     for run in ("a" * 50_001, "=" * 50_000, "ha" * 30_000):
