@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,13 @@ def stream_submission_windows(
 
     # Counting days from the epoch gives the UTC day in any session time zone.
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / _SECONDS_PER_DAY).cast("int"))
-    dated = distinct_submissions(spark, arrivals).select(utc_day.alias("day"), "review_id", "score")
+    submissions = distinct_submissions(spark, arrivals, ["submission_id", "received_at", "review_id", "score"])
+    dated = submissions.select(utc_day.alias("day"), "review_id", "score")
     run_stream(WINDOWS_TABLE, dated, store, update, interval)
     return store.read(WINDOWS_TABLE).select("window_start", "submissions", "corrections", "avg_score")
 
 
-def distinct_submissions(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
-    return first_deliveries(read_arrivals(spark, arrivals, REVIEW_INBOX), "submission_id")
+def distinct_submissions(
+    spark: SparkSession, arrivals: Arrivals, columns: Sequence[str] = REVIEW_INBOX.columns
+) -> DataFrame:
+    return first_deliveries(read_arrivals(spark, arrivals, REVIEW_INBOX).select(*columns), "submission_id")

@@ -10,7 +10,7 @@ from crewlens.operators.latest import latest
 from crewlens.operators.profiling import union_all
 from crewlens.plans.intake.submissions import CORRECTION_ORDER, is_accepted, is_correction, with_verdict
 from crewlens.plans.shared import REVIEW_ORDER, add_up
-from crewlens.schema import PERFORMANCE_REVIEWS
+from crewlens.schema import PERFORMANCE_REVIEWS, REVIEW_INBOX
 from crewlens.sources.scratch import Scratch
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
@@ -77,7 +77,8 @@ def stream_monthly_performance(
             mean = rounded_ratio(F.col("score_sum"), F.col("score_count"))
             store.replace(MONTHLY_TABLE, months.where(F.col("reviews") > 0).withColumn("avg_score", mean))
 
-    run_stream(MONTHLY_TABLE, distinct_submissions(spark, arrivals).drop("comments"), store, update, interval)
+    needed = [column for column in REVIEW_INBOX.columns if column != "comments"]
+    run_stream(MONTHLY_TABLE, distinct_submissions(spark, arrivals, needed), store, update, interval)
     return store.read(MONTHLY_TABLE).select("month", "avg_score", "reviews").orderBy("month")
 
 

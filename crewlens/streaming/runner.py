@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,20 @@ def read_arrivals(
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each key's first row, however far apart its copies arrive. The state holds keys only.
 
-    A stream's ``dropDuplicates`` does no work before its shuffle. Copies are therefore dropped per input partition
-    first, so that a flood of one message reaches its task as one row per partition.
+    A stream's ``dropDuplicates`` does no work before its shuffle. Each task therefore first drops, without any stored
+    state, the copies within and between neighboring Arrow batches, so that a flood of one message is shuffled as one
+    row per partition. Spark cannot prune columns through that step, so select the needed ones before it.
     """
-    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
-    return thinned.drop("_origin").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            keys = batch[key].unique()
+            fresh = keys if previous is None else keys.filter(pc.invert(pc.is_in(keys, previous)))
+            yield batch.take(pc.index_in(fresh, batch[key]))
+            previous = keys
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def run_stream(

@@ -13,7 +13,7 @@ from crewlens import Store
 from crewlens.schema import PERFORMANCE_REVIEWS, REVIEW_INBOX, SURVEY_RESPONSES
 from crewlens.streaming.inbox import stream_review_intake, stream_submission_windows
 from crewlens.streaming.performance import stream_latest_review, stream_monthly_performance
-from crewlens.streaming.runner import read_arrivals, run_stream
+from crewlens.streaming.runner import first_deliveries, read_arrivals, run_stream
 from crewlens.streaming.sentiment import stream_department_sentiment
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -164,3 +164,19 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, deliver, output
     store.commit()
     with pytest.raises(RuntimeError, match="is gone"):
         stream_latest_review(spark, deliver(PERFORMANCE_REVIEWS, []), output)
+
+
+def test_a_flood_of_one_message_is_thinned_before_the_only_state_store(spark, tmp_path):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 != 1, F.col("id"))
+    spark.range(600, numPartitions=2).select(key.alias("key")).write.parquet(str(tmp_path / "arrivals"))
+    stream, received = spark.readStream.schema("key long").parquet(str(tmp_path / "arrivals")), []
+    writer = first_deliveries(stream, "key").writeStream.foreachBatch(lambda rows, _: received.extend(rows.collect()))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        query = writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start()
+        query.awaitTermination()
+
+    expected = {0, None, *(n for n in range(600) if n % 3 and n % 100 != 1)}
+    (state,) = query.recentProgress[0].stateOperators
+    assert {row.key for row in received} == expected
+    assert len(received) == state.numRowsTotal == len(expected)
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 4
