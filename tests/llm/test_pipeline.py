@@ -1,5 +1,11 @@
 """The whole pipeline on a corpus in which every stage has something to do."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+
+import pytest
+
 import corpus_pipeline
 from crewlens.sources.literal import literal_table
 from tests.llm.support import documents, edited, odd_rows, prose
@@ -16,7 +22,31 @@ def write_source(spark, folder, rows):
     return folder
 
 
-def test_every_stage_takes_effect_and_clean_documents_pass(spark, output, codec):
+@contextmanager
+def losing_shuffle_output(spark):
+    """Discard all shuffle output, as the loss of every executor does, once while each third job is running."""
+    jobs, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
+    finished, struck = threading.Event(), set()
+
+    def strike():
+        while not finished.wait(0.02):
+            if running := {job for job in jobs.getActiveJobsIds() if job % 3 == 0} - struck:
+                outputs.removeOutputsOnExecutor("driver")
+                struck.update(running)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+        striking.result()
+    stages = [jobs.getStageInfo(stage) for job in struck for stage in jobs.getJobInfo(job).stageIds]
+    assert any(stage and stage.currentAttemptId for stage in stages)
+
+
+@pytest.mark.parametrize("conditions", [nullcontext, losing_shuffle_output])
+def test_every_stage_takes_effect_and_clean_documents_pass(spark, output, codec, conditions):
     clean = {1000: prose("a", 200), 1001: f"{prose('b', 90)} {PASSAGE}"}
     planted = {
         1002: clean[1000],
@@ -26,7 +56,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, output, codec)
         1006: f"{prose('f', 90)} grxnkish",
     }
     rows = [*((n, text_of(n)) for n in range(600)), *clean.items(), *planted.items(), *odd_rows()]
-    result = corpus_pipeline.run(spark, write_source(spark, output, rows)).collect()
+    source = write_source(spark, output, rows)
+    with conditions(spark):
+        result = corpus_pipeline.run(spark, source).collect()
 
     texts = {row.doc_id: "".join(codec.decode_stream(row.token_ids)) for row in result if row.doc_id in range(2000)}
     assert texts == {n: text_of(n) for n in range(2, 600, 3)} | clean | {1004: f" {prose('c', 90)}"}
