@@ -29,6 +29,10 @@ from crewlens.llm.utf8 import REPLACEMENT, Utf8Machine, are_whole
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Two ASCII characters between which the pattern ends a piece in any context. An apostrophe may begin a contraction.
+_BORDER = regex.compile(rb"[A-Za-z][^A-Za-z]|[0-9][^0-9]|(?!')[[:punct:]][A-Za-z0-9]|[\t-\r][!-~]")
+_IS_BORDER = np.array([pair.isascii() and bool(_BORDER.match(pair)) for pair in map(bytes, np.ndindex(256, 256))])
 
 # With the transducer, these keep a worker below 300 MB. Larger ones would trade memory for speed.
 _LOOKUP_BYTES = 1 << 20
@@ -57,7 +61,7 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        segments, bounds = cut(texts, _word_starts)
+        segments, bounds = cut(texts, _piece_starts)
         ids = self._memo.values(segments, self._encode_segments)
         return list_column(ids.values, ids.offsets.to_numpy()[bounds])
 
@@ -105,10 +109,11 @@ def _compiled_pattern() -> regex.Pattern:
     return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[ {spans}]]", SPLIT_PATTERN), regex.V1)
 
 
-def _word_starts(text: np.ndarray) -> np.ndarray:
-    """The spaces before other characters than white space. The pattern begins a piece there in any context."""
-    spaces = np.flatnonzero(text[:-1] == ord(" "))
-    return spaces[~_MAY_BEGIN_WHITE_SPACE[text[spaces + 1]]]
+def _piece_starts(text: np.ndarray) -> np.ndarray:
+    """Where two bytes show that a piece begins. The finer the text is cut, the more of its segments repeat."""
+    left, right = text[:-1], text[1:]
+    ends_white_space = _WHITE_SPACE[left] & ~_MAY_BEGIN_WHITE_SPACE[right]
+    return np.r_[np.flatnonzero(ends_white_space), 1 + np.flatnonzero(_IS_BORDER[left.astype(np.uint16) << 8 | right])]
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -1,11 +1,15 @@
 """The transducer against tiktoken, and the decoder against Python's."""
 
+from itertools import product
+
 import pyarrow as pa
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crewlens.llm.bpe import BytePairCodec, decode, encode, encode_and_decode
+from crewlens.llm.bpe import SPLIT_PATTERN, BytePairCodec, _piece_starts, decode, encode, encode_and_decode
+from crewlens.llm.memo import cut
 from crewlens.llm.transducer import Transducer
 from crewlens.llm.utf8 import Utf8Machine
 from crewlens.sources.literal import literal_table
@@ -41,6 +45,14 @@ def test_any_merge_table_is_followed_even_if_transitions_are_forgotten(merges, t
     assert memoryview(Transducer(ranks, capacity=7).encode(text.encode())).cast("i").tolist() == merged(text)
 
 
+def test_no_short_text_is_cut_within_a_piece():
+    split = regex.compile(SPLIT_PATTERN).findall
+    texts = ["".join(characters) for characters in product("sl'7. \n\x1c\xa0é…", repeat=4)]
+    segments, _ = cut([text.encode() for text in texts], _piece_starts)
+    pieces = [piece for segment in segments.to_pylist() for piece in split(segment.decode())]
+    assert pieces == [piece for text in texts for piece in split(text)]
+
+
 def test_a_text_is_encoded_alike_whatever_text_follows_it():
     codec = BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"  ": 256, b"\n\n": 257})
     assert codec.encode([b"a  ", b"b\n\n", b"", b"c"]).to_pylist() == [[97, 256], [98, 257], [], [99]]
