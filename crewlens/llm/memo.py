@@ -26,16 +26,20 @@ def cut(texts: Sequence[bytes], borders: Callable[[np.ndarray], np.ndarray]) ->
 
 
 class SegmentMemo:
-    """Remembers a function of byte strings in Arrow arrays. When full it starts afresh, which changes no value."""
+    """Remembers a function of byte strings in Arrow arrays.
+
+    When full it keeps only the strings that were asked for again since it was last full, which changes no value.
+    """
 
     def __init__(self, value_type: pa.DataType, capacity_bytes: int):
-        self._value_type, self._capacity_bytes = value_type, capacity_bytes
-        self._forget()
+        self._capacity_bytes = capacity_bytes
+        self._known, self._values, self._reused = pa.array([], pa.binary()), pa.array([], value_type), np.zeros(0, bool)
 
     def values(self, segments: pa.Array, compute: Callable[[list[bytes]], pa.Array]) -> pa.Array:
         """Holding on to ``compute`` would tie the memo and its owner into a cycle, and workers would free them late."""
         if self._known.nbytes + self._values.nbytes > self._capacity_bytes:
-            self._forget()
+            self._known, self._values = self._known.filter(self._reused), self._values.filter(self._reused)
+            self._reused = np.zeros(len(self._known), bool)
         encoded = segments.dictionary_encode()
         wanted = pc.index_in(self._known, encoded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(encoded.dictionary), -1)
@@ -43,8 +47,6 @@ class SegmentMemo:
         new = encoded.dictionary.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         values = pa.concat_arrays([self._values, compute(new.to_pylist())])
-        self._known, self._values = pa.concat_arrays([self._known, new]), values
+        reused = np.r_[self._reused | (wanted >= 0), np.zeros(len(new), bool)]
+        self._known, self._values, self._reused = pa.concat_arrays([self._known, new]), values, reused
         return values.take(places).take(encoded.indices)
-
-    def _forget(self) -> None:
-        self._known, self._values = pa.array([], pa.binary()), pa.array([], self._value_type)

@@ -50,7 +50,7 @@ def test_stacked_and_merged_intervals_cover_the_right_points(rows, least):
     assert points(spans.stacked(np.ones_like(owners), least)) == sorted(p for p in depth if depth[p] >= least)
 
 
-def test_a_full_memo_starts_afresh_with_the_same_values():
+def test_a_full_memo_gives_the_same_values():
     def lengths(segments):
         return pa.array(map(len, segments), pa.int64())
 
@@ -59,6 +59,19 @@ def test_a_full_memo_starts_afresh_with_the_same_values():
         assert memo.values(pa.array([b"x" * size, b"ab", b"x" * size]), lengths).to_pylist() == [size, 2, size]
 
 
+def test_a_full_memo_keeps_what_is_in_use_and_forgets_the_rest():
+    computed = []
+
+    def lengths(segments):
+        computed.extend(segments)
+        return pa.array(map(len, segments), pa.int64())
+
+    memo = SegmentMemo(pa.int64(), capacity_bytes=100)
+    for number in [*range(40), 0]:
+        memo.values(pa.array([b"the", b"%d" % number]), lengths)
+    assert (computed.count(b"the"), computed.count(b"0")) == (1, 2)
+
+
 def test_groups_stay_whole_across_batches(spark):
     rows = spark.range(500).select(F.floor(F.sqrt("id")).alias("key"))
 
