@@ -12,13 +12,15 @@ The whole machine is far too large to build, so transitions are made when a text
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Mapping
+import sys
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-# The tokens that a guess has completed but the machine has not emitted, then the trie node of its open token.
-Guess = tuple[int, ...]
+# Each guess takes two entries: the packed tokens that it has completed but the machine has not emitted, then the
+# trie node of its open token.
+Guesses = Sequence[bytes | int]
 
+_TOKEN_BYTES = 4
 _START = 0
 _NEVER = float("inf")
 
@@ -62,50 +64,52 @@ class Transducer:
 
     def _forget(self) -> None:
         # States are numbered in steps of 256, so that a state and a byte make one key.
-        self._states: dict[tuple[Guess, ...], int] = {(): _START}
-        self._guesses: list[tuple[Guess, ...]] = [()]
+        self._states: dict[Guesses, int] = {(): _START}
+        self._guesses: list[Guesses] = [()]
         self._endings: list[bytes] = [b""]
-        self._shared: dict = {}
+        self._packed: dict[bytes, bytes] = {}
         self._transitions.clear()
 
     def _determinise(self, state: int, byte: int) -> tuple[int, bytes]:
-        children = self._children
-        guesses = [
-            (*guess[:-1], node) for guess in self._guesses[state >> 8] if (node := children.get(guess[-1] << 8 | byte))
-        ]
-        guesses.append((*array("i", self._endings[state >> 8]), children[byte]))
-        lowest, highest = min(guesses), max(guesses)
-        agreed, most = 0, min(map(len, guesses)) - 1
-        while agreed < most and lowest[agreed] == highest[agreed]:
-            agreed += 1
+        children, before, guesses = self._children, self._guesses[state >> 8], []
+        for at in range(0, len(before), 2):
+            if node := children.get(before[at + 1] << 8 | byte):
+                guesses += before[at], node
+        guesses += self._endings[state >> 8], children[byte]
+        agreed = guesses[0]
+        for completed in guesses[2::2]:
+            while not completed.startswith(agreed):
+                agreed = agreed[:-_TOKEN_BYTES]
+        if agreed:
+            guesses[::2] = [completed[len(agreed) :] for completed in guesses[::2]]
 
         full = len(self._transitions) >= self._capacity
         if full:
             self._forget()
-        transition = self._state_of([guess[agreed:] for guess in guesses]), self._packed(lowest[:agreed])
+        transition = self._states.get(tuple(guesses)) or self._new_state(guesses), self._shared(agreed)
         if not full:
             self._transitions[state | byte] = transition
         return transition
 
-    def _state_of(self, guesses: list[Guess]) -> int:
-        state = self._states.get(tuple(guesses))
-        if state is None:
-            shared = tuple([self._shared.setdefault(guess, guess) for guess in guesses])
-            state = self._states[shared] = len(self._guesses) << 8
-            self._guesses.append(shared)
-            self._endings.append(self._packed(self._ending(shared)))
+    def _new_state(self, guesses: list[bytes | int]) -> int:
+        guesses[::2] = map(self._shared, guesses[::2])
+        state = len(self._guesses) << 8
+        self._guesses.append(tuple(guesses))
+        self._endings.append(self._shared(self._ending(guesses)))
+        self._states[self._guesses[-1]] = state
         return state
 
-    def _packed(self, tokens: tuple[int, ...]) -> bytes:
-        packed = array("i", tokens).tobytes()
-        return self._shared.setdefault(packed, packed)
+    def _shared(self, tokens: bytes) -> bytes:
+        return self._packed.setdefault(tokens, tokens)
 
-    def _ending(self, guesses: tuple[Guess, ...]) -> tuple[int, ...]:
+    def _ending(self, guesses: Guesses) -> bytes:
         """What remains to be emitted if the input ends here: the one guess whose open token can be closed."""
-        for guess in guesses:
-            token = self._token_at.get(guess[-1])
-            if token is not None and (len(guess) == 1 or self._may_follow(guess[-2], token)):
-                return (*guess[:-1], token)
+        for at in range(0, len(guesses), 2):
+            completed, token = guesses[at], self._token_at.get(guesses[at + 1])
+            if token is None:
+                continue
+            if not completed or self._may_follow(int.from_bytes(completed[-_TOKEN_BYTES:], sys.byteorder), token):
+                return completed + token.to_bytes(_TOKEN_BYTES, sys.byteorder)
         raise AssertionError("Every byte string has an encoding.")
 
     def _may_follow(self, left: int, right: int) -> bool:
