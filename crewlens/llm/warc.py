@@ -36,7 +36,7 @@ def read_warc(spark: SparkSession, path: str, *, strict: bool = True) -> DataFra
     The columns are ``path``, ``offset``, ``record_type``, ``target_uri``, ``headers``, ``http_headers``, ``payload``
     and ``error``. A damaged record fails the job if ``strict``; otherwise its ``error`` is set and the rest of the
     file is still read. Files are dealt to tasks by size, and a task holds a few megabytes or one record at a time.
-    A folder without archives gives no rows.
+    A folder without archives gives no rows. The chunks of an HTTP body are joined; its content encoding stays.
     """
 
     def records(uri: str) -> Iterator[tuple]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -15,6 +16,11 @@ _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 1 << 14
 _LONGEST_HEADER = 1 << 24
 
+# HTTP as servers send it (RFC 9112): header lines may end in a bare line feed, and a body may come in chunks.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n|\Z")
+_HTTP_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
+_HTTP_TRAILER = re.compile(rb"(?:[^\r\n:]+:[^\r\n]*\r\n)*(?:\r\n)?")
+
 
 class DamagedRecord(Exception):
     """The bytes at some offset of an archive are not one whole record."""
@@ -126,20 +132,38 @@ def _read_record(member: _Member, offset: int) -> Record:
     if member.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
         raise DamagedRecord("the gzip member does not end where Content-Length says")
 
-    http_header, payload = b"", block
+    http_fields, body = {}, block
     if fields.get("content-type", "").startswith("application/http"):
-        http_header, _, payload = block.partition(_BLANK_LINE)
+        end = _HTTP_HEADER_END.search(block).end()
+        http_fields, body = _fields(block[:end]), block[end:]
+    payload = _joined_chunks(body) if http_fields.get("transfer-encoding", "").lower().endswith("chunked") else body
     error = _digest_error(fields, "warc-block-digest", block)
     # The payload digest of these records is that of bytes which they do not hold.
     if fields.get("warc-type") != "revisit" and not {"warc-truncated", "warc-segment-number"} & fields.keys():
-        error = error or _digest_error(fields, "warc-payload-digest", payload)
-    return Record(offset, fields, _fields(http_header), payload, error)
+        # The standard digests the joined chunks, but many crawlers digest the body as it was sent.
+        if not error and _digest_error(fields, "warc-payload-digest", payload):
+            error = _digest_error(fields, "warc-payload-digest", body)
+    return Record(offset, fields, http_fields, payload, error)
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body without its chunk framing. One that is not framed from end to end stays as it is."""
+    chunks, position = [], 0
+    while size := _HTTP_CHUNK_SIZE.match(body, position):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if start == end:
+            return b"".join(chunks) if _HTTP_TRAILER.fullmatch(body, end) else body
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[start:end])
+        position = end + 2
+    return body
 
 
 def _fields(header: bytes) -> dict[str, str]:
     """The named lines of a header. Folded lines are joined, and so are the values of a repeated name."""
-    fields = {}
-    for line in header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]:
+    fields, text = {}, header.decode(errors="replace").replace("\r\n", "\n")
+    for line in text.replace("\n ", " ").replace("\n\t", " ").split("\n")[1:]:
         name, colon, value = line.partition(":")
         if colon:
             name = name.strip().lower()
