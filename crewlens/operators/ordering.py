@@ -13,15 +13,17 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crewlens.functions.arithmetic import or_zero
 from crewlens.functions.constants import constant_array
 from crewlens.operators.sizing import shuffle_width
+from crewlens.sources.literal import literal_table
 from crewlens.sources.scratch import Save, materialize
 
 _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 1 << 17
+_FEW_VALUES = 1000
 
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _IDS_PER_PARTITION = 1 << 33
@@ -42,6 +44,19 @@ def number_rows(
     return placed.withColumn(name, F.get(constant_array(offsets, LongType()), "_block") + F.col(name)).drop("_block")
 
 
+def number_values(values: DataFrame, name: str, start: int = 1, save: Save = materialize) -> DataFrame:
+    """``number_rows`` for one column of names or ids, in its own order.
+
+    Such a column is nearly always short. Up to ``_FEW_VALUES`` become a literal table, which spares the range sort
+    and the write. More are numbered by ``number_rows``, with the same result.
+    """
+    lowest = values.orderBy(values.columns).take(_FEW_VALUES + 1)
+    if len(lowest) > _FEW_VALUES:
+        return number_rows(values, values.columns, name, start, save)
+    numbered = [(*row, number) for number, row in enumerate(lowest, start)]
+    return literal_table(values.sparkSession, numbered, StructType([*values.schema, StructField(name, LongType())]))
+
+
 def with_offsets(rows: DataFrame, order_by: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``counts``, the count's total over all earlier rows.
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.functions.periods import quarter_of
-from crewlens.operators.ordering import number_rows
+from crewlens.operators.ordering import number_values
 from crewlens.plans.writing import next_id
 from crewlens.schema import DEPARTMENTS, JOB_ROLES, SURVEYS, Table
 from crewlens.sources.literal import literal_table
@@ -54,9 +54,9 @@ def derive_lookup(
     key, name = table.columns
     names = extract.select(NAME_SOURCES[table]).toDF(name).dropna().distinct()
     if existing is None:
-        return number_rows(names, [name], key, save=save).select(key, name)
+        return number_values(names, key, save=save).select(key, name)
     new_names = names.join(existing, name, "left_anti")
-    return existing.unionByName(number_rows(new_names, [name], key, next_id(existing, key), save))
+    return existing.unionByName(number_values(new_names, key, next_id(existing, key), save))
 
 
 def listed_lookup(spark: SparkSession, table: Table, entries: Sequence[Sequence]) -> DataFrame:

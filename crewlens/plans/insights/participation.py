@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.arithmetic import percentage
 from crewlens.operators.joins import lookup_join
-from crewlens.operators.ordering import number_rows
+from crewlens.operators.ordering import number_values
 from crewlens.plans.shared import per_department
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
@@ -34,11 +34,12 @@ def survey_participation(spark: SparkSession, source: Source) -> DataFrame:
     turnout = per_department(hr, per_person, ["survey_id"]).drop("department_name")
 
     # A wave that nobody in a department answered needs its row too: each department gets one slot per wave.
+    numbered = number_values(waves, "wave")
     headcounts = hr.employees.groupBy("department_id").agg(F.count("*").alias("headcount"))
     slots = (
         hr.departments.join(headcounts, "department_id", "left")
-        .withColumn("wave", F.explode(F.sequence(F.lit(1), F.lit(waves.count()))))
-        .join(number_rows(waves, ["survey_id"], "wave"), "wave")
+        .withColumn("wave", F.explode(F.sequence(F.lit(1), F.lit(numbered.count()))))
+        .join(numbered, "wave")
     )
     return (
         slots.join(turnout, ["survey_id", "department_id"], "left")
