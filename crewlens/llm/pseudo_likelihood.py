@@ -6,7 +6,8 @@ word has its share of the corpus counts. This factorization is a proper distribu
 a softmax over the classes only.
 
 Counting and training both cover every document. Training is local Adam in each task, with the weights averaged
-between phases.
+between phases. Only the network and the counts of the frequent words are broadcast. The other counts stay in a
+table, which the documents' rare words are joined to.
 """
 
 from __future__ import annotations
@@ -24,9 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm.arrays import bounds_of, owners_of, sums
-from crewlens.llm.tasks import Columns, collect_largest, id_and_text, map_batches, map_texts, numbers, text_portions
-from crewlens.llm.words import Words
-from crewlens.sources.scratch import Scratch
+from crewlens.llm.tasks import (
+    Columns,
+    collect_largest,
+    id_and_text,
+    list_column,
+    map_batches,
+    map_texts,
+    numbers,
+    text_portions,
+)
+from crewlens.llm.words import Words, tally
+from crewlens.operators.joins import lookup_join
+from crewlens.sources.scratch import Scratch, materialize
 
 _ENDING_BYTES = 2
 _ENDINGS = 256**_ENDING_BYTES
@@ -62,14 +73,14 @@ class Shape:
 class Vocabulary:
     """The class, embedding and share of its class for any word.
 
-    ``frequent`` has the ``word``, ``ending`` and ``count`` of the counted words, most frequent first, and ``endings``
-    the ``count`` and number of ``words`` per ``ending`` in the whole corpus. The uncounted words of a class, and one
-    more that stands for unseen words, share the rest of it evenly.
+    ``frequent`` has the ``word``, ``ending`` and ``count`` of the most frequent words, in order, and ``endings`` the
+    ``count`` per ``ending`` in the whole corpus. Each class of endings has one more occurrence, for unseen words.
+    Any other word is rare: it gets the share of one occurrence here, which is to be multiplied by its count.
     """
 
     def __init__(self, shape: Shape, frequent: pa.Table, endings: pa.Table):
         words, word_endings, counts = numbers(frequent, "word", "ending", "count")
-        ending, tokens, types = numbers(endings, "ending", "count", "words")
+        ending, tokens = numbers(endings, "ending", "count")
         rank = np.arange(len(words))
         own_class = rank < shape.word_classes
 
@@ -82,13 +93,12 @@ class Vocabulary:
         word_class = np.where(own_class, rank, ending_class[word_endings])
         unseen = np.arange(shape.classes) >= shape.word_classes
         rare_tokens = np.bincount(ending_class, per_ending(ending, tokens) - per_ending(word_endings, counts)) + unseen
-        rare_types = np.bincount(ending_class, per_ending(ending, types) - per_ending(word_endings)) + unseen
         totals = np.bincount(word_class, counts, shape.classes) + rare_tokens
 
-        # The tables have an entry for each counted word, and then one for the other words of each ending.
+        # The tables have an entry for each frequent word, and then one for the rare words of each ending.
         self.shape, self._words = shape, pd.Index(words)
         self._classes = np.r_[word_class, ending_class].astype(np.int32)
-        masses = np.r_[counts, rare_tokens[ending_class] / rare_types[ending_class]]
+        masses = np.r_[counts, np.ones(_ENDINGS)]
         self._log_shares = np.log(masses / totals[self._classes])
         self._inputs = 1 + self._classes
         embedded = rank[: shape.embedded_words]
@@ -105,6 +115,12 @@ class Vocabulary:
         windows = np.stack([padded[places + offset] for offset in range(-reach, reach + 1) if offset], axis=1)
         return windows, self._classes[entries], self._log_shares[entries]
 
+    def rare_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of each text's distinct rare words, how often it has them, and their bounds."""
+        hashes = words.hashes.view(np.int64)
+        rare = np.flatnonzero(self._words.get_indexer(hashes) < 0)
+        return tally(hashes[rare], np.searchsorted(rare, words.bounds))
+
 
 class WindowNetwork:
     """Embeddings, one rectified layer and a softmax, whose weights are views of one flat vector."""
@@ -160,15 +176,11 @@ class WindowNetwork:
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """``counts`` has every ``word`` of the corpus with its ``count``, and lasts until the application ends."""
+
     vocabulary: Vocabulary
     weights: np.ndarray
-
-    def score(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words and pseudo-log-likelihood."""
-        words = Words(texts)
-        windows, classes, log_shares = self.vocabulary.examples(words)
-        logs = WindowNetwork(self.vocabulary.shape, self.weights).log_probabilities(windows, classes)
-        return np.diff(words.bounds), sums(logs + log_shares, words.bounds)
+    counts: DataFrame
 
 
 def train_masked_model(
@@ -180,7 +192,9 @@ def train_masked_model(
     how the rows are partitioned and ordered.
     """
     texts = id_and_text(docs)
-    vocabulary = _count_words(texts, shape)
+    counts = materialize(_count_words(texts))
+    frequent = collect_largest(counts, F.col("count"), shape.counted_words, "word")
+    vocabulary = Vocabulary(shape, frequent, counts.groupBy("ending").agg(F.sum("count").alias("count")).toArrow())
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     weights = WindowNetwork.random(shape, seed).weights
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), _PHASE_BOUNDS[-1])
@@ -188,7 +202,7 @@ def train_masked_model(
         share = texts.where(lot.between(first, stop - 1)).select("text")
         weights = _train_phase(share, shared, weights, learning_rate / (1 + number) ** 0.5, seed + number)
     shared.destroy()
-    return MaskedModel(vocabulary, weights)
+    return MaskedModel(vocabulary, weights, counts.select("word", "count"))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -196,8 +210,25 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Logarithms are natural. A null or wordless text has a log-likelihood of 0 and a null perplexity.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scores = map_texts(docs, lambda texts: shared.value.score(texts), "n_words long, pseudo_log_likelihood double")
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.weights))
+
+    def score(texts: Sequence[bytes]) -> Columns:
+        (vocabulary, weights), words = shared.value, Words(texts)
+        windows, classes, log_shares = vocabulary.examples(words)
+        logs = WindowNetwork(vocabulary.shape, weights).log_probabilities(windows, classes) + log_shares
+        *rare, bounds = vocabulary.rare_words(words)
+        return np.diff(words.bounds), sums(logs, words.bounds), *(list_column(values, bounds) for values in rare)
+
+    with Scratch(docs.sparkSession) as scratch:
+        partial = map_texts(docs, score, "n_words long, partial double, word array<long>, n array<int>")
+        # Ids may be null or repeated, so rows get numbers, which writing them makes stable.
+        rows = scratch.save(partial.withColumn("row", F.monotonically_increasing_id()))
+        rare = rows.select("row", F.inline(F.arrays_zip("word", "n")))
+        # A count of one would add a logarithm of zero.
+        counted = lookup_join(rare, model.counts.where(F.col("count") > 1), "word", row_id="row")
+        rests = counted.groupBy("row").agg(F.sum(F.col("n") * F.log("count")).alias("rest"))
+        whole = (F.col("partial") + F.coalesce("rest", F.lit(0.0))).alias("pseudo_log_likelihood")
+        scores = materialize(rows.join(rests, "row", "left").select("doc_id", "n_words", whole))
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_words")))
 
 
@@ -217,7 +248,7 @@ def _layers(shape: Shape, weights: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(size) for part, size in zip(parts, shapes, strict=True)]
 
 
-def _count_words(texts: DataFrame, shape: Shape) -> Vocabulary:
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, portion in text_portions(batches, _COUNTING_BYTES):
             words = Words(portion)
@@ -226,12 +257,8 @@ def _count_words(texts: DataFrame, shape: Shape) -> Vocabulary:
             endings[numbered] = words.tails(_ENDING_BYTES)
             yield distinct, endings, np.bincount(numbered)
 
-    total = F.sum("count").alias("count")
     partial = map_batches(texts.select("text"), count, "word long, ending int, count long")
-    with Scratch(texts.sparkSession) as scratch:
-        counts = scratch.save(partial.groupBy("word", "ending").agg(total))
-        frequent = collect_largest(counts, F.col("count"), shape.counted_words, "word")
-        return Vocabulary(shape, frequent, counts.groupBy("ending").agg(total, F.count("*").alias("words")).toArrow())
+    return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
 def _train_phase(texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from crewlens.llm.pseudo_likelihood import Shape, WindowNetwork, score_documents, train_masked_model
 from crewlens.llm.words import Words
 from tests.llm.support import documents, odd_rows
+from tests.support import AS_IF_LARGE, settings
 
 SHAPE = Shape(word_classes=12, ending_classes=3, embedded_words=14, counted_words=15)
 RARE = [f"rare{number}" for number in range(10, 30)]
@@ -21,8 +23,16 @@ def paired(seed, pairs=150):
     return " ".join([*(f"l{number} r{number}" for number in draw.choices(range(6), k=pairs)), draw.choice(RARE)])
 
 
+@cache
+def collected(counts):
+    return dict(counts.collect())
+
+
 def word_scores(model, text):
-    windows, classes, log_shares = model.vocabulary.examples(Words([text.encode()]))
+    words, counts = Words([text.encode()]), collected(model.counts)
+    windows, classes, log_shares = model.vocabulary.examples(words)
+    rare, *_ = model.vocabulary.rare_words(words)
+    log_shares += np.log([counts.get(word, 1) if word in rare else 1 for word in words.hashes.view(np.int64)])
     return WindowNetwork(SHAPE, model.weights).log_probabilities(windows, classes) + log_shares
 
 
@@ -65,6 +75,16 @@ def test_a_score_sums_the_words_of_one_text_and_prefers_their_true_order(spark,
     assert scores[1].pseudo_perplexity < 1.2 and scores[2].pseudo_perplexity > 12
 
 
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_rare_words_are_scored_by_their_own_counts(spark, session):
+    counts = {"sing": 1, "ring": 2, "king": 9} | {f"common{number}": 20 for number in range(SHAPE.counted_words)}
+    training = documents(spark, enumerate(f"{word} " * count for word, count in counts.items()))
+    docs = documents(spark, enumerate(f"{word} {word}" for word in ("sing", "ring", "king", "missing")))
+    with settings(spark, session):
+        scores = sorted(score_documents(docs, train_masked_model(training, SHAPE)).collect())
+    assert [scores[0].pseudo_perplexity / row.pseudo_perplexity for row in scores] == pytest.approx([1, 2, 9, 1])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs, nothing = documents(spark, odd_rows()), documents(spark, [])
     for training in (docs, nothing):
