@@ -6,6 +6,8 @@
 3. Only those regions are cut from the texts, brought together and verified.
 4. Passages whose minima all belong to other, earlier passages are compared by their hashes, so that no
    word-for-word repeat is ever missed.
+5. A near copy's source need not be the first holder of any key. Passages that are still uncovered, though earlier
+   documents have enough of their shingles, meet the holders of their rarest ones until one matches or none is left.
 
 A document is told apart by its id and a ``version``, the hash of its text, and earlier means lower in these two.
 """
@@ -29,7 +31,10 @@ from crewlens.llm.compact_windows import (
     colliding_regions,
     compact_windows,
     passages,
+    placed_tokens,
     shadowed_regions,
+    shared_regions,
+    telling_tokens,
     verified_spans,
 )
 from crewlens.llm.intervals import Intervals
@@ -46,7 +51,7 @@ from crewlens.llm.tasks import (
     without_repeated_rows,
 )
 from crewlens.operators.joins import find_hot_keys, lookup_join, tasks_for_key
-from crewlens.sources.scratch import Scratch, materialize
+from crewlens.sources.scratch import Scratch, ScratchTable, materialize
 
 _DOCUMENT = ["doc_id", "version"]
 _SOURCE = ["source_doc_id", "source_version"]
@@ -58,14 +63,21 @@ _WINDOWS = "key long, doc_id long, version int, first int, last int, end int"
 _COLLISIONS = f"{_WINDOWS}, source_doc_id long, source_version int, source_first int, source_last int, source_end int"
 _SPANS = "kind int, doc_id long, version int, start int, end int"
 _REGIONS = f"{_SPANS}, source_doc_id long, source_version int, source_start int, source_end int"
+_VERDICTS = f"{_SPANS}, match long, text binary"
+_TOKENS = "key long, doc_id long, version int, place int, token_start int, token_end int, start int, end int"
+_PROBES = "key long, holders long, doc_id long, version int, start int, end int"
 
-# Kinds of regions: a document's own text around the others, one to compare with a source, and one to hash.
-_OWN, _COLLIDING, _SHADOWED = range(3)
-# Kinds of spans: a later occurrence, the occurrence that it repeats, and a passage that is still undecided.
-_COPY, _ORIGINAL, _UNDECIDED = range(3)
+# Kinds of regions: a document's own text around the others, one to compare with a source, one to hash, and one
+# that may be either side of a near copy.
+_OWN, _COLLIDING, _SHADOWED, _SHARED = range(4)
+# Kinds of spans: a later occurrence, the occurrence that it repeats, a passage that is still undecided, and a
+# stretch of shared passages that no earlier, equal ones are known to stand for.
+_COPY, _ORIGINAL, _UNDECIDED, _DISTINCT = range(4)
 
 # Hot keys are looked for in this share of the documents. That affects the balance of tasks, never the result.
 _CENSUS_SHARE = 0.02
+# A passage meets so many holders of a shingle first, and so many times more in each pass that it stays uncovered.
+_HOLDER_GROWTH = 30
 
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -111,12 +123,15 @@ def _spans(docs: DataFrame, rule: PassageRule) -> DataFrame:
     spark = docs.sparkSession
     texts = without_repeated_rows(id_and_text(docs)).dropna().withColumn("version", _version(F.col("text")))
     with releasing_shuffles(spark), Scratch(spark) as scratch:
-        collisions = _collisions(texts, rule, scratch)
-        regions = scratch.save(map_groups(collisions, _DOCUMENT, partial(_regions, rule), _REGIONS))
-        verified = map_groups(_excerpts(regions, texts), _DOCUMENT, partial(_verify, rule), f"{_SPANS}, match long")
-        verdicts = scratch.save(verified)
-        undecided = F.col("kind") == _UNDECIDED
-        return materialize(_merged(verdicts.where(~undecided).union(_equal_passages(verdicts.where(undecided)))))
+        with Scratch(spark) as early:
+            collisions = _collisions(texts, rule, early)
+            regions = scratch.save(map_groups(collisions, _DOCUMENT, partial(_regions, rule), _REGIONS))
+        verdicts, kind = scratch.save(_verdicts(regions, texts, rule)), F.col("kind")
+        equal = _equal_passages(verdicts.where(kind == _UNDECIDED).drop("text"))
+        spans = scratch.save(verdicts.where(kind.isin(_COPY, _ORIGINAL)).drop("text").union(equal))
+        stretches = scratch.save(verdicts.where(kind == _DISTINCT).select(*_DOCUMENT, "start", "text"))
+        tokens = _shared_tokens(stretches, rule, scratch)
+        return materialize(_merged(_with_near_copies(spans, tokens, texts, rule, scratch)))
 
 
 def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -140,7 +155,9 @@ def _collisions(texts: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFr
     salted = _windows(texts, rule).withColumn("salt", salt)
     collisions = scratch.save(map_groups(salted, ["key", "salt"], _meet_first, _COLLISIONS))
     parts = collisions.where(F.col("key").isNotNull())
-    firsts = parts.groupBy("key").agg(F.min(F.struct(*_SOURCE_WINDOW)).alias("source")).select("key", "source.*")
+    several = (F.min(F.struct(*_DOCUMENT)) != F.max(F.struct(*_DOCUMENT))).alias("several")
+    keys = parts.groupBy("key").agg(F.min(F.struct(*_SOURCE_WINDOW)).alias("source"), several)
+    firsts = keys.where("several").select("key", "source.*")
     completed = parts.drop(*_SOURCE_WINDOW).join(F.broadcast(firsts), "key")
     return collisions.where(F.col("key").isNull()).unionByName(completed).drop("key")
 
@@ -169,6 +186,8 @@ def _regions(rule: PassageRule, batch: pa.RecordBatch, bounds: np.ndarray) -> It
 
     shadowed = shadowed_regions(own, inward & (own.first == theirs.first), rule)
     yield own_regions(_SHADOWED, shadowed)
+    shared = shared_regions(own, rule)
+    yield own_regions(_SHARED, shared)
 
     outward = np.flatnonzero(~inward)
     outward = outward[np.lexsort((source_version[outward], source_id[outward], documents[outward]))]
@@ -178,16 +197,20 @@ def _regions(rule: PassageRule, batch: pa.RecordBatch, bounds: np.ndarray) -> It
     source_span = source_id[rows], source_version[rows], source.starts, source.ends
     yield np.full(len(rows), _COLLIDING), doc_id[rows], version[rows], copy.starts, copy.ends, *source_span
 
-    needed = Intervals(*map(np.concatenate, zip(shadowed, copy._replace(owners=documents[rows]), strict=True)))
+    needed = Intervals(*map(np.concatenate, zip(shared, copy._replace(owners=documents[rows]), strict=True)))
     yield own_regions(_OWN, needed.hulls(np.unique(needed.owners, return_inverse=True)[1]))
 
 
+def _verdicts(regions: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    return map_groups(_excerpts(regions, texts), _DOCUMENT, partial(_verify, rule), _VERDICTS)
+
+
 def _excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each region with its source's bytes. Shadowed ones need none, as they lie within their document's own."""
+    """Each region with its source's bytes. Shadowed and shared ones need none: they lie within their document's own."""
     sources = texts.select(*_DOCUMENT, F.col("text").cast("binary")).toDF(*_SOURCE, "text")
     excerpt = F.substring("text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
     joined = lookup_join(regions, sources, _SOURCE, row_id=["doc_id", "start"])
-    return joined.withColumn("text", F.when(F.col("kind") != _SHADOWED, excerpt))
+    return joined.withColumn("text", F.when(F.col("kind").isin(_OWN, _COLLIDING), excerpt))
 
 
 def _verify(rule: PassageRule, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
@@ -197,7 +220,10 @@ def _verify(rule: PassageRule, batch: pa.RecordBatch, bounds: np.ndarray) -> Ite
 
 
 def _verify_portion(rule: PassageRule, regions: pa.RecordBatch, documents: np.ndarray) -> Iterator[Columns]:
-    """Spans with their ``match``: the id of the source or, while they are undecided, the hash of their words."""
+    """Spans with their ``match``: the id of the source or, while they are undecided, the hash of their words.
+
+    Distinct stretches have their ``text`` instead.
+    """
     kind, doc_id, version, start, end = numbers(regions, "kind", *_SPAN)
     source_id, source_version, source_start = numbers(regions, *_SOURCE, "source_start")
     texts, own = as_bytes(regions["text"]), np.flatnonzero(kind == _OWN)[documents]
@@ -209,21 +235,31 @@ def _verify_portion(rule: PassageRule, regions: pa.RecordBatch, documents: np.nd
         rows = rows[spans.owners]
         return Intervals(rows, spans.starts + origins[rows], spans.ends + origins[rows])
 
+    def match(values: np.ndarray) -> Columns:
+        return values, pa.nulls(len(values), pa.binary())
+
     colliding = np.flatnonzero(kind == _COLLIDING)
     copies, originals, equal = verified_spans(own_bytes(colliding), [texts[row] for row in colliding], rule)
     rows, *offsets = placed(originals, colliding, source_start)
-    yield np.full(len(rows), _ORIGINAL), source_id[rows], source_version[rows], *offsets, source_id[rows]
+    yield np.full(len(rows), _ORIGINAL), source_id[rows], source_version[rows], *offsets, *match(source_id[rows])
     rows, *offsets = placed(copies, colliding, start)
-    yield np.full(len(rows), _COPY), doc_id[rows], version[rows], *offsets, source_id[rows]
+    yield np.full(len(rows), _COPY), doc_id[rows], version[rows], *offsets, *match(source_id[rows])
     rows, *offsets = placed(equal, colliding, start)
     decided = Intervals(documents[rows], *offsets).merged()
 
-    shadowed = np.flatnonzero(kind == _SHADOWED)
-    hashes, spans = passages(own_bytes(shadowed), rule)
-    spans = placed(spans, shadowed, start)
-    undecided = ~decided.contain(Intervals(documents[spans.owners], spans.starts, spans.starts))
-    rows, *offsets = spans.take(undecided)
-    yield np.full(len(rows), _UNDECIDED), doc_id[rows], version[rows], *offsets, hashes[undecided]
+    def undecided(rows: np.ndarray) -> tuple[np.ndarray, Intervals]:
+        hashes, spans = passages(own_bytes(rows), rule)
+        spans = placed(spans, rows, start)
+        left = ~decided.contain(Intervals(documents[spans.owners], spans.starts, spans.starts))
+        return hashes[left], spans.take(left)
+
+    hashes, (rows, *offsets) = undecided(np.flatnonzero(kind == _SHADOWED))
+    yield np.full(len(rows), _UNDECIDED), doc_id[rows], version[rows], *offsets, *match(hashes)
+
+    rows, *offsets = undecided(np.flatnonzero(kind == _SHARED))[1].merged()
+    cuts = zip(own[rows], *(offset - start[own[rows]] for offset in offsets), strict=True)
+    stretches = pa.array([texts[row][first:last] for row, first, last in cuts], pa.binary())
+    yield np.full(len(rows), _DISTINCT), doc_id[rows], version[rows], *offsets, [None] * len(rows), stretches
 
 
 def _equal_passages(undecided: DataFrame) -> DataFrame:
@@ -236,6 +272,92 @@ def _equal_passages(undecided: DataFrame) -> DataFrame:
     return later.select(F.inline(F.array(copy, original)))
 
 
+def _shared_tokens(stretches: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
+    """The shingles that occur more than once, with their number of ``holders`` and whether they are ``later`` than
+    the first document that has them. ``start`` and ``end`` bound the text around them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows, portion in text_portions(batches):
+            keys, places, own, around = placed_tokens(portion, rule)
+            doc_id, version, origin = (column[own.owners] for column in numbers(rows, *_DOCUMENT, "start"))
+            # Counting places from a stretch's first byte keeps those of two stretches more than a passage apart.
+            yield keys, doc_id, version, *(origin + offset for offset in (places, *own[1:], *around[1:]))
+
+    tokens, document = map_batches(stretches, run, _TOKENS), F.struct(*_DOCUMENT)
+    groups = tokens.groupBy("key").agg(F.min(document).alias("first"), F.count("*").alias("holders"))
+    with ScratchTable(stretches.sparkSession) as table:
+        repeated = table.save(groups.where(F.col("holders") > 1))
+        met = lookup_join(tokens, repeated, "key", row_id=["doc_id", "place"])
+        return scratch.save(met.withColumn("later", document > F.col("first")).drop("first"))
+
+
+def _with_near_copies(
+    spans: DataFrame, tokens: DataFrame, texts: DataFrame, rule: PassageRule, scratch: Scratch
+) -> DataFrame:
+    """The spans, and those of all passages that they leave uncovered although an earlier one matches.
+
+    Holders are tried from the earliest on, so that a large group that matches one of them never lists its pairs.
+    """
+    seeking, tried = tokens.where("later").drop("later"), 0
+    while True:
+        copies = spans.where(F.col("kind") == _COPY).select(*_SPAN)
+        both = seeking.unionByName(copies, allowMissingColumns=True).fillna(0)
+        probes = map_groups(both, _DOCUMENT, partial(_probes, rule), _PROBES)
+        probes = scratch.save(probes.where(F.col("holders") > tried))
+        if probes.isEmpty():
+            return spans
+        limit = max(tried, 1) * _HOLDER_GROWTH
+        meetings = _meetings(probes, tokens, tried, limit)
+        regions = scratch.save(map_groups(meetings, _DOCUMENT, _meeting_regions, _REGIONS))
+        spans, tried = spans.union(scratch.save(_verdicts(regions, texts, rule).drop("text"))), limit
+        unfinished = probes.where(F.col("holders") > tried).select(*_DOCUMENT)
+        if unfinished.isEmpty():
+            return spans
+        seeking = tokens.where("later").drop("later").join(unfinished, _DOCUMENT, "left_semi")
+
+
+def _probes(rule: PassageRule, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """The tokens to look up for each document. Rows without holders are its spans that are known to be copies."""
+    documents, columns = owners_of(bounds), numbers(batch, "key", "holders", *_SPAN)
+    (key, holders, *_, start, end), (place, *offsets) = columns, numbers(batch, "place", "token_start", "token_end")
+    covered = Intervals(documents, start, end).take(holders == 0).merged()
+    rows = np.flatnonzero(holders)
+    rows = rows[np.lexsort((place[rows], documents[rows]))]
+    by_rarity = np.lexsort((key[rows], holders[rows]))
+    rows = rows[telling_tokens(Intervals(documents, *offsets).take(rows), place[rows], by_rarity, covered, rule)]
+    yield [column[rows] for column in columns]
+
+
+def _meetings(probes: DataFrame, tokens: DataFrame, tried: int, limit: int) -> DataFrame:
+    """Each probe beside those earlier holders of its key that rank after ``tried`` and up to ``limit``."""
+    ranked = tokens.join(probes.select("key").distinct(), "key", "left_semi").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("key").orderBy(*_DOCUMENT, "place"))
+    )
+    sources = ranked.where((F.col("rank") > tried) & (F.col("rank") <= limit)).select(
+        "key", *[F.col(name).alias(f"source_{name}") for name in _SPAN]
+    )
+    source = F.struct(*[F.col(f"source_{name}").alias(name) for name in _DOCUMENT])
+    return probes.join(sources, "key").where(source < F.struct(*_DOCUMENT)).drop("key", "holders")
+
+
+def _meeting_regions(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """Meetings that overlap in both documents as one region, and each document's own region around those."""
+    documents = owners_of(bounds)
+    batch = batch.take(np.lexsort((*numbers(batch, *_SOURCE), documents)))
+    doc_id, version, *own = numbers(batch, *_SPAN)
+    source_id, source_version, *theirs = numbers(batch, *_SOURCE, "source_start", "source_end")
+    regions = owners_of(run_bounds(documents, source_id, source_version))
+    for side in (own, theirs, own):
+        regions = Intervals(regions, *side).chains()
+    (rows, *copy), (_, *source) = (Intervals(np.arange(len(batch)), *side).hulls(regions) for side in (own, theirs))
+    source_span = source_id[rows], source_version[rows], *source
+    yield np.full(len(rows), _COLLIDING), doc_id[rows], version[rows], *copy, *source_span
+
+    span = doc_id[bounds[:-1]], version[bounds[:-1]], *Intervals(documents, *own).hulls(documents)[1:]
+    yield np.full(len(bounds) - 1, _OWN), *span, *span
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Overlapping spans as one. Aggregating first leaves a much-copied document at most a row per word."""
     side, widest = [*_DOCUMENT, "kind"], [F.max("end").alias("end"), F.min("match").alias("match")]

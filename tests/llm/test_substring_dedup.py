@@ -12,7 +12,7 @@ from crewlens.llm.arrays import mix
 from crewlens.llm.compact_windows import PassageRule, compact_windows, verified_spans
 from crewlens.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from crewlens.llm.words import Words
-from tests.llm.support import documents, edited, in_order, odd_rows, prose, words_of
+from tests.llm.support import documents, edited, in_order, odd_rows, prose, shingles_of, words_of
 from tests.support import AS_IF_LARGE, settings
 
 RULE = PassageRule()
@@ -94,6 +94,35 @@ def test_near_copies_are_found_and_lesser_overlaps_left_alone(spans):
     assert not sources.keys() & {0, 1, 2, 3, 4, 5, 122, 123, 124, 130, 9005, 9101, None}
 
 
+def successive_edits():
+    """Chains in which each text is one word off the one before, and near copies whose pieces were quoted earlier."""
+    texts = []
+    for chain in range(12):
+        places = random.Random(chain).sample(range(6, 45, 6), 5)
+        texts += [edited(prose(("chain", chain), 50), *places[:step]) for step in range(6)]
+    quoted = prose("quoted", 50).split()
+    texts += [" ".join(quoted[start : start + 30]) for start in (0, 20)] * 3
+    texts += [" ".join(words) for words in (quoted, quoted[:20] + ["extra"] + quoted[20:])]
+    texts += [edited(" ".join(quoted), place) for place in (10, 25, 40)]
+    return [(n, around(n, text)) for n, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize(("growth", "session"), [(substring_dedup._HOLDER_GROWTH, AS_IF_LARGE), (3, {})])
+def test_near_copies_of_later_holders_are_covered(spark, monkeypatch, growth, session):
+    monkeypatch.setattr(substring_dedup, "_HOLDER_GROWTH", growth)
+    with settings(spark, session):
+        copies = find_repeated_passages(documents(spark, successive_edits())).where("is_copy").collect()
+    earlier, expected = [], defaultdict(set)
+    for doc_id, text in successive_edits():
+        for words, start, end in runs(text):
+            others = (run for held, passages in earlier if {words[:5], words[-5:]} <= held for run in passages)
+            if any(similarity(words, other) >= 0.8 for other, *_ in others):
+                expected[doc_id].update(range(start, end))
+        earlier.append((shingles_of(words_of(text), 5), runs(text)))
+    assert len(expected) == len(copies) == 64
+    assert {span.doc_id: set(range(span.start_byte, span.end_byte)) for span in copies} == expected
+
+
 def test_salting_hot_keys_changes_nothing(spark, spans, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_CENSUS_SHARE", 1.0)
     monkeypatch.setattr("crewlens.operators.joins.shuffle_width", lambda spark: 2000)
