@@ -4,7 +4,8 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 escape in every longer one (method C, with exclusion of the bytes that those had seen). The statistics stay frozen
 while scoring, so a code length is a sum over the text's byte n-grams and texts can be scored independently.
 
-A node of the tree is a number: a leading 1, then the context's bytes, then the predicted byte.
+A node of the tree is a number: a leading 1, then the context's bytes, then the predicted byte. Trees that are
+too large to broadcast stay in a table, and the texts' n-grams are joined to it, with the same result.
 """
 
 from __future__ import annotations
@@ -15,13 +16,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm.arrays import bounds_of, find, run_bounds, sums
-from crewlens.llm.tasks import Columns, as_bytes, collect_largest, map_batches, map_texts, numbers, text_portions
+from crewlens.llm.tasks import (
+    Columns,
+    as_bytes,
+    collect_largest,
+    list_column,
+    map_batches,
+    map_texts,
+    numbers,
+    text_portions,
+)
+from crewlens.llm.words import tally
 from crewlens.operators.joins import lookup_join
-from crewlens.sources.scratch import Scratch
+from crewlens.sources.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
 
@@ -65,11 +76,14 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """If ``trees`` holds only the most frequent nodes, ``table`` has all of them: ``lang``, ``node`` and ``count``."""
+
     order: int
     trees: dict[str, ContextTree]
+    table: DataFrame | None = None
 
     def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The bits of each whole text (rows) in each language (columns)."""
+        """The bits of each whole text (rows) in each of the ``trees`` (columns)."""
         grams, bounds = _grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
@@ -84,8 +98,8 @@ class LanguageModel:
 def train_language_model(examples: DataFrame, *, order: int = 3, max_nodes: int = 1_000_000) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every ``text``, per ``lang``.
 
-    Rows with a null in either are ignored, and repeated rows count each time. The model is broadcast, so it keeps
-    the ``max_nodes`` nodes that are most frequent within their language; a rarer byte escapes to a shorter context.
+    Rows with a null in either are ignored, and repeated rows count each time. At most ``max_nodes`` nodes are
+    collected. A larger model also has a table, which lasts until the application ends and which texts are scored by.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be between 0 and 6.")
@@ -106,18 +120,19 @@ def train_language_model(examples: DataFrame, *, order: int = 3, max_nodes: int
     labelled = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     total = F.sum("count").alias("count")
     longest = map_batches(labelled, count, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
-    suffixes = F.array(*[F.col("gram") % (1 << 8 * length) + (1 << 8 * length) for length in range(1, order + 2)])
+    suffixes = F.array(*[_node_column("gram", length) for length in range(1, order + 2)])
     with Scratch(examples.sparkSession) as scratch:
         nodes = scratch.save(longest.withColumn("node", F.explode(suffixes)).groupBy("lang", "node").agg(total))
         sizes = scratch.save(nodes.groupBy("lang").agg(F.sum("count").alias("size")))
         # A shorter context is at least as frequent and has a lower number, so it is kept before the longer one.
         sized = lookup_join(nodes, sizes, "lang", row_id="node")
         kept = collect_largest(sized, F.col("count") / F.col("size"), max_nodes, "node", "lang")
+        table = materialize(nodes) if len(kept) == max_nodes else None
     trees = {
         language: ContextTree(*numbers(kept.filter(pc.equal(kept["lang"], language)), "node", "count"), order)
         for language in sorted(kept["lang"].unique().to_pylist())
     }
-    return LanguageModel(order, trees)
+    return LanguageModel(order, trees, table)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -126,6 +141,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's posterior probability under equal priors. Ties go to the first language by name.
     A text that is null or has no letter is ``und`` with score and bits of 0, as is any text if nothing was learned.
     """
+    lettered = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
+    if model.table is not None:
+        return _identify_by_join(lettered, model.table, model.order)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(texts: list[bytes]) -> Columns:
@@ -137,10 +155,77 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
         return np.where(present, languages[bits.argmin(axis=1)], UNDETERMINED), posterior * present, fewest
 
-    lettered = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
     return map_texts(lettered, identify, "lang_pred string, score double, code_bits double", _PORTION_BYTES)
 
 
+def _identify_by_join(docs: DataFrame, nodes: DataFrame, order: int) -> DataFrame:
+    def count(texts: list[bytes]) -> Columns:
+        *columns, bounds = tally(*_grams(texts, order))
+        return [list_column(values, bounds) for values in columns]
+
+    with Scratch(docs.sparkSession) as scratch:
+        # Ids may be null or repeated, so rows get numbers, which writing them makes stable.
+        counted = map_texts(docs, count, "gram array<long>, n array<int>")
+        rows = scratch.save(counted.withColumn("row", F.monotonically_increasing_id()))
+        grams = rows.select("row", F.inline(F.arrays_zip("gram", "n")))
+        costs = _gram_costs(scratch.save(grams.select("gram").distinct()), nodes, order, scratch)
+        ranked = (
+            _in_each_language(grams, costs, "gram", "row", scratch)
+            .groupBy("row", "lang")
+            .agg(F.sum(F.col("n") * F.col("bits")).alias("bits"))
+            .groupBy("row")
+            .agg(F.sort_array(F.collect_list(F.struct("bits", "lang"))).alias("ranked"))
+        )
+        best = F.get("ranked", 0)
+        odds = F.aggregate("ranked", F.lit(0.0), lambda total, other: total + F.pow(2.0, best["bits"] - other["bits"]))
+        verdict = best["lang"].alias("lang_pred"), (1 / odds).alias("score"), best["bits"].alias("code_bits")
+        identified = rows.join(ranked, "row", "left").select("doc_id", *verdict)
+        return materialize(identified.fillna({"lang_pred": UNDETERMINED, "score": 0.0, "code_bits": 0.0}))
+
+
+def _gram_costs(grams: DataFrame, nodes: DataFrame, order: int, scratch: Scratch) -> DataFrame:
+    """The ``bits`` of each ``gram`` in each ``lang``, as ``ContextTree.code_lengths`` gives them."""
+    lengths, context = list(range(1, order + 2)), F.shiftright("node", 8).alias("context")
+    shorter = [F.when(F.shiftright("node", 8 * length) == 1, _node_column("node", length - 1)) for length in lengths]
+    linked = nodes.withColumn("shorter", F.coalesce(*shorter))
+    below = nodes.withColumnsRenamed({"node": "shorter", "count": "below"})
+    contexts = (
+        lookup_join(linked, below, ["lang", "shorter"], "left", row_id="node")
+        .groupBy("lang", context)
+        .agg(
+            F.count("*").alias("escapes"),
+            (F.sum("count") + F.count("*")).alias("total"),
+            F.sum(F.coalesce("below", F.lit(1))).alias("exclusion"),
+        )
+    )
+    suffixes = [F.struct(F.lit(n).alias("length"), _node_column("gram", n).alias("node")) for n in lengths]
+    levels = grams.select("gram", F.inline(F.array(*suffixes))).select("*", context)
+    statistics = (
+        _in_each_language(levels, nodes, "node", "gram", scratch)
+        .unionByName(_in_each_language(levels, contexts, "context", "gram", scratch), allowMissingColumns=True)
+        .groupBy("gram", "lang")
+        .pivot("length", lengths)
+        .agg(*[F.max(name).alias(name) for name in ("count", "escapes", "total", "exclusion")])
+    )
+    probability = F.try_divide(F.lit(1), 256 - F.col("1_exclusion"))
+    for length in lengths:
+        excluded = F.coalesce(f"{length + 1}_exclusion", F.lit(0)) if length <= order else 0
+        seen, escape = (F.col(f"{length}_{n}") / (F.col(f"{length}_total") - excluded) for n in ("count", "escapes"))
+        probability = F.coalesce(seen, F.coalesce(escape, F.lit(1.0)) * probability)
+    return statistics.select("gram", "lang", (-F.log2(probability)).alias("bits"))
+
+
+def _in_each_language(rows: DataFrame, table: DataFrame, key: str, row_id: str, scratch: Scratch) -> DataFrame:
+    """An inner join to a table that has a row per key and language."""
+    entries = F.collect_list(F.struct(*table.drop(key).columns)).alias("entries")
+    joined = lookup_join(rows, scratch.save(table.groupBy(key).agg(entries)), key, row_id=row_id)
+    return joined.select(*rows.columns, F.inline("entries"))
+
+
+def _node_column(grams: str, length: int) -> Column:
+    return F.col(grams) % (1 << 8 * length) + (1 << 8 * length)
+
+
 def _node(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & (1 << 8 * length) - 1 | 1 << 8 * length
 

@@ -57,6 +57,18 @@ def test_a_pruned_tree_is_still_a_distribution(spark):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_a_model_too_large_to_broadcast_gives_exact_results(spark):
+    texts = ["t", "t", "taki atik unseen 🙂 éжи", prose(0, 50, SYLLABLES["bb"])]
+    docs = documents(spark, [(None, text) for text in [*texts, None, "12"]])
+    found = identify_languages(docs, train(spark, EXAMPLES, max_nodes=20)).orderBy("code_bits").collect()
+    expected = [(0, "und", 0)] * 2
+    for text in texts:
+        bits = {lang: plain_code_length([t for of, t in EXAMPLES if of == lang], text, 3) for lang in SYLLABLES}
+        best = min(bits, key=bits.get)
+        expected.append((bits[best], best, 1 / sum(2 ** (bits[best] - other) for other in bits.values())))
+    assert list(map(tuple, found)) == [pytest.approx((None, *verdict, bits)) for bits, *verdict in sorted(expected)]
+
+
 def test_unseen_texts_and_odd_rows(spark):
     model, languages = train(spark, [*EXAMPLES, *(("zz", text) for lang, text in EXAMPLES[:8])]), list(SYLLABLES)
     rows = [(n, prose(n, 12, SYLLABLES[languages[n % 3]])) for n in range(90)] + [(100, "12 + 3 = ?"), *odd_rows()]
