@@ -1,11 +1,15 @@
 WITH texts AS (
     SELECT 'document' AS side, doc_id AS id, text FROM documents
     UNION ALL SELECT 'item', item_id, text FROM benchmark
+), worded AS (
+    SELECT side, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT side, id,
-           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM (SELECT side, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts)
-    WHERE len(words) > 0
+           unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS shingle
+    FROM worded, widths
+    WHERE side = 'document' OR width = least(len(words), 5)
 ), wanted AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles FROM shingles WHERE side = 'item'
 )

@@ -12,7 +12,9 @@ which are verified on the shingles themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +36,8 @@ def find_contamination(
     """Every document and item such that at least ``threshold`` of the item's distinct shingles are in the document.
 
     ``items`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles``
-    and ``containment``. Words are runs of letters and digits, lower-cased. A text with fewer words than a shingle
-    is one shingle, so such an item matches only documents of just those words. Null and wordless texts match
+    and ``containment``. Words are runs of letters and digits, lower-cased. An item with fewer words than a shingle
+    is one shingle, and matches the documents that have those words in a row. Null and wordless texts match
     nothing. Null ids are reported as null. Rows that repeat both id and text count once, and rows that share only
     the id are searched separately.
     """
@@ -65,10 +67,11 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) ->
     with releasing_shuffles(spark), Scratch(spark) as scratch:
         item_sets = scratch.save(_item_sets(items, width, threshold))
         sketches = scratch.save(_sketches(item_sets, threshold))
-        probes = scratch.save(_possible_minima(_shingles(texts, "doc", width), sketches))
+        widths = _widths(item_sets) or [width]
+        probes = scratch.save(_possible_minima(_document_shingles(texts, widths), sketches))
         candidates = scratch.save(_candidates(probes, sketches))
         suspects = scratch.save(texts.join(candidates.select("doc"), "doc", "left_semi"))
-        return materialize(_verified(candidates, suspects, item_sets, width))
+        return materialize(_verified(candidates, suspects, item_sets, widths))
 
 
 def _identity(row_id: Column, text: Column) -> Column:
@@ -87,6 +90,16 @@ def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
     )
 
 
+def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    return reduce(DataFrame.union, [_shingles(texts, "doc", width) for width in widths])
+
+
+def _widths(item_sets: DataFrame) -> list[int]:
+    """The numbers of words that the items' shingles have, none of which is above the full width."""
+    width = F.size(F.split(F.get("members.shingle", 0), " "))
+    return sorted(row[0] for row in item_sets.select(width).distinct().collect())
+
+
 def _may_lack(size: Column, threshold: float) -> Column:
     return (size - F.ceil(size * F.lit(Decimal(str(threshold))))).cast("int")
 
@@ -127,7 +140,7 @@ def _candidates(probes: DataFrame, sketches: DataFrame) -> DataFrame:
     return counted.where(F.col("hits") >= F.col("needed")).select("doc", "item")
 
 
-def _verified(candidates: DataFrame, suspects: DataFrame, item_sets: DataFrame, width: int) -> DataFrame:
+def _verified(candidates: DataFrame, suspects: DataFrame, item_sets: DataFrame, widths: Sequence[int]) -> DataFrame:
     wanted = lookup_join(candidates, item_sets, "item", row_id="doc").select(
         "doc",
         "item",
@@ -136,7 +149,7 @@ def _verified(candidates: DataFrame, suspects: DataFrame, item_sets: DataFrame,
         F.explode("members.shingle").alias("shingle"),
     )
     return (
-        wanted.join(_shingles(suspects, "doc", width), ["doc", "shingle"], "left_semi")
+        wanted.join(_document_shingles(suspects, widths), ["doc", "shingle"], "left_semi")
         .groupBy("doc", "item", "may_lack", "item_shingles")
         .agg(F.count("*").alias("shared_shingles"))
         .where(F.col("item_shingles") - F.col("shared_shingles") <= F.col("may_lack"))

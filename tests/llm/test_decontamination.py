@@ -25,14 +25,14 @@ def corpus():
 
 
 def brute_force(rows, threshold):
-    def sets(table):
+    def sets(table, widths):
         words = {row: regex.findall(r"[\p{L}\p{M}\p{N}]+", (row[1] or "").lower()) for row in table}
-        return [(row, shingles_of(words[row], 5)) for row in words]
+        return [(row, set().union(*(shingles_of(words[row], width) for width in widths))) for row in words]
 
     return [
         (doc, item[0], len(wanted), len(wanted & present))
-        for doc, present in sets(rows)
-        for item, wanted in sets(ITEMS)
+        for doc, present in sets(rows, range(1, 6))
+        for item, wanted in sets(ITEMS, [5])
         if wanted and len(wanted & present) >= Fraction(str(threshold)) * len(wanted)
     ]
 
@@ -58,6 +58,12 @@ def test_only_contaminated_rows_are_dropped(spark, items):
     assert in_order(clean.select("doc_id", "text").collect()) == in_order(row for row in corpus() if row not in leaks)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = literal_table(spark, list(enumerate(["G!", "a b", "c d e", "d e f g", "b a"])), "item_id long, text string")
+    found = find_contamination(documents(spark, [(1, "a b, c d e f g"), (2, "a c d x e f"), (3, "f g")]), items)
+    assert in_order(found.collect()) == [*((1, item, 1, 1, 1.0) for item in range(4)), (3, 0, 1, 1, 1.0)]
+
+
 def test_empty_tables(spark, items):
     assert find_contamination(documents(spark, []), items).isEmpty()
     assert drop_contaminated(documents(spark, [(1, "a b c d e f")]), items.limit(0)).count() == 1
