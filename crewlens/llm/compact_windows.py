@@ -125,40 +125,6 @@ def shared_regions(shared: Windows, rule: PassageRule) -> Intervals:
     return shared.extents(shared.owners).take(enough.overlap(starts)).merged()
 
 
-def placed_tokens(texts: Sequence[bytes], rule: PassageRule) -> tuple[np.ndarray, np.ndarray, Intervals, Intervals]:
-    """Every token's hash, its number within its text, its bytes, and the bytes that a match through it can involve."""
-    words = Words(texts)
-    firsts, bounds = words.sequence_starts(rule.shingle_words)
-    owners, lasts, reach = owners_of(bounds), firsts + rule.shingle_words - 1, rule.tokens - 1 + rule.may_lack
-    origins, lowest, highest = words.origins[owners], words.bounds[owners], words.bounds[owners + 1] - 1
-
-    def around(margin: int) -> Intervals:
-        opening, closing = np.maximum(firsts - margin, lowest), np.minimum(lasts + margin, highest)
-        return Intervals(owners, words.starts[opening] - origins, words.ends[closing] - origins)
-
-    return words.sequence_hashes(firsts, rule.shingle_words).view(np.int64), firsts - lowest, around(0), around(reach)
-
-
-def telling_tokens(
-    tokens: Intervals, places: np.ndarray, by_rarity: np.ndarray, covered: Intervals, rule: PassageRule
-) -> np.ndarray:
-    """The tokens to look up so that every passage outside ``covered`` meets all earlier passages that it matches.
-
-    Given are the tokens that earlier texts have, in order of owner and place. A source lacks at most ``may_lack``
-    of a passage's tokens, so it has one of any more than that. The new ones count first, and then the rarest.
-    """
-    line = (tokens.owners.astype(np.int64) << 32) + places
-    lasts, closed = find(line, line + rule.tokens - 1)
-    spare = lasts - np.arange(len(line)) + 1 - rule.min_common_tokens
-    firsts = np.flatnonzero(closed & (spare >= 0) & ~covered.contain(tokens._replace(ends=tokens.ends[lasts])))
-    ranks, telling = np.r_[np.argsort(by_rarity), len(line)], np.zeros(len(line), bool)
-    for rows in np.split(firsts, range(_COMPARED_AT_ONCE, len(firsts), _COMPARED_AT_ONCE)):
-        members = rows[:, None] + np.arange(rule.tokens)
-        rarest = np.sort(ranks[np.where(members <= lasts[rows, None], members, len(line))])
-        telling[by_rarity[rarest[np.arange(rule.tokens) <= spare[rows, None]]]] = True
-    return np.flatnonzero(telling)
-
-
 def passages(texts: Sequence[bytes], rule: PassageRule) -> tuple[np.ndarray, Intervals]:
     """The hash and the bytes of every run of ``min_words`` words."""
     words = Words(texts)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewlens.llm import substring_dedup
 from crewlens.sources.literal import literal_table
 
 # Names that the operators use for their own columns.
@@ -24,6 +26,24 @@ def edited(text: str, *positions: int) -> str:
     return " ".join(f"x{at}{word}" if at in positions else word for at, word in enumerate(text.split()))
 
 
+def variants(seed: object, count: int) -> list[str]:
+    """Versions of one text of 120 words, each with other words at four places."""
+    draw = random.Random(str(seed))
+    return [edited(prose(seed, 120), *draw.sample(range(120), 4)) for _ in range(count)]
+
+
+def grouped_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that from now on receives the number of rows in each grouped step of the search for passages."""
+    counts, map_groups = [], substring_dedup.map_groups
+
+    def counting(rows: DataFrame, *arguments: object) -> DataFrame:
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", counting)
+    return counts
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Nulls, empty and very long texts, a repeated row, and one id with two texts."""
     return [
