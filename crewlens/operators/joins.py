@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from crewlens.functions.constants import constant_array
-from crewlens.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
+from crewlens.operators.sizing import counted_bytes, estimated_bytes, fits_broadcast, shuffle_width
 
 # Above this size, hot keys are looked for in a share of the rows. That affects the balance, never the result.
 _FULL_CENSUS_BYTES = 1 << 20
@@ -28,6 +28,7 @@ def lookup_join(
     row_id: str | Sequence[str],
     census: DataFrame | None = None,
     hot: HotKeys | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Inner, left, semi or anti join of rows to a lookup that has at most one row per key.
 
@@ -38,10 +39,15 @@ def lookup_join(
 
     Finding the hot keys reads the rows' keys once more. To avoid that, pass as ``census`` cheaper rows with the
     same keys, or as ``hot`` an earlier result of ``find_hot_keys``.
+
+    Millions of ids can compress into a file below the broadcast limit. A ``counted`` lookup, which should be a
+    stored table, is sized by its number of rows instead, and neither side is broadcast if that is too high.
     """
     keys = _as_list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, counted_bytes if counted else estimated_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
+    if counted:
+        lookup = lookup.hint("merge")
     if hot is None:
         hot = find_hot_keys(rows if census is None else census, keys)
     if not hot:

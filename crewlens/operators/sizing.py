@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 _UNITS = ("", "k", "m", "g", "t", "p")
+_HASHED_ROW_OVERHEAD = 48
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -20,8 +22,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def counted_bytes(rows: DataFrame) -> int:
+    """About what the rows take in the hash table of a join, however well their files compress. This runs a job."""
+    return rows.count() * (_HASHED_ROW_OVERHEAD + rows._jdf.schema().defaultSize())
+
+
+def fits_broadcast(rows: DataFrame, size: Callable[[DataFrame], int] = estimated_bytes) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return estimated_bytes(rows) <= int(amount) * 1024 ** _UNITS.index(unit)
+    return size(rows) <= int(amount) * 1024 ** _UNITS.index(unit)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import lookup_join, lookup_joins
+from crewlens.operators.joins import lookup_join
 from crewlens.operators.profiling import union_all
 from crewlens.plans.audits.constraints import audit_foreign_keys, enforce_constraints
 from crewlens.plans.audits.conventions import comparable
@@ -54,7 +54,7 @@ def _fix(field: Field) -> tuple[str, Column] | None:
     """The name of the fix that applies to a column, and the value that it gives."""
     value = F.col(field.name)
     if field.parent:
-        return "reference", F.when(F.col(f"known_{field.name}"), value)
+        return "reference", F.when(F.isnull(f"dangling_{field.name}"), value)
     if field.name in SCORES:
         return "score", F.when(value.between(*SCORE_RANGE), value)
     if field.name in LABELS:
@@ -71,25 +71,33 @@ def _clean(hr: Warehouse, table: Table, store: Store, scratch: Scratch) -> list[
         store.replace(table.name, rows)
         return []
 
-    def keys_of(field: Field) -> DataFrame:
-        parents = hr[field.parent].select(TABLES_BY_NAME[field.parent].key, F.lit(True))
-        return parents.toDF(field.name, f"known_{field.name}")
-
     def log(changed: DataFrame, changes: Column) -> DataFrame:
         place = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")
         return changed.select(*place, F.inline(changes))
 
-    checked = lookup_joins(rows, {f.name: keys_of(f) for f in table.fields if f.parent}, "left", row_id=table.key)
-    changes = F.array_compact(F.array(*[_change(name, *fix) for name, fix in fixes.items()]))
+    join, checked = partial(lookup_join, row_id=table.key, counted=True), rows
+    for field in table.fields:
+        if field.parent:
+            checked = join(checked, scratch.save(_dangling(hr, rows, field)), field.name, "left", census=rows)
+    entries = [_change(name, *fix) for name, fix in fixes.items()]
+    changes = F.when(F.coalesce(*entries).isNotNull(), F.array(*entries))
     fixed = checked.withColumns({"changes": changes, **{name: value for name, (_, value) in fixes.items()}})
     kept, logs = scratch.save(fixed.select(*table.columns, "changes")), []
     if table in FACT_TABLES:
-        repeats = scratch.save(_repeats(kept, table))
-        store.replace(f"{table.name}_repeats", rows.join(repeats, table.key))
-        kept = kept.join(repeats, table.key, "left_anti")
+        repeats = scratch.save(_repeats(kept, table, scratch))
+        store.replace(f"{table.name}_repeats", join(rows, repeats, table.key, hot={}))
+        kept = join(kept, repeats, table.key, "left_anti", hot={})
         logs.append(log(repeats, F.array(_change(table.key, "repeat", F.col("kept_id")))))
     store.replace(table.name, table.conform(kept.drop("changes")))
-    return [*logs, log(kept, F.col("changes"))]
+    return [*logs, log(kept.where(F.col("changes").isNotNull()), F.array_compact("changes"))]
+
+
+def _dangling(hr: Warehouse, rows: DataFrame, field: Field) -> DataFrame:
+    """The values of a reference that match no parent. Only keys are shuffled, and the parents' are never broadcast."""
+    flag = f"dangling_{field.name}"
+    parents = hr[field.parent].select(TABLES_BY_NAME[field.parent].key, F.lit(False))
+    keys = rows.select(field.name, F.lit(True).alias(flag)).union(parents).dropna()
+    return keys.groupBy(field.name).agg(F.every(flag).alias(flag)).where(flag)
 
 
 def _change(column: str, fix: str, new: Column) -> Column:
@@ -97,10 +105,11 @@ def _change(column: str, fix: str, new: Column) -> Column:
     return F.when(~new.eqNullSafe(F.col(column)), F.struct(*[v.cast("string").alias(n) for n, v in entry.items()]))
 
 
-def _repeats(rows: DataFrame, table: Table) -> DataFrame:
+def _repeats(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     """The id of each fact that repeats an earlier one of its employee, and the ``kept_id`` of the first."""
     content = F.struct(*map(comparable, table.fields[1:])).alias("content")
     facts = rows.dropna(subset="employee_id").select(table.key, content)
     groups = facts.groupBy("content").agg(F.min(table.key).alias("kept_id"), F.count("*").alias("copies"))
-    repeated = lookup_join(facts, groups.where(F.col("copies") > 1), "content", row_id=table.key)
+    firsts = scratch.save(groups.where(F.col("copies") > 1).drop("copies"))
+    repeated = lookup_join(facts, firsts, "content", row_id=table.key, counted=True)
     return repeated.where(F.col(table.key) != F.col("kept_id")).select(table.key, "kept_id")

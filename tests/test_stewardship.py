@@ -1,12 +1,13 @@
 """What cleaning, erasing and releasing leave in their output folders. Their results are held to SQL elsewhere."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crewlens import Store, Warehouse
 from crewlens.plans.audits.cleaning import clean_warehouse
 from crewlens.plans.privacy.erasure import IncompleteErasure, erase_employees
 from crewlens.plans.privacy.release import release_deidentified_dataset
-from tests.support import assert_rows, records, warehouse
+from tests.support import assert_rows, records, settings, warehouse, write_dataset
 
 
 def test_fixes_can_make_repeats_and_a_second_cleaning_finds_nothing(spark, output):
@@ -27,6 +28,31 @@ def test_fixes_can_make_repeats_and_a_second_cleaning_finds_nothing(spark, outpu
     assert clean_warehouse(spark, output, output).isEmpty()
 
 
+def test_cleaning_does_not_broadcast_many_ids_from_small_files(spark, output, tmp_path_factory, monkeypatch):
+    enrollments = [(n, n // 2) for n in range(20_001)]
+    tables = {
+        "employees": [{"employee_id": n} for n in range(10_000)],
+        "employee_benefits": records("record_id employee_id", *enrollments),
+    }
+    source, write, broadcasts = write_dataset(tmp_path_factory.mktemp("ids"), tables), DataFrameWriter.parquet, []
+
+    def watching(writer, *arguments, **options):
+        nodes = [writer._df._jdf.queryExecution().sparkPlan()]
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+            if node.nodeName() == "BroadcastHashJoin":
+                side, datasets = node.buildPlan().logicalLink().get(), spark._jvm.org.apache.spark.sql.classic.Dataset
+                broadcasts.append(datasets.ofRows(spark._jsparkSession, side).count())
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watching)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        log = clean_warehouse(spark, source.path, output)
+    assert_rows(log.groupBy("fix").count(), [("repeat", 10_000), ("reference", 1)])
+    assert max(broadcasts) == 1
+
+
 def test_an_erasure_settles_and_is_not_complete_while_old_files_name_the_person(spark, output):
     hr = warehouse(
         spark,
