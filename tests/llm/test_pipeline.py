@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from crewlens.sources.literal import literal_table
-from tests.llm.support import documents, edited, odd_rows, prose
+from tests.llm.support import documents, edited, grouped_rows, odd_rows, prose, variants
 from tests.llm.test_quality import text_of
 
 PASSAGE, ITEM = prose("passage", 60), prose("item", 30)
@@ -68,3 +68,13 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, output, codec,
 
 def test_empty_corpus(spark, output):
     assert corpus_pipeline.run(spark, write_source(spark, output, [])).isEmpty()
+
+
+def test_cutting_a_much_edited_passage_takes_fewer_rows_than_words(spark, monkeypatch):
+    # Made-up documents that each quote their own version of one passage.
+    texts = [f"start{n} {quoted} end{n}" for n, quoted in enumerate(variants("notice", 200))]
+    counts = grouped_rows(monkeypatch)
+    left = corpus_pipeline.cut_repeated_passages(spark, documents(spark, enumerate(texts)), "").collect()
+    assert len(left) == len(texts)
+    assert sum(row.n_chars < len(texts[row.doc_id]) for row in left) > 150
+    assert max(counts) < sum(len(text.split()) for text in texts)
