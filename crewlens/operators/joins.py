@@ -92,6 +92,13 @@ def find_hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
     return dict(spread.where(F.col("tasks") > 1).collect())
 
 
+def hot_keys_by_count(counts: DataFrame, on: str | Sequence[str], count: str) -> HotKeys:
+    """Like ``find_hot_keys``, from a table with one row per key and its ``count``, so the rows are not read again."""
+    portion = counts.agg(F.greatest(F.sum(count) / (4 * shuffle_width(counts.sparkSession)), F.lit(1))).scalar()
+    spread = counts.select(F.xxhash64(*_as_list(on)), F.ceil(F.col(count) / portion).alias("tasks"))
+    return dict(spread.where(F.col("tasks") > 1).collect())
+
+
 def tasks_for_key(key_hash: Column, hot: HotKeys) -> Column:
     """Over how many tasks to spread the key with this ``xxhash64``: one, unless it is hot."""
     if not hot:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import string
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.operators.joins import lookup_join
+from crewlens.operators.joins import hot_keys_by_count, lookup_join
 from crewlens.operators.profiling import union_all
 from crewlens.plans.audits.constraints import audit_foreign_keys, enforce_constraints
 from crewlens.plans.audits.conventions import comparable
@@ -76,33 +77,47 @@ def _clean(hr: Warehouse, table: Table, store: Store, scratch: Scratch) -> list[
         return changed.select(*place, F.inline(changes))
 
     join, checked = partial(lookup_join, row_id=table.key, counted=True), rows
-    for field in table.fields:
-        if field.parent:
-            checked = join(checked, scratch.save(_dangling(hr, rows, field)), field.name, "left", census=rows)
-    entries = [_change(name, *fix) for name, fix in fixes.items()]
-    changes = F.when(F.coalesce(*entries).isNotNull(), F.array(*entries))
-    fixed = checked.withColumns({"changes": changes, **{name: value for name, (_, value) in fixes.items()}})
-    kept, logs = scratch.save(fixed.select(*table.columns, "changes")), []
+    for column, dangling in _dangling(hr, table, scratch).items():
+        checked = join(checked, dangling, column, "left", census=rows)
+    values = {name: value for name, (_, value) in fixes.items()}
+    differs = reduce(or_, [~value.eqNullSafe(F.col(name)) for name, value in values.items()])
+    fixed = checked.withColumns({"before": F.when(differs, F.struct(*fixes)), **values})
+    fixed, is_changed = scratch.save(fixed.select(*table.columns, "before")), F.isnotnull("before")
+    kept, changed, logs = fixed, fixed.where(is_changed), []
     if table in FACT_TABLES:
-        repeats = scratch.save(_repeats(kept, table, scratch))
-        store.replace(f"{table.name}_repeats", join(rows, repeats, table.key, hot={}))
-        kept = join(kept, repeats, table.key, "left_anti", hot={})
-        logs.append(log(repeats, F.array(_change(table.key, "repeat", F.col("kept_id")))))
-    store.replace(table.name, table.conform(kept.drop("changes")))
-    return [*logs, log(kept.where(F.col("changes").isNotNull()), F.array_compact("changes"))]
-
-
-def _dangling(hr: Warehouse, rows: DataFrame, field: Field) -> DataFrame:
-    """The values of a reference that match no parent. Only keys are shuffled, and the parents' are never broadcast."""
-    flag = f"dangling_{field.name}"
-    parents = hr[field.parent].select(TABLES_BY_NAME[field.parent].key, F.lit(False))
-    keys = rows.select(field.name, F.lit(True).alias(flag)).union(parents).dropna()
-    return keys.groupBy(field.name).agg(F.every(flag).alias(flag)).where(flag)
+        repeats, is_dropped = scratch.save(_repeats(fixed, table, scratch)), F.isnotnull("kept_id")
+        marked = join(fixed, repeats, table.key, "left", hot={})
+        # One pass sets aside all that the quarantine and the log need.
+        affected = scratch.save(marked.where(is_changed | is_dropped))
+        originals = {name: F.when(is_changed, F.col("before")[name]).otherwise(F.col(name)) for name in fixes}
+        store.replace(f"{table.name}_repeats", affected.where(is_dropped).withColumns(originals).drop("before"))
+        kept, changed = marked.where(~is_dropped), affected.where(~is_dropped)
+        logs.append(log(repeats, F.array(_change(table.key, "repeat", F.col(table.key), F.col("kept_id")))))
+    store.replace(table.name, table.conform(kept.drop("before", "kept_id")))
+    entries = [_change(name, fix, F.col("before")[name], F.col(name)) for name, (fix, _) in fixes.items()]
+    return [*logs, log(changed, F.array_compact(F.array(*entries)))]
+
+
+def _dangling(hr: Warehouse, table: Table, scratch: Scratch) -> dict[str, DataFrame]:
+    """For each reference of a table, the values that match no parent, all from one scan of the table.
+
+    Only keys are shuffled, and the parents' are never broadcast.
+    """
+    columns = [field.name for field in table.fields if field.parent]
+    parents = [TABLES_BY_NAME[field.parent] for field in table.fields if field.parent]
+    mentions = hr[table.name].select(F.posexplode(F.array(*columns)).alias("place", "value"), F.lit(True).alias("flag"))
+    keys = [hr[parent.name].select(F.lit(place), parent.key, F.lit(False)) for place, parent in enumerate(parents)]
+    both = union_all(rows.toDF(*mentions.columns) for rows in [mentions, *keys]).dropna()
+    found = scratch.save(both.groupBy("place", "value").agg(F.every("flag").alias("flag")).where("flag"))
+    return {
+        column: found.where(F.col("place") == place).select("value", "flag").toDF(column, f"dangling_{column}")
+        for place, column in enumerate(columns)
+    }
 
 
-def _change(column: str, fix: str, new: Column) -> Column:
-    entry = {"column_name": F.lit(column), "fix": F.lit(fix), "old_value": F.col(column), "new_value": new}
-    return F.when(~new.eqNullSafe(F.col(column)), F.struct(*[v.cast("string").alias(n) for n, v in entry.items()]))
+def _change(column: str, fix: str, old: Column, new: Column) -> Column:
+    entry = {"column_name": F.lit(column), "fix": F.lit(fix), "old_value": old, "new_value": new}
+    return F.when(~new.eqNullSafe(old), F.struct(*[v.cast("string").alias(n) for n, v in entry.items()]))
 
 
 def _repeats(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
@@ -110,6 +125,7 @@ def _repeats(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     content = F.struct(*map(comparable, table.fields[1:])).alias("content")
     facts = rows.dropna(subset="employee_id").select(table.key, content)
     groups = facts.groupBy("content").agg(F.min(table.key).alias("kept_id"), F.count("*").alias("copies"))
-    firsts = scratch.save(groups.where(F.col("copies") > 1).drop("copies"))
-    repeated = lookup_join(facts, firsts, "content", row_id=table.key, counted=True)
+    firsts = scratch.save(groups.where(F.col("copies") > 1))
+    hot = hot_keys_by_count(firsts, "content", "copies")
+    repeated = lookup_join(facts, firsts.drop("copies"), "content", row_id=table.key, hot=hot, counted=True)
     return repeated.where(F.col(table.key) != F.col("kept_id")).select(table.key, "kept_id")

@@ -11,7 +11,9 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewlens import Warehouse
@@ -71,6 +73,17 @@ def warehouse(spark: SparkSession, **tables: Iterable[Mapping]) -> Warehouse:
     return Warehouse.of(spark, **frames)
 
 
+def tallied(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a tally that goes up whenever one of them is read."""
+    tally = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()()), tally
+
+
 def records(columns: str, *rows: Sequence) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 

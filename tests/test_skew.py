@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crewlens.operators.expand import repeat_rows
-from crewlens.operators.joins import find_hot_keys, lookup_join
+from crewlens.operators.joins import find_hot_keys, hot_keys_by_count, lookup_join
 from crewlens.operators.ordering import number_rows, running_sums
 from crewlens.sources.literal import literal_table
 from tests.support import AS_IF_LARGE, assert_rows, settings
@@ -62,6 +62,11 @@ def test_only_hot_keys_are_salted(lopsided):
     assert find_hot_keys(lopsided, "id") == {}
 
 
+def test_counts_per_key_give_the_same_hot_keys_as_the_rows(lopsided):
+    assert hot_keys_by_count(lopsided.groupBy("key").count(), "key", "count") == find_hot_keys(lopsided, "key")
+    assert hot_keys_by_count(lopsided.limit(0).groupBy("key").count(), "key", "count") == {}
+
+
 def test_number_rows_equals_one_window_without_using_one_task(lopsided):
     numbered = number_rows(lopsided, [F.asc_nulls_last("key"), "id"], "n", start=2**40)
     plain = F.row_number().over(Window.orderBy(F.asc_nulls_last("key"), "id")) + (2**40 - 1)

@@ -7,7 +7,7 @@ from crewlens import Store, Warehouse
 from crewlens.plans.audits.cleaning import clean_warehouse
 from crewlens.plans.privacy.erasure import IncompleteErasure, erase_employees
 from crewlens.plans.privacy.release import release_deidentified_dataset
-from tests.support import assert_rows, records, settings, warehouse, write_dataset
+from tests.support import AS_IF_LARGE, assert_rows, records, settings, tallied, warehouse, write_dataset
 
 
 def test_fixes_can_make_repeats_and_a_second_cleaning_finds_nothing(spark, output):
@@ -53,6 +53,34 @@ def test_cleaning_does_not_broadcast_many_ids_from_small_files(spark, output, tm
     assert max(broadcasts) == 1
 
 
+def test_cleaning_reads_a_table_once_to_check_its_references_and_once_to_mend_it(spark, output):
+    reviews = records("review_id employee_id reviewer_id", (1, 1, 1), (2, 1, 1), (3, 1, 8), (4, 9, 1))
+    hr = warehouse(spark, employees=[{"employee_id": 1}], performance_reviews=reviews)
+    rows, reads = tallied(hr.performance_reviews)
+    log = clean_warehouse(spark, Warehouse.of(spark, employees=hr.employees, performance_reviews=rows), output)
+    assert_rows(log.select("row_id", "column_name"), [(2, "review_id"), (3, "reviewer_id"), (4, "employee_id")])
+    assert reads.value == 2 * len(reviews)
+
+
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE])
+def test_cleaning_drops_by_id_where_ids_are_repeated_and_keeps_null_ids(spark, output, sizes):
+    firsts = [(1, 1, None, "Active")] * 2
+    repeats = [(2, 1, None, "active"), (3, 1, 7, "Active"), (3, 1, 7, "Active")]
+    same_ids = [(2, 1, None, "Cancelled"), (2, None, None, " cancelled")]
+    others = [(None, 1, None, "ACTIVE"), (4, None, None, None), (5, None, None, None)]
+    benefits = records("record_id employee_id benefit_id status", *firsts, *repeats, *same_ids, *others)
+    with settings(spark, sizes):
+        hr = warehouse(spark, employees=[{"employee_id": 1}], employee_benefits=benefits)
+        log = clean_warehouse(spark, hr, output)
+    dropped = [(row_id, "record_id", "repeat", str(row_id), "1") for row_id in (2, 3, 3)]
+    assert_rows(log.drop("table_name"), [*dropped, (None, "status", "label", "ACTIVE", "Active")])
+    store = Store(spark, output)
+    kept = [*firsts, (None, 1, None, "Active"), *others[1:]]
+    assert_rows(store.read("employee_benefits").drop("enrollment_date"), kept)
+    quarantined = [(*row, 1) for row in [*repeats, *repeats[1:], *same_ids]]
+    assert_rows(store.read("employee_benefits_repeats").drop("enrollment_date"), quarantined)
+
+
 def test_an_erasure_settles_and_is_not_complete_while_old_files_name_the_person(spark, output):
     hr = warehouse(
         spark,
