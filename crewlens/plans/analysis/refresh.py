@@ -34,24 +34,27 @@ def refresh_employee_features(
     store = Store(spark, output)
     staff, facts = Warehouse.open(spark, source).employees.select("employee_id"), Warehouse.open(spark, delivery)
     enrollments = facts.employee_training.select("record_id", "employee_id").dropna().dropDuplicates(["record_id"])
-    if COUNTED_TABLE in store:
-        counted = store.read_keys(COUNTED_TABLE, enrollments.select("record_id"))
-        enrollments = enrollments.join(counted, "record_id", "left_anti")
     with Scratch(spark) as scratch:
         enrollments = scratch.save(enrollments)
-        news = scratch.save(_summaries(facts, enrollments))
-        known = narrowed_to(staff, news.select("employee_id"))
+        if COUNTED_TABLE in store:
+            counted = store.read_keys(COUNTED_TABLE, enrollments.select("record_id"))
+            enrollments = scratch.save(enrollments.join(counted, "record_id", "left_anti"))
+        news = scratch.save(_combined(_summaries(facts, enrollments)).dropna(subset="employee_id"))
+        named = news.select("employee_id")
+        # Both tables need to know who is an employee, and those who are not make the shorter list.
+        unknown = scratch.save(named.join(narrowed_to(staff, named), "employee_id", "left_anti"))
         joined, departed = _staff_changes(staff, store, scratch)
-        changes = [news.join(known, "employee_id", "left_semi"), joined]
+        changes = [news, joined]
         if FEATURE_TABLE in store:
-            changes.append(store.read_keys(FEATURE_TABLE, changes[0].select("employee_id")))
+            changes.append(store.read_keys(FEATURE_TABLE, named))
+        features = _combined(union_all(changes)).join(unknown, "employee_id", "left_anti")
         forgotten = None
         if not departed.isEmpty():
             forgotten = lookup_join(store.read(COUNTED_TABLE), departed, "employee_id", row_id="record_id")
-        counted = lookup_join(enrollments, known, "employee_id", "left_semi", row_id="record_id")
+        counted = lookup_join(enrollments, unknown, "employee_id", "left_anti", row_id="record_id")
         concurrently(
             spark,
-            lambda: store.upsert(FEATURE_TABLE, _combined(union_all(changes)), "employee_id", departed),
+            lambda: store.upsert(FEATURE_TABLE, features, "employee_id", departed),
             lambda: store.upsert(COUNTED_TABLE, counted, "record_id", forgotten),
         )
     store.commit()

@@ -23,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     records,
+    tallied,
     tuples,
     warehouse,
     write_dataset,
@@ -177,6 +178,31 @@ def test_a_refresh_writes_only_changed_and_new_employees_and_drops_departed_ones
     assert_rows(refresh([1, 2, 3], (2, 2)), [(1, 1), (2, 1), (3, 0)])
 
 
+def test_a_refresh_reads_a_delivery_once_and_the_employees_twice(spark, output):
+    for record_id in (1, 2):
+        enrollments = records("record_id employee_id", (record_id, 1))
+        hr = warehouse(spark, employees=records("employee_id", [1], [2]), employee_training=enrollments)
+        (staff, staff_reads), (training, training_reads) = tallied(hr.employees), tallied(hr.employee_training)
+        hr = Warehouse.of(spark, employees=staff, employee_training=training)
+        features = refresh_employee_features(spark, hr, hr, output)
+    assert_rows(features.select("employee_id", "trainings_count"), [(1, 2), (2, 0)])
+    assert (training_reads.value, staff_reads.value) == (1, 2 * 2)
+
+
+def test_a_refresh_counts_no_facts_of_null_or_unknown_employees(spark, output, as_if_large):
+    hr = warehouse(
+        spark,
+        employees=records("employee_id", [1], [1], [2], [None]),
+        employee_training=records("record_id employee_id", (1, 1), (1, 1), (None, 1), (2, None), (3, 9)),
+        performance_reviews=records("review_id employee_id score", (1, 1, 3), (1, 1, 4), (2, None, 5), (3, 9, 5)),
+    )
+    for _ in range(2):
+        features = refresh_employee_features(spark, hr, hr, output)
+        found = features.select("employee_id", "latest_perf_score", "trainings_count")
+        assert_rows(found, [(1, 4, 1), (2, None, 0), (None, None, 0)])
+        assert_rows(Store(spark, output).read("counted_enrollments"), [(1, 1)])
+
+
 @pytest.mark.parametrize("name", ["Sales", "x' OR '1'='1", "back\\slash\\", ":name", 'a "quoted", name'])
 def test_sql_parameters_are_only_data(spark, odd, name):
     sql = "SELECT department_name FROM departments WHERE department_name = :name;"
