merge_extract: shuffle the extract and the employees once each

Symptom: Merging 0.02 GB of extract and employees wrote 259 MB of shuffle data.
Evidence: All 35 extract columns were shuffled to drop copies and again to find conflicting numbers, and the full join with the employees ran once for the stored table and again for the result.
Fix: Copies are dropped within the shuffle by employee number that the conflict check needs anyway, with hot numbers still thinned and salted, and the merged rows are saved once. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 524 s, shuffle 1.93 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.61 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 367 -> 325 MB; at 6 GB of input CPU 1907 -> 1466 s, shuffle 15.73 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 3.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 399 MB; with hot keys, at 1 GB of input CPU 577 -> 602 s, shuffle 1.92 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.59 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 367 -> 325 MB.

@@ -13,6 +13,7 @@ from crewlens.plans.building.extract import screen_extract
 from crewlens.plans.building.lookups import derive_lookup
 from crewlens.schema import DEPARTMENTS, EMPLOYEES, JOB_ROLES, Table
 from crewlens.session import concurrently
+from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Store
 from crewlens.sources.warehouse import Source, Warehouse
 
@@ -31,7 +32,7 @@ def merge_extract(spark: SparkSession, source: Source, output: str | None = None
         return store.replace(table.name, derive_lookup(table, accepted, hr[table.name]))
 
     departments, job_roles = concurrently(spark, partial(extend, DEPARTMENTS), partial(extend, JOB_ROLES))
-    merged = merge_employees(hr.employees, employees_from(accepted, departments, job_roles))
+    merged = materialize(merge_employees(hr.employees, employees_from(accepted, departments, job_roles)))
     store.replace(EMPLOYEES.name, merged.drop("action"))
     store.commit()
     return merged
